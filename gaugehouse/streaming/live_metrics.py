@@ -1,0 +1,53 @@
+"""Gold-shaped metrics of the last minutes, straight from the topic and seconds behind it."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gaugehouse.functions.instants import MINUTE, interval_text
+from gaugehouse.functions.rules import BASIC_RULES, RuleSet, clock_not_ahead
+from gaugehouse.operators.parsing import parse_payloads
+from gaugehouse.schemas import EVENT_COLUMNS, GOLD, GOLD_KEY, READING_KEY
+from gaugehouse.sources.layouts import ByPeriod, Layout
+from gaugehouse.sources.parquet_table import ParquetTable
+from gaugehouse.streaming.gold_stream import ALLOWED_LATENESS, windowed_metrics
+from gaugehouse.streaming.runner import StreamRun
+
+
+class LiveMetrics:
+    """Minute metrics that are published while their minute is still filling.
+
+    One query parses, validates, deduplicates and aggregates, with state for the open minutes only.
+    It appends the rows that each batch changed and rewrites nothing, so its cost does not grow over
+    the day and readers never meet a vanished file. Readings later than ``lateness`` are left to the
+    gold refresh.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period: timedelta = 5 * MINUTE) -> None:
+        self._versions = ParquetTable(spark, path, Layout(GOLD, ByPeriod("window_start", period)))
+
+    def start(
+        self,
+        messages: DataFrame,
+        run: StreamRun,
+        rules: RuleSet = BASIC_RULES,
+        lateness: timedelta = ALLOWED_LATENESS,
+    ) -> StreamingQuery:
+        self._versions.prepare()
+        readings = (
+            parse_payloads(messages)
+            .where(rules.passes() & clock_not_ahead("msg_time"))
+            .select(EVENT_COLUMNS)
+            .withWatermark("timestamp", interval_text(lateness))
+            .dropDuplicates(READING_KEY)
+        )
+        changed = windowed_metrics(readings)
+        return run.to_handler(changed, lambda rows, _: self._versions.append(rows), "update")
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The newest version of each row, which is the one with the most readings."""
+        versions = self._versions.read(since)
+        newest = F.max_by(F.struct(*GOLD.fieldNames()), "event_count")
+        return versions.groupBy(GOLD_KEY).agg(newest.alias("newest")).select("newest.*")
