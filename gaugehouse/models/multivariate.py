@@ -2,7 +2,7 @@
 
 import operator
 from functools import reduce
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +21,32 @@ MIN_DETERMINANT = 1e-6
 
 
 def fit_mixes(readings: DataFrame) -> DataFrame:
-    """The ``means`` and ``covariances`` of each sensor with enough readings and no constant measure."""
+    """Each sensor's ``means`` and ``covariances``, with their ``inverse`` and ``determinant``.
+
+    Sensors with too few readings or with a constant measure are left out.
+    """
     all_vary = reduce(operator.and_, map(varies, MEASURES))
-    return (
-        _complete(readings)
-        .groupBy("sensor_id")
-        .agg(
-            mean_vector(MEASURES).alias("means"),
-            covariance_matrix(MEASURES).alias("covariances"),
-            ((F.count("*") >= MIN_READINGS) & all_vary).alias("usable"),
-        )
-        .where("usable")
-        .drop("usable")
+    moments = _complete(readings).groupBy("sensor_id").agg(
+        mean_vector(MEASURES).alias("means"),
+        covariance_matrix(MEASURES).alias("covariances"),
+        ((F.count("*") >= MIN_READINGS) & all_vary).alias("usable"),
     )
+    return with_inverse(moments.where("usable").drop("usable"), "covariances", len(MEASURES))
 
 
 def unusual_readings(readings: DataFrame, mixes: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame:
     """The readings whose squared Mahalanobis distance, their ``score``, exceeds the limit."""
     places = range(len(MEASURES))
+    pairs = list(combinations_with_replacement(places, 2))
     variances = reduce(operator.mul, (F.col("covariances")[i][i] for i in places))
     invertible = finite(F.try_divide("determinant", variances)) >= MIN_DETERMINANT
-    fits = with_inverse(mixes, "covariances", len(MEASURES)).select(
-        "sensor_id", "means", F.when(invertible, F.col("inverse")).alias("inverse")
+    fits = mixes.where(invertible).selectExpr(
+        "sensor_id",
+        *(f"means[{i}] AS mean_{i}" for i in places),
+        *(f"{1 if i == j else 2} * inverse[{i}][{j}] AS weight_{i}_{j}" for i, j in pairs),
     )
-    offsets = [f"({name} - means[{i}])" for i, name in enumerate(MEASURES)]
-    terms = (f"{offsets[i]} * inverse[{i}][{j}] * {offsets[j]}" for i, j in product(places, places))
+    offsets = [f"({name} - mean_{i})" for i, name in enumerate(MEASURES)]
+    terms = (f"weight_{i}_{j} * {offsets[i]} * {offsets[j]}" for i, j in pairs)
     score = F.expr(" + ".join(terms)).alias("score")
     scored = _complete(readings).join(fits, "sensor_id").select(*READING_KEY, score)
     return scored.where(F.col("score") > limit)

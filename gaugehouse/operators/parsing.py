@@ -64,7 +64,7 @@ def explode_fields(
     parsed = F.from_json(marked, "map<string,string>", json_text.READ_OPTIONS)
 
     wanted = F.lit([_STRING_MARK + name for name in expected]).cast("array<string>")
-    absent = F.transform(F.array_except(wanted, entries["key"]), lambda key: _entry(key, _ABSENT_MARK))
+    absent = F.transform(F.array_except(wanted, entries["key"]), _absent_entry)
     is_object = json_text.is_json_object(text, entries.isNotNull())
     listed = F.when(is_object, F.concat(_last_of_each_key(entries), absent))
 
@@ -74,8 +74,8 @@ def explode_fields(
     return (
         messages.withColumn("_text", json_text.utf8_text(payload))
         .withColumn("_entries", F.map_entries(parsed))
-        .withColumn("_listed", F.coalesce(listed, F.array(_entry(F.lit(None), None))))
-        .select(*keep, F.inline("_listed"))
+        .withColumn("_listed", listed)
+        .select(*keep, F.inline_outer("_listed"))
         .select(
             *keep,
             F.substr("key", F.lit(2)).alias("field"),
@@ -85,8 +85,8 @@ def explode_fields(
     )
 
 
-def _entry(key: Column, value: str | None) -> Column:
-    return F.struct(key.cast("string").alias("key"), F.lit(value).cast("string").alias("value"))
+def _absent_entry(key: Column) -> Column:
+    return F.struct(key.alias("key"), F.lit(_ABSENT_MARK).alias("value"))
 
 
 def _last_of_each_key(entries: Column) -> Column:

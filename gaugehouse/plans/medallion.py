@@ -37,19 +37,17 @@ class Lake:
         cls,
         spark: SparkSession,
         root: str,
-        bronze_format: str = "parquet",
         silver: str | None = None,
         gold: str | None = None,
         letters: str | None = None,
     ) -> "Lake":
-        """Everything in subfolders of ``root``, except what is given an address of its own."""
-        folder = Folder(spark, root)
+        """The layers in ``root``, laid out as a snapshot, unless they have their own address."""
         return cls(
-            bronze=Feed(spark, folder / "bronze", BRONZE, bronze_format),
-            silver=open_table(spark, silver or folder / "silver", SILVER_LAYOUT),
-            gold=open_table(spark, gold or folder / "gold", GOLD_LAYOUT),
-            letters=open_letters(spark, letters or folder / "dead_letters"),
-            progress=Folder(spark, folder / "progress"),
+            bronze=Feed(spark, snapshot.BRONZE.path(root), BRONZE),
+            silver=open_table(spark, silver or snapshot.SILVER.path(root), SILVER_LAYOUT),
+            gold=open_table(spark, gold or snapshot.GOLD.path(root), GOLD_LAYOUT),
+            letters=open_letters(spark, letters or snapshot.DEAD_LETTERS.path(root)),
+            progress=Folder(spark, f"{root}/progress"),
         )
 
     def ingest(self, messages: DataFrame) -> None:

@@ -53,6 +53,14 @@ def minute_trends(gold: DataFrame, as_of: Moment = None) -> DataFrame:
     )
 
 
+# The dashboards over gold, each with how much of the table it needs.
+GOLD_DASHBOARDS = {
+    "recent": (recent_minutes, RECENT_LOOKBACK),
+    "health": (health_by_sensor, HEALTH_LOOKBACK),
+    "trends": (minute_trends, TREND_LOOKBACK),
+}
+
+
 def weighted_trends(
     readings: DataFrame, as_of: Moment = None, window: timedelta = 5 * MINUTE
 ) -> DataFrame:

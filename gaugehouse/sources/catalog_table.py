@@ -52,6 +52,10 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).where(within(self._time, since, until))
 
+    def stream(self) -> DataFrame:
+        """The stored and all later appended rows."""
+        return self.spark.readStream.table(self.name)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows of the partitions that ``rows`` fall into."""
         width = self.layout.partitions.width

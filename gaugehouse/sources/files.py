@@ -24,8 +24,8 @@ class Folder:
         self._fs.mkdirs(self._root)
         return self
 
-    def has(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
+    def has_file(self, name: str) -> bool:
+        return self._fs.isFile(self._child(name))
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
@@ -36,7 +36,7 @@ class Folder:
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file; ``None`` if it does not exist."""
-        if not self.has(name):
+        if not self.has_file(name):
             return None
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

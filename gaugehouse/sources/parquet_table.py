@@ -47,7 +47,7 @@ class ParquetTable:
         self.max_rows_per_file = max_rows_per_file
 
     def exists(self) -> bool:
-        return self.folder.has(_SCHEMA_FILE)
+        return self.folder.has_file(_SCHEMA_FILE)
 
     def prepare(self) -> "ParquetTable":
         """Create the table if it is missing, and complete a change that a stop interrupted."""
@@ -83,6 +83,11 @@ class ParquetTable:
         in_range = within(self.layout.partitions.time, since, until)
         return self._read(self._partitions_between(since, until)).where(in_range)
 
+    def stream(self) -> DataFrame:
+        """The stored and all later appended rows. Those of a rewritten partition come again."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
         return self._read(self._stored_partitions_of(rows))

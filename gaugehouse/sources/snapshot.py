@@ -1,7 +1,8 @@
-"""Snapshots: folders that hold a copy of each table as ``<table>.parquet``, file or folder.
+"""Snapshots: folders that hold each table as ``<table>.parquet``, a file or a folder.
 
-Every job and report has an entry point of ``(spark, data_dir)`` that runs it on a snapshot. A
-snapshot is never written to: jobs that change a table work on a copy in scratch space.
+The root folder of a deployment has this form too. Every job and report has an entry point of
+``(spark, data_dir)`` that runs it on a snapshot. Those never write to it: a job that changes a
+table works on a copy in scratch space, which makes it a rehearsal of the real thing.
 """
 
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugehouse import schemas
+from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import Layout
 from gaugehouse.sources.parquet_table import ParquetTable
 
@@ -21,12 +23,18 @@ class SnapshotTable:
     name: str
     schema: StructType
 
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir), recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        path = self.path(data_dir)
+        if Folder(spark, data_dir).has_file(f"{self.name}.parquet"):
+            # A file stream refuses the path of a single file, but takes a pattern that matches one.
+            path = f"{data_dir}/{{{self.name}.parquet}}"
+        return spark.readStream.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
     def copy(self, spark: SparkSession, data_dir: str, path: str, layout: Layout) -> ParquetTable:
         """A new table at ``path`` that holds the snapshot's rows."""
