@@ -4,15 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from gaugehouse.cli.commands import COMMANDS
 from gaugehouse.cli.options import OPTIONS
 from gaugehouse.session import build_session
+from gaugehouse.sources.files import Folder
+from gaugehouse.sources.lease import AlreadyRunning, exclusive
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each command function, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="gaugehouse", description=__doc__)
+    parser.add_argument("--lease", **OPTIONS["lease"])
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, command in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -29,6 +33,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    command, lease = options.pop("command"), options.pop("lease")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gaugehouse").setLevel(logging.INFO)
-    options.pop("command")(build_session(), **options)
+    if "spark" not in inspect.signature(command).parameters:
+        command()
+        return
+    spark = build_session()
+    try:
+        with exclusive(Folder(spark, lease)) if lease else nullcontext():
+            command(spark, **options)
+    except AlreadyRunning as busy:
+        raise SystemExit(str(busy)) from None

@@ -11,14 +11,13 @@ from gaugehouse.cli.options import chosen_rules
 from gaugehouse.cli.watchers import WATCHERS, Watch
 from gaugehouse.entry_points import entry_points
 from gaugehouse.functions.instants import MINUTE
-from gaugehouse.functions.rules import InRange
+from gaugehouse.functions.rules import InRange, RuleSet
 from gaugehouse.layers.bronze import start_ingestion
 from gaugehouse.layers.calibration import calibrate
 from gaugehouse.layers.dead_letters import open_letters
 from gaugehouse.layers.gold import Bookmark, rebuild, refresh
 from gaugehouse.layers.silver import Cleaning
 from gaugehouse.maintenance.compaction import compact
-from gaugehouse.maintenance.evolution import add_measure
 from gaugehouse.maintenance.export import export_by_hour
 from gaugehouse.maintenance.retention import ARCHIVE_LAYOUT, age_out
 from gaugehouse.plans import always_on
@@ -26,11 +25,12 @@ from gaugehouse.plans.backfill import readmit
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.plans.replay import replay
 from gaugehouse.reports.dashboards import GOLD_DASHBOARDS
-from gaugehouse.schemas import BRONZE, CALIBRATIONS, DOUBLE, schema_of
+from gaugehouse.schemas import BRONZE, CALIBRATIONS, with_measures
 from gaugehouse.sources.feeds import Feed
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import GOLD_LAYOUT, SILVER_LAYOUT
 from gaugehouse.sources.scratch import save
+from gaugehouse.sources.snapshot import register_views
 from gaugehouse.sources.tables import open_table
 from gaugehouse.sources.topics import message_stream
 from gaugehouse.streaming.live_metrics import LiveMetrics
@@ -46,14 +46,17 @@ def run_layers(
     silver: str | None = None,
     gold: str | None = None,
     letters: str | None = None,
+    measure: Sequence[str] = (),
     strict: bool = False,
     limit: Sequence[InRange] = (),
     window: timedelta = MINUTE,
     batch_limit: int | None = None,
+    batch_files: int | None = None,
 ) -> None:
     """Take new messages through bronze and silver to gold, once."""
     messages, rules = message_stream(spark, source, batch_limit), chosen_rules(strict, limit)
-    Lake.under(spark, root, silver, gold, letters).run_once(messages, rules, window)
+    lake = Lake.under(spark, root, silver, gold, letters, measure)
+    lake.run_once(messages, rules, window, batch_files)
 
 
 def run_live(
@@ -63,12 +66,14 @@ def run_live(
     live: str,
     silver: str | None = None,
     letters: str | None = None,
+    measure: Sequence[str] = (),
     strict: bool = False,
     limit: Sequence[InRange] = (),
 ) -> None:
     """Keep ingestion, cleaning and live metrics running until one of them stops."""
-    lake, rules = Lake.under(spark, root, silver, letters=letters), chosen_rules(strict, limit)
-    with always_on.running(message_stream(spark, source), lake, LiveMetrics(spark, live), rules):
+    lake = Lake.under(spark, root, silver, letters=letters, measures=measure)
+    messages, rules = message_stream(spark, source), chosen_rules(strict, limit)
+    with always_on.running(messages, lake, LiveMetrics(spark, live), rules):
         spark.streams.awaitAnyTermination()
 
 
@@ -99,13 +104,11 @@ def run_cleaning(
     strict: bool = False,
     limit: Sequence[InRange] = (),
     every: timedelta | None = None,
-    batch_limit: int | None = None,
+    batch_files: int | None = None,
 ) -> None:
     """Append the new valid readings of bronze to silver, and send the invalid to dead letters."""
-    rows = _bronze_feed(spark, bronze, bronze_format, measure).stream(batch_limit)
-    cleaning = _cleaning(spark, silver, letters, strict, limit)
-    for name in measure:
-        add_measure(cleaning.silver, name)
+    rows = _bronze_feed(spark, bronze, bronze_format, measure).stream(batch_files)
+    cleaning = _cleaning(spark, silver, letters, chosen_rules(strict, limit))
     cleaning.start(rows, StreamRun(checkpoint, every)).awaitTermination()
 
 
@@ -137,7 +140,7 @@ def run_replay(
 ) -> None:
     """Delete silver from a point in time on, and clean all of bronze again."""
     rows = _bronze_feed(spark, bronze, bronze_format, measure).stream()
-    replay(rows, _cleaning(spark, silver, letters, strict, limit), since)
+    replay(rows, _cleaning(spark, silver, letters, chosen_rules(strict, limit)), since)
 
 
 def run_backfill(
@@ -164,9 +167,10 @@ def run_compaction(
     out: str,
     bronze_format: str = "parquet",
     measure: Sequence[str] = (),
+    ingested_since: datetime | None = None,
 ) -> None:
     """Compact the bronze feed into a table partitioned by day."""
-    compact(_bronze_feed(spark, bronze, bronze_format, measure), out)
+    compact(_bronze_feed(spark, bronze, bronze_format, measure), out, ingested_since)
 
 
 def run_export(
@@ -224,7 +228,13 @@ def run_report(spark: SparkSession, name: str, data_dir: str, out: str | None =
     _deliver(_named(entry_points(), name)(spark, data_dir), out)
 
 
-def list_reports(spark: SparkSession) -> None:
+def run_statement(spark: SparkSession, data_dir: str, statement: str, out: str | None = None) -> None:
+    """Run a SQL statement, with the tables of a snapshot or deployment as views."""
+    register_views(spark, data_dir)
+    _deliver(spark.sql(statement), out)
+
+
+def list_reports() -> None:
     """List what the report command can run."""
     for name, function in entry_points().items():
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
@@ -244,19 +254,17 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "watch": run_watcher,
     "dashboard": show_dashboard,
     "report": run_report,
+    "sql": run_statement,
     "list": list_reports,
 }
 
 
 def _bronze_feed(spark: SparkSession, path: str, file_format: str, added: Sequence[str]) -> Feed:
-    return Feed(spark, path, schema_of(BRONZE, **dict.fromkeys(added, DOUBLE)), file_format)
+    return Feed(spark, path, with_measures(BRONZE, added), file_format)
 
 
-def _cleaning(
-    spark: SparkSession, silver: str, letters: str, strict: bool, limits: Sequence[InRange]
-) -> Cleaning:
-    table = open_table(spark, silver, SILVER_LAYOUT)
-    return Cleaning(table, open_letters(spark, letters), chosen_rules(strict, limits))
+def _cleaning(spark: SparkSession, silver: str, letters: str, rules: RuleSet) -> Cleaning:
+    return Cleaning(open_table(spark, silver, SILVER_LAYOUT), open_letters(spark, letters), rules)
 
 
 def _named(choices: Mapping, name: str):

@@ -45,6 +45,8 @@ OPTIONS = {
     "out": {"help": "the folder to write the result to"},
     "calibrations": {"help": "a Parquet table of calibrations to apply first"},
     "data_dir": {"help": "a snapshot or a deployment's root: one <table>.parquet per table"},
+    "lease": {"help": "refuse to run beside another job with this folder, such as <root>/progress"},
+    "statement": {"help": "a query in Spark SQL"},
     "name": {"help": "which one to run"},
     "bronze_format": {"choices": FORMATS, "help": "the file format of the bronze feed"},
     "measure": {"action": "append", "help": "a measure beyond the usual four; may be repeated"},
@@ -55,10 +57,12 @@ OPTIONS = {
         "metavar": "MEASURE=LOW:HIGH",
         "help": "another valid range for a measure; may be repeated",
     },
-    "batch_limit": {"type": int, "help": "the most Kafka messages, or files, in one micro-batch"},
+    "batch_limit": {"type": int, "help": "the most Kafka messages, or topic files, in one micro-batch"},
+    "batch_files": {"type": int, "help": "the most bronze files in one micro-batch of cleaning"},
     "every": {**_DURATION, "help": "stay on and start a batch at this interval"},
     "window": {**_DURATION, "help": "the length of a gold window"},
     "since": {**_MOMENT, "help": "the first reading time to replay"},
+    "ingested_since": {**_MOMENT, "help": "leave out the ingestion runs before this moment"},
     "before": {**_MOMENT, "help": "the start of the first hour to keep"},
     "as_of": {**_MOMENT, "help": "the moment to look back from, if not the present"},
 }

@@ -5,12 +5,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from gaugehouse.functions import json_text
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.operators.parsing import parse_payloads
-from gaugehouse.schemas import BRONZE, DEAD_LETTER, EVENT, EVENT_COLUMNS, PROVENANCE, TEXT, schema_of
+from gaugehouse.schemas import (
+    BRONZE,
+    DEAD_LETTER,
+    EVENT_COLUMNS,
+    PROVENANCE,
+    TEXT,
+    event_fields,
+    schema_of,
+)
 from gaugehouse.session import PARQUET_SETTINGS, scoped_settings
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.files import Folder
@@ -33,14 +41,15 @@ class LetterFolder:
     path: str
 
     def publish(self, letters: DataFrame, batch: Batch) -> None:
-        messages = letters.select(
+        # Numbered after the shuffle, letters keep distinct offsets even if tasks are run again.
+        messages = letters.select("value").hint("rebalance").select(
             F.monotonically_increasing_id().alias("msg_offset"),
             F.lit(batch.number).cast("int").alias("msg_partition"),
             F.current_timestamp().alias("msg_time"),
             F.col("value").alias("msg_value"),
             F.lit(batch.label).alias("batch"),
         )
-        writer = messages.hint("rebalance").write.option("partitionOverwriteMode", "dynamic")
+        writer = messages.write.option("partitionOverwriteMode", "dynamic")
         with scoped_settings(letters.sparkSession, PARQUET_SETTINGS):
             writer.parquet(self.path, "overwrite", "batch", compression="snappy")
 
@@ -106,7 +115,7 @@ def to_letters(rejects: DataFrame) -> DataFrame:
 
 def read_letters(letters: DataFrame, *columns: str) -> DataFrame:
     """Add the named event columns of each letter, or all of them; null where it is unreadable."""
-    return parse_payloads(letters, StructType([EVENT[name] for name in columns or EVENT_COLUMNS]))
+    return parse_payloads(letters, event_fields(*columns or EVENT_COLUMNS))
 
 
 def start_publishing(

@@ -1,13 +1,24 @@
 """Gold: metrics per time window, sensor and location. Late readings always count."""
 
+import json
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.instants import EPOCH, MICROSECOND, MINUTE, floor_to, instant, shifted, within
-from gaugehouse.functions.numbers import finite, rounded, rounded_mean
+from gaugehouse.functions.instants import (
+    EPOCH,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    floor_to,
+    instant,
+    micros,
+    period_number,
+    shifted,
+)
+from gaugehouse.functions.numbers import finite, rounded, rounded_mean, sum_where
 from gaugehouse.layers.silver import written_at
 from gaugehouse.operators.joins import null_safe_join
 from gaugehouse.schemas import GOLD_KEY, STATUSES
@@ -18,6 +29,8 @@ from gaugehouse.sources.layouts import GOLD_LAYOUT
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.tables import Readable, Table, Unpartitioned
 
+_BOOKMARK_FILE = "bookmark.json"
+
 
 def status_metrics() -> list[Column]:
     """Aggregates: the readings in all, and those of each known status."""
@@ -53,16 +66,24 @@ def rebuild(
 
 @dataclass(frozen=True)
 class Bookmark:
-    """The ``_processed_at`` from which silver has not been rolled up yet."""
+    """How far silver has been rolled up: the newest ``_processed_at`` seen, and its number of rows.
+
+    The files of an append become visible one by one. If there are more rows of that stamp by the
+    next run, the last one saw only a part of them.
+    """
 
     folder: Folder
 
-    def load(self) -> datetime | None:
-        text = self.folder.read_text("unread_from")
-        return datetime.fromisoformat(text) if text else None
+    def load(self) -> tuple[datetime, int] | None:
+        text = self.folder.read_text(_BOOKMARK_FILE)
+        if text is None:
+            return None
+        saved = json.loads(text)
+        return datetime.fromisoformat(saved["processed_at"]), saved["rows"]
 
-    def save(self, moment: datetime) -> None:
-        self.folder.write_text("unread_from", moment.isoformat())
+    def save(self, processed_at: datetime, rows: int) -> None:
+        saved = {"processed_at": processed_at.isoformat(), "rows": rows}
+        self.folder.write_text(_BOOKMARK_FILE, json.dumps(saved))
 
 
 def refresh(
@@ -80,18 +101,23 @@ def refresh(
     a stop, the next run does the same work again.
     """
     gold.prepare()
-    since = since or bookmark.load()
-    fresh = silver.read().where(within("_processed_at", since, None))
-    newest = fresh.agg(F.unix_micros(F.max("_processed_at"))).first()[0]
+    since, rows_seen = (since, 0) if since else bookmark.load() or (None, 0)
+    fresh = silver.read() if since is None else silver.read_processed_since(since)
+    stamp = F.col("_processed_at")
+    runs = fresh.groupBy(stamp).count()
+    newest, rows_at_newest, rows_at_since = runs.agg(
+        F.unix_micros(F.max(stamp)),
+        F.max_by("count", stamp),
+        sum_where("count", stamp == instant(since)),
+    ).first()
     if newest is None:
         return
     if since is None:
         rebuild(silver, gold, window, processed_at)
     else:
-        with cached(fresh.select(*_group_of_reading(window)).distinct()) as touched:
-            readings = _readings_of(touched, silver, window)
-            rebuild(Unpartitioned(readings), gold, window, processed_at)
-    bookmark.save(EPOCH + (newest + 1) * MICROSECOND)
+        unseen = fresh.where(stamp > instant(since)) if rows_at_since == rows_seen else fresh
+        _rebuild_touched(unseen, silver, gold, window, processed_at)
+    bookmark.save(EPOCH + newest * MICROSECOND, rows_at_newest)
 
 
 def gold_aggregate_upsert(
@@ -120,11 +146,17 @@ def _group_of_reading(window: timedelta) -> list[Column | str]:
     return [floor_to("timestamp", window).alias("window_start"), "sensor_id", "location"]
 
 
-def _readings_of(groups: DataFrame, silver: Readable, window: timedelta) -> DataFrame:
-    """All readings of the given gold rows, from just the days that their windows reach into."""
-    last = window - MICROSECOND
-    offsets = [*(timedelta(days=day) for day in range(last.days + 1)), last]
-    moments = F.explode(F.array(*(shifted("window_start", offset) for offset in offsets)))
-    nearby = silver.read_around(groups.select(moments.alias("timestamp")))
-    keyed = nearby.withColumn("window_start", floor_to("timestamp", window))
-    return null_safe_join(keyed, groups, GOLD_KEY, "left_semi").drop("window_start")
+def _rebuild_touched(
+    fresh: DataFrame, silver: Readable, gold: Table, window: timedelta, processed_at: datetime | None
+) -> None:
+    """Rebuild the gold rows of the ``fresh`` readings, reading just the hours their windows span."""
+    ends = ("window_start", shifted("window_start", window - MICROSECOND))
+    hours = F.explode(F.sequence(*(period_number(end, HOUR) for end in ends))).alias("hour")
+    with cached(fresh.select(*_group_of_reading(window)).distinct()) as touched:
+        if touched.count() == 0:
+            return
+        moments = touched.select(hours).select(F.timestamp_micros(F.col("hour") * micros(HOUR)))
+        nearby = silver.read_around(moments.toDF("timestamp"))
+        keyed = nearby.withColumn("window_start", floor_to("timestamp", window))
+        readings = null_safe_join(keyed, touched, GOLD_KEY, "left_semi").drop("window_start")
+        rebuild(Unpartitioned(readings), gold, window, processed_at)

@@ -13,12 +13,12 @@ from gaugehouse.functions.instants import instant, utc_text
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.dead_letters import LetterBox, LetterFolder, rejected, to_letters
 from gaugehouse.operators.dedup import first_per_key, not_in_history
-from gaugehouse.schemas import EVENT_COLUMNS, READING_KEY, event_part
+from gaugehouse.schemas import EVENT_COLUMNS, event_part
 from gaugehouse.session import cached
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.layouts import SILVER_LAYOUT
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.sources.tables import Table
+from gaugehouse.sources.tables import Table, widen
 from gaugehouse.streaming.runner import Batch, StreamRun
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,13 @@ def reading_key_text() -> Column:
 def new_readings(
     valid: DataFrame, history: DataFrame, order: Sequence[str] = tuple(ARRIVAL_ORDER)
 ) -> DataFrame:
-    """The first copy of each valid reading that ``history`` does not have."""
-    return first_per_key(not_in_history(valid, history, READING_KEY), READING_KEY, order)
+    """The first copy of each valid reading that ``history`` does not have.
+
+    Copies are removed first, so that a flood of one reading brings a single row to the joins.
+    """
+    # Spark sorts by these, which is quickest when the first is the one that rarely ties.
+    key = ["timestamp", "sensor_id"]
+    return not_in_history(first_per_key(valid, key, order), history, key)
 
 
 def to_silver(
@@ -57,7 +62,7 @@ def admit(
 ) -> None:
     """Append the readings of ``valid`` that silver lacks. Doing it again appends nothing.
 
-    The timestamp is part of a reading's identity, so only its own day has to be searched.
+    The timestamp is part of a reading's identity, so only its own hour has to be searched.
     """
     history = silver.prepare().read_around(valid)
     shared = [name for name in event_part(history.schema).fieldNames() if name in valid.columns]
@@ -82,7 +87,8 @@ class Cleaning:
     processed_at: datetime | None = None
 
     def start(self, bronze: DataFrame, run: StreamRun) -> StreamingQuery:
-        self.silver.prepare()
+        """Follow a bronze stream. Silver first gets any measure that only bronze has so far."""
+        widen(self.silver, bronze.schema)
         return run.to_handler(bronze, self.process)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:

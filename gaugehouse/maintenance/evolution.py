@@ -2,25 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugehouse.functions.numbers import finite
 from gaugehouse.layers.bronze import to_bronze
-from gaugehouse.schemas import DOUBLE, event_part
+from gaugehouse.schemas import EVENT, with_measures
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.layouts import BRONZE_LAYOUT
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.sources.tables import Table
-
-
-def add_measure(table: Table, name: str) -> StructType:
-    """Give a table of readings a nullable measure unless it has it; returns the widened event.
-
-    Stored files stay untouched, and their rows read as null in the new column.
-    """
-    if name not in table.prepare().schema.fieldNames():
-        table.add_column(name, DOUBLE)
-    return event_part(table.schema)
+from gaugehouse.sources.tables import widen
 
 
 def measure_coverage(rows: DataFrame, name: str) -> DataFrame:
@@ -36,7 +25,8 @@ def schema_add_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ``co2_ppm`` to a copy of bronze, ingest the topic with it and show who measures it."""
     path = scratch_folder(spark, "bronze") / "bronze"
     bronze = snapshot.BRONZE.copy(spark, data_dir, path, BRONZE_LAYOUT)
-    event = add_measure(bronze, "co2_ppm")
+    event = with_measures(EVENT, ["co2_ppm"])
+    widen(bronze, event)
     bronze.append(to_bronze(snapshot.MESSAGES.read(spark, data_dir), event))
     coverage = measure_coverage(bronze.read(), "co2_ppm")
     return coverage.withColumnsRenamed({"measured_rows": "co2_rows", "mean": "avg_co2_ppm"})

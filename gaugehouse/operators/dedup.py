@@ -15,7 +15,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     others = [name for name in rows.columns if name not in keys]
     first = F.min_by(F.struct(*others), nulls_last(*order))
-    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+    firsts = rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+    return firsts.select(rows.columns)
 
 
 def not_in_history(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,4 +28,4 @@ def not_in_history(rows: DataFrame, history: DataFrame, keys: Sequence[str]) ->
     """
     keys = list(keys)
     known = history.select(keys).join(rows.select(keys), keys, "left_semi")
-    return rows.join(known, keys, "left_anti")
+    return rows.join(known, keys, "left_anti").select(rows.columns)

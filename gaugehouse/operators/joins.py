@@ -21,6 +21,6 @@ def null_safe_join(
 
 
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, and the ``stored`` rows whose key is not among them."""
-    kept = null_safe_join(stored, changes.select(*keys), keys, "left_anti")
+    """``changes``, and the ``stored`` rows whose key is not among them. Keys may repeat."""
+    kept = null_safe_join(stored, changes.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(changes)

@@ -69,7 +69,7 @@ def explode_fields(
     listed = F.when(is_object, F.concat(_last_of_each_key(entries), absent))
 
     types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
-    known_type = F.try_element_at(types, F.left(value, F.lit(1)))
+    json_type = F.ifnull(F.try_element_at(types, F.left(value, F.lit(1))), F.lit("number"))
     content = F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
     return (
         messages.withColumn("_text", json_text.utf8_text(payload))
@@ -79,7 +79,7 @@ def explode_fields(
         .select(
             *keep,
             F.substr("key", F.lit(2)).alias("field"),
-            F.when(value.isNull(), "null").otherwise(F.ifnull(known_type, F.lit("number"))).alias("json_type"),
+            F.when(value.isNull(), "null").otherwise(json_type).alias("json_type"),
             content.otherwise(F.btrim(value, F.lit('"'))).alias("text"),
         )
     )

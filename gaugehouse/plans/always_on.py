@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugehouse.functions.instants import DAY, SECOND
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.bronze import start_ingestion
-from gaugehouse.layers.silver import Cleaning
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.lease import exclusive
@@ -52,11 +51,10 @@ def running(
     on the dashboard after at most two batches of one query. Ingestion and cleaning share their
     checkpoints and lease with the scheduled run, so a deployment can switch between the two modes.
     """
-    cleaning = Cleaning(lake.silver, lake.letters, rules)
     stages = {
         "bronze": lambda run: start_ingestion(messages, lake.bronze, run),
         "live": lambda run: live.start(messages, run, rules),
-        "silver": lambda run: cleaning.start(lake.bronze.stream(), run),
+        "silver": lambda run: lake.cleaning(rules).start(lake.bronze.stream(), run),
     }
     with exclusive(lake.progress), ExitStack() as started:
         queries = {}

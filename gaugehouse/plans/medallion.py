@@ -1,5 +1,6 @@
 """The scheduled run: messages to bronze, bronze to silver, silver to gold."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,7 +12,7 @@ from gaugehouse.layers.bronze import start_ingestion
 from gaugehouse.layers.dead_letters import LetterBox, open_letters
 from gaugehouse.layers.gold import Bookmark, refresh
 from gaugehouse.layers.silver import Cleaning
-from gaugehouse.schemas import BRONZE
+from gaugehouse.schemas import BRONZE, with_measures
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
 from gaugehouse.sources.files import Folder
@@ -40,16 +41,24 @@ class Lake:
         silver: str | None = None,
         gold: str | None = None,
         letters: str | None = None,
+        measures: Sequence[str] = (),
     ) -> "Lake":
-        """The layers in ``root``, laid out as a snapshot, unless they have their own address."""
+        """The layers in ``root``, laid out as a snapshot, unless they have their own address.
+
+        ``measures`` names those that are read and stored beyond the usual four.
+        """
         return cls(
-            bronze=Feed(spark, snapshot.BRONZE.path(root), BRONZE),
+            bronze=Feed(spark, snapshot.BRONZE.path(root), with_measures(BRONZE, measures)),
             silver=open_table(spark, silver or snapshot.SILVER.path(root), SILVER_LAYOUT),
             gold=open_table(spark, gold or snapshot.GOLD.path(root), GOLD_LAYOUT),
             letters=open_letters(spark, letters or snapshot.DEAD_LETTERS.path(root)),
             progress=Folder(spark, f"{root}/progress"),
         )
 
+    def cleaning(self, rules: RuleSet = BASIC_RULES) -> Cleaning:
+        """The job between bronze and silver."""
+        return Cleaning(self.silver, self.letters, rules)
+
     def ingest(self, messages: DataFrame) -> None:
         """Take the messages that have come since the last run into bronze."""
         run = StreamRun(self.progress / "bronze")
@@ -58,7 +67,7 @@ class Lake:
     def clean(self, rules: RuleSet = BASIC_RULES, max_files_per_batch: int | None = None) -> None:
         """Route the bronze rows that have come since the last run to silver or dead letters."""
         bronze, run = self.bronze.stream(max_files_per_batch), StreamRun(self.progress / "silver")
-        Cleaning(self.silver, self.letters, rules).start(bronze, run).awaitTermination()
+        self.cleaning(rules).start(bronze, run).awaitTermination()
 
     def aggregate(self, window: timedelta = MINUTE) -> None:
         """Refresh the gold rows that readings stored since the last run touch."""

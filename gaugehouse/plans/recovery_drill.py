@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions import json_text
 from gaugehouse.layers.dead_letters import LETTER_BODY
-from gaugehouse.layers.silver import Cleaning
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.schemas import MESSAGE, PROVENANCE, READING_KEY
 from gaugehouse.sources import snapshot
@@ -27,7 +26,7 @@ def clean_and_stop(lake: Lake) -> None:
     """Clean one batch, but stop after its writes and before its progress is recorded."""
 
     def write_then_stop(rows: DataFrame, batch: Batch) -> None:
-        Cleaning(lake.silver, lake.letters).process(rows, batch)
+        lake.cleaning().process(rows, batch)
         raise PlannedStop(f"the drill stops batch {batch.number} on purpose")
 
     run = StreamRun(lake.progress / "silver")

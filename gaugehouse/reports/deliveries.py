@@ -50,25 +50,36 @@ def repeated_deliveries(bronze: DataFrame) -> DataFrame:
     """The readings that bronze has more than once, and the columns in which their copies differ.
 
     Copies that differ matter, because deduplication decides between them silently. Most readings
-    come once, so the costly distinct counts are made only for those that a plain count singles out.
+    come once, so versions and messages are only counted for those that a plain count singles out.
     """
     identified = bronze.dropna(subset=READING_KEY)
     repeated = identified.groupBy(READING_KEY).count().where("count > 1")
+    versions, messages = [*READING_KEY, *VALUE_COLUMNS], [*READING_KEY, *PROVENANCE]
+    is_version = F.col("is_version")
+    is_message = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in PROVENANCE))
 
     def differs(name: str) -> Column:
-        return varies(name) | varies(F.isnull(name))
+        sometimes_null = F.count(name).between(1, F.count_if(is_version) - 1)
+        return varies(name) | sometimes_null
 
     return (
         identified.join(repeated, READING_KEY, "left_semi")
-        .groupBy(READING_KEY)
+        .groupingSets([versions, messages], *versions, *PROVENANCE)
         .agg(
+            (F.grouping("status") == 0).alias("is_version"),
             F.count("*").alias("copies"),
-            F.count_distinct(*PROVENANCE).alias("messages"),
-            F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("versions"),
-            names_where(**{name: differs(name) for name in VALUE_COLUMNS}).alias("differing"),
             F.min("_ingested_at").alias("first_ingested"),
             F.max("_ingested_at").alias("last_ingested"),
         )
+        .groupBy(READING_KEY)
+        .agg(
+            sum_where("copies", is_version).alias("copies"),
+            F.count_if(is_message).alias("messages"),
+            F.count_if(is_version).alias("versions"),
+            names_where(**{name: differs(name) for name in VALUE_COLUMNS}).alias("differing"),
+            F.min("first_ingested").alias("first_ingested"),
+            F.max("last_ingested").alias("last_ingested"),
+        )
     )
 
 

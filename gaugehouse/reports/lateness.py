@@ -1,16 +1,18 @@
 """How late and how disordered readings arrive, and what a watermark would make of that."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.columns import first_name_where
 from gaugehouse.functions.instants import MINUTE, floor_to, hour_start, seconds_between, shifted
-from gaugehouse.functions.numbers import sum_where
-from gaugehouse.functions.rules import BASIC_RULES, clock_not_ahead
+from gaugehouse.functions.rules import BASIC_RULES, CLOCK_LAG, clock_not_ahead
+from gaugehouse.operators.parsing import parse_payloads
 from gaugehouse.operators.quantiles import exact_quantiles
 from gaugehouse.operators.series import before, offset_slice, with_running
-from gaugehouse.schemas import PROVENANCE, READING_KEY
+from gaugehouse.schemas import PROVENANCE, READING_KEY, event_fields
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.scratch import materialize
 
@@ -94,6 +96,35 @@ def watermark_losses(bronze: DataFrame, delays: Sequence[int] = DELAYS_IN_MINUTE
     return per_sensor.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def clock_errors(messages: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
+    """Per sensor, by how much its clock differs from the broker's, and the first ``finding``.
+
+    Transit only ever makes a reading look older, so ``offset_seconds`` is read from the quick
+    deliveries: it is the 90th percentile of the reading's time minus the broker's. Readings that are
+    off by over a week come from a clock that has ``jumped``, and are counted instead.
+    """
+    difference = seconds_between("msg_time", "timestamp")
+    believable = F.when(F.abs(difference) <= CLOCK_LAG.total_seconds(), difference)
+    stamped = parse_payloads(messages, event_fields(*READING_KEY)).dropna(subset=READING_KEY)
+    clocks = exact_quantiles(
+        materialize(stamped.select("sensor_id", believable.alias("offset"))),
+        ["sensor_id"],
+        {"offset_seconds": ("offset", 0.9)},
+        F.count("*").alias("messages"),
+        F.count_if(F.isnull("offset")).alias("jumped"),
+    )
+    offset, allowed = F.col("offset_seconds"), tolerance.total_seconds()
+    finding = first_name_where(
+        ahead=offset > allowed, behind=offset < -allowed, jumps=F.col("jumped") > 0, ok=F.lit(True)
+    )
+    return clocks.withColumn("finding", finding)
+
+
+def sensor_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sensors whose clocks run ahead, lag or jump, and so fill the wrong minutes."""
+    return clock_errors(snapshot.MESSAGES.read(spark, data_dir))
+
+
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per hour how long readings take to reach bronze."""
     return hourly_lag(snapshot.BRONZE.read(spark, data_dir))

@@ -21,8 +21,9 @@ def schema_violations(messages: DataFrame) -> DataFrame:
     whether a value was missing, null or of the wrong type, nor which extra keys there were.
     """
     fields = explode_fields(messages, MESSAGE_KEY, expected=EVENT_COLUMNS)
-    judged = fields.select(*MESSAGE_KEY, F.ifnull("field", F.lit("")).alias("field"), _broken_rule())
-    return judged.where(F.isnotnull("rule"))
+    # A filter on the rule would be pushed down and take each field apart again for every test.
+    broken = F.explode(F.array_compact(F.array(_broken_rule()))).alias("rule")
+    return fields.select(*MESSAGE_KEY, F.ifnull("field", F.lit("")).alias("field"), broken)
 
 
 def observed_fields(messages: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _broken_rule() -> Column:
     field, kind, text = F.col("field"), F.col("json_type"), F.col("text")
-    number, is_measure = text.try_cast("double"), field.isin(*MEASURES)
+    # A cast that fails is slow even as a try, so only numbers are cast.
+    number, is_measure = F.when(kind == "number", text).try_cast("double"), field.isin(*MEASURES)
     in_range = is_finite(number)
     for measure in MEASURES:
         limits = LIMITS.get(measure, (-math.inf, math.inf))
@@ -65,4 +67,4 @@ def _broken_rule() -> Column:
         format=(field == "timestamp") & ~is_rfc3339(text),
         range=is_measure & ~in_range,
         enum=(field == "status") & ~text.isin(*STATUSES),
-    ).alias("rule")
+    )

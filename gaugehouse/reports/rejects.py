@@ -59,6 +59,34 @@ def good_neighbours(letters: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def compare_rules(
+    bronze: DataFrame, registry: DataFrame, proposed: RuleSet, current: RuleSet = BASIC_RULES
+) -> DataFrame:
+    """Per sensor model, the bronze rows that ``proposed`` would admit or reject, unlike ``current``."""
+    passes, would_pass = current.passes(), proposed.passes()
+    counts = {
+        "row_count": F.count("*"),
+        "valid_now": F.count_if(passes),
+        "newly_valid": F.count_if(would_pass & ~passes),
+        "newly_invalid": F.count_if(passes & ~would_pass),
+    }
+    is_affected = F.col("newly_valid") + F.col("newly_invalid") > 0
+    return (
+        bronze.groupBy("sensor_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(registry.select("sensor_id", "model"), "sensor_id", "left")
+        .groupBy("model")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.count_if(is_affected).alias("sensors_hit"))
+    )
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str, lowest_pressure: float = 700.0) -> DataFrame:
+    """Preview per sensor model what another lower pressure limit would change, before a replay."""
+    proposed = BASIC_RULES.with_limits("pressure", low=lowest_pressure)
+    bronze = snapshot.BRONZE.read(spark, data_dir)
+    return compare_rules(bronze, snapshot.REGISTRY.read(spark, data_dir), proposed)
+
+
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dead letters per hour, sensor and reason."""
     return letters_by_reason(snapshot.DEAD_LETTERS.read(spark, data_dir))

@@ -1,5 +1,7 @@
 """The event schema, and the schemas of all layers derived from it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -37,6 +39,16 @@ def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructT
     return StructType([*(base or []), *added])
 
 
+def with_measures(layer: StructType, names: Iterable[str]) -> StructType:
+    """The layer with further measures, as a new sensor type brings them."""
+    return schema_of(layer, **dict.fromkeys(names, DOUBLE))
+
+
+def event_fields(*names: str) -> StructType:
+    """The named fields of the event, for readers that need only some."""
+    return StructType([EVENT[name] for name in names])
+
+
 def event_part(layer: StructType) -> StructType:
     """The fields of a layer that the sensor sent; those the jobs add start with an underscore."""
     return StructType([field for field in layer if not field.name.startswith("_")])

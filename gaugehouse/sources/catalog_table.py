@@ -1,21 +1,17 @@
 """Tables in a catalog whose format does row-level changes itself, such as Apache Iceberg."""
 
-import operator
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from gaugehouse.functions.instants import EPOCH, as_utc, period_number, within
+from gaugehouse.functions.instants import HOUR, as_utc, period_number, within
 from gaugehouse.sources.layouts import ByDay, ByHour, Layout
+from gaugehouse.sources.pruning import in_hours
 
 # Table properties that select snappy-compressed Parquet files.
 _PROPERTIES = {"write.format.default": "parquet", "write.parquet.compression-codec": "snappy"}
 _TRANSFORMS = {ByDay: "days", ByHour: "hours"}
-# A batch spread over more periods than this is looked up as one range, to keep the filter small.
-_MAX_RANGES = 100
 
 
 class CatalogTable:
@@ -56,15 +52,14 @@ class CatalogTable:
         """The stored and all later appended rows."""
         return self.spark.readStream.table(self.name)
 
+    def read_processed_since(self, moment: datetime) -> DataFrame:
+        """The rows with a ``_processed_at`` from ``moment`` on."""
+        return self.read().where(within("_processed_at", moment, None))
+
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows of the partitions that ``rows`` fall into."""
-        width = self.layout.partitions.width
-        periods = rows.select(period_number(self._time, width)).distinct().collect()
-        starts = sorted(EPOCH + number * width for (number,) in periods if number is not None)
-        if len(starts) > _MAX_RANGES:
-            return self.read(starts[0], starts[-1] + width)
-        ranges = (within(self._time, start, start + width) for start in starts)
-        return self.read().where(reduce(operator.or_, ranges, F.lit(False)))
+        """At least the stored rows of the hours that ``rows`` fall into, and few others."""
+        hours = rows.select(period_number(self._time, HOUR)).distinct().collect()
+        return self.read().where(in_hours(self._time, (hour for (hour,) in hours)))
 
     def append(self, rows: DataFrame) -> None:
         self.layout.conform(rows, self.prepare().schema).write.insertInto(self.name)

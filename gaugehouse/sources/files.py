@@ -24,6 +24,9 @@ class Folder:
         self._fs.mkdirs(self._root)
         return self
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._child(name))
 

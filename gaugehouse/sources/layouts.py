@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
 from gaugehouse.functions.instants import (
-    DAY,
     EPOCH,
     HOUR,
     MINUTE,
@@ -28,7 +27,6 @@ class ByDay:
     """One folder per UTC day of a time column."""
 
     time: str
-    width: ClassVar[timedelta] = DAY
     types: ClassVar[dict[str, DataType]] = {"event_day": DateType()}
 
     def values(self) -> dict[str, Column]:
@@ -46,7 +44,6 @@ class ByHour:
     """Nested, zero-padded year, month, day and hour folders of a time column, in UTC."""
 
     time: str
-    width: ClassVar[timedelta] = HOUR
     types: ClassVar[dict[str, DataType]] = dict.fromkeys(("year", "month", "day", "hour"), TEXT)
 
     def values(self) -> dict[str, Column]:

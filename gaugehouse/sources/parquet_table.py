@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from gaugehouse.functions.instants import MICROSECOND, within
+from gaugehouse.functions.instants import HOUR, MICROSECOND, period_number, within
 from gaugehouse.operators.joins import upserted
 from gaugehouse.schemas import TEXT, schema_of
 from gaugehouse.session import PARQUET_SETTINGS, cached, empty_frame, scoped_settings
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import ByHash, ByTime, Layout
+from gaugehouse.sources.pruning import files_since, in_hours
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -88,8 +89,21 @@ class ParquetTable:
         reader = self.spark.readStream.schema(self.schema)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
+    def read_processed_since(self, moment: datetime) -> DataFrame:
+        """The rows with a ``_processed_at`` from ``moment`` on. Older files are not even opened."""
+        return self._read([""], **files_since(moment)).where(within("_processed_at", moment, None))
+
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
+        """At least the stored rows of the hours that ``rows`` fall into, and few others."""
+        stored, time = set(self.partitions()), self.layout.partitions.time
+        if not stored:
+            return self._read([])
+        places = rows.select(self._folder_name(), period_number(time, HOUR)).distinct().collect()
+        nearby = self._read(stored & {folder for folder, _ in places})
+        return nearby.where(in_hours(time, (hour for _, hour in places)))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that ``rows`` fall into."""
         return self._read(self._stored_partitions_of(rows))
 
     def append(self, rows: DataFrame) -> None:
@@ -155,24 +169,28 @@ class ParquetTable:
             and (until is None or partition <= folder_at(until - MICROSECOND))
         ]
 
+    def _folder_name(self) -> Column:
+        levels = (
+            F.concat(F.lit(f"{name}="), F.ifnull(value.cast("string"), F.lit(_NULL_FOLDER)))
+            for name, value in self.layout.partitions.values().items()
+        )
+        return F.concat_ws("/", *levels)
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """The folders that ``rows`` belong in: at most one name per day, hour or bucket."""
-        values = self.layout.partitions.values()
-        distinct = rows.select(*(value.alias(name) for name, value in values.items())).distinct()
-        texts = distinct.select(*(F.col(name).cast("string") for name in values)).collect()
-        return {"/".join(f"{name}={row[name] or _NULL_FOLDER}" for name in values) for row in texts}
+        return {folder for (folder,) in rows.select(self._folder_name()).distinct().collect()}
 
     def _stored_partitions_of(self, rows: DataFrame) -> set[str]:
         stored = set(self.partitions())
         return stored & self._partitions_of(rows) if stored else stored
 
-    def _read(self, partitions: Collection[str]) -> DataFrame:
+    def _read(self, partitions: Collection[str], **options: str) -> DataFrame:
         schema = self.schema
         if not partitions:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema_of(schema, **self._folder_types()))
         paths = [self.folder / partition for partition in sorted(partitions)]
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(schema.names)
+        return reader.options(basePath=self.folder.path, **options).parquet(*paths).select(schema.names)
 
     def _write(self, rows: DataFrame, mode: str, batch: str | None = None) -> None:
         if self.layout.per_batch != (batch is not None):

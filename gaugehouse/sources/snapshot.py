@@ -53,3 +53,11 @@ LOCATIONS = SnapshotTable("sensor_locations", schemas.LOCATIONS)
 CALIBRATIONS = SnapshotTable("sensor_calibrations", schemas.CALIBRATIONS)
 
 TABLES = (MESSAGES, BRONZE, SILVER, GOLD, DEAD_LETTERS, REGISTRY, LOCATIONS, CALIBRATIONS)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make each table that the snapshot has a temporary view of its name, for use from SQL."""
+    present = [table for table in TABLES if Folder(spark, table.path(data_dir)).exists()]
+    for table in present:
+        table.read(spark, data_dir).createOrReplaceTempView(table.name)
+    return [table.name for table in present]

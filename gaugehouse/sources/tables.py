@@ -1,9 +1,13 @@
-"""The kinds of table that jobs accept, and opening one from its address."""
+"""The kinds of table that jobs accept, opening one from its address, and widening it."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from gaugehouse.functions.instants import within
+from gaugehouse.schemas import event_part
 from gaugehouse.sources.catalog_table import CatalogTable
 from gaugehouse.sources.layouts import Layout
 from gaugehouse.sources.parquet_table import ParquetTable
@@ -20,6 +24,9 @@ class Unpartitioned:
     def read(self) -> DataFrame:
         return self.rows
 
+    def read_processed_since(self, moment: datetime) -> DataFrame:
+        return self.rows.where(within("_processed_at", moment, None))
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         return self.rows
 
@@ -33,3 +40,14 @@ def open_table(spark: SparkSession, address: str, layout: Layout) -> Table:
     if address.startswith(_CATALOG_PREFIX):
         return CatalogTable(spark, address.removeprefix(_CATALOG_PREFIX), layout)
     return ParquetTable(spark, address, layout)
+
+
+def widen(table: Table, source: StructType) -> None:
+    """Give a table of readings each event column of ``source`` that it lacks.
+
+    Stored files stay untouched, and their rows read as null in the new columns.
+    """
+    stored = table.prepare().schema.names
+    for field in event_part(source):
+        if field.name not in stored:
+            table.add_column(field.name, field.dataType)

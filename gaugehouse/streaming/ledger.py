@@ -68,7 +68,7 @@ class LedgerView:
             self._ledger.write_batch(entries, batch.label)
             touched = self._periods(entries, time, -self._lookahead)
             needed = self._periods(touched, time, self._period) if self._lookahead else touched
-            derived = self._derive.apply(self._ledger.read_around(needed))
+            derived = self._derive.apply(self._ledger.read_partitions_of(needed))
             if self._lookahead:
                 in_period = floor_to(self._derive.time, self._period) == F.col("_touched")
                 derived = derived.join(touched.toDF("_touched"), in_period, "left_semi")
