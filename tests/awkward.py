@@ -10,7 +10,7 @@ from tests.support import at, event, letter, message, payload, silver_row
 NAN, INF = math.nan, math.inf
 TICK = timedelta(microseconds=1)
 SENSORS = ["busy", "a", "A", " a", "", "b", "c", "é", "￿", "\U0001f321"]
-PLACES = ["hall", "hall", "hall", "yard", "Hall", "", None, "loop-1", 'quote "and"\nbreak']
+PLACES = ["hall", "hall", "hall", "yard", "Hall", " hall ", "", None, "loop-1", 'quote "and"\nbreak']
 STATUSES = ["active"] * 5 + ["degraded", "degraded", "offline", "Active", "", None]
 # Steps that land exactly on, and just beyond, the thresholds of sessions, holds and silences.
 STEPS = [

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,12 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "6g",
+            # Tiny inputs never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },
@@ -28,20 +34,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def awkward_snapshot(tmp_path_factory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=7))
-
-
-@pytest.fixture(scope="session")
-def empty_snapshot(tmp_path_factory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample_snapshot", "awkward_snapshot"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+def snapshots(tmp_path_factory) -> dict[str, str]:
+    """The folders of the given sample tables, of tables full of corner cases, and of empty ones."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=7)),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark):
+    """Starts ``run(session, case)`` for each selected ``case`` of the module; gives the futures.
+
+    Small jobs mostly wait for planning, which uses one core, so several at a time save minutes.
+    """
+    own = (item for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys(item.callspec.params["case"] for item in own if "case" in item.fixturenames)
+    pool = ThreadPoolExecutor(5)
+    yield lambda run: {case: pool.submit(run, spark.newSession(), case) for case in cases}
+    pool.shutdown(cancel_futures=True)

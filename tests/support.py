@@ -1,8 +1,11 @@
 """Building small inputs, and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,9 +16,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugehouse.entry_points import entry_points
+from gaugehouse.session import HOT_GROUP_ROWS, SLICE_SECONDS, TILE_SENSORS, scoped_settings
 from gaugehouse.sources.snapshot import TABLES
 
 START = datetime(2025, 10, 30, tzinfo=UTC)
+ENTRY_POINTS = entry_points()
+# Settings under which a few rows take the paths that are meant for huge data.
+AS_IF_HUGE = {
+    SLICE_SECONDS.key: 420,
+    HOT_GROUP_ROWS.key: 3,
+    TILE_SENSORS.key: 2,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
+@dataclass(frozen=True)
+class Run:
+    """One job or report on one of the ``snapshots``."""
+
+    name: str
+    snapshot: str
+    as_if_huge: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.name}-{self.snapshot}" + ("-as_if_huge" if self.as_if_huge else "")
+
+    def result(self, spark: SparkSession, snapshots: dict[str, str]) -> pa.Table:
+        with scoped_settings(spark, AS_IF_HUGE if self.as_if_huge else {}):
+            return ENTRY_POINTS[self.name](spark, snapshots[self.snapshot]).toArrow()
 
 
 def at(**offset: float) -> datetime:
@@ -106,6 +135,21 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a stop after the last batch's writes, but before its commit, would."""
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda path: int(path.name.split(".")[0]))
+    number = last.name.split(".")[0]
+    for path in (checkpoint / "commits").iterdir():
+        if path.name.lstrip(".").split(".")[0] == number:
+            path.unlink()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)

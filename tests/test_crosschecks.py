@@ -4,13 +4,9 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugehouse import crosscheck
-from gaugehouse.entry_points import entry_points
-from gaugehouse.session import HOT_GROUP_ROWS, SLICE_SECONDS, scoped_settings
-from tests.support import assert_same_rows, query
+from tests.support import ENTRY_POINTS, Run, assert_same_rows, query
 
-ENTRY_POINTS = entry_points()
 STATED = [name for name in ENTRY_POINTS if crosscheck.has_statement(name)]
-UNSTATED = [name for name in ENTRY_POINTS if name not in STATED]
 # Those whose plan depends on the slice length or on the size at which a group counts as hot.
 TUNABLE = [
     "calibrated_readings",
@@ -22,7 +18,9 @@ TUNABLE = [
     "peer_deviation",
     "reliability_by_model",
     "rolling_zscore_anomalies",
+    "sensor_clock_check",
     "sensor_location_history",
+    "silver_process",
     "smoothed_trend",
     "status_episodes",
     "stuck_sensor_runs",
@@ -30,37 +28,31 @@ TUNABLE = [
     "time_weighted_hourly",
     "watermark_loss_estimate",
 ]
+CHECKED = [
+    *(Run(name, snapshot) for name in STATED for snapshot in ("sample", "awkward", "empty")),
+    *(Run(name, "awkward", as_if_huge=True) for name in TUNABLE),
+]
+UNSTATED = [Run(name, "empty") for name in ENTRY_POINTS if name not in STATED]
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    result = ENTRY_POINTS[name](spark, data_dir)
-    expected = query(data_dir, crosscheck.statement(name))
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(result, expected)
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_result_matches_its_sql(spark, name, data_dir):
-    assert check(spark, name, data_dir) > 0
+@pytest.fixture(scope="module")
+def results(side_by_side, snapshots):
+    return side_by_side(lambda session, case: case.result(session, snapshots))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_result_matches_its_sql_on_empty_tables(spark, name, empty_snapshot):
-    check(spark, name, empty_snapshot)
+@pytest.mark.parametrize("case", CHECKED, ids=str)
+def test_result_matches_its_sql(case, results, snapshots):
+    actual = results[case].result()
+    expected = query(snapshots[case.snapshot], crosscheck.statement(case.name))
+    assert _columns(actual) == _columns(expected)
+    assert_same_rows(actual, expected)
+    assert expected.num_rows > 0 or case.snapshot == "empty"
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_empty_tables_give_no_rows(spark, name, empty_snapshot):
-    assert ENTRY_POINTS[name](spark, empty_snapshot).isEmpty()
+@pytest.mark.parametrize("case", UNSTATED, ids=str)
+def test_empty_tables_give_no_rows(case, results):
+    assert results[case].result().num_rows == 0
 
 
-@pytest.mark.parametrize("name", TUNABLE)
-def test_result_is_the_same_when_planned_for_huge_data(spark, name, awkward_snapshot):
-    settings = {
-        SLICE_SECONDS.key: 420,
-        HOT_GROUP_ROWS.key: 3,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with scoped_settings(spark, settings):
-        check(spark, name, awkward_snapshot)
+def _columns(rows) -> str:
+    return from_arrow_schema(rows.schema).simpleString()
