@@ -48,7 +48,7 @@ def enrich(gold: DataFrame, registry: DataFrame, locations: DataFrame) -> DataFr
 
 
 def gold_enrich(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write gold with each sensor's model and each location's kind and temperature limits."""
+    """Write a copy of gold that dashboards can filter by model, firmware and kind of place."""
     enriched = enrich(
         snapshot.GOLD.read(spark, data_dir),
         snapshot.REGISTRY.read(spark, data_dir),

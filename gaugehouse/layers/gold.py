@@ -150,13 +150,14 @@ def _rebuild_touched(
     fresh: DataFrame, silver: Readable, gold: Table, window: timedelta, processed_at: datetime | None
 ) -> None:
     """Rebuild the gold rows of the ``fresh`` readings, reading just the hours their windows span."""
-    ends = ("window_start", shifted("window_start", window - MICROSECOND))
-    hours = F.explode(F.sequence(*(period_number(end, HOUR) for end in ends))).alias("hour")
+    bounds = ("window_start", shifted("window_start", window - MICROSECOND))
+    hours = F.explode(F.sequence(*(period_number(bound, HOUR) for bound in bounds))).alias("hour")
+    hour_start = F.timestamp_micros(F.col("hour") * micros(HOUR))
+    hour_ends = F.explode(F.array(hour_start, shifted(hour_start, HOUR - MICROSECOND)))
     with cached(fresh.select(*_group_of_reading(window)).distinct()) as touched:
         if touched.count() == 0:
             return
-        moments = touched.select(hours).select(F.timestamp_micros(F.col("hour") * micros(HOUR)))
-        nearby = silver.read_around(moments.toDF("timestamp"))
+        nearby = silver.read_around(touched.select(hours).select(hour_ends.alias("timestamp")))
         keyed = nearby.withColumn("window_start", floor_to("timestamp", window))
         readings = null_safe_join(keyed, touched, GOLD_KEY, "left_semi").drop("window_start")
         rebuild(Unpartitioned(readings), gold, window, processed_at)

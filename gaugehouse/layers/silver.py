@@ -62,7 +62,7 @@ def admit(
 ) -> None:
     """Append the readings of ``valid`` that silver lacks. Doing it again appends nothing.
 
-    The timestamp is part of a reading's identity, so only its own hour has to be searched.
+    The timestamp is part of a reading's identity, so only rows of about its time are searched.
     """
     history = silver.prepare().read_around(valid)
     shared = [name for name in event_part(history.schema).fieldNames() if name in valid.columns]

@@ -44,7 +44,7 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame
 
 
 def robust_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each sensor's base temperature and spread without its spikes and error codes."""
+    """Find the temperature that is normal for each sensor, undistorted by spikes and error codes."""
     return clipped_baselines(snapshot.SILVER.read(spark, data_dir))
 
 

@@ -84,12 +84,12 @@ def humidity_biases(readings: DataFrame, passes: int = 10) -> DataFrame:
 
 
 def ph_drift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each sensor's pH drift per day, to plan recalibration."""
+    """Measure how fast each pH probe creeps away, which says when it is due for calibration."""
     return ph_trends(snapshot.SILVER.read(spark, data_dir))
 
 
 def cross_calibration_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each sensor's humidity bias against the sensors beside it."""
+    """Propose a humidity correction per sensor, from how it differs from those in the same place."""
     return humidity_biases(snapshot.SILVER.read(spark, data_dir))
 
 

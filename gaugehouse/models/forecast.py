@@ -76,6 +76,6 @@ def backtest(readings: DataFrame, cutoff: datetime, folder: Folder) -> DataFrame
 def temperature_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = SNAPSHOT_CUTOFF, path: str | None = None
 ) -> DataFrame:
-    """Forecast every sensor's hourly temperature for the day after the cutoff."""
+    """Predict a day of hourly temperatures per sensor, and score that against what came true."""
     folder = output_folder(spark, path, "forecast")
     return backtest(snapshot.SILVER.read(spark, data_dir), cutoff, folder)

@@ -57,7 +57,7 @@ def moving_together(
 
 
 def correlated_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sensors of a location that move together and could stand in for each other."""
+    """Reveal redundant thermometers: those of one place whose curves are all but the same."""
     readings = snapshot.SILVER.read(spark, data_dir)
     return moving_together(readings, snapshot.REGISTRY.read(spark, data_dir))
 

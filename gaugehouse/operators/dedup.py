@@ -11,12 +11,12 @@ from gaugehouse.functions.columns import nulls_last
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the first in ascending ``order``, nulls last.
 
-    This is an aggregation, so each task reduces its copies of a key to one before the shuffle.
+    The remaining columns break ties, so a retried task picks the same row. This is an aggregation,
+    so each task reduces its copies of a key to one before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*others), nulls_last(*order))
-    firsts = rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
-    return firsts.select(rows.columns)
+    remaining = [name for name in rows.columns if name not in (*keys, *order)]
+    firsts = rows.groupBy(*keys).agg(F.min(nulls_last(*order, *remaining)).alias("_first"))
+    return firsts.select(*keys, "_first.*").select(rows.columns)
 
 
 def not_in_history(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

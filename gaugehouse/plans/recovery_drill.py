@@ -74,7 +74,7 @@ def run_drill(messages: DataFrame, root: str) -> DataFrame:
 
 
 def restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that a stop in the middle of a batch loses and doubles no reading and no dead letter."""
+    """Crash cleaning at its worst moment, restart it, and count each layer to prove nothing slipped."""
     return run_drill(snapshot.MESSAGES.read(spark, data_dir), scratch_folder(spark, "drill").path)
 
 

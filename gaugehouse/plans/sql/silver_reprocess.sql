@@ -8,5 +8,7 @@ SELECT sensor_id, timestamp, temperature, humidity, pressure, ph, location, stat
 FROM sensor_raw ANTI JOIN kept USING (sensor_id, timestamp)
 WHERE {{is_valid_from_700_hpa}}
 QUALIFY row_number() OVER (
-    PARTITION BY sensor_id, timestamp ORDER BY _ingested_at, _kafka_partition, _kafka_offset
+    PARTITION BY sensor_id, timestamp
+    ORDER BY _ingested_at, _kafka_partition, _kafka_offset,
+             temperature, humidity, pressure, ph, location, status
 ) = 1

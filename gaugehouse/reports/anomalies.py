@@ -98,20 +98,20 @@ def ph_level_shifts(
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_readings: int = 5) -> DataFrame:
-    """Find the sensors that keep repeating the same values."""
+    """List the stretches in which a frozen sensor sent valid but identical values."""
     return stuck_runs(snapshot.SILVER.read(spark, data_dir), min_readings)
 
 
 def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag temperature spikes against each sensor's own 30 preceding readings."""
+    """Catch implausible jumps in temperature, the one measure that cleaning lets through unchecked."""
     return temperature_spikes(snapshot.SILVER.read(spark, data_dir))
 
 
 def peer_deviation(spark: SparkSession, data_dir: str, tolerance: float = 3.000001) -> DataFrame:
-    """Compare each sensor's hourly temperature with its neighbours', to spot one that reads wrong."""
+    """Single out the thermometers that disagree, hour by hour, with the others in their room."""
     return peer_comparison(snapshot.SILVER.read(spark, data_dir), tolerance)
 
 
 def level_shift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect lasting shifts of each sensor's pH level."""
+    """Raise an alarm whenever a pH probe has settled at another level than it started with."""
     return ph_level_shifts(snapshot.SILVER.read(spark, data_dir))

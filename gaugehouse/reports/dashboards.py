@@ -87,25 +87,25 @@ def last_run(layer: DataFrame) -> Column:
 
 
 def realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last five minutes of metrics per sensor, newest first."""
+    """The live panel: what each sensor measured in the most recent minutes, latest on top."""
     gold = snapshot.GOLD.read(spark, data_dir)
     return recent_minutes(gold, last_run(gold))
 
 
 def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's status counts and health percentage over the last hour, worst first."""
+    """The health panel: sensors ranked by their share of active readings in the past hour."""
     gold = snapshot.GOLD.read(spark, data_dir)
     return health_by_sensor(gold, last_run(gold))
 
 
 def historical_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature and humidity per location and minute over the last 24 hours."""
+    """The trend chart: a day of minute means of temperature and humidity, one line per location."""
     gold = snapshot.GOLD.read(spark, data_dir)
     return minute_trends(gold, last_run(gold))
 
 
 def trend_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True five-minute averages per location over the last 24 hours."""
+    """A smoother trend chart of the past day, averaged over the readings instead of over gold's means."""
     readings = snapshot.SILVER.read(spark, data_dir)
     return weighted_trends(readings, last_run(readings))
 

@@ -161,17 +161,17 @@ def reconcile(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def ingest_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every bronze row of each run: invalid, already in silver, duplicate or new."""
+    """Explain, run by run, why fewer rows reach silver than were ingested."""
     return run_ledger(snapshot.BRONZE.read(spark, data_dir), snapshot.SILVER.read(spark, data_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find readings delivered more than once, and tell harmless copies from conflicting ones."""
+    """List redelivered readings and where their copies disagree, since cleaning keeps only one."""
     return repeated_deliveries(snapshot.BRONZE.read(spark, data_dir))
 
 
 def reading_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace silver readings back to the topic, partition and offset that delivered them."""
+    """Name the message behind each stored reading, so that a doubtful value can be looked up."""
     silver = snapshot.SILVER.read(spark, data_dir)
     return trace_to_source(silver, snapshot.BRONZE.read(spark, data_dir))
 
@@ -179,10 +179,10 @@ def reading_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 11, 2, 6, tzinfo=UTC)
 ) -> DataFrame:
-    """Compare bronze at an earlier moment with bronze now, to find hours that need reprocessing."""
+    """Show which hours gained readings after a given moment, so that only those need to be redone."""
     return changes_since(snapshot.BRONZE.read(spark, data_dir), moment)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit gold against silver: which minutes agree, are stale, missing or without readings."""
+    """Tell day by day how far gold has fallen out of step with the readings in silver."""
     return reconcile(snapshot.SILVER.read(spark, data_dir), snapshot.GOLD.read(spark, data_dir))

@@ -153,17 +153,17 @@ def least_healthy(gold: DataFrame, places: int = 3) -> DataFrame:
 
 
 def fleet_inventory_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the registry with what really sends: unknown, silent, retired and misplaced."""
+    """Show where the hand-kept registry and the sensors on the air have drifted apart."""
     return inventory(snapshot.SILVER.read(spark, data_dir), snapshot.REGISTRY.read(spark, data_dir))
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when each sensor became active, degraded or offline, and for how long."""
+    """Condense the status of every reading into a time line of faults and recoveries per sensor."""
     return episodes(snapshot.SILVER.read(spark, data_dir))
 
 
 def reliability_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare models and firmware by mean time between failures and mean time to recovery."""
+    """Rate hardware and firmware by how long they work at a stretch and how soon they come back."""
     readings = snapshot.SILVER.read(spark, data_dir)
     return reliability(readings, snapshot.REGISTRY.read(spark, data_dir))
 
@@ -174,13 +174,13 @@ def sensor_availability(
     since: datetime = datetime(2025, 10, 30, tzinfo=UTC),
     until: datetime = datetime(2025, 11, 1, 20, tzinfo=UTC),
 ) -> DataFrame:
-    """Report in how many of its service hours each registered sensor sent, silent ones included."""
+    """Score each registered sensor by the share of its hours in service with a sign of life."""
     readings = snapshot.SILVER.read(spark, data_dir)
     return availability(readings, snapshot.REGISTRY.read(spark, data_dir), since, until)
 
 
 def worst_sensors_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give maintenance crews the three least healthy sensors of each location and day."""
+    """Shortlist, per site and day, the three sensors that most deserve a technician's visit."""
     return least_healthy(snapshot.GOLD.read(spark, data_dir))
 
 

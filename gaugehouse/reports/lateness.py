@@ -126,15 +126,15 @@ def sensor_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hour how long readings take to reach bronze."""
+    """Track the delay from sensor to bronze over the hours, as counts and percentiles."""
     return hourly_lag(snapshot.BRONZE.read(spark, data_dir))
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sensors whose readings arrive out of time order, and by how much."""
+    """Show which sensors deliver old readings after newer ones, which streaming jobs must allow for."""
     return disorder_by_sensor(snapshot.BRONZE.read(spark, data_dir))
 
 
 def watermark_loss_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many readings each lateness allowance would drop, to choose one on evidence."""
+    """Replay bronze against five candidate watermarks, to see what data each would have cost."""
     return watermark_losses(snapshot.BRONZE.read(spark, data_dir))

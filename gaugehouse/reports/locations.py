@@ -100,12 +100,12 @@ def daily_climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lasting periods outside a location's temperature band, leaving out brief spikes."""
+    """List the spells of a quarter of an hour or more that a place was too cold or too warm."""
     readings = snapshot.SILVER.read(spark, data_dir)
     return excursions(readings, snapshot.LOCATIONS.read(spark, data_dir))
 
 
 def location_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll health counts up through nested locations, from single rooms to whole sites."""
+    """Total the readings and sensors of each place together with all the places inside it."""
     locations = snapshot.LOCATIONS.read(spark, data_dir)
     return tree_totals(locations, snapshot.GOLD.read(spark, data_dir))

@@ -84,19 +84,19 @@ def correlations_by_sensor(readings: DataFrame) -> DataFrame:
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each measure in bronze per sensor model, to see where a limit fits a type badly."""
+    """Summarise the raw values of each hardware model, as evidence for setting the valid ranges."""
     bronze = snapshot.BRONZE.read(spark, data_dir)
     return profile_by_model(bronze, snapshot.REGISTRY.read(spark, data_dir))
 
 
 def measure_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare incoming values with silver's history, to notice unit changes and fleet-wide drift."""
+    """Score how unlike silver the new values look, which exposes a changed unit or a drifting fleet."""
     incoming = snapshot.BRONZE.read(spark, data_dir)
     return distribution_shift(incoming, snapshot.SILVER.read(spark, data_dir))
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the measures move together in each sensor; a broken relation hints at a bad probe."""
+    """Correlate each pair of measures per sensor, since a failing probe stops following the rest."""
     return correlations_by_sensor(snapshot.SILVER.read(spark, data_dir))
 
 

@@ -103,16 +103,16 @@ def partition_load(messages: DataFrame) -> DataFrame:
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit bronze against the topic per partition: offsets read twice, lost and still waiting."""
+    """Balance the books of each topic partition: what bronze repeated, skipped or has yet to read."""
     bronze = snapshot.BRONZE.read(spark, data_dir)
     return partition_balance(bronze, snapshot.MESSAGES.read(spark, data_dir))
 
 
 def offset_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offset ranges that never reached bronze, since ingestion goes on after a loss."""
+    """Locate the holes in bronze's offsets, which ingestion steps over without failing."""
     return offset_gaps(snapshot.BRONZE.read(spark, data_dir))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report load and key skew per topic partition and minute, for capacity planning."""
+    """Show minute by minute how hard each partition works, and how much of that is one sender."""
     return partition_load(snapshot.MESSAGES.read(spark, data_dir))

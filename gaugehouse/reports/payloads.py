@@ -42,12 +42,12 @@ def observed_fields(messages: DataFrame) -> DataFrame:
 
 
 def event_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every message for required keys, types, ranges, allowed statuses and extra keys."""
+    """Tell producers exactly which field of which message breaks the agreed event format, and how."""
     return schema_violations(snapshot.MESSAGES.read(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which keys and value types producers send, to notice new fields and new types."""
+    """Take stock of the keys and JSON types on the wire, so that a producer's change is seen early."""
     return observed_fields(snapshot.MESSAGES.read(spark, data_dir))
 
 

@@ -95,11 +95,11 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_sample(
     spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Draw a few dead letters of each kind, so that rare faults are not buried under common ones."""
+    """Pick an equal handful of letters per reason, for a person to read without missing a rare one."""
     return draw_letters(snapshot.DEAD_LETTERS.read(spark, data_dir), size, seed)
 
 
 def last_good_before_reject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each rejected reading between the sensor's nearest good readings."""
+    """Bracket every rejected reading with stored ones, to show when the trouble began and ended."""
     letters = snapshot.DEAD_LETTERS.read(spark, data_dir)
     return good_neighbours(letters, snapshot.SILVER.read(spark, data_dir))

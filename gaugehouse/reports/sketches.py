@@ -84,7 +84,7 @@ def approx_active_sensors(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of every measure per location, to set alert bands cheaply."""
+    """Sketch the usual range of each measure at each location, as a start for its alert limits."""
     return quantiles_by_location(snapshot.SILVER.read(spark, data_dir))
 
 

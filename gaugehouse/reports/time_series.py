@@ -114,22 +114,22 @@ def smoothed_humidity(readings: DataFrame, half_life: timedelta = 30 * MINUTE) -
 
 
 def regular_grid_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each sensor's temperatures on a five-minute grid and bridge gaps of up to an hour."""
+    """Give charts and models evenly spaced temperatures, interpolated over gaps of up to an hour."""
     return resample(snapshot.SILVER.read(spark, data_dir))
 
 
 def time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average temperature per hour by time, so that bursts do not outweigh quiet stretches."""
+    """Give hourly mean temperatures in which a value counts for as long as it stood."""
     return time_weighted(snapshot.SILVER.read(spark, data_dir))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin temperature series for long-range charts, keeping every hour's ends and peaks."""
+    """Reduce each sensor to four points an hour at most, which still draw the same line."""
     return hourly_extremes(snapshot.SILVER.read(spark, data_dir))
 
 
 def smoothed_trend(
     spark: SparkSession, data_dir: str, half_life: timedelta = 30 * MINUTE
 ) -> DataFrame:
-    """Smooth each sensor's humidity with weights that fade by elapsed time."""
+    """Take the jitter out of humidity with a moving average that allows for uneven spacing."""
     return smoothed_humidity(snapshot.SILVER.read(spark, data_dir), half_life)

@@ -29,6 +29,7 @@ STATUSES = ("active", "degraded", "offline")
 
 READING_KEY = ["sensor_id", "timestamp"]
 GOLD_KEY = ["window_start", "sensor_id", "location"]
+GOLD_COUNTS = ["event_count", *(f"{status}_count" for status in STATUSES)]
 PROVENANCE = ["_kafka_topic", "_kafka_partition", "_kafka_offset"]
 MESSAGE_KEY = ["msg_topic", "msg_partition", "msg_offset"]
 
@@ -89,8 +90,7 @@ GOLD = schema_of(
     avg_humidity=DOUBLE,
     avg_pressure=DOUBLE,
     avg_ph=DOUBLE,
-    event_count=LONG,
-    **{f"{status}_count": LONG for status in STATUSES},
+    **dict.fromkeys(GOLD_COUNTS, LONG),
     _processed_at=INSTANT,
 )
 

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-from gaugehouse.functions.instants import HOUR, as_utc, period_number, within
+from gaugehouse.functions.instants import as_utc, within
 from gaugehouse.sources.layouts import ByDay, ByHour, Layout
-from gaugehouse.sources.pruning import in_hours
+from gaugehouse.sources.pruning import hourly_spans, in_spans
 
 # Table properties that select snappy-compressed Parquet files.
 _PROPERTIES = {"write.format.default": "parquet", "write.parquet.compression-codec": "snappy"}
@@ -57,9 +57,8 @@ class CatalogTable:
         return self.read().where(within("_processed_at", moment, None))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows of the hours that ``rows`` fall into, and few others."""
-        hours = rows.select(period_number(self._time, HOUR)).distinct().collect()
-        return self.read().where(in_hours(self._time, (hour for (hour,) in hours)))
+        """At least the stored rows that lie between, or at, the times of ``rows`` of one hour."""
+        return self.read().where(in_spans(self._time, hourly_spans(rows, self._time)))
 
     def append(self, rows: DataFrame) -> None:
         self.layout.conform(rows, self.prepare().schema).write.insertInto(self.name)

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from gaugehouse.functions.instants import HOUR, MICROSECOND, period_number, within
+from gaugehouse.functions.instants import MICROSECOND, within
 from gaugehouse.operators.joins import upserted
 from gaugehouse.schemas import TEXT, schema_of
 from gaugehouse.session import PARQUET_SETTINGS, cached, empty_frame, scoped_settings
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import ByHash, ByTime, Layout
-from gaugehouse.sources.pruning import files_since, in_hours
+from gaugehouse.sources.pruning import files_since, hourly_spans, in_spans
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -94,13 +94,12 @@ class ParquetTable:
         return self._read([""], **files_since(moment)).where(within("_processed_at", moment, None))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows of the hours that ``rows`` fall into, and few others."""
+        """At least the stored rows that lie between, or at, the times of ``rows`` of one hour."""
         stored, time = set(self.partitions()), self.layout.partitions.time
         if not stored:
             return self._read([])
-        places = rows.select(self._folder_name(), period_number(time, HOUR)).distinct().collect()
-        nearby = self._read(stored & {folder for folder, _ in places})
-        return nearby.where(in_hours(time, (hour for _, hour in places)))
+        spans = hourly_spans(rows, time, self._folder_name().alias("folder"))
+        return self._read(stored & {span.folder for span in spans}).where(in_spans(time, spans))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the partitions that ``rows`` fall into."""
@@ -196,21 +195,23 @@ class ParquetTable:
         if self.layout.per_batch != (batch is not None):
             raise ValueError("write_batch is the way to write a per_batch table, and no other")
         folders = self.layout.partitions.values() | ({"batch": F.lit(batch)} if batch else {})
-        # Rebalancing gathers small partitions into one task and splits large ones over many.
-        placed = (
-            self._conform(rows)
-            .withColumns(folders | {"_cluster": self.layout.partitions.cluster()})
-            .hint("rebalance", "_cluster")
-            .drop("_cluster")
-            .sortWithinPartitions(*folders, *self.layout.sort_columns)
-        )
-        writer = placed.write.options(
-            partitionOverwriteMode="dynamic", maxRecordsPerFile=self.max_rows_per_file
-        )
-        # Under the default attempt number, a job would also commit the tasks of a killed one.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
+        options = {
+            "compression": "snappy",
+            "partitionOverwriteMode": "dynamic",
+            "maxRecordsPerFile": self.max_rows_per_file,
+            # Under the default attempt number, a job would also commit the tasks of a killed one.
+            "mapreduce.job.application.attempt.id": secrets.randbits(30),
+        }
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(self.folder.path, mode, list(folders), compression="snappy")
+            # Rebalancing gathers small partitions into one task and splits large ones over many.
+            placed = (
+                self._conform(rows)
+                .withColumns(folders | {"_cluster": self.layout.partitions.cluster()})
+                .hint("rebalance", "_cluster")
+                .drop("_cluster")
+                .sortWithinPartitions(*folders, *self.layout.sort_columns)
+            )
+            placed.write.save(self.folder.path, "parquet", mode, list(folders), **options)
 
     def _rewrite(self, touched: set[str], rows: DataFrame, may_empty: Collection[str] = ()) -> None:
         """Store ``rows``, which include all that remains of the ``touched`` stored partitions."""

@@ -1,4 +1,4 @@
-"""Filters that let a scan skip the stored rows which a batch cannot match."""
+"""Filters and reader options that let a scan skip the stored rows which cannot matter."""
 
 import heapq
 import operator
@@ -7,10 +7,10 @@ from datetime import datetime
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.instants import HOUR, as_utc, micros
+from gaugehouse.functions.instants import HOUR, as_utc, period_number
 
 _MAX_RANGES = 32
 # How far the clock of the file system may be behind the one that stamps rows.
@@ -25,27 +25,30 @@ def files_since(moment: datetime | None) -> dict[str, str]:
     return {"modifiedAfter": written_after.isoformat(), "timeZone": "UTC"}
 
 
-def hour_ranges(hours: Iterable[int | None], at_most: int = _MAX_RANGES) -> list[range]:
-    """Few ranges that cover the given hour numbers. If need be, the narrowest gaps are closed."""
-    hours = sorted(set(hours) - {None})
-    if not hours:
-        return []
-    gaps = (range(last + 1, first) for last, first in pairwise(hours) if first > last + 1)
-    kept = sorted(heapq.nlargest(at_most - 1, gaps, key=len), key=lambda gap: gap.start)
-    starts = [hours[0], *(gap.stop for gap in kept)]
-    stops = [*(gap.start for gap in kept), hours[-1] + 1]
-    return list(map(range, starts, stops))
+def hourly_spans(rows: DataFrame, time: str, *also_by: Column) -> list[Row]:
+    """For each hour with rows, their ``first`` and ``last`` time in epoch microseconds."""
+    position = F.unix_micros(time)
+    hours = rows.where(F.isnotnull(time)).groupBy(period_number(time, HOUR), *also_by)
+    return hours.agg(F.min(position).alias("first"), F.max(position).alias("last")).collect()
 
 
-def in_hours(time: str, hours: Iterable[int | None]) -> Column:
-    """True for at least the times in these hours since the epoch.
+def in_spans(time: str, spans: Iterable[Row]) -> Column:
+    """True for at least the times in these spans.
 
-    The filter consists of plain comparisons, which file statistics can answer without the rows.
+    The filter consists of a few plain comparisons, which file statistics can answer without rows.
     """
+    ranges = fewer_ranges([(span.first, span.last) for span in spans], _MAX_RANGES)
+    tests = (F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for ends in ranges)
+    return reduce(operator.or_, tests, F.lit(False))
 
-    def start_of(hour: int) -> Column:
-        return F.timestamp_micros(F.lit(hour * micros(HOUR)))
 
-    column = F.col(time)
-    ranges = ((column >= start_of(r.start)) & (column < start_of(r.stop)) for r in hour_ranges(hours))
-    return reduce(operator.or_, ranges, F.lit(False))
+def fewer_ranges(ranges: Iterable[tuple[int, int]], at_most: int) -> list[tuple[int, int]]:
+    """Cover disjoint ranges with at most that many, by closing the narrowest gaps between them."""
+    ranges = sorted(ranges)
+    if not ranges:
+        return []
+    gaps = ((last, first) for (_, last), (first, _) in pairwise(ranges))
+    kept = sorted(heapq.nlargest(at_most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = [ranges[0][0], *(first for _, first in kept)]
+    lasts = [*(last for last, _ in kept), ranges[-1][1]]
+    return list(zip(firsts, lasts, strict=True))

@@ -25,17 +25,6 @@ ALLOWED_LATENESS = 5 * MINUTE
 _HEAD_START = timedelta(days=730_485)
 
 
-def windowed_metrics(readings: DataFrame, window: timedelta = MINUTE) -> DataFrame:
-    """Gold rows from a stream with a watermark on ``timestamp``, which frees closed windows."""
-    groups = readings.groupBy(F.window("timestamp", interval_text(window)), "sensor_id", "location")
-    stamps = {
-        "window_start": F.col("window.start"),
-        "window_end": F.col("window.end"),
-        "_processed_at": F.current_timestamp(),
-    }
-    return groups.agg(*window_metrics()).withColumns(stamps).select(GOLD.fieldNames())
-
-
 def start_final_metrics(
     readings: DataFrame,
     gold: Feed,
@@ -48,10 +37,16 @@ def start_final_metrics(
     Readings from the future are ignored: one wrong clock would close the windows of all sensors.
     """
     shift = _HEAD_START // window * window
-    believed = readings.where(clock_not_ahead()).withColumn("timestamp", shifted("timestamp", shift))
-    metrics = windowed_metrics(believed.withWatermark("timestamp", interval_text(lateness)), window)
-    true_bounds = {name: shifted(name, -shift) for name in ("window_start", "window_end")}
-    return run.to_feed(metrics.withColumns(true_bounds), gold)
+    true_bounds = {f"window_{end}": shifted(f"window.{end}", -shift) for end in ("start", "end")}
+    metrics = (
+        readings.where(clock_not_ahead())
+        .withColumn("timestamp", shifted("timestamp", shift))
+        .withWatermark("timestamp", interval_text(lateness))
+        .groupBy(F.window("timestamp", interval_text(window)), "sensor_id", "location")
+        .agg(*window_metrics())
+        .withColumns(true_bounds | {"_processed_at": F.current_timestamp()})
+    )
+    return run.to_feed(metrics, gold)
 
 
 def stream_gold_watermark(

@@ -1,4 +1,4 @@
-"""Gold-shaped metrics of the last minutes, straight from the topic and seconds behind it."""
+"""Gold-shaped metrics straight from the topic, and seconds behind it."""
 
 from datetime import datetime, timedelta
 
@@ -6,48 +6,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.instants import MINUTE, interval_text
-from gaugehouse.functions.rules import BASIC_RULES, RuleSet, clock_not_ahead
+from gaugehouse.functions.instants import MINUTE, floor_to, interval_text, shifted, within
+from gaugehouse.functions.numbers import finite, rounded
+from gaugehouse.functions.rules import BASIC_RULES, RuleSet
+from gaugehouse.layers.gold import status_metrics
 from gaugehouse.operators.parsing import parse_payloads
-from gaugehouse.schemas import EVENT_COLUMNS, GOLD, GOLD_KEY, READING_KEY
+from gaugehouse.schemas import (
+    DOUBLE,
+    EVENT_COLUMNS,
+    GOLD,
+    GOLD_COUNTS,
+    GOLD_KEY,
+    INSTANT,
+    LONG,
+    MEASURES,
+    READING_KEY,
+    TEXT,
+    schema_of,
+)
 from gaugehouse.sources.layouts import ByPeriod, Layout
 from gaugehouse.sources.parquet_table import ParquetTable
-from gaugehouse.streaming.gold_stream import ALLOWED_LATENESS, windowed_metrics
-from gaugehouse.streaming.runner import StreamRun
+from gaugehouse.streaming.runner import Batch, StreamRun
+
+_SUBTOTAL = schema_of(
+    window_start=INSTANT,
+    sensor_id=TEXT,
+    location=TEXT,
+    min_temperature=DOUBLE,
+    max_temperature=DOUBLE,
+    **{f"{measure}_sum": DOUBLE for measure in MEASURES},
+    **{f"{measure}_count": LONG for measure in MEASURES},
+    **dict.fromkeys(GOLD_COUNTS, LONG),
+    _processed_at=INSTANT,
+    filed_at=INSTANT,
+)
 
 
 class LiveMetrics:
     """Minute metrics that are published while their minute is still filling.
 
-    One query parses, validates, deduplicates and aggregates, with state for the open minutes only.
-    It appends the rows that each batch changed and rewrites nothing, so its cost does not grow over
-    the day and readers never meet a vanished file. Readings later than ``lateness`` are left to the
-    gold refresh.
+    Each micro-batch adds its own subtotals and rewrites nothing, and the reader adds them up. So a
+    batch costs the same all day, and no reading is too late, whatever the sensors' clocks say.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: timedelta = 5 * MINUTE) -> None:
-        self._versions = ParquetTable(spark, path, Layout(GOLD, ByPeriod("window_start", period)))
+        layout = Layout(_SUBTOTAL, ByPeriod("filed_at", period), per_batch=True)
+        self._subtotals = ParquetTable(spark, path, layout)
 
     def start(
-        self,
-        messages: DataFrame,
-        run: StreamRun,
-        rules: RuleSet = BASIC_RULES,
-        lateness: timedelta = ALLOWED_LATENESS,
+        self, messages: DataFrame, run: StreamRun, rules: RuleSet = BASIC_RULES, memory: timedelta = MINUTE
     ) -> StreamingQuery:
-        self._versions.prepare()
+        """Follow the topic, counting each valid reading once.
+
+        Spark goes through all remembered readings in every batch, so they are kept for only
+        ``memory`` of processing time. A copy that comes later counts again here, but never in gold.
+        """
+        self._subtotals.prepare()
         readings = (
             parse_payloads(messages)
-            .where(rules.passes() & clock_not_ahead("msg_time"))
-            .select(EVENT_COLUMNS)
-            .withWatermark("timestamp", interval_text(lateness))
-            .dropDuplicates(READING_KEY)
+            .where(rules.passes())
+            .select(*EVENT_COLUMNS, F.current_timestamp().alias("_processed_at"))
+            .withWatermark("_processed_at", interval_text(memory))
+            .dropDuplicatesWithinWatermark(READING_KEY)
         )
-        changed = windowed_metrics(readings)
-        return run.to_handler(changed, lambda rows, _: self._versions.append(rows), "update")
+        return run.to_handler(readings, self._add)
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        """The newest version of each row, which is the one with the most readings."""
-        versions = self._versions.read(since)
-        newest = F.max_by(F.struct(*GOLD.fieldNames()), "event_count")
-        return versions.groupBy(GOLD_KEY).agg(newest.alias("newest")).select("newest.*")
+        """Rows like gold's, of all minutes or of those that start from ``since`` on."""
+        subtotals = self._subtotals.read(since).where(within("window_start", since, None))
+        means = {name: F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in MEASURES}
+        totals = subtotals.groupBy(GOLD_KEY).agg(
+            shifted("window_start", MINUTE).alias("window_end"),
+            rounded(F.min("min_temperature")).alias("min_temperature"),
+            rounded(F.max("max_temperature")).alias("max_temperature"),
+            *(rounded(mean).alias(f"avg_{name}") for name, mean in means.items()),
+            *(F.sum(name).alias(name) for name in GOLD_COUNTS),
+            F.max("_processed_at").alias("_processed_at"),
+        )
+        return totals.select(GOLD.names)
+
+    def _add(self, readings: DataFrame, batch: Batch) -> None:
+        minute = floor_to("timestamp", MINUTE).alias("window_start")
+        subtotals = readings.groupBy(minute, "sensor_id", "location", "_processed_at").agg(
+            F.min(finite("temperature")).alias("min_temperature"),
+            F.max(finite("temperature")).alias("max_temperature"),
+            *(F.sum(finite(name)).alias(f"{name}_sum") for name in MEASURES),
+            *(F.count(finite(name)).alias(f"{name}_count") for name in MEASURES),
+            *status_metrics(),
+        )
+        # Late minutes are filed under their arrival, or they would scatter a batch over many folders.
+        filed = subtotals.withColumn("filed_at", F.greatest("window_start", "_processed_at"))
+        self._subtotals.write_batch(filed, batch.label)

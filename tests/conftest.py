@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Tiny inputs never repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

@@ -21,7 +21,7 @@ from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import GOLD_LAYOUT, SILVER_LAYOUT, ByDay, ByHour, Layout
 from gaugehouse.sources.lease import AlreadyRunning, exclusive
 from gaugehouse.sources.parquet_table import ParquetTable
-from gaugehouse.sources.pruning import hour_ranges
+from gaugehouse.sources.pruning import fewer_ranges
 from gaugehouse.sources.tables import open_table
 from gaugehouse.sources.topics import KafkaTopic, from_kafka_records
 from tests.support import at, data_files, frame, physical_plan, silver_row, values
@@ -111,19 +111,19 @@ def test_a_range_opens_only_its_hour_folders_and_files_have_a_bounded_size(spark
     assert ["/year=2025/month=10/day=30/hour=01/" in file for file in second_hour.inputFiles()] == [True] * 2
 
 
-def test_a_lookup_reads_only_the_hours_of_its_batch(spark, table):
-    nearby = table.read_around(rows(spark, (5.9, "b", 0), (1000, "b", 0)))
+def test_a_lookup_reads_only_the_times_of_its_batch(spark, table):
+    nearby = table.read_around(rows(spark, (0.1, "b", 0), (5, "b", 0), (1000, "b", 0)))
     assert values(nearby, "value") == [3]
     assert len(nearby.inputFiles()) == 1
     assert "GreaterThanOrEqual(time," in physical_plan(nearby)
 
 
-@given(st.lists(st.none() | st.integers(-50, 50)), st.integers(1, 5))
-def test_hour_ranges_cover_all_hours_and_are_exact_when_they_can_be(hours, at_most):
-    wanted, ranges = set(hours) - {None}, hour_ranges(hours, at_most)
-    covered = {hour for stretch in ranges for hour in stretch}
+@given(st.sets(st.integers(-50, 50)), st.integers(1, 5))
+def test_fewer_ranges_cover_everything_and_are_exact_when_they_can_be(points, at_most):
+    ranges = fewer_ranges(((point, point) for point in points), at_most)
+    covered = {point for first, last in ranges for point in range(first, last + 1)}
     assert len(ranges) <= at_most
-    assert covered >= wanted if len(ranges) == at_most else covered == wanted
+    assert covered >= points if len(points) > at_most else covered == points
 
 
 def test_reading_recent_rows_does_not_open_old_files(spark, tmp_path):
@@ -154,7 +154,7 @@ def test_a_catalog_table_is_appended_to_widened_and_searched(spark):
     table = CatalogTable(spark, "default.readings", BY_DAY)
     table.add_column("co2_ppm", DOUBLE)
     table.append(rows(spark, (0, "a", 1), (5, "a", 2)))
-    assert values(table.read_around(rows(spark, (5.5, "b", 0))), "value", "co2_ppm") == [(2, None)]
+    assert values(table.read_around(rows(spark, (5, "b", 0))), "value", "co2_ppm") == [(2, None)]
 
 
 def test_a_kafka_topic_is_read_from_its_start_despite_lost_offsets(spark):

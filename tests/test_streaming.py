@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse import crosscheck
-from gaugehouse.functions.instants import HOUR, MINUTE
+from gaugehouse.functions.instants import HOUR
+from gaugehouse.layers.gold import roll_up
 from gaugehouse.layers.quarantine import QUARANTINE, start_quarantine
 from gaugehouse.plans import always_on
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.schemas import GOLD, MESSAGE, SILVER
+from gaugehouse.session import scoped_settings
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
 from gaugehouse.sources.parquet_table import ParquetTable
@@ -211,15 +213,27 @@ def test_heavy_senders_are_found_among_far_more_keys_than_counters(spark, tmp_pa
     assert job.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_live_metrics_count_a_repeated_batch_once(spark, tmp_path, topic, run):
+    live = LiveMetrics(spark, str(tmp_path / "live"))
+    deliver(topic, message(0, event("a")))
+    # Without the empty batch that advances the watermark, the last batch is the one with the data.
+    with scoped_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        live.start(topic.stream(), run).awaitTermination()
+        forget_last_commit(tmp_path / "checkpoint")
+        live.start(topic.stream(), run).awaitTermination()
+    assert values(live.read(), "event_count") == [1]
+
+
 def test_the_always_on_mode_updates_every_layer_while_it_runs(spark, tmp_path, topic):
     lake, live = Lake.under(spark, str(tmp_path / "lake")), LiveMetrics(spark, str(tmp_path / "live"))
-    first = [event("a"), event("a", ph=15.0)]
-    second = [event("a"), event("a", at(seconds=1), temperature=22.0), event("future", at() + 60 * MINUTE)]
+    first = [event("a"), event("a", ph=15.0), event("future", at(days=4000))]
+    second = [event("a"), event("a", at(seconds=1), temperature=20.25), event("late", at(days=-9))]
     with always_on.running(topic.stream(), lake, live) as stages:
-        for events, expected in ((first, (1, 20.0)), (second, (2, 21.0))):
+        for events in (first, second):
             deliver(topic, *(message(offset, body) for offset, body in enumerate(events)))
             for stage in stages.values():
                 stage.processAllAvailable()
-            assert values(live.read(), "event_count", "avg_temperature") == [expected]
-    assert [layer.read().count() for layer in (lake.bronze, lake.silver, lake.letters)] == [5, 3, 1]
+            assert_same_rows(live.read().drop("_processed_at"), roll_up(lake.silver.read()))
+    assert [layer.read().count() for layer in (lake.bronze, lake.silver, lake.letters)] == [6, 4, 1]
+    assert values(live.read(since=at()), "sensor_id", "avg_temperature") == [("a", 20.13), ("future", 20.0)]
     assert not spark.streams.active
