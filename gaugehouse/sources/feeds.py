@@ -39,10 +39,10 @@ class Feed:
         options = _READ_OPTIONS[self.format] | files_since(written_since)
         return self.spark.read.load(self.path, self.format, self.schema, **options)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, max_files_per_batch: int | None = None, **options: str) -> DataFrame:
         """The feed as a stream, oldest files first. It may start before the first writer."""
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.options(**_READ_OPTIONS[self.format])
+        reader = self.spark.readStream.options(**_READ_OPTIONS[self.format], **options)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.load(self.path, self.format, self.schema)

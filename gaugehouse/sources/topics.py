@@ -81,8 +81,9 @@ def message_stream(spark: SparkSession, address: str, batch_limit: int | None =
     """The messages at a ``kafka://`` address or in a folder, as a stream.
 
     ``batch_limit`` bounds one micro-batch, in messages for Kafka and in files for a folder. What
-    does not fit goes into the next batch.
+    does not fit goes into the next batch. Messages that retention took before they were read are
+    passed over, and show as gaps in the offsets.
     """
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopic.at(address).stream(spark, batch_limit)
-    return Feed(spark, address, MESSAGE).stream(batch_limit)
+    return Feed(spark, address, MESSAGE).stream(batch_limit, ignoreMissingFiles="true")

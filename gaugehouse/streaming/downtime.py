@@ -18,6 +18,7 @@ from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.streaming.runner import StreamRun
 
+# Silences that are not over share one folder, so a sensor that is gone keeps no old day in play.
 _LAYOUT = Layout(
     schema_of(
         sensor_id=TEXT,
@@ -27,7 +28,7 @@ _LAYOUT = Layout(
         last_status=TEXT,
         raised=FLAG,
     ),
-    ByDay("silent_from"),
+    ByDay("back_at"),
 )
 
 
