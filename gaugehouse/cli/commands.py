@@ -15,7 +15,7 @@ from gaugehouse.functions.rules import InRange, RuleSet
 from gaugehouse.layers.bronze import start_ingestion
 from gaugehouse.layers.calibration import calibrate
 from gaugehouse.layers.dead_letters import open_letters
-from gaugehouse.layers.gold import Bookmark, rebuild, refresh
+from gaugehouse.layers.gold import Bookmark, rebuild, rebuild_since, refresh
 from gaugehouse.layers.silver import Cleaning
 from gaugehouse.maintenance.compaction import compact
 from gaugehouse.maintenance.export import export_by_hour
@@ -133,14 +133,20 @@ def run_replay(
     silver: str,
     letters: str,
     since: datetime,
+    gold: str | None = None,
+    window: timedelta = MINUTE,
     bronze_format: str = "parquet",
     measure: Sequence[str] = (),
     strict: bool = False,
     limit: Sequence[InRange] = (),
+    batch_files: int | None = None,
 ) -> None:
-    """Delete silver from a point in time on, and clean all of bronze again."""
-    rows = _bronze_feed(spark, bronze, bronze_format, measure).stream()
-    replay(rows, _cleaning(spark, silver, letters, chosen_rules(strict, limit)), since)
+    """Delete silver from a point in time on and clean all of bronze again; then redo gold, if given."""
+    rows = _bronze_feed(spark, bronze, bronze_format, measure).stream(batch_files)
+    cleaning = _cleaning(spark, silver, letters, chosen_rules(strict, limit))
+    replay(rows, cleaning, since)
+    if gold:
+        rebuild_since(cleaning.silver, open_table(spark, gold, GOLD_LAYOUT), since, window)
 
 
 def run_backfill(

@@ -21,6 +21,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def period_start(moment: datetime, width: timedelta) -> datetime:
+    """The start of the epoch-aligned period of that width which holds the moment."""
+    return as_utc(moment) - (as_utc(moment) - EPOCH) % width
+
+
 def micros(duration: timedelta) -> int:
     """The length of a duration in microseconds."""
     return duration // MICROSECOND

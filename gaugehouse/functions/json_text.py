@@ -56,7 +56,9 @@ def is_json_object(text: Column, parsed_cleanly: Column) -> Column:
     ``parsed_cleanly`` tells that ``from_json`` read an object from it without complaint. That
     settles the usual flat payload; only the others pay for the strict test.
     """
-    ends_at_first_brace = text.endswith("}") & (F.instr(text, "}") == F.length(text))
+    # Cutting bytes is several times quicker than counting characters.
+    before_last_byte = F.left(text.cast("binary"), F.octet_length(text) - 1).cast("string")
+    ends_at_first_brace = text.endswith("}") & ~before_last_byte.contains("}")
     usual = parsed_cleanly & ends_at_first_brace & ~text.contains("INF") & ~text.contains("+Inf")
     return F.when(usual, True).otherwise(text.rlike(r"\A\s*\{") & is_json(text))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.series import so_far, with_running
+from gaugehouse.operators.asof import with_values_in_force
 from gaugehouse.schemas import MEASURES, READING_KEY
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.layouts import ByDay
@@ -15,8 +15,7 @@ def calibrate(readings: DataFrame, calibrations: DataFrame) -> DataFrame:
     """Replace each measure by ``value * gain + shift`` and add the number of ``calibrations`` used.
 
     The entry with the latest ``valid_from`` at or before the reading applies; of several, the one
-    entered last. Entries and readings are merged into one time line per sensor instead of being
-    joined, so the cost does not grow with the number of entries a sensor has.
+    entered last. A reading without a sensor or a time stays as it is.
     """
     entry = F.struct(
         "valid_from",
@@ -27,22 +26,16 @@ def calibrate(readings: DataFrame, calibrations: DataFrame) -> DataFrame:
     entries = calibrations.where(F.col("metric").isin(*MEASURES)).select(
         "sensor_id",
         F.col("valid_from").alias("timestamp"),
-        F.lit(False).alias("_is_reading"),
         *(F.when(F.col("metric") == name, entry).alias(f"_{name}") for name in MEASURES),
     )
-    time_line = readings.withColumn("_is_reading", F.lit(True)).unionByName(
-        entries, allowMissingColumns=True
-    )
-    in_force = {f"_{name}": so_far(F.max, f"_{name}") for name in MEASURES}
 
     def corrected(name: str) -> Column:
         value, applied = F.col(name), F.col(f"_{name}")
         return F.coalesce(value * applied["gain"] + applied["shift"], value)
 
-    used = sum(F.isnotnull(name).cast("int") for name in in_force)
+    used = sum(F.isnotnull(f"_{name}").cast("int") for name in MEASURES)
     return (
-        with_running(time_line, ["sensor_id"], ["timestamp", "_is_reading"], **in_force)
-        .where("_is_reading")
+        with_values_in_force(readings, entries, ["sensor_id"])
         .withColumns({name: corrected(name) for name in MEASURES})
         .select(*readings.columns, used.alias("calibrations"))
     )

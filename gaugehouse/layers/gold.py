@@ -12,10 +12,12 @@ from gaugehouse.functions.instants import (
     HOUR,
     MICROSECOND,
     MINUTE,
+    as_utc,
     floor_to,
     instant,
     micros,
     period_number,
+    period_start,
     shifted,
 )
 from gaugehouse.functions.numbers import finite, rounded, rounded_mean, sum_where
@@ -64,6 +66,16 @@ def rebuild(
     gold.upsert(roll_up(silver.read(), window).withColumn("_processed_at", instant(processed_at)))
 
 
+def rebuild_since(silver: Table, gold: Table, since: datetime, window: timedelta = MINUTE) -> None:
+    """Make gold equal to silver's roll-up from the window that holds ``since`` on.
+
+    Unlike a refresh, this also takes out the readings that a replay has removed from silver.
+    """
+    start = period_start(since, window)
+    gold.delete_between(start, None)
+    rebuild(Unpartitioned(silver.read(since=start)), gold, window)
+
+
 @dataclass(frozen=True)
 class Bookmark:
     """How far silver has been rolled up: the newest ``_processed_at`` seen, and its number of rows.
@@ -112,12 +124,14 @@ def refresh(
     ).first()
     if newest is None:
         return
+    newest = EPOCH + newest * MICROSECOND
     if since is None:
         rebuild(silver, gold, window, processed_at)
-    else:
-        unseen = fresh.where(stamp > instant(since)) if rows_at_since == rows_seen else fresh
-        _rebuild_touched(unseen, silver, gold, window, processed_at)
-    bookmark.save(EPOCH + newest * MICROSECOND, rows_at_newest)
+    elif rows_at_since != rows_seen:
+        _rebuild_touched(fresh, silver, gold, window, processed_at)
+    elif newest > as_utc(since):
+        _rebuild_touched(fresh.where(stamp > instant(since)), silver, gold, window, processed_at)
+    bookmark.save(newest, rows_at_newest)
 
 
 def gold_aggregate_upsert(
@@ -149,15 +163,19 @@ def _group_of_reading(window: timedelta) -> list[Column | str]:
 def _rebuild_touched(
     fresh: DataFrame, silver: Readable, gold: Table, window: timedelta, processed_at: datetime | None
 ) -> None:
-    """Rebuild the gold rows of the ``fresh`` readings, reading just the hours their windows span."""
-    bounds = ("window_start", shifted("window_start", window - MICROSECOND))
-    hours = F.explode(F.sequence(*(period_number(bound, HOUR) for bound in bounds))).alias("hour")
-    hour_start = F.timestamp_micros(F.col("hour") * micros(HOUR))
-    hour_ends = F.explode(F.array(hour_start, shifted(hour_start, HOUR - MICROSECOND)))
-    with cached(fresh.select(*_group_of_reading(window)).distinct()) as touched:
-        if touched.count() == 0:
-            return
-        nearby = silver.read_around(touched.select(hours).select(hour_ends.alias("timestamp")))
+    """Rebuild the gold rows of the ``fresh`` readings, reading just the times their windows span."""
+    group = _group_of_reading(window)
+    with cached(fresh.select(*group).distinct()) as touched:
+        nearby = silver.read_around(_window_ends(touched, window), same=group)
         keyed = nearby.withColumn("window_start", floor_to("timestamp", window))
         readings = null_safe_join(keyed, touched, GOLD_KEY, "left_semi").drop("window_start")
         rebuild(Unpartitioned(readings), gold, window, processed_at)
+
+
+def _window_ends(groups: DataFrame, window: timedelta) -> DataFrame:
+    """Each group with the first and the last ``timestamp`` of its window in every hour that spans."""
+    first, last = F.col("window_start"), shifted("window_start", window - MICROSECOND)
+    hours = F.sequence(period_number(first, HOUR), period_number(last, HOUR))
+    hour_start = F.timestamp_micros(F.col("hour") * micros(HOUR))
+    ends = F.array(F.greatest(first, hour_start), F.least(last, shifted(hour_start, HOUR - MICROSECOND)))
+    return groups.withColumn("hour", F.explode(hours)).withColumn("timestamp", F.explode(ends))

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugehouse.functions.instants import instant, utc_text
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.dead_letters import LetterBox, LetterFolder, rejected, to_letters
-from gaugehouse.operators.dedup import first_per_key, not_in_history
-from gaugehouse.schemas import EVENT_COLUMNS, event_part
+from gaugehouse.operators.dedup import first_per_key
+from gaugehouse.schemas import EVENT_COLUMNS, READING_KEY, event_part
 from gaugehouse.session import cached
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.layouts import SILVER_LAYOUT
@@ -37,11 +37,11 @@ def new_readings(
 ) -> DataFrame:
     """The first copy of each valid reading that ``history`` does not have.
 
-    Copies are removed first, so that a flood of one reading brings a single row to the joins.
+    Copies are removed first, so that a flood of one reading brings a single row to the join.
     """
     # Spark sorts by these, which is quickest when the first is the one that rarely ties.
     key = ["timestamp", "sensor_id"]
-    return not_in_history(first_per_key(valid, key, order), history, key)
+    return first_per_key(valid, key, order).join(history, key, "left_anti").select(valid.columns)
 
 
 def to_silver(
@@ -64,7 +64,7 @@ def admit(
 
     The timestamp is part of a reading's identity, so only rows of about its time are searched.
     """
-    history = silver.prepare().read_around(valid)
+    history = silver.prepare().read_around(valid, same=READING_KEY)
     shared = [name for name in event_part(history.schema).fieldNames() if name in valid.columns]
     silver.append(to_silver(new_readings(valid, history, order), processed_at, shared))
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.instants import EPOCH, HOUR, as_utc, hour_start
+from gaugehouse.functions.instants import HOUR, as_utc, hour_start, period_start
 from gaugehouse.functions.numbers import finite
 from gaugehouse.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from gaugehouse.sources import snapshot
@@ -37,7 +37,7 @@ def age_out(silver: Table, archive: Table, cutoff: datetime) -> None:
     An archive row records the latest ``_processed_at`` it covers. So after a stop between the two
     steps no reading is counted again, while one that comes late for an archived hour is added.
     """
-    if (as_utc(cutoff) - EPOCH) % HOUR:
+    if period_start(cutoff, HOUR) != as_utc(cutoff):
         raise ValueError(f"the cutoff must be the start of an hour, not {cutoff}")
     expired = _as_summaries(silver.prepare().read(until=cutoff))
     archived = archive.prepare().read_around(expired)

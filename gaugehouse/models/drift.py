@@ -10,10 +10,11 @@ from gaugehouse.functions.numbers import is_finite
 from gaugehouse.functions.rules import clock_plausible, is_active
 from gaugehouse.operators.hot_groups import by_group_size
 from gaugehouse.operators.quantiles import hourly_medians
+from gaugehouse.session import over_all_tasks
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.scratch import materialize
 
-_LEVEL_KEY = ["location", "hour_start"]
+_LEVEL_KEY = ["hour_start", "location"]
 _BIAS_KEY = ["location", "sensor_id"]
 
 
@@ -110,10 +111,11 @@ def _alternate_in_place(cells: DataFrame, passes: int) -> DataFrame:
     """Both windows lie within a location, so all passes share a single shuffle."""
 
     def over(key: Sequence[str], effect: str) -> Column:
-        return _mean_without(effect).over(Window.partitionBy(*key))
+        # Every pass sorts the cells twice, and a leading hash spares it comparing texts.
+        return _mean_without(effect).over(Window.partitionBy(F.xxhash64(*key), *key))
 
     level, bias = over(_LEVEL_KEY, "bias"), over(_BIAS_KEY, "level")
-    cells = cells.repartition("location").withColumn("bias", F.lit(0.0)).withColumn("level", level)
+    cells = over_all_tasks(cells, "location").withColumn("bias", F.lit(0.0)).withColumn("level", level)
     for _ in range(passes - 1):
         cells = cells.withColumn("bias", bias).withColumn("level", level)
     return _biases(cells)

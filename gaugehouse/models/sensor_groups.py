@@ -35,11 +35,9 @@ def moving_together(
     def find_links(tile: pd.DataFrame) -> pd.DataFrame:
         return link_tile(tile, min_hours, min_correlation)
 
-    linked = materialize(
-        _tiles(materialize(_series(readings, registry, min_hours)))
-        .groupBy("home_location", "row_block", "column_block")
-        .applyInPandas(find_links, "sensor_id string, reaches string, links long")
-    )
+    tiles = _tiles(materialize(_series(readings, registry, min_hours)))
+    per_tile = tiles.groupBy("home_location", "row_block", "column_block")
+    linked = materialize(per_tile.applyInPandas(find_links, "sensor_id string, reaches string, links long"))
     roots = connected_components(linked.select("sensor_id", "reaches")).toDF("sensor_id", "root")
     followers = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("followers"))
     return (

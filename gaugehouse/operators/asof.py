@@ -1,11 +1,33 @@
-"""The as-of join: each row with its nearest neighbours in time from another table."""
+"""As-of joins: each row with the values in force at its time, or with its neighbours in time."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.series import after, before, with_running
+from gaugehouse.operators.hot_groups import large_groups, split_off
+from gaugehouse.operators.series import after, before, so_far, with_running
+
+# A row is tested against each change of its key, as long as there are no more than this many.
+FEW_CHANGES = 64
+
+
+def with_values_in_force(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str = "timestamp"
+) -> DataFrame:
+    """Add each other column of ``changes``: its greatest value for the key up to the row's time.
+
+    A key usually has few changes. They become periods, which the rows look up without being sorted,
+    or even shuffled if Spark finds them small enough to broadcast. Keys with many changes are merged
+    with their rows' times into one series instead, so the cost never grows with the product of the two.
+    """
+    changes = changes.dropna(subset=[*keys, time])
+    restless = large_groups(changes, keys, FEW_CHANGES)
+    if restless is None:
+        return _through_periods(rows, changes, keys, time)
+    (settled_rows, restless_rows), (few, many) = split_off(rows, restless), split_off(changes, restless)
+    settled = _through_periods(settled_rows, few, keys, time)
+    return settled.unionByName(_through_series(restless_rows, many, keys, time))
 
 
 def with_neighbours(
@@ -16,13 +38,39 @@ def with_neighbours(
     Neighbours have the probe's key and may be any distance away, but not at the very same time.
     Both tables are merged into one sliced series, so no pairs of rows are formed.
     """
-    values = [name for name in marks.columns if name not in (*keys, time)]
-    packed = marks.select(*keys, time, F.struct(time, *values).alias("_mark"))
-    merged = probes.unionByName(packed, allowMissingColumns=True)
-    return with_running(
-        merged.withColumn("_is_mark", F.isnotnull("_mark")),
-        keys,
-        [time, "_is_mark"],
-        before=before(F.max, "_mark"),
-        after=after(F.min, "_mark"),
-    ).where("NOT _is_mark").select(*probes.columns, "before", "after")
+    packed = marks.select(*keys, time, F.struct(time, *_values(marks, keys, time)).alias("_mark"))
+    merged = probes.unionByName(packed, allowMissingColumns=True).withColumn("_is_mark", F.isnotnull("_mark"))
+    sides = {"before": before(F.max, "_mark"), "after": after(F.min, "_mark")}
+    placed = with_running(merged, keys, [time, "_is_mark"], **sides)
+    return placed.where("NOT _is_mark").select(*probes.columns, *sides)
+
+
+def _values(rows: DataFrame, keys: Sequence[str], time: str) -> list[str]:
+    return [name for name in rows.columns if name not in (*keys, time)]
+
+
+def _through_periods(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    values, in_order = _values(changes, keys, time), Window.partitionBy(*keys).orderBy(time)
+    # Changes at the same time all get the same values, and all but one of them an empty period.
+    periods = changes.select(
+        *(F.col(key).alias(f"_period_{key}") for key in keys),
+        F.col(time).alias("_from"),
+        F.lead(time).over(in_order).alias("_until"),
+        *(F.max(name).over(in_order).alias(name) for name in values),
+    )
+    in_period = [
+        *(F.col(key) == F.col(f"_period_{key}") for key in keys),
+        F.col(time) >= F.col("_from"),
+        F.isnull("_until") | (F.col(time) < F.col("_until")),
+    ]
+    return rows.join(periods, in_period, "left").select(*rows.columns, *values)
+
+
+def _through_series(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    moment = [*keys, time]
+    greatest = {name: so_far(F.max, name) for name in _values(changes, keys, time)}
+    # Each moment is asked for once, or a flood of copies of one row would fill a single slice.
+    asked = rows.select(moment).dropna().distinct().withColumn("_is_asked", F.lit(True))
+    merged = asked.unionByName(changes.withColumn("_is_asked", F.lit(False)), allowMissingColumns=True)
+    answers = with_running(merged, keys, [time, "_is_asked"], **greatest).where("_is_asked")
+    return rows.join(answers, moment, "left").select(*rows.columns, *greatest)

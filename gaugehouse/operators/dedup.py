@@ -1,11 +1,13 @@
-"""Removing copies, within a set of rows and against stored history."""
+"""Removing copies, from a table and from a stream."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.columns import nulls_last
+from gaugehouse.functions.instants import interval_text
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -19,13 +21,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return firsts.select(*keys, "_first.*").select(rows.columns)
 
 
-def not_in_history(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key ``history`` lacks.
+def once_per_key(
+    stream: DataFrame, keys: Sequence[str], clock: str, memory: timedelta, spread_by: Column
+) -> DataFrame:
+    """A stream's first row of each key. Keys are remembered for ``memory`` on the ``clock`` column.
 
-    An anti-join can only broadcast its right side, which here is the large one. So history is first
-    cut down to the keys of ``rows``: a small batch is broadcast for that and history is never
-    shuffled, while for a large one both joins share one partitioning.
+    A stream cannot thin copies out within a task, so a flood of them would all land in the task that
+    owns the key. They first meet per value of ``spread_by``, and only one of each goes on from there.
     """
-    keys = list(keys)
-    known = history.select(keys).join(rows.select(keys), keys, "left_semi")
-    return rows.join(known, keys, "left_anti").select(rows.columns)
+    return (
+        stream.withColumn("_spread", spread_by)
+        .withWatermark(clock, interval_text(memory))
+        .dropDuplicatesWithinWatermark([*keys, "_spread"])
+        .dropDuplicatesWithinWatermark(list(keys))
+        .drop("_spread")
+    )

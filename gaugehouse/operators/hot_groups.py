@@ -12,6 +12,19 @@ from gaugehouse.sources.scratch import materialize
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys that have more than ``limit`` rows, as a written table; ``None`` if there are none."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    with cached(sizes.where(F.col("_rows") > limit).select(*keys)) as large:
+        return materialize(large) if large.count() else None
+
+
+def split_off(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys are not among ``groups``, and those whose keys are."""
+    keys = groups.columns
+    return null_safe_join(rows, groups, keys, "left_anti"), null_safe_join(rows, groups, keys, "left_semi")
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], in_one_task: Transform, spread: Transform
 ) -> DataFrame:
@@ -20,11 +33,8 @@ def by_group_size(
     ``in_one_task`` gets the groups of at most ``spark.gaugehouse.hotGroupRows`` rows and may hold a
     whole group in memory. ``spread`` gets the larger ones, and is only planned if there are any.
     """
-    limit = HOT_GROUP_ROWS.get(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    with cached(sizes.where(F.col("_rows") > limit).select(*keys)) as hot:
-        if hot.count() == 0:
-            return in_one_task(rows)
-        hot = materialize(hot)
-    ordinary = in_one_task(null_safe_join(rows, hot, keys, "left_anti"))
-    return ordinary.unionByName(spread(null_safe_join(rows, hot, keys, "left_semi")))
+    hot = large_groups(rows, keys, HOT_GROUP_ROWS.get(rows.sparkSession))
+    if hot is None:
+        return in_one_task(rows)
+    ordinary_rows, hot_rows = split_off(rows, hot)
+    return in_one_task(ordinary_rows).unionByName(spread(hot_rows))

@@ -1,6 +1,6 @@
 """Joins on keys that may be null.
 
-No join in this library forces a broadcast. Spark broadcasts a side when its measured size is under
+None forces a broadcast. Spark broadcasts a side when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution splits the
 partition of a hot key.
 """
@@ -21,6 +21,5 @@ def null_safe_join(
 
 
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, and the ``stored`` rows whose key is not among them. Keys may repeat."""
-    kept = null_safe_join(stored, changes.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(changes)
+    """``changes``, and the ``stored`` rows whose key is not among them."""
+    return null_safe_join(stored, changes, keys, "left_anti").unionByName(changes)

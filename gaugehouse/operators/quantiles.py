@@ -48,8 +48,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], *others: Column, **value
 
 def hourly_medians(readings: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Per key and ``hour_start`` with finite values of the measure, their median under its name."""
-    values = readings.where(is_finite(measure)).select(*keys, hour_start(), measure)
-    return exact_medians(values, [*keys, "hour_start"], **{measure: measure})
+    values = readings.where(is_finite(measure)).select(hour_start(), *keys, measure)
+    return exact_medians(values, ["hour_start", *keys], **{measure: measure})
 
 
 def _through_brackets(

@@ -9,7 +9,7 @@ from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.calibration import calibrate
 from gaugehouse.layers.dead_letters import LETTER_ORDER, read_letters
 from gaugehouse.layers.silver import admit, written_at
-from gaugehouse.schemas import DEAD_LETTER, EVENT_COLUMNS, READING_KEY
+from gaugehouse.schemas import DEAD_LETTER, EVENT_COLUMNS
 from gaugehouse.session import cached
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.layouts import SILVER_LAYOUT, ByDay
@@ -34,7 +34,8 @@ def readmit(
     Of several letters for one reading the earliest counts. The letters that still fail are kept,
     unchanged, in a table of their own. A second run appends nothing.
     """
-    with cached(read_letters(letters)) as parsed, cached(_repaired(parsed, repair)) as readings:
+    parsed = read_letters(letters)
+    with cached(repair(parsed) if repair else parsed) as readings:
         admit(readings.where(rules.passes()), silver, LETTER_ORDER, processed_at)
         failing = readings.where(~rules.passes()).select(DEAD_LETTER.fieldNames())
         publish(failing, still_failing_path, ByDay("msg_time"))
@@ -53,14 +54,6 @@ def dead_letter_calibration_backfill(spark: SparkSession, data_dir: str) -> Data
     return _backfill_copy(spark, data_dir, BASIC_RULES, lambda rows: calibrate(rows, calibrations))
 
 
-def _repaired(readings: DataFrame, repair: Repair | None) -> DataFrame:
-    """Letters without a sensor or a time cannot be repaired, and would all share one null key."""
-    if repair is None:
-        return readings
-    anonymous = readings.where("sensor_id IS NULL OR timestamp IS NULL")
-    return repair(readings.dropna(subset=READING_KEY)).select(readings.columns).union(anonymous)
-
-
 def _backfill_copy(
     spark: SparkSession, data_dir: str, rules: RuleSet, repair: Repair | None = None
 ) -> DataFrame:

@@ -38,12 +38,14 @@ def draw_letters(letters: DataFrame, size: int = 20, seed: int = 0) -> DataFrame
     A letter's lot is a hash of the seed and its position, so the draw does not depend on how the
     input is laid out. Spark keeps the lowest lots in each task before it shuffles.
     """
-    kinds = with_reasons(letters).withColumn("reason", F.col("reasons")[0])
     position = ["msg_partition", "msg_offset"]
+    kinds = materialize(with_reasons(letters).select(*position, F.col("reasons")[0].alias("reason")))
     by_lot = Window.partitionBy("reason").orderBy(F.xxhash64(F.lit(seed), *position), *position)
     drawn = kinds.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= size)
     totals = kinds.groupBy("reason").agg(F.count("*").alias("letters"))
-    return drawn.join(totals, "reason").select("reason", "draw", "letters", *position, "msg_value")
+    # Only once it is written does Spark know the draw to be small, and leave the texts unshuffled.
+    texts = materialize(drawn.join(totals, "reason")).join(letters, position)
+    return texts.select("reason", "draw", "letters", *position, "msg_value")
 
 
 def good_neighbours(letters: DataFrame, silver: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ class Setting:
 SLICE_SECONDS = Setting("spark.gaugehouse.sliceSeconds", 3600)
 # The most rows of one group that a task holds in memory; larger groups are spread over tasks.
 HOT_GROUP_ROWS = Setting("spark.gaugehouse.hotGroupRows", 200_000)
+# The most keys of a batch that are broadcast, as 8-byte hashes, to sift the stored rows around it.
+BROADCAST_KEYS = Setting("spark.gaugehouse.broadcastKeys", 500_000)
 # How many sensors of a location form one side of a correlation matrix tile.
 TILE_SENSORS = Setting("spark.gaugehouse.tileSensors", 1000)
 
@@ -59,6 +61,11 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that Spark will not merge, for heavy work on few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer drops from joins and unions."""
     columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
@@ -84,7 +91,9 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> I
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    # Compressing rows takes longer than all the reads that so short a life allows.
+    with scoped_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, StructType
 
 from gaugehouse.functions.instants import as_utc, within
 from gaugehouse.sources.layouts import ByDay, ByHour, Layout
-from gaugehouse.sources.pruning import hourly_spans, in_spans
+from gaugehouse.sources.pruning import Footprint, Same
 
 # Table properties that select snappy-compressed Parquet files.
 _PROPERTIES = {"write.format.default": "parquet", "write.parquet.compression-codec": "snappy"}
@@ -56,9 +56,9 @@ class CatalogTable:
         """The rows with a ``_processed_at`` from ``moment`` on."""
         return self.read().where(within("_processed_at", moment, None))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that lie between, or at, the times of ``rows`` of one hour."""
-        return self.read().where(in_spans(self._time, hourly_spans(rows, self._time)))
+    def read_around(self, rows: DataFrame, same: Same = ()) -> DataFrame:
+        """The stored rows in the ``Footprint`` of ``rows``, and perhaps a few more."""
+        return Footprint(rows, self._time).narrow(self.read(), same)
 
     def append(self, rows: DataFrame) -> None:
         self.layout.conform(rows, self.prepare().schema).write.insertInto(self.name)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> "Folder":
         self._fs.mkdirs(self._root)
         return self
@@ -49,14 +54,8 @@ class Folder:
         draft = self._child(f".draft-{uuid4().hex}")
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        jvm = self.spark._jvm
-        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
-        context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(
-            draft, self._child(name), options
-        )
+        if self.has_file(name) or not self._fs.rename(draft, self._child(name)):
+            self._rename_over(draft, self._child(name))
 
     def session_folder(self, prefix: str) -> "Folder":
         """A new subfolder that is removed when the Spark application ends."""
@@ -65,19 +64,30 @@ class Folder:
         return folder
 
     @contextmanager
-    def working_folder(self, prefix: str, keep_on_failure: bool = False) -> Iterator["Folder"]:
-        """A new subfolder that is removed after the block."""
+    def working_folder(self, prefix: str, keep_with: str | None = None) -> Iterator["Folder"]:
+        """A new subfolder that is removed after the block.
+
+        It stays if the block fails after it has written the file ``keep_with`` there.
+        """
         folder = self._new_subfolder(prefix)
         failed = True
         try:
             yield folder
             failed = False
         finally:
-            if not (failed and keep_on_failure):
+            if not (failed and keep_with and folder.has_file(keep_with)):
                 self._fs.delete(folder._root, True)
 
+    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
+        jvm = self.spark._jvm
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(source, target, options)
+
     def _new_subfolder(self, prefix: str) -> "Folder":
         return Folder(self.spark, self / f"{prefix}-{uuid4().hex}").create()
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self / name)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
 from gaugehouse.functions.instants import (
-    EPOCH,
     HOUR,
     MINUTE,
     as_utc,
     floor_to,
     period_number,
+    period_start,
     utc_day,
     utc_text,
 )
@@ -85,7 +85,7 @@ class ByPeriod:
         return floor_to(self.time, min(self.width, HOUR))
 
     def folder_at(self, moment: datetime) -> str:
-        start = as_utc(moment) - (as_utc(moment) - EPOCH) % self.width
+        start = period_start(moment, self.width)
         return f"period={start.date().isoformat()}T{start:%H%M}"
 
 
@@ -111,21 +111,23 @@ ByTime = ByDay | ByHour | ByPeriod
 class Layout:
     """A table's columns and partitions.
 
-    ``key`` identifies the rows that an upsert replaces; null matches only null. Writes fail on a
-    null in a ``required`` column. With ``per_batch`` each partition has one subfolder per
-    micro-batch, so that a retried batch overwrites its own rows instead of doubling them.
+    ``key`` identifies the row that an upsert replaces, or with ``key_repeats`` a group of rows; null
+    matches only null. Writes fail on a null in a ``required`` column. With ``per_batch`` each
+    partition has one subfolder per micro-batch, so that a retried batch overwrites its own rows
+    instead of doubling them.
     """
 
     schema: StructType
     partitions: ByTime | ByHash
     key: Sequence[str] = ()
     required: Sequence[str] = ()
+    key_repeats: bool = False
     per_batch: bool = False
 
     @property
     def sort_columns(self) -> Sequence[str]:
         """The order within a file, which lets range filters skip most of it."""
-        return [self.partitions.time] if isinstance(self.partitions, ByTime) else self.key
+        return [self.partitions.time] if isinstance(self.partitions, ByTime) else self.partitions.columns
 
     def conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """``rows`` with the columns of the stored ``schema``, in its order and types.
@@ -147,7 +149,13 @@ class Layout:
 
 
 # Bronze has no row identity. Its unit of replacement is a whole ingestion run.
-BRONZE_LAYOUT = Layout(BRONZE, ByDay("timestamp"), key=["_ingested_at"], required=["_ingested_at"])
+BRONZE_LAYOUT = Layout(
+    BRONZE,
+    ByDay("timestamp"),
+    key=["_ingested_at"],
+    required=["_ingested_at"],
+    key_repeats=True,
+)
 SILVER_LAYOUT = Layout(
     SILVER,
     ByDay("timestamp"),

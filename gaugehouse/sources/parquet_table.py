@@ -3,6 +3,7 @@
 import json
 import secrets
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from gaugehouse.functions.instants import MICROSECOND, within
-from gaugehouse.operators.joins import upserted
+from gaugehouse.operators.joins import null_safe_join
 from gaugehouse.schemas import TEXT, schema_of
 from gaugehouse.session import PARQUET_SETTINGS, cached, empty_frame, scoped_settings
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import ByHash, ByTime, Layout
-from gaugehouse.sources.pruning import files_since, hourly_spans, in_spans
+from gaugehouse.sources.pruning import Footprint, Same, files_since
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -23,8 +24,12 @@ _SCHEMA_FILE = "_schema.json"
 _STAGING = "_staging"
 _PENDING_FILE = "pending.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Stateful streams switch adaptive execution off, but sizing the output files relies on it.
-_WRITE_SETTINGS = PARQUET_SETTINGS | {"spark.sql.adaptive.enabled": "true"}
+_WRITE_SETTINGS = PARQUET_SETTINGS | {
+    # Stateful streams switch adaptive execution off, but sizing the output files relies on it.
+    "spark.sql.adaptive.enabled": "true",
+    # With a few files open at once, rows need no sorting by folder on top of that by time.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 class ParquetTable:
@@ -93,21 +98,26 @@ class ParquetTable:
         """The rows with a ``_processed_at`` from ``moment`` on. Older files are not even opened."""
         return self._read([""], **files_since(moment)).where(within("_processed_at", moment, None))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that lie between, or at, the times of ``rows`` of one hour."""
-        stored, time = set(self.partitions()), self.layout.partitions.time
+    def read_around(self, rows: DataFrame, same: Same = ()) -> DataFrame:
+        """The stored rows in the ``Footprint`` of ``rows``, and perhaps a few more."""
+        stored = set(self.partitions())
         if not stored:
             return self._read([])
-        spans = hourly_spans(rows, time, self._folder_name().alias("folder"))
-        return self._read(stored & {span.folder for span in spans}).where(in_spans(time, spans))
+        footprint = Footprint(rows, self.layout.partitions.time, self._folder_name().alias("folder"))
+        return footprint.narrow(self._read(stored & {span.folder for span in footprint.spans}), same)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the partitions that ``rows`` fall into."""
         return self._read(self._stored_partitions_of(rows))
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in as few files as their number allows."""
         self.prepare()._write(rows, "append")
 
+    def load(self, rows: DataFrame) -> None:
+        """Add ``rows`` without a shuffle. Meant for files that each hold only a few partitions."""
+        self.prepare()._write(rows, "append", regroup=False)
+
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Add a micro-batch to a ``per_batch`` table, in place of an earlier try of that batch."""
         self.prepare()._write(rows, "overwrite", batch)
@@ -128,21 +138,28 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the rows with the same key; all others stay."""
-        self.prepare()
-        with cached(rows):
-            touched = self._stored_partitions_of(rows)
-            merged = upserted(self._read(touched), self._conform(rows), self.layout.key)
-            self._rewrite(touched, merged)
+        if not self.prepare().partitions():
+            self._write(rows, "append")
+            return
+        with self._staging() as staging:
+            self._stage(rows, staging)
+            changes = self._staged(staging)
+            if touched := self._stored_partitions_of(changes):
+                keys = changes.select(*self.layout.key)
+                keys = keys.distinct() if self.layout.key_repeats else keys
+                self._stage(null_safe_join(self._read(touched), keys, keys.columns, "left_anti"), staging)
+            self._commit(staging)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Store ``rows`` in place of the stored rows that meet the condition."""
-        self.prepare()
+        if not self.prepare().partitions():
+            self._write(rows, "append")
+            return
         with cached(rows):
             losing = self._stored_partitions_of(self.read().where(condition))
             gaining = self._stored_partitions_of(rows)
             kept = self._read(losing | gaining).where(~condition.eqNullSafe(True))
-            merged = kept.unionByName(self._conform(rows))
-            self._rewrite(losing | gaining, merged, may_empty=losing - gaining)
+            self._rewrite(kept.unionByName(self._conform(rows)), may_empty=losing - gaining)
 
     def delete_between(self, since: datetime | None, until: datetime | None) -> None:
         """Delete the rows from ``since`` to before ``until``; an open end is ``None``."""
@@ -150,7 +167,7 @@ class ParquetTable:
         doomed = within(self.layout.partitions.time, since, until)
         touched = self._partitions_of(self.read(since, until))
         if touched:
-            self._rewrite(touched, self._read(touched).where(~doomed), may_empty=touched)
+            self._rewrite(self._read(touched).where(~doomed), may_empty=touched)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return self.layout.conform(rows, self.schema)
@@ -191,7 +208,7 @@ class ParquetTable:
         paths = [self.folder / partition for partition in sorted(partitions)]
         return reader.options(basePath=self.folder.path, **options).parquet(*paths).select(schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, batch: str | None = None) -> None:
+    def _write(self, rows: DataFrame, mode: str, batch: str | None = None, regroup: bool = True) -> None:
         if self.layout.per_batch != (batch is not None):
             raise ValueError("write_batch is the way to write a per_batch table, and no other")
         folders = self.layout.partitions.values() | ({"batch": F.lit(batch)} if batch else {})
@@ -202,33 +219,40 @@ class ParquetTable:
             # Under the default attempt number, a job would also commit the tasks of a killed one.
             "mapreduce.job.application.attempt.id": secrets.randbits(30),
         }
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows = self._conform(rows)
+        if regroup:
             # Rebalancing gathers small partitions into one task and splits large ones over many.
-            placed = (
-                self._conform(rows)
-                .withColumns(folders | {"_cluster": self.layout.partitions.cluster()})
-                .hint("rebalance", "_cluster")
-                .drop("_cluster")
-                .sortWithinPartitions(*folders, *self.layout.sort_columns)
-            )
+            clustered = rows.withColumn("_cluster", self.layout.partitions.cluster())
+            rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
+        placed = rows.sortWithinPartitions(*self.layout.sort_columns).withColumns(folders)
+        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
             placed.write.save(self.folder.path, "parquet", mode, list(folders), **options)
 
-    def _rewrite(self, touched: set[str], rows: DataFrame, may_empty: Collection[str] = ()) -> None:
-        """Store ``rows``, which include all that remains of the ``touched`` stored partitions."""
-        if not touched:
-            self._write(rows, "append")
-            return
-        with self.folder.working_folder(_STAGING, keep_on_failure=True) as staging:
-            with scoped_settings(rows.sparkSession, PARQUET_SETTINGS):
-                rows.write.parquet(staging / "rows")
-            staging.write_text(_PENDING_FILE, json.dumps({"may_empty": sorted(may_empty)}))
-            self._publish(staging)
+    def _rewrite(self, rows: DataFrame, may_empty: Collection[str]) -> None:
+        """Make ``rows``, which may come from this table, the whole content of their partitions."""
+        with self._staging() as staging:
+            self._stage(rows, staging)
+            self._commit(staging, may_empty)
+
+    def _staging(self) -> AbstractContextManager[Folder]:
+        return self.folder.working_folder(_STAGING, keep_with=_PENDING_FILE)
+
+    def _stage(self, rows: DataFrame, staging: Folder) -> None:
+        with scoped_settings(rows.sparkSession, PARQUET_SETTINGS):
+            self._conform(rows).write.parquet(staging / "rows", "append")
+
+    def _staged(self, staging: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staging / "rows")
+
+    def _commit(self, staging: Folder, may_empty: Collection[str] = ()) -> None:
+        staging.write_text(_PENDING_FILE, json.dumps({"may_empty": sorted(may_empty)}))
+        self._publish(staging)
 
     def _publish(self, staging: Folder) -> None:
         pending = staging.read_text(_PENDING_FILE)
         if not pending:
             return
-        rows = self.spark.read.schema(self.schema).parquet(staging / "rows")
+        rows = self._staged(staging)
         self._write(rows, "overwrite")
         if may_empty := set(json.loads(pending)["may_empty"]):
             self._empty(may_empty - self._partitions_of(rows))

@@ -2,20 +2,71 @@
 
 import heapq
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.instants import HOUR, as_utc, period_number
+from gaugehouse.session import BROADCAST_KEYS
 
-_MAX_RANGES = 32
+# With many more ranges the filter outgrows what the JVM compiles, and scans slow down sevenfold.
+_MAX_RANGES = 12
 # How far the clock of the file system may be behind the one that stamps rows.
 _CLOCK_TOLERANCE = HOUR
 
+# Columns, or expressions over them, that a stored row must share with a row of the batch.
+Same = Sequence[Column | str]
+
+
+class Footprint:
+    """Where a batch of rows lies in time, for finding the stored rows that concern it.
+
+    ``spans`` has one entry per ``hour`` with rows: their number, and their ``first`` and ``last``
+    time in epoch microseconds.
+    """
+
+    def __init__(self, batch: DataFrame, time: str, *also_by: Column) -> None:
+        self._batch, self._time = batch.where(F.isnotnull(time)), time
+        self._hour, position = period_number(time, HOUR), F.unix_micros(time)
+        self.spans = (
+            self._batch.groupBy(self._hour.alias("hour"), *also_by)
+            .agg(F.count("*").alias("rows"), F.min(position).alias("first"), F.max(position).alias("last"))
+            .collect()
+        )
+
+    def narrow(self, stored: DataFrame, same: Same = ()) -> DataFrame:
+        """At least the ``stored`` rows that lie in a span and agree with a row of the batch in ``same``.
+
+        A few late readings can touch every hour of a week, and a join would shuffle that whole
+        week. So the keys of the thinly filled hours are broadcast, as hashes and only up to a counted
+        number, and sift those hours during the scan.
+        """
+        if not same:
+            return stored.where(self._in_spans())
+        is_crowded, mark = self._hour.isin(self._crowded_hours()), F.xxhash64(*same)
+        marks = F.broadcast(self._batch.where(~is_crowded).select(mark))
+        return stored.where(self._in_spans()).where(is_crowded | mark.isin(marks))
+
+    def _in_spans(self) -> Column:
+        """A few plain comparisons, which file statistics can answer without reading rows."""
+        ranges = fewer_ranges(((span.first, span.last) for span in self.spans), _MAX_RANGES)
+        tests = (
+            F.expr(f"`{self._time}` BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+            for first, last in ranges
+        )
+        return reduce(operator.or_, tests, F.lit(False))
+
+    def _crowded_hours(self) -> list[int]:
+        """The hours that remain when the emptiest have used up the room for broadcast keys."""
+        room = BROADCAST_KEYS.get(self._batch.sparkSession)
+        spans = sorted(self.spans, key=lambda span: (span.rows, span.hour))
+        taken = accumulate(span.rows for span in spans)
+        return [span.hour for span, keys in zip(spans, taken, strict=True) if keys > room]
+
 
 def files_since(moment: datetime | None) -> dict[str, str]:
     """Reader options that skip the files written before any row could be stamped ``moment``."""
@@ -25,23 +76,6 @@ def files_since(moment: datetime | None) -> dict[str, str]:
     return {"modifiedAfter": written_after.isoformat(), "timeZone": "UTC"}
 
 
-def hourly_spans(rows: DataFrame, time: str, *also_by: Column) -> list[Row]:
-    """For each hour with rows, their ``first`` and ``last`` time in epoch microseconds."""
-    position = F.unix_micros(time)
-    hours = rows.where(F.isnotnull(time)).groupBy(period_number(time, HOUR), *also_by)
-    return hours.agg(F.min(position).alias("first"), F.max(position).alias("last")).collect()
-
-
-def in_spans(time: str, spans: Iterable[Row]) -> Column:
-    """True for at least the times in these spans.
-
-    The filter consists of a few plain comparisons, which file statistics can answer without rows.
-    """
-    ranges = fewer_ranges([(span.first, span.last) for span in spans], _MAX_RANGES)
-    tests = (F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for ends in ranges)
-    return reduce(operator.or_, tests, F.lit(False))
-
-
 def fewer_ranges(ranges: Iterable[tuple[int, int]], at_most: int) -> list[tuple[int, int]]:
     """Cover disjoint ranges with at most that many, by closing the narrowest gaps between them."""
     ranges = sorted(ranges)

@@ -39,7 +39,7 @@ class SnapshotTable:
     def copy(self, spark: SparkSession, data_dir: str, path: str, layout: Layout) -> ParquetTable:
         """A new table at ``path`` that holds the snapshot's rows."""
         table = ParquetTable(spark, path, layout)
-        table.append(self.read(spark, data_dir))
+        table.load(self.read(spark, data_dir))
         return table
 
 

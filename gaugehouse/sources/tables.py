@@ -11,13 +11,14 @@ from gaugehouse.schemas import event_part
 from gaugehouse.sources.catalog_table import CatalogTable
 from gaugehouse.sources.layouts import Layout
 from gaugehouse.sources.parquet_table import ParquetTable
+from gaugehouse.sources.pruning import Footprint, Same
 
 _CATALOG_PREFIX = "table:"
 
 
 @dataclass(frozen=True)
 class Unpartitioned:
-    """Any DataFrame, standing in for a table that a job only reads."""
+    """Any DataFrame of readings, standing in for a table that a job only reads."""
 
     rows: DataFrame
 
@@ -27,8 +28,8 @@ class Unpartitioned:
     def read_processed_since(self, moment: datetime) -> DataFrame:
         return self.rows.where(within("_processed_at", moment, None))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        return self.rows
+    def read_around(self, rows: DataFrame, same: Same = ()) -> DataFrame:
+        return Footprint(rows, "timestamp").narrow(self.rows, same)
 
 
 Table = ParquetTable | CatalogTable

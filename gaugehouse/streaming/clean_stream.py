@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.instants import DAY, interval_text
+from gaugehouse.functions.instants import DAY
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
-from gaugehouse.operators.dedup import first_per_key
+from gaugehouse.operators.dedup import first_per_key, once_per_key
 from gaugehouse.operators.parsing import parse_payloads
 from gaugehouse.operators.series import offset_slice
 from gaugehouse.schemas import EVENT, EVENT_COLUMNS, INSTANT, READING_KEY, schema_of
@@ -30,17 +30,10 @@ def start_clean_stream(
     """Append each valid reading of the message stream to the feed at ``path``, once.
 
     Readings are remembered for ``retention`` of broker time, not of their own time, so a wrong
-    sensor clock neither loses a reading nor flushes the state. A flood of copies is thinned per
-    stretch of offsets first, so that it does not all land in the task that owns the reading.
+    sensor clock neither loses a reading nor flushes the state.
     """
-    unique = (
-        parse_payloads(messages)
-        .where(rules.passes())
-        .select(*DELIVERED_READING.fieldNames(), offset_slice("msg_offset").alias("stretch"))
-        .withWatermark("msg_time", interval_text(retention))
-        .dropDuplicatesWithinWatermark([*READING_KEY, "stretch"])
-        .dropDuplicatesWithinWatermark(READING_KEY)
-    )
+    valid = parse_payloads(messages).where(rules.passes()).select(*DELIVERED_READING.names, "msg_offset")
+    unique = once_per_key(valid, READING_KEY, "msg_time", retention, offset_slice("msg_offset"))
     return run.to_feed(unique, Feed(messages.sparkSession, path, DELIVERED_READING))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugehouse.functions.instants import MINUTE, instant, interval_text, shifted
 from gaugehouse.functions.rules import clock_not_ahead
 from gaugehouse.layers.gold import window_metrics
-from gaugehouse.schemas import GOLD, SILVER
+from gaugehouse.schemas import EVENT, GOLD, INSTANT, schema_of
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
 from gaugehouse.sources.scratch import scratch_folder
@@ -54,7 +54,8 @@ def stream_gold_watermark(
 ) -> DataFrame:
     """Stream silver in two deliveries, with a restart between, and return the closed minutes."""
     work = scratch_folder(spark, "final-metrics")
-    inbox, gold = Feed(spark, work / "inbox", SILVER), Feed(spark, work / "gold", GOLD)
+    inbox = Feed(spark, work / "inbox", schema_of(EVENT, _processed_at=INSTANT))
+    gold = Feed(spark, work / "gold", GOLD)
     readings = snapshot.SILVER.read(spark, data_dir)
     is_earlier = F.col("_processed_at") < instant(split_at)
     for delivery in (is_earlier, ~is_earlier):

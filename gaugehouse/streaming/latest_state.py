@@ -10,7 +10,7 @@ from gaugehouse.sources import snapshot
 from gaugehouse.sources.layouts import ByHash, Layout
 from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.streaming.runner import Batch, StreamRun
+from gaugehouse.streaming.runner import StreamRun
 
 SENSOR_STATE = schema_of(EVENT, last_active_at=INSTANT, readings=LONG)
 
@@ -39,13 +39,9 @@ def start_latest_state(readings: DataFrame, table: ParquetTable, run: StreamRun)
 
     The totals live in the checkpointed state, so a repeated batch writes the same rows again.
     """
-
-    def store(changed: DataFrame, _: Batch) -> None:
-        # Spark 4.1 fails to cache a batch that still has the sort order of its aggregation.
-        table.upsert(changed.repartition("sensor_id"))
-
     table.prepare()
-    return run.to_handler(latest_per_sensor(readings), store, output_mode="update")
+    latest = latest_per_sensor(readings)
+    return run.to_handler(latest, lambda changed, _: table.upsert(changed), output_mode="update")
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

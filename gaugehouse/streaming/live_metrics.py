@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.instants import MINUTE, floor_to, interval_text, shifted, within
+from gaugehouse.functions.instants import MINUTE, floor_to, shifted, within
 from gaugehouse.functions.numbers import finite, rounded
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.gold import status_metrics
+from gaugehouse.operators.dedup import once_per_key
 from gaugehouse.operators.parsing import parse_payloads
+from gaugehouse.operators.series import offset_slice
 from gaugehouse.schemas import (
     DOUBLE,
     EVENT_COLUMNS,
@@ -62,14 +64,10 @@ class LiveMetrics:
         ``memory`` of processing time. A copy that comes later counts again here, but never in gold.
         """
         self._subtotals.prepare()
-        readings = (
-            parse_payloads(messages)
-            .where(rules.passes())
-            .select(*EVENT_COLUMNS, F.current_timestamp().alias("_processed_at"))
-            .withWatermark("_processed_at", interval_text(memory))
-            .dropDuplicatesWithinWatermark(READING_KEY)
-        )
-        return run.to_handler(readings, self._add)
+        now = F.current_timestamp().alias("_processed_at")
+        valid = parse_payloads(messages).where(rules.passes()).select(*EVENT_COLUMNS, "msg_offset", now)
+        unique = once_per_key(valid, READING_KEY, "_processed_at", memory, offset_slice("msg_offset"))
+        return run.to_handler(unique, self._add)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """Rows like gold's, of all minutes or of those that start from ``since`` on."""

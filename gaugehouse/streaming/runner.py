@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugehouse.session import PARQUET_SETTINGS, runs_locally, scoped_settings
 from gaugehouse.sources.feeds import Feed
+from gaugehouse.sources.files import Folder
 
 # State lives off the heap, and a batch uploads only what it changed.
 _STATE_DEFAULTS = {
@@ -17,6 +18,12 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, Spark's default manager starts several processes for each file that it renames.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -67,7 +74,7 @@ class StreamRun:
         else:
             milliseconds = self.every // timedelta(milliseconds=1)
             writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
-        defaults = dict(_STATE_DEFAULTS)
+        defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if Folder(spark, self.checkpoint).is_local else {})
         if runs_locally(spark):
             # State partitions are never coalesced, and Spark's 200 would swamp one machine.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

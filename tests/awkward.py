@@ -165,6 +165,8 @@ def _letters(rng: random.Random, silver: list[dict]) -> list[dict]:
         return payload(value) if isinstance(value, float) and not math.isfinite(value) else value
 
     events = [_arriving_event(rng, silver) for _ in range(400)]
+    in_other_units = [80.0, 101.3, 110.0, 110.01, 79_999.0, 101_300.0, 29.9, 14.7, 1.013]
+    events += [event("b", at(seconds=n // 12), pressure=value) for n, value in enumerate(in_other_units * 3)]
     bodies = [{name: quoted(v) for name, v in row.items() if v is not None} for row in events]
     bodies += [*bodies[:40], "not json", '{"sensor_id": "a"', "{}", "[]"]
     return [

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugehouse.entry_points import entry_points
-from gaugehouse.session import HOT_GROUP_ROWS, SLICE_SECONDS, TILE_SENSORS, scoped_settings
+from gaugehouse.session import BROADCAST_KEYS, HOT_GROUP_ROWS, SLICE_SECONDS, TILE_SENSORS, scoped_settings
 from gaugehouse.sources.snapshot import TABLES
 
 START = datetime(2025, 10, 30, tzinfo=UTC)
@@ -26,6 +26,7 @@ ENTRY_POINTS = entry_points()
 AS_IF_HUGE = {
     SLICE_SECONDS.key: 420,
     HOT_GROUP_ROWS.key: 3,
+    BROADCAST_KEYS.key: 40,
     TILE_SENSORS.key: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }

@@ -91,7 +91,9 @@ def test_stages_repairs_and_upkeep_run_one_by_one(tmp_path):
     call(work, f"ingest --source {{work}}/topic {bronze} --checkpoint {{work}}/ingested")
     call(work, f"clean {LAYERS} --measure co2_ppm --checkpoint {{work}}/cleaned")
     assert column(work / "silver", "sensor_id") == ["a", "a", "d"]
-    call(work, f"replay {LAYERS} --measure co2_ppm --since 2025-10-30 --limit pressure=700:1100")
+    replayed = "--since 2025-10-30 --limit pressure=700:1100 --gold {work}/redone"
+    call(work, f"replay {LAYERS} --measure co2_ppm {replayed}")
+    assert column(work / "redone", "sensor_id") == ["a", "b"]
     repair = "--calibrations {work}/calibrations --out {work}/failing"
     call(work, f"backfill --letters {{work}}/letters --silver {{work}}/silver {repair}")
     assert column(work / "silver", "sensor_id") == ["a", "a", "b", "c", "d"]

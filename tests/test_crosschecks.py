@@ -7,10 +7,12 @@ from gaugehouse import crosscheck
 from tests.support import ENTRY_POINTS, Run, assert_same_rows, query
 
 STATED = [name for name in ENTRY_POINTS if crosscheck.has_statement(name)]
-# Those whose plan depends on the slice length or on the size at which a group counts as hot.
+# Those whose plan depends on the slice length, or on how many rows may be gathered or broadcast.
 TUNABLE = [
     "calibrated_readings",
     "daily_climate_report",
+    "dead_letter_calibration_backfill",
+    "gold_incremental_refresh",
     "ingest_lag_report",
     "last_good_before_reject",
     "level_shift_alarms",

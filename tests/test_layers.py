@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugehouse.functions.instants import DAY, MINUTE
-from gaugehouse.functions.rules import BASIC_RULES
+from gaugehouse.functions.rules import BASIC_RULES, STRICT_RULES
 from gaugehouse.layers.bronze import start_ingestion
-from gaugehouse.layers.gold import Bookmark, refresh, roll_up
+from gaugehouse.layers.gold import Bookmark, rebuild_since, refresh, roll_up
 from gaugehouse.layers.silver import Cleaning
 from gaugehouse.maintenance.compaction import compact
 from gaugehouse.maintenance.export import export_by_hour
@@ -157,6 +157,17 @@ def test_a_replay_can_be_repeated_and_leaves_earlier_rows_alone(lake):
     assert values(lake.silver.read(), "sensor_id", "temperature") == [("early", 1.0), ("thin air", 20.0)]
 
 
+def test_gold_loses_the_readings_that_a_stricter_replay_removed(lake):
+    early, within_minute = bronze_row(0, "a", status="?"), bronze_row(1, "a", at(minutes=1))
+    doomed = [bronze_row(2, "a", at(seconds=100), status="?"), bronze_row(3, "a", at(days=1), status="?")]
+    deliver(lake.bronze, early, within_minute, *doomed)
+    lake.clean()
+    lake.aggregate()
+    replay(lake.bronze.stream(), lake.cleaning(STRICT_RULES), at(seconds=90))
+    rebuild_since(lake.silver, lake.gold, at(seconds=90))
+    assert values(lake.gold.read(), "window_start", "event_count") == [(at(), 1), (at(minutes=1), 1)]
+
+
 def test_a_backfill_can_be_repeated_and_keeps_what_still_fails(spark, lake, tmp_path):
     # The last letter is cut off on purpose.
     texts = [event(pressure=750.0), event(pressure=760.0), event(pressure=650.0), '{"sensor_id": "a']

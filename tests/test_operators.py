@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.instants import MINUTE
-from gaugehouse.operators.asof import with_neighbours
+from gaugehouse.operators.asof import FEW_CHANGES, with_neighbours, with_values_in_force
 from gaugehouse.operators.bloom import BloomFilter
 from gaugehouse.operators.clustering import fit_clusters
 from gaugehouse.operators.graphs import ancestors, connected_components
@@ -101,6 +101,25 @@ def test_neighbours_lie_strictly_before_and_after(spark, rows, series):
     assert_same_rows(times, map(placed, probes))
 
 
+def test_values_in_force_are_found_for_keys_with_few_changes_and_with_many(spark, rows, series):
+    minutes = {"dense": range(100, 1400, 7), "single": [0, 60, 60, 61], None: [0], "absent": [0]}
+    assert len(minutes["single"]) < FEW_CHANGES < len(minutes["dense"])
+    changes = [
+        {"key": key, "time": at(minutes=minute), "version": number, "rare": None if number % 9 else number}
+        for key, own in minutes.items()
+        for number, minute in enumerate(own)
+    ]
+
+    def in_force(row: dict) -> dict:
+        made = [c for c in changes if row["key"] and c["key"] == row["key"] and c["time"] <= row["time"]]
+        given = {name: [c[name] for c in made if c[name] is not None] for name in ("version", "rare")}
+        return row | {name: max(numbers, default=None) for name, numbers in given.items()}
+
+    listed = frame(spark, "key string, time timestamp, version long, rare long", changes)
+    expected = [in_force(row) for own in series.values() for row in own]
+    assert_same_rows(with_values_in_force(rows.union(rows), listed, ["key"], "time"), 2 * expected)
+
+
 def test_a_decayed_mean_equals_its_definition_over_many_eras(rows, series):
     def smoothed(history: list[dict]) -> float:
         weights = [0.5 ** ((history[-1]["time"] - row["time"]) / MINUTE) for row in history]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.instants import DAY, HOUR, SECOND
 from gaugehouse.schemas import DOUBLE, INSTANT, LONG, MESSAGE, TEXT, schema_of
+from gaugehouse.session import BROADCAST_KEYS, scoped_settings
 from gaugehouse.sources import scratch
 from gaugehouse.sources.catalog_table import CatalogTable
 from gaugehouse.sources.files import Folder
@@ -70,6 +71,21 @@ def test_the_next_writer_completes_an_upsert_that_stopped_halfway(spark, table,
     assert values(table.prepare().read(), "value") == [2, 3, 4, 10, 20]
 
 
+def test_an_upsert_that_is_refused_leaves_nothing_behind(spark, table, tmp_path):
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(PySparkException, match="time must not be null"):
+        table.upsert(frame(spark, ROW, [{"name": "timeless"}]).coalesce(1))
+    assert set(tmp_path.rglob("*")) == before
+
+
+@pytest.mark.parametrize("write", [ParquetTable.append, ParquetTable.load])
+def test_each_file_is_in_time_order(spark, tmp_path, write):
+    shuffled = rows(spark, *((number * 37 % 100, "a", number) for number in range(100))).coalesce(1)
+    write(ParquetTable(spark, str(tmp_path), BY_DAY), shuffled)
+    days = [pq.ParquetFile(file).read()["time"].to_pylist() for file in data_files(tmp_path)]
+    assert [times == sorted(times) for times in days] == [True] * 5
+
+
 def test_deleting_a_range_cuts_one_day_and_empties_another(table):
     table.delete_between(at(hours=5), None)
     assert values(table.read(), "value") == [1, 2]
@@ -118,6 +134,15 @@ def test_a_lookup_reads_only_the_times_of_its_batch(spark, table):
     assert "GreaterThanOrEqual(time," in physical_plan(nearby)
 
 
+@pytest.mark.parametrize(("room", "found"), [(5, [2]), (2, [1, 2]), (1, [1, 2, 3])])
+def test_a_lookup_sifts_the_emptiest_hours_by_key_as_far_as_a_broadcast_may_go(spark, table, room, found):
+    batch = rows(spark, (0, "", 0), (0, "", 0), (0, "b", 0), (5, "b", 0), (5, "c", 0))
+    with scoped_settings(spark, {BROADCAST_KEYS.key: room, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        nearby = table.read_around(batch, same=BY_DAY.key)
+        assert "hashpartitioning" not in physical_plan(nearby)
+        assert values(nearby, "value") == found
+
+
 @given(st.sets(st.integers(-50, 50)), st.integers(1, 5))
 def test_fewer_ranges_cover_everything_and_are_exact_when_they_can_be(points, at_most):
     ranges = fewer_ranges(((point, point) for point in points), at_most)
