@@ -32,6 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, by default those of the process."""
     options = vars(build_parser().parse_args(arguments))
     command, lease = options.pop("command"), options.pop("lease")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.cli.options import chosen_rules
+from gaugehouse.cli.options import chosen_arguments, chosen_rules, tunable
 from gaugehouse.cli.watchers import WATCHERS, Watch
 from gaugehouse.entry_points import entry_points
 from gaugehouse.functions.instants import MINUTE
@@ -209,7 +209,12 @@ def run_watcher(
 ) -> None:
     """Follow a deployment with one of the streaming metrics or alerts."""
     lake, run = Lake.under(spark, root, silver, letters=letters), StreamRun(checkpoint, every)
-    _named(WATCHERS, name)(Watch(spark, root, lake, source, out, run)).awaitTermination()
+    _named(WATCHERS, name).start(Watch(spark, root, lake, source, out, run)).awaitTermination()
+
+
+def show_watched(spark: SparkSession, name: str, watched: str, out: str | None = None) -> None:
+    """Show the metrics or alerts that a watch job has found so far."""
+    _deliver(_named(WATCHERS, name).read(spark, watched), out)
 
 
 def show_dashboard(
@@ -229,9 +234,12 @@ def show_dashboard(
     _deliver(dashboard(metrics.read(since=as_of - lookback), as_of), out)
 
 
-def run_report(spark: SparkSession, name: str, data_dir: str, out: str | None = None) -> None:
+def run_report(
+    spark: SparkSession, name: str, data_dir: str, argument: Sequence[str] = (), out: str | None = None
+) -> None:
     """Run a report or model on a snapshot, or rehearse a job on a copy of it."""
-    _deliver(_named(entry_points(), name)(spark, data_dir), out)
+    report = _named(entry_points(), name)
+    _deliver(report(spark, data_dir, **chosen_arguments(report, argument)), out)
 
 
 def run_statement(spark: SparkSession, data_dir: str, statement: str, out: str | None = None) -> None:
@@ -241,9 +249,9 @@ def run_statement(spark: SparkSession, data_dir: str, statement: str, out: str |
 
 
 def list_reports() -> None:
-    """List what the report command can run."""
-    for name, function in entry_points().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+    """List what the report command can run, and with which arguments."""
+    for name, report in entry_points().items():
+        print(f"{name}:", inspect.getdoc(report).splitlines()[0], *(f"[{each}]" for each in tunable(report)))
 
 
 COMMANDS: dict[str, Callable[..., None]] = {
@@ -258,6 +266,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "export": run_export,
     "retain": run_retention,
     "watch": run_watcher,
+    "show": show_watched,
     "dashboard": show_dashboard,
     "report": run_report,
     "sql": run_statement,

@@ -1,31 +1,57 @@
 """The options of the command line. Each means the same in every command that has it."""
 
+import inspect
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from gaugehouse.entry_points import EntryPoint
 from gaugehouse.functions.instants import as_utc
 from gaugehouse.functions.rules import BASIC_RULES, STRICT_RULES, InRange, RuleSet
 from gaugehouse.sources.feeds import FORMATS
 
 
 def seconds(text: str) -> timedelta:
+    """A duration given as a number of seconds."""
     return timedelta(seconds=float(text))
 
 
 def moment(text: str) -> datetime:
+    """A time given in ISO 8601, in UTC unless it names a zone."""
     return as_utc(datetime.fromisoformat(text))
 
 
 def value_range(text: str) -> InRange:
+    """A rule given as ``measure=low:high``."""
     column, _, limits = text.partition("=")
     low, high = map(float, limits.split(":"))
     return InRange(column, low, high)
 
 
 def chosen_rules(strict: bool, limits: Sequence[InRange]) -> RuleSet:
+    """The basic or the strict rules, with ``limits`` in place of their own."""
     return (STRICT_RULES if strict else BASIC_RULES).including(*limits)
 
 
+def tunable(report: EntryPoint) -> dict[str, inspect.Parameter]:
+    """The parameters that a report has beside the session and the folder of its tables."""
+    return dict(list(inspect.signature(report).parameters.items())[2:])
+
+
+def chosen_arguments(report: EntryPoint, assignments: Sequence[str]) -> dict[str, object]:
+    """Texts of the form ``name=value`` as keyword arguments, each in the type of its parameter."""
+    parameters, arguments = tunable(report), {}
+    readers = {datetime: moment, timedelta: seconds, int: int, float: float}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parameters:
+            raise SystemExit(f"{report.__name__} takes {', '.join(parameters) or 'nothing'}, not {name!r}")
+        try:
+            arguments[name] = readers.get(parameters[name].annotation, str)(text)
+        except ValueError as error:
+            raise SystemExit(f"{name}: {error}") from None
+    return arguments
+
+
 _TABLE = "a folder, or table:catalog.namespace.name"
 _TOPIC = "a folder, or kafka://host:port/topic"
 _DURATION = {"type": seconds, "metavar": "SECONDS"}
@@ -48,6 +74,12 @@ OPTIONS = {
     "lease": {"help": "refuse to run beside another job with this folder, such as <root>/progress"},
     "statement": {"help": "a query in Spark SQL"},
     "name": {"help": "which one to run"},
+    "watched": {"help": "the folder that the watch command was given as --out"},
+    "argument": {
+        "action": "append",
+        "metavar": "NAME=VALUE",
+        "help": "a parameter that the list command shows; times in ISO form, durations in seconds",
+    },
     "bronze_format": {"choices": FORMATS, "help": "the file format of the bronze feed"},
     "measure": {"action": "append", "help": "a measure beyond the usual four; may be repeated"},
     "strict": {"action": "store_true", "help": "also check temperature, location and status"},

@@ -5,26 +5,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from gaugehouse.layers.quarantine import start_quarantine
+from gaugehouse.layers.quarantine import QUARANTINE, start_quarantine
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.schemas import GOLD
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
-from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.topics import message_stream
-from gaugehouse.streaming.clean_stream import start_clean_stream
+from gaugehouse.streaming.clean_stream import DELIVERED_READING, start_clean_stream
 from gaugehouse.streaming.downtime import DowntimeAlerts
 from gaugehouse.streaming.gold_stream import start_final_metrics
-from gaugehouse.streaming.heavy_senders import HEAVY_SENDERS, start_heavy_senders
+from gaugehouse.streaming.heavy_senders import senders_table, start_heavy_senders
 from gaugehouse.streaming.latest_state import start_latest_state, state_table
 from gaugehouse.streaming.layer_latency import LayerLatency
-from gaugehouse.streaming.limit_alerts import start_limit_alerts
+from gaugehouse.streaming.limit_alerts import LIMIT_ALERT, start_limit_alerts
 from gaugehouse.streaming.malfunctions import malfunction_view
 from gaugehouse.streaming.runner import StreamRun
 from gaugehouse.streaming.sessions import ReportingSessions
 from gaugehouse.streaming.sliding_metrics import sliding_metrics_view
 
+Reader = Callable[[SparkSession, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Watch:
@@ -38,33 +40,79 @@ class Watch:
     run: StreamRun
 
     def messages(self) -> DataFrame:
+        """The message topic as a stream."""
         if self.source is None:
             raise SystemExit("this job reads the message topic, so it needs --source")
         return message_stream(self.spark, self.source)
 
     def readings(self) -> DataFrame:
+        """Silver as a stream."""
         return self.lake.silver.stream()
 
     def locations(self) -> DataFrame:
+        """The deployment's table of locations."""
         return snapshot.LOCATIONS.read(self.spark, self.root)
 
 
-WATCHERS: dict[str, Callable[[Watch], StreamingQuery]] = {
-    "quarantine": lambda w: start_quarantine(w.messages(), w.out, w.run),
-    "clean-readings": lambda w: start_clean_stream(w.messages(), w.out, w.run),
-    "heavy-senders": lambda w: start_heavy_senders(
-        w.messages(), ParquetTable(w.spark, w.out, HEAVY_SENDERS), w.run
+@dataclass(frozen=True)
+class Watcher:
+    """How to start a job, and how to read its results so far from the folder it writes."""
+
+    start: Callable[[Watch], StreamingQuery]
+    read: Reader
+
+
+def _feed_of(schema: StructType) -> Reader:
+    return lambda spark, path: Feed(spark, path, schema).read()
+
+
+def _opened_with(open_at: Callable) -> Reader:
+    return lambda spark, path: open_at(spark, path).read()
+
+
+WATCHERS = {
+    "quarantine": Watcher(
+        lambda w: start_quarantine(w.messages(), w.out, w.run),
+        _feed_of(QUARANTINE),
+    ),
+    "clean-readings": Watcher(
+        lambda w: start_clean_stream(w.messages(), w.out, w.run),
+        _feed_of(DELIVERED_READING),
+    ),
+    "heavy-senders": Watcher(
+        lambda w: start_heavy_senders(w.messages(), senders_table(w.spark, w.out), w.run),
+        _opened_with(senders_table),
+    ),
+    "final-metrics": Watcher(
+        lambda w: start_final_metrics(w.readings(), Feed(w.spark, w.out, GOLD), w.run),
+        _feed_of(GOLD),
+    ),
+    "latest-state": Watcher(
+        lambda w: start_latest_state(w.readings(), state_table(w.spark, w.out), w.run),
+        _opened_with(state_table),
+    ),
+    "sliding-metrics": Watcher(
+        lambda w: sliding_metrics_view(w.spark, w.out).start(w.readings(), w.run),
+        _opened_with(sliding_metrics_view),
+    ),
+    "sessions": Watcher(
+        lambda w: ReportingSessions(w.spark, w.out).start(w.readings(), w.run),
+        _opened_with(ReportingSessions),
+    ),
+    "downtime": Watcher(
+        lambda w: DowntimeAlerts(w.spark, w.out).start(w.readings(), w.run),
+        _opened_with(DowntimeAlerts),
+    ),
+    "limits": Watcher(
+        lambda w: start_limit_alerts(w.readings(), w.locations(), w.out, w.run),
+        _feed_of(LIMIT_ALERT),
     ),
-    "final-metrics": lambda w: start_final_metrics(w.readings(), Feed(w.spark, w.out, GOLD), w.run),
-    "latest-state": lambda w: start_latest_state(w.readings(), state_table(w.spark, w.out), w.run),
-    "sliding-metrics": lambda w: sliding_metrics_view(w.spark, w.out).start(w.readings(), w.run),
-    "sessions": lambda w: ReportingSessions(w.spark, w.out).start(w.readings(), w.run),
-    "downtime": lambda w: DowntimeAlerts(w.spark, w.out).start(w.readings(), w.run),
-    "limits": lambda w: start_limit_alerts(w.readings(), w.locations(), w.out, w.run),
-    "malfunctions": lambda w: malfunction_view(w.spark, w.out).start(
-        w.lake.letters.stream(), w.run
+    "malfunctions": Watcher(
+        lambda w: malfunction_view(w.spark, w.out).start(w.lake.letters.stream(), w.run),
+        _opened_with(malfunction_view),
     ),
-    "latency": lambda w: LayerLatency(w.spark, w.out).start(
-        w.lake.bronze.stream(), w.readings(), w.run
+    "latency": Watcher(
+        lambda w: LayerLatency(w.spark, w.out).start(w.lake.bronze.stream(), w.readings(), w.run),
+        _opened_with(LayerLatency),
     ),
 }

@@ -15,6 +15,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is SQL of that name."""
     return name in _files()
 
 

@@ -89,9 +89,7 @@ BASIC_RULES = RuleSet(
     *(InRange(measure, *limits) for measure, limits in LIMITS.items()),
 )
 # Everything producers promise, as far as it shows in a parsed row.
-STRICT_RULES = BASIC_RULES.including(
-    InRange("temperature"), Required("location"), OneOf("status", STATUSES)
-)
+STRICT_RULES = BASIC_RULES.including(InRange("temperature"), Required("location"), OneOf("status", STATUSES))
 
 
 def clock_not_ahead(arrived_at: str = "_processed_at") -> Column:

@@ -41,6 +41,7 @@ class LetterFolder:
     path: str
 
     def publish(self, letters: DataFrame, batch: Batch) -> None:
+        """Store the letters of a batch, in place of those of an earlier try."""
         # Numbered after the shuffle, letters keep distinct offsets even if tasks are run again.
         messages = letters.select("value").hint("rebalance").select(
             F.monotonically_increasing_id().alias("msg_offset"),
@@ -54,9 +55,11 @@ class LetterFolder:
             writer.parquet(self.path, "overwrite", "batch", compression="snappy")
 
     def read(self) -> DataFrame:
+        """All letters so far."""
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
+        """The stored and all later letters."""
         return self._load(self.spark.readStream)
 
     def _load(self, reader) -> DataFrame:
@@ -76,12 +79,15 @@ class LetterTopic:
     topic: KafkaTopic
 
     def publish(self, letters: DataFrame, batch: Batch) -> None:
+        """Send the letters of a batch, at least once."""
         self.topic.send(letters)
 
     def read(self) -> DataFrame:
+        """All letters that the topic still holds."""
         return self._as_letters(self.topic.read(self.spark))
 
     def stream(self) -> DataFrame:
+        """The retained and all later letters."""
         return self._as_letters(self.topic.stream(self.spark))
 
     @staticmethod

@@ -87,6 +87,7 @@ class Bookmark:
     folder: Folder
 
     def load(self) -> tuple[datetime, int] | None:
+        """The stamp and its number of rows; ``None`` before the first run."""
         text = self.folder.read_text(_BOOKMARK_FILE)
         if text is None:
             return None
@@ -94,6 +95,7 @@ class Bookmark:
         return datetime.fromisoformat(saved["processed_at"]), saved["rows"]
 
     def save(self, processed_at: datetime, rows: int) -> None:
+        """Record that this many rows of that stamp, and all earlier rows, are rolled up."""
         saved = {"processed_at": processed_at.isoformat(), "rows": rows}
         self.folder.write_text(_BOOKMARK_FILE, json.dumps(saved))
 
@@ -134,9 +136,7 @@ def refresh(
     bookmark.save(newest, rows_at_newest)
 
 
-def gold_aggregate_upsert(
-    spark: SparkSession, data_dir: str, window: timedelta = MINUTE
-) -> DataFrame:
+def gold_aggregate_upsert(spark: SparkSession, data_dir: str, window: timedelta = MINUTE) -> DataFrame:
     """Roll all of silver up, merge it into a copy of gold and return that whole table."""
     gold = snapshot.GOLD.copy(spark, data_dir, scratch_folder(spark, "gold") / "gold", GOLD_LAYOUT)
     rebuild(Unpartitioned(snapshot.SILVER.read(spark, data_dir)), gold, window)

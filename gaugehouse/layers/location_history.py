@@ -79,7 +79,5 @@ def _stays(sightings: DataFrame) -> DataFrame:
         F.col("first_at").alias("valid_from"),
         F.col("next_run.first_at").alias("valid_to"),
     )
-    numbered = with_running(
-        materialize(stays), ["sensor_id"], ["valid_from"], stay=so_far(F.sum, "stays")
-    )
+    numbered = with_running(materialize(stays), ["sensor_id"], ["valid_from"], stay=so_far(F.sum, "stays"))
     return numbered.select(STAY.fieldNames())

@@ -57,9 +57,7 @@ def roll_up_periods(gold: DataFrame) -> DataFrame:
     )
 
 
-def multi_resolution_rollup(
-    spark: SparkSession, data_dir: str, path: str | None = None
-) -> DataFrame:
+def multi_resolution_rollup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the hourly and daily totals that spare a chart of months from reading every minute."""
     periods = roll_up_periods(snapshot.GOLD.read(spark, data_dir))
     return publish(periods, output_folder(spark, path, "periods").path, ByDay("period_start"))

@@ -92,6 +92,7 @@ class Cleaning:
         return run.to_handler(bronze, self.process)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Route the bronze rows of one batch. Nothing is written for a side that gets no rows."""
         passes = self.rules.passes()
         with cached(rows):
             valid, invalid = rows.agg(F.count_if(passes), F.count_if(~passes)).first()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugehouse.schemas import BRONZE
 from gaugehouse.sources import snapshot
@@ -12,14 +13,14 @@ from gaugehouse.sources.scratch import output_folder
 _HOUR_FOLDER = r"/(year=\d+/month=\d\d/day=\d\d/hour=\d\d)/[^/]+\z"
 
 
-def hourly_export(spark: SparkSession, path: str) -> ParquetTable:
+def hourly_export(spark: SparkSession, path: str, schema: StructType = BRONZE) -> ParquetTable:
     """The export at ``path``. Its ``read(since, until)`` opens only the folders of that range."""
-    return ParquetTable(spark, path, Layout(BRONZE, ByHour("timestamp")))
+    return ParquetTable(spark, path, Layout(schema, ByHour("timestamp")))
 
 
 def export_by_hour(bronze: DataFrame, path: str) -> ParquetTable:
     """Replace the export at ``path`` by these rows. Rows without a time share one folder."""
-    export = ParquetTable(bronze.sparkSession, path, Layout(bronze.schema, ByHour("timestamp")))
+    export = hourly_export(bronze.sparkSession, path, bronze.schema)
     export.replace_all(bronze)
     return export
 

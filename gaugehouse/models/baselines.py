@@ -53,8 +53,9 @@ def _struct(**fields) -> Column:
 
 
 def _unclipped() -> Column:
-    none = F.lit(0).cast("long")
-    return _struct(low=-math.inf, high=math.inf, rounds=0, done=False, kept=none, mean=0.0, spread=0.0)
+    # A fold takes its type from this first state, and would turn a null into 0 in a field that has none.
+    none, unknown = F.lit(0).cast("long"), F.lit(None).cast("double")
+    return _struct(low=-math.inf, high=math.inf, rounds=0, done=False, kept=none, mean=0.0, spread=unknown)
 
 
 def _after_pass(state: Column, moments: Column, deviations: float) -> Column:

@@ -47,9 +47,11 @@ class RiskModel:
 
     @classmethod
     def load(cls, folder: Folder) -> "RiskModel":
+        """The model that was saved in the folder."""
         return cls(**json.loads(folder.read_text(_FILE)))
 
     def save(self, folder: Folder) -> None:
+        """Store the model in the folder, as JSON."""
         folder.write_text(_FILE, json.dumps(asdict(self), indent=2))
 
     def risk(self) -> Column:

@@ -29,17 +29,17 @@ class Clusters:
 
     @classmethod
     def load(cls, folder: Folder) -> "Clusters":
+        """The clusters that were saved in the folder."""
         return cls(**json.loads(folder.read_text(_FILE)))
 
     def save(self, folder: Folder) -> None:
+        """Store the clusters in the folder, as JSON."""
         folder.write_text(_FILE, json.dumps(asdict(self), indent=2))
 
     def point(self) -> Column:
         """A row's standardised features as an array. A constant feature is 0."""
         scaling = zip(self.features, self.means, self.deviations, strict=True)
-        return F.array(
-            *((F.col(name) - mean) / unit if unit else F.lit(0.0) for name, mean, unit in scaling)
-        )
+        return F.array(*((F.col(name) - mean) / unit if unit else F.lit(0.0) for name, mean, unit in scaling))
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's nearest cluster."""

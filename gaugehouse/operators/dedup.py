@@ -1,9 +1,11 @@
 """Removing copies, from a table and from a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.columns import nulls_last
@@ -21,18 +23,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return firsts.select(*keys, "_first.*").select(rows.columns)
 
 
-def once_per_key(
-    stream: DataFrame, keys: Sequence[str], clock: str, memory: timedelta, spread_by: Column
-) -> DataFrame:
-    """A stream's first row of each key. Keys are remembered for ``memory`` on the ``clock`` column.
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies of a key that lie close together in one task, with no shuffle and no state."""
+    keys = list(keys)
 
-    A stream cannot thin copies out within a task, so a flood of them would all land in the task that
-    owns the key. They first meet per value of ``spread_by``, and only one of each goes on from there.
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys).append_column("_row", np.arange(len(batch))))
+            found = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(found["_row_min"].to_numpy())
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
+def once_per_key(stream: DataFrame, keys: Sequence[str], clock: str, memory: timedelta) -> DataFrame:
+    """One row of each key of a stream. Keys are remembered for ``memory`` on the ``clock`` column.
+
+    Spark would send a whole flood of copies to the task that owns the key, so they are thinned first.
     """
-    return (
-        stream.withColumn("_spread", spread_by)
-        .withWatermark(clock, interval_text(memory))
-        .dropDuplicatesWithinWatermark([*keys, "_spread"])
-        .dropDuplicatesWithinWatermark(list(keys))
-        .drop("_spread")
-    )
+    timed = thin_copies(stream, keys).withWatermark(clock, interval_text(memory))
+    return timed.dropDuplicatesWithinWatermark(list(keys))

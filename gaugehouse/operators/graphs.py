@@ -12,9 +12,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     A node on a loop is its own ancestor. Each step doubles the distance covered: a node takes over
     what is known of its farthest known ancestor.
     """
-    known = materialize(
-        parents.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
-    )
+    known = materialize(parents.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")))
     reach = 1
     while not (farthest := known.where(F.col("distance") == reach)).isEmpty():
         beyond = (

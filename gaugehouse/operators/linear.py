@@ -31,9 +31,7 @@ def with_inverse(rows: DataFrame, matrix: str, size: int) -> DataFrame:
     return swept.select(*rows.columns, inverse.alias("inverse"), "determinant")
 
 
-def fit_lines(
-    rows: DataFrame, keys: Sequence[str], target: str, ridge: Mapping[str, float]
-) -> DataFrame:
+def fit_lines(rows: DataFrame, keys: Sequence[str], target: str, ridge: Mapping[str, float]) -> DataFrame:
     """Per group, the least-squares ``intercept`` and ``slopes`` of ``target`` over some features.
 
     ``ridge`` maps each feature to an amount added to its variance. A feature that varies much less
@@ -59,9 +57,7 @@ def _cell(i: int, j: int) -> str:
     return f"_cell_{min(i, j)}_{max(i, j)}"
 
 
-def _sweep(
-    rows: DataFrame, matrix: str, size: int, pivots: int, ridge: Sequence[float] = ()
-) -> DataFrame:
+def _sweep(rows: DataFrame, matrix: str, size: int, pivots: int, ridge: Sequence[float] = ()) -> DataFrame:
     """Spread a symmetric matrix over columns and sweep its first ``pivots`` variables.
 
     Their block becomes its own negated inverse, and beside it stand the regression slopes of the

@@ -25,9 +25,7 @@ _TYPE_BY_FIRST_CHARACTER = {
 }
 
 
-def parse_payloads(
-    messages: DataFrame, schema: StructType = EVENT, payload: str = "msg_value"
-) -> DataFrame:
+def parse_payloads(messages: DataFrame, schema: StructType = EVENT, payload: str = "msg_value") -> DataFrame:
     """Add one column per field of ``schema``, read from the JSON object in ``payload``.
 
     No row is lost. Anything but one complete UTF-8 JSON object gives nulls throughout, while a

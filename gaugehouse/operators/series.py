@@ -195,9 +195,7 @@ def find_runs(
     )
 
 
-def merge_spans(
-    spans: DataFrame, keys: Sequence[str], gap: timedelta, **summaries: Mergeable
-) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, **summaries: Mergeable) -> DataFrame:
     """Join spans (``first_at``, ``last_at``) of a key that overlap or lie at most ``gap`` apart.
 
     A single reading is a span too. Spans that start in the same period of length ``gap`` always

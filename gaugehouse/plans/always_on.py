@@ -31,6 +31,7 @@ class Pace:
 
     @classmethod
     def of(cls, query: StreamingQuery) -> "Pace":
+        """The pace of a query, from its own progress reports."""
         busy = [progress for progress in query.recentProgress if progress.numInputRows]
         seconds = [progress.batchDuration / 1000 for progress in busy]
         rows = sum(progress.numInputRows for progress in busy)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.calibration import calibrate
-from gaugehouse.layers.dead_letters import LETTER_ORDER, read_letters
+from gaugehouse.layers.dead_letters import LETTER_ORDER
 from gaugehouse.layers.silver import admit, written_at
-from gaugehouse.schemas import DEAD_LETTER, EVENT_COLUMNS
+from gaugehouse.operators.parsing import parse_payloads
+from gaugehouse.schemas import DEAD_LETTER, EVENT_COLUMNS, event_part
 from gaugehouse.session import cached
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.layouts import SILVER_LAYOUT, ByDay
@@ -34,16 +35,14 @@ def readmit(
     Of several letters for one reading the earliest counts. The letters that still fail are kept,
     unchanged, in a table of their own. A second run appends nothing.
     """
-    parsed = read_letters(letters)
+    parsed = parse_payloads(letters, event_part(silver.prepare().schema))
     with cached(repair(parsed) if repair else parsed) as readings:
         admit(readings.where(rules.passes()), silver, LETTER_ORDER, processed_at)
         failing = readings.where(~rules.passes()).select(DEAD_LETTER.fieldNames())
         publish(failing, still_failing_path, ByDay("msg_time"))
 
 
-def dead_letter_readmit(
-    spark: SparkSession, data_dir: str, lowest_pressure: float = 700.0
-) -> DataFrame:
+def dead_letter_readmit(spark: SparkSession, data_dir: str, lowest_pressure: float = 700.0) -> DataFrame:
     """Backfill a copy of silver from the dead letters that pass a wider pressure range."""
     return _backfill_copy(spark, data_dir, BASIC_RULES.with_limits("pressure", low=lowest_pressure))
 

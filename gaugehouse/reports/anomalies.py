@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.instants import hour_start
 from gaugehouse.functions.numbers import is_finite
 from gaugehouse.functions.rules import clock_plausible
 from gaugehouse.operators.quantiles import exact_medians, hourly_medians

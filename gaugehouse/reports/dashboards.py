@@ -61,9 +61,7 @@ GOLD_DASHBOARDS = {
 }
 
 
-def weighted_trends(
-    readings: DataFrame, as_of: Moment = None, window: timedelta = 5 * MINUTE
-) -> DataFrame:
+def weighted_trends(readings: DataFrame, as_of: Moment = None, window: timedelta = 5 * MINUTE) -> DataFrame:
     """Per location and whole window of the last day, means in which every reading weighs the same.
 
     This reads silver, because gold's means are rounded and do not say how many values they cover.

@@ -67,9 +67,7 @@ def episodes(readings: DataFrame) -> DataFrame:
     )
 
 
-def reliability(
-    readings: DataFrame, registry: DataFrame, longest_gap: timedelta = 2 * HOUR
-) -> DataFrame:
+def reliability(readings: DataFrame, registry: DataFrame, longest_gap: timedelta = 2 * HOUR) -> DataFrame:
     """Per model and firmware: time up and down, failures, recoveries and the mean times between.
 
     The time between two readings of known status counts as the first one says. Over a gap longer
@@ -102,9 +100,7 @@ def reliability(
     )
 
 
-def availability(
-    readings: DataFrame, registry: DataFrame, since: datetime, until: datetime
-) -> DataFrame:
+def availability(readings: DataFrame, registry: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """For every registered sensor, in how many of its whole service hours it reported."""
     service = registry.select(
         "sensor_id",

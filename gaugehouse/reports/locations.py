@@ -41,9 +41,7 @@ def daily_climate(readings: DataFrame) -> DataFrame:
     return days.select("location", "event_day", "readings", *percentiles, "avg_dew_point", previous)
 
 
-def excursions(
-    readings: DataFrame, locations: DataFrame, at_least: timedelta = 15 * MINUTE
-) -> DataFrame:
+def excursions(readings: DataFrame, locations: DataFrame, at_least: timedelta = 15 * MINUTE) -> DataFrame:
     """Each lasting run of a sensor's readings beyond the same limit of the same location."""
     lasting = micros_between("first_at", "last_at") >= micros(at_least)
     runs = find_runs(

@@ -41,9 +41,7 @@ def shared_silences(
     silences are never paired with each other.
     """
     homes = registry.select("sensor_id", F.col("home_location").alias("location")).dropna()
-    silent = materialize(
-        silences(readings.where(clock_plausible()), longer_than).join(homes, "sensor_id")
-    )
+    silent = materialize(silences(readings.where(clock_plausible()), longer_than).join(homes, "sensor_id"))
     changes = (
         silent.selectExpr("location", "stack(2, silent_from, 1, back_at, -1) AS (at, change)")
         .groupBy("location", "at")

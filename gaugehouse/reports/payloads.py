@@ -21,9 +21,10 @@ def schema_violations(messages: DataFrame) -> DataFrame:
     whether a value was missing, null or of the wrong type, nor which extra keys there were.
     """
     fields = explode_fields(messages, MESSAGE_KEY, expected=EVENT_COLUMNS)
-    # A filter on the rule would be pushed down and take each field apart again for every test.
-    broken = F.explode(F.array_compact(F.array(_broken_rule()))).alias("rule")
-    return fields.select(*MESSAGE_KEY, F.ifnull("field", F.lit("")).alias("field"), broken)
+    # The generator keeps the filter from being pushed down, to take each field apart again for every test.
+    rule = F.explode(F.array(_broken_rule())).alias("rule")
+    judged = fields.select(*MESSAGE_KEY, F.ifnull("field", F.lit("")).alias("field"), rule)
+    return judged.where(F.isnotnull("rule"))
 
 
 def observed_fields(messages: DataFrame) -> DataFrame:

@@ -94,9 +94,7 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return letters_by_reason(snapshot.DEAD_LETTERS.read(spark, data_dir))
 
 
-def dead_letter_sample(
-    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0
-) -> DataFrame:
+def dead_letter_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """Pick an equal handful of letters per reason, for a person to read without missing a rare one."""
     return draw_letters(snapshot.DEAD_LETTERS.read(spark, data_dir), size, seed)
 

@@ -128,8 +128,6 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_extremes(snapshot.SILVER.read(spark, data_dir))
 
 
-def smoothed_trend(
-    spark: SparkSession, data_dir: str, half_life: timedelta = 30 * MINUTE
-) -> DataFrame:
+def smoothed_trend(spark: SparkSession, data_dir: str, half_life: timedelta = 30 * MINUTE) -> DataFrame:
     """Take the jitter out of humidity with a moving average that allows for uneven spacing."""
     return smoothed_humidity(snapshot.SILVER.read(spark, data_dir), half_life)

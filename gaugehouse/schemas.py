@@ -75,9 +75,7 @@ MESSAGE = schema_of(
 )
 DEAD_LETTER = schema_of(msg_offset=LONG, msg_partition=INT, msg_time=INSTANT, msg_value=TEXT)
 
-BRONZE = schema_of(
-    EVENT, _ingested_at=INSTANT, _kafka_offset=LONG, _kafka_partition=INT, _kafka_topic=TEXT
-)
+BRONZE = schema_of(EVENT, _ingested_at=INSTANT, _kafka_offset=LONG, _kafka_partition=INT, _kafka_topic=TEXT)
 SILVER = schema_of(EVENT, _processed_at=INSTANT, _dedup_key=TEXT)
 GOLD = schema_of(
     window_start=INSTANT,
@@ -103,9 +101,7 @@ REGISTRY = schema_of(
     retired_at=INSTANT,
     notes=TEXT,
 )
-LOCATIONS = schema_of(
-    location=TEXT, parent_location=TEXT, kind=TEXT, low_limit=DOUBLE, high_limit=DOUBLE
-)
+LOCATIONS = schema_of(location=TEXT, parent_location=TEXT, kind=TEXT, low_limit=DOUBLE, high_limit=DOUBLE)
 CALIBRATIONS = schema_of(
     calibration_id=LONG, sensor_id=TEXT, metric=TEXT, valid_from=INSTANT, gain=DOUBLE, shift=DOUBLE
 )

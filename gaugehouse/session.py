@@ -20,8 +20,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise those filters pass through a calendar that lacks ten days of the year 1582.
+    "spark.sql.datetime.java8API.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,7 @@ class Setting:
     default: int
 
     def get(self, spark: SparkSession) -> int:
+        """The session's value, or else the default."""
         value = int(spark.conf.get(self.key, str(self.default)))
         if value < 1:
             raise ValueError(f"{self.key} must be positive, not {value}")

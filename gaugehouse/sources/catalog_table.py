@@ -17,9 +17,7 @@ _TRANSFORMS = {ByDay: "days", ByHour: "hours"}
 class CatalogTable:
     """A time-partitioned table with a unique key, addressed as ``catalog.namespace.name``."""
 
-    def __init__(
-        self, spark: SparkSession, name: str, layout: Layout, provider: str = "iceberg"
-    ) -> None:
+    def __init__(self, spark: SparkSession, name: str, layout: Layout, provider: str = "iceberg") -> None:
         self.spark = spark
         self.name = ".".join(_quoted(part) for part in name.split("."))
         self.layout = layout
@@ -37,6 +35,7 @@ class CatalogTable:
 
     @property
     def schema(self) -> StructType:
+        """The stored columns, including those added since the table was created."""
         return self.spark.table(self.name).schema
 
     def add_column(self, name: str, kind: DataType) -> None:
@@ -61,6 +60,7 @@ class CatalogTable:
         return Footprint(rows, self._time).narrow(self.read(), same)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. The table format lays out their files."""
         self.layout.conform(rows, self.prepare().schema).write.insertInto(self.name)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -73,6 +73,7 @@ class CatalogTable:
         self.spark.sql(self.prepare().delete_statement(since, until))
 
     def create_statement(self) -> str:
+        """The statement that creates the table from its layout."""
         columns = ", ".join(
             f"{_quoted(field.name)} {field.dataType.simpleString()}"
             + (" NOT NULL" if field.name in self.layout.required else "")
@@ -95,6 +96,7 @@ class CatalogTable:
         )
 
     def delete_statement(self, since: datetime | None, until: datetime | None) -> str:
+        """The statement behind ``delete_between``."""
         bounds = [
             f"{_quoted(self._time)} {comparison} TIMESTAMP '{as_utc(moment).isoformat()}'"
             for comparison, moment in ((">=", since), ("<", until))

@@ -1,4 +1,8 @@
-"""How a table is laid out: its schema, its key and the folders its rows go to."""
+"""How a table is laid out: its schema, its key and the folders its rows go to.
+
+Each way of partitioning gives the ``types`` and ``values`` of its folder columns, and a ``cluster``:
+the rows that one task should write together. Those by time also name the ``folder_at`` a moment.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -24,12 +24,15 @@ class SnapshotTable:
     schema: StructType
 
     def path(self, data_dir: str) -> str:
+        """Where the snapshot in ``data_dir`` keeps this table."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table's rows, under its declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir), recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table's rows as a stream, from the first on."""
         path = self.path(data_dir)
         if Folder(spark, data_dir).has_file(f"{self.name}.parquet"):
             # A file stream refuses the path of a single file, but takes a pattern that matches one.

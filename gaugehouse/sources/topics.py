@@ -56,6 +56,7 @@ class KafkaTopic:
         return options
 
     def write_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka sink for this topic."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -64,6 +65,7 @@ class KafkaTopic:
         return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def stream(self, spark: SparkSession, max_messages_per_batch: int | None = None) -> DataFrame:
+        """The retained and all later messages."""
         options = self.read_options(spark.sparkContext.defaultParallelism, max_messages_per_batch)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 

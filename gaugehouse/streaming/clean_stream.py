@@ -9,7 +9,6 @@ from gaugehouse.functions.instants import DAY
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.operators.dedup import first_per_key, once_per_key
 from gaugehouse.operators.parsing import parse_payloads
-from gaugehouse.operators.series import offset_slice
 from gaugehouse.schemas import EVENT, EVENT_COLUMNS, INSTANT, READING_KEY, schema_of
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
@@ -32,8 +31,8 @@ def start_clean_stream(
     Readings are remembered for ``retention`` of broker time, not of their own time, so a wrong
     sensor clock neither loses a reading nor flushes the state.
     """
-    valid = parse_payloads(messages).where(rules.passes()).select(*DELIVERED_READING.names, "msg_offset")
-    unique = once_per_key(valid, READING_KEY, "msg_time", retention, offset_slice("msg_offset"))
+    valid = parse_payloads(messages).where(rules.passes()).select(DELIVERED_READING.names)
+    unique = once_per_key(valid, READING_KEY, "msg_time", retention)
     return run.to_feed(unique, Feed(messages.sparkSession, path, DELIVERED_READING))
 
 

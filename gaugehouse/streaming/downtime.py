@@ -46,6 +46,7 @@ class DowntimeAlerts:
         self._allowed = allowed
 
     def start(self, readings: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Follow a silver stream. Readings with an implausible clock are no sign of life."""
         self._table.prepare()
         signs_of_life = _spans(readings.where(clock_plausible()), "timestamp", "timestamp", "status")
         return run.to_handler(signs_of_life, lambda spans, _: self._merge(spans))
@@ -78,9 +79,7 @@ class DowntimeAlerts:
         return merge_spans(spans, ["sensor_id"], self._allowed, last=F.max)
 
 
-def stream_downtime_alerts(
-    spark: SparkSession, data_dir: str, allowed: timedelta = 2 * HOUR
-) -> DataFrame:
+def stream_downtime_alerts(spark: SparkSession, data_dir: str, allowed: timedelta = 2 * HOUR) -> DataFrame:
     """Stream silver into alerts for every silence longer than allowed, ended or not."""
     work = scratch_folder(spark, "downtime")
     alerts = DowntimeAlerts(spark, work / "alerts", allowed)

@@ -13,9 +13,12 @@ from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.streaming.runner import StreamRun
 
-HEAVY_SENDERS = Layout(
-    schema_of(msg_key=BYTES, messages=LONG, total_messages=LONG), ByHash(["msg_key"], buckets=1)
-)
+HEAVY_SENDER = schema_of(msg_key=BYTES, messages=LONG, total_messages=LONG)
+
+
+def senders_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table of heavy senders at ``path``."""
+    return ParquetTable(spark, path, Layout(HEAVY_SENDER, ByHash(["msg_key"], buckets=1)))
 
 
 def heavy_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
@@ -47,7 +50,7 @@ def start_heavy_senders(
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return the keys that send about one percent of it or more."""
     work = scratch_folder(spark, "senders")
-    table = ParquetTable(spark, work / "senders", HEAVY_SENDERS)
+    table = senders_table(spark, work / "senders")
     messages = snapshot.MESSAGES.stream(spark, data_dir)
     start_heavy_senders(messages, table, StreamRun(work / "checkpoint")).awaitTermination()
     return table.read()

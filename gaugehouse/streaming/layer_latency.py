@@ -46,12 +46,14 @@ class LayerLatency:
     def start(
         self, bronze: DataFrame, silver: DataFrame, run: StreamRun, rules: RuleSet = BASIC_RULES
     ) -> StreamingQuery:
+        """Follow both streams. ``rules`` should be those that cleaning applies."""
         ingested = bronze.where(rules.passes()).select(*READING_KEY, "_ingested_at", F.lit(False))
         stored = silver.select(*READING_KEY, "_processed_at", F.lit(True))
         return self._view.start(ingested.union(stored).toDF(*_ARRIVAL.fieldNames()), run)
 
     def read(self) -> DataFrame:
-        return self._view.table.read()
+        """Every valid bronze row so far, with its latency if it has reached silver."""
+        return self._view.read()
 
     def _match(self, arrivals: DataFrame) -> DataFrame:
         ingested = arrivals.where("NOT in_silver").withColumnRenamed("arrived_at", "_ingested_at")

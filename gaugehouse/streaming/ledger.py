@@ -32,7 +32,7 @@ class Step:
 
 
 class LedgerView:
-    """A ``table`` under ``path`` that equals ``derive`` of all ``summarize``d batches so far.
+    """A table under ``path`` that equals ``derive`` of all ``summarize``d batches so far.
 
     A derived row at time t may depend on entries from t to t + ``lookahead`` and on others of its
     own ``period``. The period is the unit of rewriting: the more rows there are per hour, the
@@ -54,15 +54,21 @@ class LedgerView:
         self._period, self._lookahead = period, lookahead
         entries = Layout(summarize.schema, ByPeriod(summarize.time, period), per_batch=True)
         self._ledger = ParquetTable(spark, f"{path}/ledger", entries)
-        self.table = ParquetTable(
+        self._table = ParquetTable(
             spark, f"{path}/table", Layout(derive.schema, ByPeriod(derive.time, period))
         )
 
     def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        self.table.prepare()
+        """Keep the view up to date with the stream."""
+        self._table.prepare()
         return run.to_handler(stream, self.update)
 
+    def read(self) -> DataFrame:
+        """The derived rows so far."""
+        return self._table.read()
+
     def update(self, rows: DataFrame, batch: Batch) -> None:
+        """Enter one batch into the ledger, and derive the periods that it touches again."""
         time = self._summarize.time
         with cached(self._summarize.apply(rows)) as entries:
             self._ledger.write_batch(entries, batch.label)
@@ -72,7 +78,7 @@ class LedgerView:
             if self._lookahead:
                 in_period = floor_to(self._derive.time, self._period) == F.col("_touched")
                 derived = derived.join(touched.toDF("_touched"), in_period, "left_semi")
-            self.table.replace_partitions(derived)
+            self._table.replace_partitions(derived)
 
     def _periods(self, rows: DataFrame, time: str, also_shifted_by: timedelta) -> DataFrame:
         moments = [F.col(time), shifted(time, also_shifted_by)]

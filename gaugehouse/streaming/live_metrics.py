@@ -12,7 +12,6 @@ from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.gold import status_metrics
 from gaugehouse.operators.dedup import once_per_key
 from gaugehouse.operators.parsing import parse_payloads
-from gaugehouse.operators.series import offset_slice
 from gaugehouse.schemas import (
     DOUBLE,
     EVENT_COLUMNS,
@@ -65,9 +64,8 @@ class LiveMetrics:
         """
         self._subtotals.prepare()
         now = F.current_timestamp().alias("_processed_at")
-        valid = parse_payloads(messages).where(rules.passes()).select(*EVENT_COLUMNS, "msg_offset", now)
-        unique = once_per_key(valid, READING_KEY, "_processed_at", memory, offset_slice("msg_offset"))
-        return run.to_handler(unique, self._add)
+        valid = parse_payloads(messages).where(rules.passes()).select(*EVENT_COLUMNS, now)
+        return run.to_handler(once_per_key(valid, READING_KEY, "_processed_at", memory), self._add)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """Rows like gold's, of all minutes or of those that start from ``since`` on."""

@@ -48,15 +48,13 @@ def malfunction_view(
     return LedgerView(spark, path, rejects, Step(alerts, MALFUNCTION_ALERT, "hour_start"), period)
 
 
-def stream_malfunction_alerts(
-    spark: SparkSession, data_dir: str, min_readings: int = 5
-) -> DataFrame:
+def stream_malfunction_alerts(spark: SparkSession, data_dir: str, min_readings: int = 5) -> DataFrame:
     """Stream the dead letters into alerts for sensors with many rejected readings in an hour."""
     work = scratch_folder(spark, "malfunctions")
     view = malfunction_view(spark, work / "alerts", min_readings, period=DAY)
     letters = snapshot.DEAD_LETTERS.stream(spark, data_dir)
     view.start(letters, StreamRun(work / "checkpoint")).awaitTermination()
-    return view.table.read()
+    return view.read()
 
 
 def _rejected_readings(letters: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ class ReportingSessions:
         self._view = LedgerView(spark, path, pieces, pieces, period)
 
     def start(self, readings: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Follow a silver stream."""
         temperature = finite("temperature")
         single_readings = readings.select(
             "sensor_id",
@@ -54,7 +55,7 @@ class ReportingSessions:
 
     def read(self) -> DataFrame:
         """All sessions so far, each sensor's open one included."""
-        sessions = merge_spans(self._view.table.read(), ["sensor_id"], self._gap, **_TOTALS)
+        sessions = merge_spans(self._view.read(), ["sensor_id"], self._gap, **_TOTALS)
         mean = F.try_divide("temperature_sum", "temperature_count").alias("avg_temperature")
         return sessions.select("sensor_id", "first_at", "last_at", "readings", mean)
 

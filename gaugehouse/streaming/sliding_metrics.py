@@ -52,7 +52,7 @@ def stream_sliding_location_metrics(spark: SparkSession, data_dir: str) -> DataF
     view = sliding_metrics_view(spark, work / "metrics", period=DAY)
     readings = snapshot.SILVER.stream(spark, data_dir)
     view.start(readings, StreamRun(work / "checkpoint")).awaitTermination()
-    return view.table.read()
+    return view.read()
 
 
 def _minute_totals(readings: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     silver = [row for sensor in SENSORS for row in _series(rng, sensor)]
     return {
-        "sensor_clean": silver,
+        "sensor_clean": silver + _degenerate_sensors(),
         "sensor_raw": _bronze(rng, silver),
         "sensor_messages": _messages(rng, silver),
         "dead_letters": _letters(rng, silver),
@@ -77,6 +77,17 @@ def _series(rng: random.Random, sensor: str) -> list[dict]:
     return rows
 
 
+def _degenerate_sensors() -> list[dict]:
+    """Sensors with too little, or too little change, for most statistics."""
+    hours = [at(hours=hour) for hour in range(60)]
+    return [
+        silver_row("lone", at(hours=50), location="cellar"),
+        *(silver_row("pair", at(minutes=n), temperature=20.0 + n) for n in range(2)),
+        *(silver_row("frozen", time, temperature=0.1, humidity=0.3, ph=7.1) for time in hours),
+        *(silver_row("blind", time, temperature=None, humidity=float(time.hour)) for time in hours),
+    ]
+
+
 def _measures(rng: random.Random, day: float) -> dict:
     swing = 6 * math.sin(2 * math.pi * day)
     usual = {
@@ -206,7 +217,7 @@ def _registry(rng: random.Random) -> list[dict]:
             "installed_at": rng.choice([None, at(days=-9), at(hours=5), at(hours=5.5), at(days=9)]),
             "retired_at": rng.choice([None, None, at(hours=5.75), at(hours=30), at(days=-1)]),
         }
-        for sensor in [*SENSORS[:2], *SENSORS[3:], "silent"]
+        for sensor in [*SENSORS[:2], *SENSORS[3:], "silent", "frozen", "blind"]
     ]
 
 

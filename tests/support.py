@@ -10,10 +10,11 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugehouse.entry_points import entry_points
@@ -116,6 +117,11 @@ def records(rows: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
+def columns_of(rows: pa.Table) -> str:
+    """The names and types of the columns, in Spark's terms."""
+    return from_arrow_schema(rows.schema).simpleString()
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
     found = [tuple(row.values()) for row in records(rows.select(*columns))]
@@ -125,6 +131,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order. NaN equals NaN, and doubles may differ in their last digits."""
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and _same_tables(actual, expected):
+        return
     actual, expected = (sorted(records(rows), key=_row_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected, strict=False):
         assert found.keys() == wanted.keys()
@@ -158,6 +166,22 @@ def _same(found, wanted) -> bool:
     return found == wanted
 
 
+def _same_tables(found: pa.Table, wanted: pa.Table) -> bool:
+    """The comparison column by column, which is far quicker but cannot say what differs."""
+    if found.shape != wanted.shape or columns_of(found) != columns_of(wanted):
+        return False
+    doubles = [field.name for field in wanted.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in wanted.column_names if name not in doubles]
+    order = ", ".join(f'"{name}"' for name in exact + doubles)
+    with duckdb.connect() as sorter:
+        found, wanted = (sorter.from_arrow(rows).order(order).to_arrow_table() for rows in (found, wanted))
+    return found.select(exact).equals(wanted.select(exact)) and all(
+        found[name].is_null().equals(wanted[name].is_null())
+        and np.allclose(found[name], wanted[name], rtol=5e-10, atol=5e-10, equal_nan=True)
+        for name in doubles
+    )
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)

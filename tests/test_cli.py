@@ -14,6 +14,20 @@ from gaugehouse.sources.lease import exclusive
 from tests.support import ENTRY_POINTS, arrow_table, at, data_files, event, message
 
 LAYERS = "--bronze {work}/bronze --bronze-format json --silver {work}/silver --letters {work}/letters"
+# How many rows each watcher finds in the small deployment below.
+WATCHED_ROWS = {
+    "quarantine": 1,
+    "clean-readings": 3,
+    "heavy-senders": 1,
+    "final-metrics": 2,
+    "latest-state": 3,
+    "sliding-metrics": 15,
+    "sessions": 4,
+    "downtime": 0,
+    "limits": 4,
+    "malfunctions": 0,
+    "latency": 4,
+}
 
 
 def prepare(work: Path) -> Path:
@@ -66,7 +80,12 @@ def deployed(tmp_path_factory, use_the_test_session) -> Path:
 def watched(side_by_side, deployed):
     line = "watch --name NAME --source {work}/topic --root {work}/lake --out {work}/NAME/out"
     line += " --checkpoint {work}/NAME/checkpoint"
-    return side_by_side(lambda _, name: call(deployed, line.replace("NAME", name)))
+
+    def watch_and_show(_, name: str) -> None:
+        call(deployed, line.replace("NAME", name))
+        call(deployed, f"show --name {name} --watched {{work}}/{name}/out --out {{work}}/{name}/shown")
+
+    return side_by_side(watch_and_show)
 
 
 def test_a_deployment_serves_dashboards_reports_and_sql(deployed, capsys):
@@ -84,6 +103,16 @@ def test_a_deployment_serves_dashboards_reports_and_sql(deployed, capsys):
 def test_each_watcher_follows_a_deployment(case, watched, deployed):
     watched[case].result()
     assert (deployed / case / "checkpoint/commits/0").exists()
+    assert pq.read_table(deployed / case / "shown").num_rows == WATCHED_ROWS[case]
+
+
+def test_a_report_takes_its_own_arguments_and_no_others(deployed):
+    report = "report --name bronze_as_of --data-dir {work}/lake --argument"
+    call(deployed, f"{report} moment=2999-01-01 --out {{work}}/as_of")
+    assert column(deployed / "as_of", "rows_then") == column(deployed / "as_of", "rows_now") == [1, 1, 1, 4]
+    for wrong, complaint in [("cutoff=2999-01-01", "takes moment"), ("moment=soon", "moment: Invalid")]:
+        with pytest.raises(SystemExit, match=complaint):
+            call(deployed, f"{report} {wrong}")
 
 
 def test_stages_repairs_and_upkeep_run_one_by_one(tmp_path):

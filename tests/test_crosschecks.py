@@ -1,10 +1,9 @@
 """Every job and report that SQL can state gives the same columns and rows as that SQL."""
 
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugehouse import crosscheck
-from tests.support import ENTRY_POINTS, Run, assert_same_rows, query
+from tests.support import ENTRY_POINTS, Run, assert_same_rows, columns_of, query
 
 STATED = [name for name in ENTRY_POINTS if crosscheck.has_statement(name)]
 # Those whose plan depends on the slice length, or on how many rows may be gathered or broadcast.
@@ -46,7 +45,7 @@ def results(side_by_side, snapshots):
 def test_result_matches_its_sql(case, results, snapshots):
     actual = results[case].result()
     expected = query(snapshots[case.snapshot], crosscheck.statement(case.name))
-    assert _columns(actual) == _columns(expected)
+    assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
     assert expected.num_rows > 0 or case.snapshot == "empty"
 
@@ -54,7 +53,3 @@ def test_result_matches_its_sql(case, results, snapshots):
 @pytest.mark.parametrize("case", UNSTATED, ids=str)
 def test_empty_tables_give_no_rows(case, results):
     assert results[case].result().num_rows == 0
-
-
-def _columns(rows) -> str:
-    return from_arrow_schema(rows.schema).simpleString()

@@ -17,7 +17,7 @@ from gaugehouse.maintenance.retention import ARCHIVE_LAYOUT, age_out, hourly_his
 from gaugehouse.plans.backfill import readmit
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.plans.replay import replay
-from gaugehouse.schemas import BRONZE, DEAD_LETTER, MESSAGE, SILVER
+from gaugehouse.schemas import BRONZE, DEAD_LETTER, DOUBLE, MESSAGE, SILVER
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import FORMATS, Feed
 from gaugehouse.sources.lease import AlreadyRunning, exclusive
@@ -90,6 +90,13 @@ def test_cleaning_keeps_the_first_valid_copy_and_a_retry_changes_nothing(spark,
     assert json.loads(text).items() >= {"ph": 15.0, "_kafka_offset": 0, "reasons": ["ph"]}.items()
 
 
+def test_cleaning_recognises_stored_readings_however_wrong_their_clock(spark, lake):
+    times = [at().replace(year=year, day=10) for year in (1, 1582, 1969, 9999)]
+    store(lake.silver, *(silver_row("a", time) for time in times))
+    lake.cleaning().process(frame(spark, BRONZE, (bronze_row(0, "a", t) for t in times)), Batch("stream", 0))
+    assert values(lake.silver.read(), "timestamp") == times
+
+
 def test_cleaning_writes_nothing_for_an_empty_batch(spark, lake, tmp_path):
     lake.cleaning().process(frame(spark, BRONZE, []), Batch("stream", 0))
     assert not data_files(tmp_path)
@@ -149,6 +156,13 @@ def test_a_new_measure_reaches_silver_and_can_be_checked(spark, tmp_path, topic)
     assert values(lake.silver.read(), "sensor_id", "co2_ppm") == [("new", 420.0), ("old", None)]
 
 
+def test_a_backfill_keeps_the_measures_that_silver_has_gained(spark, lake, tmp_path):
+    lake.silver.prepare().add_column("co2_ppm", DOUBLE)
+    letters = frame(spark, DEAD_LETTER, [letter(0, event(pressure=750.0, co2_ppm=420.0))])
+    readmit(letters, lake.silver, str(tmp_path / "failing"), WIDER_RULES.with_limits("co2_ppm", low=0.0))
+    assert values(lake.silver.read(), "co2_ppm") == [420.0]
+
+
 def test_a_replay_can_be_repeated_and_leaves_earlier_rows_alone(lake):
     store(lake.silver, silver_row("early", temperature=1.0), silver_row("gone", at(hours=2)))
     deliver(lake.bronze, bronze_row(0, "early"), bronze_row(1, "thin air", at(hours=3), pressure=750.0))

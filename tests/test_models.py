@@ -130,7 +130,8 @@ def test_temperature_models_beat_the_median_without_seeing_the_answers(
 ):
     rows, scores = backtest(model, readings, tmp_path / "true")
     assert np.isfinite(rows[prediction]).all()
-    assert scores["model_error"] == pytest.approx((rows[prediction] - rows["actual"]).abs().clip(0, 10).mean())
+    errors = (rows[prediction] - rows["actual"]).abs()
+    assert scores["model_error"] == pytest.approx(errors.clip(0, 10).mean())
     assert scores["model_error"] <= share * scores["median_error"]
     hidden = F.when(F.col("timestamp") < instant(SNAPSHOT_CUTOFF), F.col("temperature"))
     blind, _ = backtest(model, readings.withColumn("temperature", hidden).repartition(3), tmp_path / "blind")

@@ -3,6 +3,7 @@
 import math
 import random
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from gaugehouse.functions.instants import MINUTE
 from gaugehouse.operators.asof import FEW_CHANGES, with_neighbours, with_values_in_force
 from gaugehouse.operators.bloom import BloomFilter
 from gaugehouse.operators.clustering import fit_clusters
+from gaugehouse.operators.dedup import thin_copies
 from gaugehouse.operators.graphs import ancestors, connected_components
 from gaugehouse.operators.linear import fit_lines
 from gaugehouse.operators.quantiles import exact_quantiles
@@ -79,7 +81,7 @@ def test_preceding_rows_are_found_across_slices_and_blocks(rows, series):
 def test_runs_are_joined_across_slices(rows, series):
     expected = []
     for key, own in series.items():
-        runs = [(label, [row["time"] for row in run]) for label, run in groupby(own, lambda row: row["label"])]
+        runs = [(label, [row["time"] for row in run]) for label, run in groupby(own, itemgetter("label"))]
         following = [{"first_at": times[0], "label": label} for label, times in runs[1:]] + [None]
         for (label, times), next_run in zip(runs, following, strict=True):
             extent = {"first_at": times[0], "last_at": times[-1], "readings": len(times)}
@@ -139,6 +141,14 @@ def test_no_task_gets_much_of_a_key_that_holds_all_rows(spark):
     assert max(task["rows"] for task in tasks) < 25_000
 
 
+def test_thinning_leaves_a_few_copies_of_a_flood_and_every_other_key(spark):
+    flood = spark.range(60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
+    thinned = thin_copies(flood, ["key"])
+    copies, others = thinned.selectExpr("count_if(key IS NULL)", "count_if(key = id)").first()
+    assert 1 <= copies <= 6
+    assert others == 40_000
+
+
 def test_quantiles_of_hot_groups_are_exact(spark):
     rng = np.random.default_rng(2)
     groups = {"spread": rng.normal(size=60_001), None: rng.integers(0, 3, 40_000) / 1, "small": [2.0, 5.0]}

@@ -73,7 +73,9 @@ def test_distinct_counts_are_within_five_percent(case, results, snapshots):
 def test_quantile_estimates_are_values_of_about_their_rank(case, results, snapshots):
     columns = ", ".join(f"list({name}) FILTER (isfinite({name})) AS {name}" for name in MEASURES)
     lists = query(snapshots[case.snapshot], f"SELECT location, {columns} FROM sensor_clean GROUP BY ALL")
-    measured = {(row["location"], name): row[name] for row in records(lists) for name in MEASURES if row[name]}
+    measured = {
+        (row["location"], name): row[name] for row in records(lists) for name in MEASURES if row[name]
+    }
     found = records(results[case].result())
     assert len(found) == 5 * len(measured)
     for row in found:

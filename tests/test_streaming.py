@@ -18,11 +18,10 @@ from gaugehouse.schemas import GOLD, MESSAGE, SILVER
 from gaugehouse.session import scoped_settings
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
-from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.streaming.clean_stream import DELIVERED_READING, start_clean_stream, stream_dedup_readings
 from gaugehouse.streaming.downtime import DowntimeAlerts
 from gaugehouse.streaming.gold_stream import start_final_metrics
-from gaugehouse.streaming.heavy_senders import HEAVY_SENDERS, start_heavy_senders
+from gaugehouse.streaming.heavy_senders import senders_table, start_heavy_senders
 from gaugehouse.streaming.latest_state import start_latest_state, state_table
 from gaugehouse.streaming.layer_latency import LayerLatency
 from gaugehouse.streaming.limit_alerts import LIMIT_ALERT, start_limit_alerts
@@ -84,7 +83,7 @@ def latest_state(trickle: Trickle) -> DataFrame:
 def sliding_metrics(trickle: Trickle) -> DataFrame:
     view = sliding_metrics_view(trickle.spark, trickle.out, period=12 * HOUR)
     trickle.through(view.start, snapshot.SILVER)
-    return view.table.read()
+    return view.read()
 
 
 def sessions(trickle: Trickle) -> DataFrame:
@@ -102,7 +101,7 @@ def downtime(trickle: Trickle) -> DataFrame:
 def malfunctions(trickle: Trickle) -> DataFrame:
     view = malfunction_view(trickle.spark, trickle.out)
     trickle.through(view.start, snapshot.DEAD_LETTERS)
-    return view.table.read()
+    return view.read()
 
 
 def latency(trickle: Trickle) -> DataFrame:
@@ -162,13 +161,13 @@ def run(tmp_path):
 def test_the_clean_stream_has_one_valid_copy_of_every_reading(spark, snapshots, name):
     events, is_valid = crosscheck.statement("message_events"), crosscheck.statement("is_valid")
     found = stream_dedup_readings(spark, snapshots[name]).toArrow()
-    valid = query(snapshots[name], f"SELECT * FROM (\n{events}) WHERE (\n{is_valid})").select(found.schema.names)
+    valid = query(snapshots[name], f"SELECT * FROM (\n{events}) WHERE (\n{is_valid})")
 
     def key(row: dict) -> tuple:
         return row["sensor_id"], row["timestamp"]
 
     def content(row: dict) -> str:
-        return str([str(value) for value in row.values()])
+        return str([str(row[name]) for name in found.schema.names])
 
     assert sorted(map(key, records(found))) == sorted(set(map(key, records(valid))))
     assert set(map(content, records(found))) <= set(map(content, records(valid)))
@@ -201,7 +200,7 @@ def test_open_minutes_survive_a_restart_and_closed_ones_hold_no_state(spark, tmp
 def test_heavy_senders_are_found_among_far_more_keys_than_counters(spark, tmp_path, topic, run):
     keys = [b"flood"] * 6000 + [b"\xff"] * 200 + [b"below"] * 95 + [b"%d" % n for n in range(13_705)]
     random.Random(3).shuffle(keys)
-    table = ParquetTable(spark, str(tmp_path / "senders"), HEAVY_SENDERS)
+    table = senders_table(spark, str(tmp_path / "senders"))
     for part in (keys[::2], [None, *keys[1::2]]):
         deliver(topic, *(message(0, None, msg_key=key) for key in part))
         job = start_heavy_senders(topic.stream(), table, run)
