@@ -13,6 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,6 +50,12 @@ class Run:
             return ENTRY_POINTS[self.name](spark, snapshots[self.snapshot]).toArrow()
 
 
+def on_both(*names: str) -> pytest.MarkDecorator:
+    """Give a test a ``case`` for each name on the sample snapshot and on the awkward one."""
+    cases = [Run(name, snapshot) for name in names for snapshot in ("sample", "awkward")]
+    return pytest.mark.parametrize("case", cases, ids=str)
+
+
 def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 

@@ -5,9 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gaugehouse import crosscheck
 from gaugehouse.functions.instants import instant
 from gaugehouse.models import fault_risk, forecast, soft_sensor
 from gaugehouse.models.evaluation import SCORES_FILE, SNAPSHOT_CUTOFF
@@ -15,7 +17,7 @@ from gaugehouse.models.fault_patterns import discover_patterns
 from gaugehouse.schemas import DEAD_LETTER, MEASURES, REGISTRY, SILVER
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.files import Folder
-from tests.support import Run, assert_same_rows, at, event, frame, letter, query, silver_row, values
+from tests.support import Run, assert_same_rows, at, event, frame, letter, on_both, query, silver_row, values
 
 
 def silver(data_dir: str) -> pd.DataFrame:
@@ -77,6 +79,12 @@ BRUTE_FORCE = {
     "multivariate_anomaly_scores": unusual,
     "correlated_sensor_groups": groups,
 }
+# Each predicting model, its prediction column, and the SQL that states its other columns.
+PREDICTING = {
+    "fault_risk_forecast": ("risk", "held_out_fault_hours"),
+    "temperature_forecast": ("forecast", "held_out_hourly_temperatures"),
+    "temperature_soft_sensor": ("estimate", "held_out_temperatures"),
+}
 EXACT = [
     *(Run(name, snapshot) for name in BRUTE_FORCE for snapshot in ("sample", "awkward")),
     Run("robust_sensor_baseline", "awkward", as_if_huge=True),
@@ -97,10 +105,21 @@ def test_result_equals_brute_force(case, results, snapshots):
     assert_same_rows(results[case].result(), expected)
 
 
-@pytest.mark.parametrize("case", [Run("sensor_profile_clusters", "sample")], ids=str)
+def assert_predicts_every_held_out_row(name: str, found: pa.Table, data_dir: str) -> None:
+    prediction, held_out = PREDICTING[name]
+    assert found.num_rows and np.isfinite(found[prediction]).all()
+    assert_same_rows(found.drop_columns(prediction), query(data_dir, crosscheck.statement(held_out)))
+
+
+@on_both(*PREDICTING)
+def test_exactly_the_held_out_rows_get_a_finite_prediction(case, results, snapshots):
+    assert_predicts_every_held_out_row(case.name, results[case].result(), snapshots[case.snapshot])
+
+
+@on_both("sensor_profile_clusters")
 def test_profile_clusters_are_tight_and_settled(case, results, snapshots):
     found = results[case].result().to_pandas().set_index("sensor_id").sort_index()
-    profiles = silver(snapshots["sample"]).groupby("sensor_id")[list(MEASURES)].median().dropna()
+    profiles = silver(snapshots[case.snapshot]).groupby("sensor_id")[list(MEASURES)].median().dropna()
     pd.testing.assert_frame_equal(found[list(MEASURES)], profiles)
     points = (profiles - profiles.mean()) / profiles.std(ddof=0)
     centres = points.groupby(found["cluster_id"]).mean()

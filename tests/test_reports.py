@@ -14,12 +14,12 @@ from gaugehouse.schemas import DEAD_LETTER, LOCATIONS, MEASURES, REGISTRY, SILVE
 from gaugehouse.sources import snapshot
 from tests.support import (
     ENTRY_POINTS,
-    Run,
     assert_same_rows,
     at,
     event,
     frame,
     letter,
+    on_both,
     physical_plan,
     query,
     records,
@@ -35,11 +35,6 @@ ORDERS = {
 }
 
 
-def on_both(*names: str):
-    cases = [Run(name, snapshot) for name in names for snapshot in ("sample", "awkward")]
-    return pytest.mark.parametrize("case", cases, ids=str)
-
-
 @pytest.fixture(scope="module")
 def results(side_by_side, snapshots):
     return side_by_side(lambda session, case: case.result(session, snapshots))

@@ -71,6 +71,12 @@ def test_the_next_writer_completes_an_upsert_that_stopped_halfway(spark, table,
     assert values(table.prepare().read(), "value") == [2, 3, 4, 10, 20]
 
 
+def test_an_upsert_of_no_rows_changes_no_file(spark, table, tmp_path):
+    before = data_files(tmp_path)
+    table.upsert(rows(spark))
+    assert data_files(tmp_path) == before
+
+
 def test_an_upsert_that_is_refused_leaves_nothing_behind(spark, table, tmp_path):
     before = set(tmp_path.rglob("*"))
     with pytest.raises(PySparkException, match="time must not be null"):
