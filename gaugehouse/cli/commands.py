@@ -69,10 +69,11 @@ def run_live(
     measure: Sequence[str] = (),
     strict: bool = False,
     limit: Sequence[InRange] = (),
+    batch_limit: int | None = None,
 ) -> None:
     """Keep ingestion, cleaning and live metrics running until one of them stops."""
     lake = Lake.under(spark, root, silver, letters=letters, measures=measure)
-    messages, rules = message_stream(spark, source), chosen_rules(strict, limit)
+    messages, rules = message_stream(spark, source, batch_limit), chosen_rules(strict, limit)
     with always_on.running(messages, lake, LiveMetrics(spark, live), rules):
         spark.streams.awaitAnyTermination()
 
@@ -206,10 +207,13 @@ def run_watcher(
     silver: str | None = None,
     letters: str | None = None,
     every: timedelta | None = None,
+    batch_limit: int | None = None,
+    batch_files: int | None = None,
 ) -> None:
     """Follow a deployment with one of the streaming metrics or alerts."""
     lake, run = Lake.under(spark, root, silver, letters=letters), StreamRun(checkpoint, every)
-    _named(WATCHERS, name).start(Watch(spark, root, lake, source, out, run)).awaitTermination()
+    watch = Watch(spark, root, lake, source, out, run, batch_limit, batch_files)
+    _named(WATCHERS, name).start(watch).awaitTermination()
 
 
 def show_watched(spark: SparkSession, name: str, watched: str, out: str | None = None) -> None:

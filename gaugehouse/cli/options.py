@@ -90,7 +90,7 @@ OPTIONS = {
         "help": "another valid range for a measure; may be repeated",
     },
     "batch_limit": {"type": int, "help": "the most Kafka messages, or topic files, in one micro-batch"},
-    "batch_files": {"type": int, "help": "the most bronze files in one micro-batch of cleaning"},
+    "batch_files": {"type": int, "help": "the most bronze or silver files in one micro-batch"},
     "every": {**_DURATION, "help": "stay on and start a batch at this interval"},
     "window": {**_DURATION, "help": "the length of a gold window"},
     "since": {**_MOMENT, "help": "the first reading time to replay"},

@@ -38,16 +38,22 @@ class Watch:
     source: str | None
     out: str
     run: StreamRun
+    batch_limit: int | None = None
+    batch_files: int | None = None
 
     def messages(self) -> DataFrame:
         """The message topic as a stream."""
         if self.source is None:
             raise SystemExit("this job reads the message topic, so it needs --source")
-        return message_stream(self.spark, self.source)
+        return message_stream(self.spark, self.source, self.batch_limit)
+
+    def bronze(self) -> DataFrame:
+        """Bronze as a stream."""
+        return self.lake.bronze.stream(self.batch_files)
 
     def readings(self) -> DataFrame:
         """Silver as a stream."""
-        return self.lake.silver.stream()
+        return self.lake.silver.stream(self.batch_files)
 
     def locations(self) -> DataFrame:
         """The deployment's table of locations."""
@@ -112,7 +118,7 @@ WATCHERS = {
         _opened_with(malfunction_view),
     ),
     "latency": Watcher(
-        lambda w: LayerLatency(w.spark, w.out).start(w.lake.bronze.stream(), w.readings(), w.run),
+        lambda w: LayerLatency(w.spark, w.out).start(w.bronze(), w.readings(), w.run),
         _opened_with(LayerLatency),
     ),
 }

@@ -47,9 +47,12 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).where(within(self._time, since, until))
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The stored and all later appended rows."""
-        return self.spark.readStream.table(self.name)
+        reader = self.spark.readStream
+        if max_files_per_batch:
+            reader = reader.option("streaming-max-files-per-micro-batch", max_files_per_batch)
+        return reader.table(self.name)
 
     def read_processed_since(self, moment: datetime) -> DataFrame:
         """The rows with a ``_processed_at`` from ``moment`` on."""

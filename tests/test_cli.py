@@ -106,6 +106,13 @@ def test_each_watcher_follows_a_deployment(case, watched, deployed):
     assert pq.read_table(deployed / case / "shown").num_rows == WATCHED_ROWS[case]
 
 
+def test_a_watcher_takes_a_backlog_in_bounded_batches(deployed):
+    line = "watch --name limits --root {work}/lake --out {work}/stepwise --checkpoint {work}/steps"
+    call(deployed, f"{line} --batch-files 1")
+    assert (deployed / "steps/commits/1").exists()
+    assert len(column(deployed / "stepwise", "side")) == WATCHED_ROWS["limits"]
+
+
 def test_a_report_takes_its_own_arguments_and_no_others(deployed):
     report = "report --name bronze_as_of --data-dir {work}/lake --argument"
     call(deployed, f"{report} moment=2999-01-01 --out {{work}}/as_of")
