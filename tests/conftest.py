@@ -31,14 +31,27 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Snapshots(dict):
+    """Folders by name. The given tables are looked for only when a test asks for them."""
+
+    def __missing__(self, name: str) -> str:
+        if name != "sample":
+            raise KeyError(name)
+        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory) -> dict[str, str]:
     """The folders of the given sample tables, of tables full of corner cases, and of empty ones."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=7)),
-        "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
-    }
+    return Snapshots(
+        awkward=write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=7)),
+        empty=write_snapshot(tmp_path_factory.mktemp("empty")),
+    )
+
+
+@pytest.fixture(scope="session")
+def sample(snapshots) -> str:
+    return snapshots["sample"]
 
 
 @pytest.fixture(scope="module")
