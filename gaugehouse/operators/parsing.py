@@ -1,8 +1,9 @@
 """Reading JSON payloads: into typed columns, or as a list of whatever keys they hold."""
 
 import math
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from gaugehouse.functions import json_text
 from gaugehouse.schemas import DOUBLE, EVENT, INSTANT, TEXT, schema_of
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+# Spark reads "1" and 1 alike and respells 1.50. As "|1" and "1.50|" both come through as they were sent.
+_TAGGING = (rf"{_STRING_TOKEN}|(-?(?:\d[\d.eE+-]*|Infinity)|NaN)", '"$2|$1"')
+_UNTAGGING = (r'(")\|((?:[^"\\]++|\\.)*+")|"([^"|]*)\|"', "$1$2$3")
 _STRING_MARK = "s"
 _ABSENT_MARK = "?"
 # The JSON type of a marked value, by its first character. All others are numbers.
@@ -36,12 +40,17 @@ def parse_payloads(messages: DataFrame, schema: StructType = EVENT, payload: str
     text, parsed = F.col("_text"), F.col("_parsed")
     as_sent = {f.name: TEXT if f.dataType == INSTANT else f.dataType for f in schema}
     options = json_text.READ_OPTIONS | {"columnNameOfCorruptRecord": "_complaint"}
-    typed = F.struct(*(_typed(field, parsed[field.name], text).alias(field.name) for field in schema))
+    # Only a payload with a value that could have been sent in two ways pays for a second reading.
+    doubtful = reduce(or_, (_is_ambiguous(field, parsed[field.name]) for field in schema))
+    tagged_schema = schema_of(**{f"|{field.name}": TEXT for field in schema})
+    tagged = F.from_json(F.regexp_replace(text, *_TAGGING), tagged_schema, json_text.READ_OPTIONS)
+    typed = F.struct(*(_typed(f, parsed[f.name], F.col("_tagged")[f"|{f.name}"]).alias(f.name) for f in schema))
     is_object = json_text.is_json_object(text, parsed["_complaint"].isNull())
     # Filters do not move below a generator, so a later one cannot repeat the parse per column.
     return (
         messages.withColumn("_text", json_text.utf8_text(payload))
         .withColumn("_parsed", F.from_json(text, schema_of(**as_sent, _complaint=TEXT), options))
+        .withColumn("_tagged", F.when(doubtful, tagged))
         .withColumn("_event", F.when(is_object, typed))
         .select(*messages.columns, F.inline(F.array("_event")))
     )
@@ -97,15 +106,18 @@ def _last_of_each_key(entries: Column) -> Column:
     return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
 
 
-def _typed(field: StructField, value: Column, text: Column) -> Column:
-    def spelled(pattern: str) -> Column:
-        return text.rlike(rf'"{re.escape(field.name)}"\s*:\s*{pattern}')
+def _is_ambiguous(field: StructField, value: Column) -> Column:
+    if field.dataType == DOUBLE:
+        return F.abs(value) == math.inf
+    return value.rlike(r"""\A(?:[\[{"]|-?\d[\d.E]*+(?:-\d+)?\z)""")
+
 
+def _typed(field: StructField, value: Column, tagged: Column) -> Column:
+    """``tagged`` is the same value from the tagged payload, or null if there was no need to read that."""
+    number = F.when(~tagged.startswith("|") & tagged.endswith("|"), F.btrim(tagged, F.lit("|")))
     if field.dataType == INSTANT:
-        is_integer = value.rlike(r"\A-?\d{1,18}\z") & spelled(r"-?\d")
-        from_seconds = json_text.epoch_instant(value.try_cast("long"))
-        return F.when(is_integer, from_seconds).otherwise(json_text.iso_instant(value))
+        from_seconds = json_text.epoch_instant(number.try_cast("long"))
+        return F.when(number.isNotNull(), from_seconds).otherwise(json_text.iso_instant(value))
     if field.dataType == DOUBLE:
-        is_foreign = (F.abs(value) == math.inf) & spelled(f'"(?:{json_text.FOREIGN_INFINITY})"')
-        return F.when(is_foreign, None).otherwise(value)
-    return value
+        return F.when(tagged.rlike(json_text.FOREIGN_INFINITY), None).otherwise(value)
+    return F.coalesce(number, F.when(tagged.rlike(r"\A[\[{]"), F.regexp_replace(tagged, *_UNTAGGING)), value)

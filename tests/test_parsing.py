@@ -33,6 +33,14 @@ READABLE = {
     '{"timestamp": 1761825600.5, "ph": 1}': {"ph": 1.0},
     '{"timestamp": 1761825600000000000, "ph": 1}': {"ph": 1.0},
     '{"timestamp": "2025-02-30T00:00:00Z", "ph": 1}': {"ph": 1.0},
+    '{"timestamp": "1761825600", "meta": {"timestamp": 1}}': {},
+    '{"temperature": "Infinity", "m": {"temperature": "+INF"}}': {"temperature": math.inf},
+    '{"sensor_id": 1.50, "location": 1e3, "status": NaN}': {"sensor_id": "1.50", "location": "1e3", "status": "NaN"},
+    '{"sensor_id": "1.50", "location": "[1|", "status": -0}': {"sensor_id": "1.50", "location": "[1|", "status": "-0"},
+    '{"location": [1.50,"|2|",{"":1e-9},true], "status": 1e-9}': {
+        "location": '[1.50,"|2|",{"":1e-9},true]',
+        "status": "1e-9",
+    },
     '{"timestamp": "now", "ph": 1}': {"ph": 1.0},
 }
 # A payload that is not one JSON object, and why.
