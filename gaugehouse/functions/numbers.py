@@ -2,10 +2,11 @@
 
 A floating-point mean that lies on a tie, such as 20.125, rounds up or down depending on how the
 rows were partitioned. Published metrics therefore sum whole millionths, which is exact, and round
-halves away from zero with integer arithmetic. That also avoids Spark's much slower decimals.
+halves away from zero with integer arithmetic. Spark's much slower decimals serve only huge values.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from gaugehouse.functions.columns import as_column
 
 # Beyond this magnitude a double no longer resolves six decimal places.
 _EXACT_BELOW = 1e9
+# Millionths are summed as three digits of this base, so that billions of values overflow nothing.
+_BASE = 10**9
+_HUGE = _BASE**3 / 1e6
+MEAN_PARTS = ("count", "low", "middle", "high", "huge")
 
 
 def is_finite(value: Column | str) -> Column:
@@ -46,14 +51,38 @@ def rounded(value: Column) -> Column:
     return F.coalesce(_two_places(_millionths(value)), F.round(value, 2))
 
 
-def rounded_mean(value: Column | str) -> Column:
-    """Aggregate: the exact mean of the finite values as six-place decimals, to two places.
+def mean_parts(value: Column | str) -> dict[str, Column]:
+    """What one value adds to each of the sums behind ``mean_of``. Such sums can be added up further.
 
-    A group whose values or total are too large for whole millionths gets the floating-point mean.
+    Only values from 1e21 on are summed as doubles, and apart from the others.
     """
     value = finite(value)
-    exact = _two_places(whole_quotient(F.try_sum(_millionths(value)), F.count(value)))
-    return F.coalesce(F.when(F.max(F.abs(value)) < _EXACT_BELOW, exact), F.round(F.avg(value), 2))
+    usual, size = _millionths(value), F.abs(value)
+    large = F.when((size >= _EXACT_BELOW) & (size < _HUGE), value.cast("decimal(27,6)") * 1_000_000)
+    return {
+        "count": value.isNotNull().cast("int"),
+        "low": F.coalesce(usual % _BASE, (large % _BASE).cast("long")),
+        "middle": F.coalesce(whole_quotient(usual, _BASE), whole_quotient(large, _BASE) % _BASE),
+        "high": whole_quotient(large, _BASE**2),
+        "huge": F.when(size >= _HUGE, value / 2.0**64),
+    }
+
+
+def mean_of(sums: Mapping[str, Column]) -> Column:
+    """The mean, to two places, from the sums of ``mean_parts``; null if there was no finite value."""
+    count, low, middle, high = F.nullif(sums["count"], F.lit(0)), sums["low"], sums["middle"], sums["high"]
+    digits = [F.zeroifnull(digit).cast("decimal(19,0)") for digit in (low, middle, high)]
+    total = digits[0] + (digits[1] + digits[2] * _BASE) * _BASE
+    nudged = total + F.when(total < 0, -5_000).otherwise(5_000) * count
+    wide = ((nudged - nudged % (10_000 * count)) / (1_000_000 * count)).cast("double")
+    fits_a_long = high.isNull() & sums["huge"].isNull() & (F.abs(middle) + count < _BASE)
+    usual = _two_places(whole_quotient(middle * _BASE + low, count))
+    return F.when(fits_a_long, usual).otherwise(wide + F.zeroifnull(sums["huge"]) / count * 2.0**64)
+
+
+def rounded_mean(value: Column | str) -> Column:
+    """Aggregate: the exact mean of the finite values as six-place decimals, to two places."""
+    return mean_of({name: F.sum(part) for name, part in mean_parts(value).items()})
 
 
 def rounded_percentage(part: Column, whole: Column) -> Column:

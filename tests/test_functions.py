@@ -4,6 +4,7 @@ import math
 import random
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,8 @@ def test_rounded_means_equal_decimal_arithmetic_even_on_ties(spark):
         for _ in range(2000)
     ]
     groups += [[1.005], [-1.005], [0.0049995], [20.12, 20.13], [1e12, 3e12]]
+    groups += [*permutations([0.02, 1e9, -1e9, 0.0]), [1.0, 1e17, -1e17], [-3e15, 0.5], [999_999_999.995] * 20_000]
+    groups += [[2e21, -2e21, 1.0], [4e21, 2e21]]
     rows = [
         {"group": number, "value": value}
         for number, group in enumerate(groups)
