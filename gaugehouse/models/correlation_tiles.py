@@ -5,6 +5,7 @@ import pandas as pd
 
 # Below this share of its raw second moment, a variance from sums has lost too many digits.
 _TRUSTED_VARIANCE_SHARE = 1e-6
+_VALUES_AT_ONCE = 1 << 22
 
 
 def link_tile(tile: pd.DataFrame, min_hours: int, min_correlation: float) -> pd.DataFrame:
@@ -47,12 +48,21 @@ def _correlations(left: np.ndarray, right: np.ndarray, min_hours: int) -> np.nda
         result = (a @ b.T - sum_a * sum_b / shared) / np.sqrt(spread_a * spread_b)
         trusted = np.minimum(spread_a / raw_a, spread_b / raw_b) > _TRUSTED_VARIANCE_SHARE
         possible = (shared >= min_hours) & (raw_a != 0) & (raw_b != 0)
-        for i, j in np.argwhere(possible & ~trusted):
-            pair = np.stack([left[i], right[j]])[:, np.isfinite(left[i]) & np.isfinite(right[j])]
-            result[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+        doubtful = np.argwhere(possible & ~trusted).T
+        for i, j in np.array_split(doubtful, 1 + doubtful.size * left.shape[1] // _VALUES_AT_ONCE, axis=1):
+            result[i, j] = _centred_correlations(np.stack([left[i], right[j]]))
     return np.where(possible, result, np.nan)
 
 
+def _centred_correlations(pairs: np.ndarray) -> np.ndarray:
+    """The coefficients of ``pairs[0]`` and ``pairs[1]`` row by row, each pair centred on its own hours."""
+    shared = np.isfinite(pairs).all(axis=0)
+    # Starting from a value of the series itself leaves a constant one exactly zero.
+    moved = pairs - np.max(pairs, axis=2, where=shared, initial=-np.inf, keepdims=True)
+    a, b = np.where(shared, moved - np.mean(moved, axis=2, where=shared, keepdims=True), 0)
+    return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+
+
 def _least_reachable(linked: np.ndarray) -> np.ndarray:
     least = np.arange(len(linked))
     while True:

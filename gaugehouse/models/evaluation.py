@@ -33,7 +33,7 @@ def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float | None:
     if rows.agg(F.count_distinct(outcome)).first()[0] < 2:
         return None
     labelled = rows.select(score, F.col(outcome).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(labelled)
 
 
 def report(folder: Folder, scores: dict[str, float | None]) -> None:

@@ -1,6 +1,7 @@
 """Repeatable k-means over standardised features, with no cluster left empty."""
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -13,7 +14,8 @@ from gaugehouse.functions.numbers import varies
 from gaugehouse.session import cached
 from gaugehouse.sources.files import Folder
 
-_POINTS_PER_TASK = 500_000
+log = logging.getLogger(__name__)
+
 _MAX_STEPS = 100
 _FILE = "clusters.json"
 
@@ -48,19 +50,19 @@ class Clusters:
 
 
 def fit_clusters(
-    rows: DataFrame, key: Sequence[str], features: Sequence[str], count: int, restarts: int = 3
+    rows: DataFrame, key: Sequence[str], features: Sequence[str], count: int, restarts: int = 3, tasks: int = 8
 ) -> Clusters:
     """``count`` non-empty clusters, or one per distinct point if there are fewer.
 
-    MLlib draws its first centres partition by partition. Laying the rows out by their ``key`` makes
-    that draw, and so the result, independent of how the input was stored.
+    MLlib draws its first centres partition by partition. Laying the rows out by their ``key`` over a
+    fixed number of ``tasks`` makes that draw independent of how, and at what size, the input was stored.
     """
     deviations = (F.when(varies(name), F.stddev_pop(name)).otherwise(0.0) for name in features)
     size, *scaling = rows.agg(F.count("*"), F.array(*map(F.avg, features)), F.array(*deviations)).first()
     scaled = Clusters(list(features), *scaling, centres=[])
     if size == 0:
         return scaled
-    laid_out = rows.repartition(size // _POINTS_PER_TASK + 1, *key).sortWithinPartitions(*key)
+    laid_out = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     with cached(laid_out.select(scaled.point().alias("_point"))) as points:
         vectors = points.select(array_to_vector(F.col("_point")).alias("features"))
         fits = (KMeans(k=count, maxIter=_MAX_STEPS, seed=n).fit(vectors) for n in range(restarts))
@@ -101,5 +103,6 @@ def _fill_up(points: DataFrame, centres: list[list[float]], count: int) -> list[
         settled = not restart and max(moves) < 1e-3
         centres = [cluster.mean for cluster in clusters] + restart
         if settled:
-            break
+            return centres
+    log.warning("the clusters were still moving after %d steps", _MAX_STEPS)
     return centres

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugehouse import crosscheck
 from gaugehouse.functions.instants import instant
 from gaugehouse.models import fault_risk, forecast, soft_sensor
-from gaugehouse.models.evaluation import SCORES_FILE, SNAPSHOT_CUTOFF
+from gaugehouse.models.evaluation import SCORES_FILE, SNAPSHOT_CUTOFF, area_under_roc
 from gaugehouse.models.fault_patterns import discover_patterns
 from gaugehouse.schemas import DEAD_LETTER, MEASURES, REGISTRY, SILVER
 from gaugehouse.sources import snapshot
@@ -190,3 +190,9 @@ def test_planted_kinds_of_fault_are_told_apart_and_named(spark, tmp_path):
         ("dark", "reports offline", at(hours=2), at(hours=4), 4),
         ("unit", "pressure rejected", at(hours=2), at(hours=4), 4),
     ]
+
+
+def test_the_area_under_the_roc_curve_is_exact_for_many_distinct_scores(spark):
+    rows = spark.range(6000, numPartitions=1).selectExpr("id / 6000 AS risk", "id % 3 = 2 AS failed")
+    ranked_below = sum(2 * (number + 1) for number in range(2000))
+    assert area_under_roc(rows, "risk", "failed") == pytest.approx(ranked_below / (2000 * 4000), abs=1e-12)
