@@ -1,13 +1,20 @@
 """Malfunctions that range checks let through: stuck values, spikes, outsiders and level shifts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugehouse.functions.numbers import is_finite
 from gaugehouse.functions.rules import clock_plausible
 from gaugehouse.operators.quantiles import exact_medians, hourly_medians
 from gaugehouse.operators.series import find_runs, with_preceding
 from gaugehouse.reports.time_series import finite_series
+from gaugehouse.schemas import DOUBLE, INSTANT, TEXT, schema_of
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.scratch import materialize
 
@@ -63,37 +70,29 @@ def ph_level_shifts(
     """Alarms of a two-sided cumulative sum over each sensor's hourly median pH.
 
     The sums gather departures beyond ``slack`` from the mean of the first hours, and restart after
-    each alarm. That makes them sequential, so a sensor's series is folded in one piece; it has one
-    value per hour, however many readings there were.
+    each alarm. That makes them sequential, so the sorted hours stream through a scan that holds just
+    the two sums. There is one value per hour, however many readings there were.
     """
+    schema = schema_of(sensor_id=TEXT, hour_start=INSTANT, direction=TEXT, baseline=DOUBLE, score=DOUBLE)
+    arrow_schema = to_arrow_schema(schema)
+
+    def alarms(hours: Iterator[dict]) -> Iterator[dict]:
+        for _, own in groupby(hours, itemgetter("sensor_id")):
+            baseline, up, down = sum(hour["ph"] for hour in islice(own, baseline_hours)) / baseline_hours, 0.0, 0.0
+            for hour in own:
+                up, down = max(0.0, up + hour["ph"] - baseline - slack), max(0.0, down + baseline - hour["ph"] - slack)
+                if (score := max(up, down)) > limit:
+                    yield hour | {"direction": "up" if up > limit else "down", "baseline": baseline, "score": score}
+                    up = down = 0.0
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = alarms(hour for batch in batches for hour in batch.to_pylist())
+        while found := list(islice(pending, 10_000)):
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
     medians = hourly_medians(readings.where(clock_plausible()), ["sensor_id"], "ph")
-    hours, baseline = F.col("hours"), F.col("baseline")
-    first_total = F.aggregate(F.slice(hours["ph"], 1, baseline_hours), F.lit(0.0), lambda a, b: a + b)
-
-    def state(up: Column, down: Column, alarms: Column) -> Column:
-        return F.struct(up.alias("up"), down.alias("down"), alarms.alias("alarms"))
-
-    def advance(sums: Column, hour: Column) -> Column:
-        up = F.greatest(F.lit(0.0), sums["up"] + hour["ph"] - baseline - slack)
-        down = F.greatest(F.lit(0.0), sums["down"] + baseline - hour["ph"] - slack)
-        alarm = F.struct(
-            hour["hour_start"].alias("hour_start"),
-            F.when(up > limit, "up").otherwise("down").alias("direction"),
-            F.greatest(up, down).alias("score"),
-        )
-        restarted = state(F.lit(0.0), F.lit(0.0), F.array_append(sums["alarms"], alarm))
-        return F.when(alarm["score"] > limit, restarted).otherwise(state(up, down, sums["alarms"]))
-
-    no_alarms = F.array().cast("array<struct<hour_start:timestamp,direction:string,score:double>>")
-    later = F.slice(hours, baseline_hours + 1, F.array_size(hours))
-    folded = F.aggregate(later, state(F.lit(0.0), F.lit(0.0), no_alarms), advance)
-    return (
-        medians.groupBy("sensor_id")
-        .agg(F.sort_array(F.collect_list(F.struct("hour_start", "ph"))).alias("hours"))
-        .withColumn("baseline", first_total / baseline_hours)
-        .select("sensor_id", "baseline", F.inline(folded["alarms"]))
-        .select("sensor_id", "hour_start", "direction", "baseline", "score")
-    )
+    numbered = medians.withColumn("hour_start", F.unix_micros("hour_start"))
+    return numbered.repartition("sensor_id").sortWithinPartitions("sensor_id", "hour_start").mapInArrow(scan, schema)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_readings: int = 5) -> DataFrame:
