@@ -1,4 +1,4 @@
-"""Reachability and connected components, in a number of steps logarithmic in the path length."""
+"""Connected components, in a number of steps logarithmic in the path length."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,26 +6,6 @@ from pyspark.sql import functions as F
 from gaugehouse.sources.scratch import materialize
 
 
-def ancestors(parents: DataFrame) -> DataFrame:
-    """Each ``node`` with every ``ancestor`` reached from it, given one ``parent`` per ``node``.
-
-    A node on a loop is its own ancestor. Each step doubles the distance covered: a node takes over
-    what is known of its farthest known ancestor.
-    """
-    known = materialize(parents.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")))
-    reach = 1
-    while not (farthest := known.where(F.col("distance") == reach)).isEmpty():
-        beyond = (
-            farthest.select("node", F.col("ancestor").alias("via"))
-            .join(known.withColumnRenamed("node", "via"), "via")
-            .select("node", "ancestor", F.col("distance") + reach)
-        )
-        nearest = F.min("distance").alias("distance")
-        known = materialize(known.union(beyond).groupBy("node", "ancestor").agg(nearest))
-        reach *= 2
-    return known.select("node", "ancestor")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root``, the least node joined to it; roots themselves get no row.
 

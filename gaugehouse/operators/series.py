@@ -1,9 +1,9 @@
 """Ordered computations over long series: running aggregates, runs and spans.
 
 A window over all rows of a sensor puts the busiest sensor into one task. The operators here cut
-each series into slices, by default an hour long, and order the rows only within a slice. What a
-slice must know about the others travels in one or two summary rows per slice, so the step that
-sees a whole series handles a number of rows bounded by the calendar, not by the rate of sending.
+each series into slices, an hour long or less where it is crowded, and order the rows only within
+a slice. What a slice must know about the others travels in one or two summary rows per slice, so the
+step that sees a whole series handles only those.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,8 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.columns import as_column
-from gaugehouse.functions.instants import SECOND, floor_to, micros, micros_between
-from gaugehouse.session import SLICE_SECONDS
+from gaugehouse.functions.instants import MICROSECOND, SECOND, floor_to, micros, micros_between
+from gaugehouse.operators.hot_groups import large_groups
+from gaugehouse.operators.joins import null_safe_join
+from gaugehouse.session import HOT_GROUP_ROWS, SLICE_SECONDS
+
+# Into how many parts a crowded slice is cut at a time.
+_CUTS = 240
 
 # An aggregate that can be applied to its own partial results: F.sum, F.min or F.max.
 Mergeable = Callable[[Column | str], Column]
@@ -46,9 +51,19 @@ def after(combine: Mergeable, value: Column | str) -> Running:
     return Running(combine, value, backwards=True)
 
 
-def time_slice(rows: DataFrame, time: str) -> Column:
-    """The start of the slice that a row's time falls into."""
-    return floor_to(time, SLICE_SECONDS.get(rows.sparkSession) * SECOND)
+def with_time_slices(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add ``_slice``: the start of the stretch of its key's series that a row falls into.
+
+    Slices are counted, and one with too many rows for a task is cut again, as often as needed.
+    """
+    width, limit = SLICE_SECONDS.get(rows.sparkSession) * SECOND, HOT_GROUP_ROWS.get(rows.sparkSession)
+    rows, slices = rows.withColumn("_slice", floor_to(time, width)), [*keys, "_slice"]
+    while width > MICROSECOND and (crowded := large_groups(rows, slices, limit)) is not None:
+        width = max(width // _CUTS, MICROSECOND)
+        finer = F.greatest("_slice", F.when(F.col("_crowded"), floor_to(time, width)))
+        marked = null_safe_join(rows, crowded.withColumn("_crowded", F.lit(True)), slices, "left")
+        rows = marked.withColumn("_slice", finer).drop("_crowded")
+    return rows
 
 
 def offset_slice(offset: Column | str) -> Column:
@@ -68,11 +83,11 @@ def with_running(
     The first order column is the position; the others say which of the rows at one position is met
     first, in either direction. ``slices`` must not decrease with the position, and by default is
     its time slice. Each slice gets one extra leading row that carries the aggregate of the slices
-    before it. The input is read twice, once for these summaries, and shuffled once.
+    before it. The input is read again for these summaries, but shuffled only once.
     """
-    slices = time_slice(rows, order[0]) if slices is None else slices
+    rows = with_time_slices(rows, keys, order[0]) if slices is None else rows.withColumn("_slice", slices)
     inputs = {name: as_column(running.value) for name, running in aggregates.items()}
-    rows = rows.withColumns({"_slice": slices, "_is_row": F.lit(True), **inputs})
+    rows = rows.withColumns({"_is_row": F.lit(True), **inputs})
 
     def directed(running: Running, names: Sequence[str]) -> list[Column]:
         return [F.desc(names[0]) if running.backwards else F.asc(names[0]), *map(F.asc, names[1:])]
@@ -153,7 +168,7 @@ def find_runs(
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     pieces = (
-        rows.withColumn("_slice", time_slice(rows, time))
+        with_time_slices(rows, keys, time)
         .withColumns(
             {
                 "_starts": label_changes(in_slice),

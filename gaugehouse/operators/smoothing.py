@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.instants import floor_to, micros, micros_between, period_number
-from gaugehouse.operators.series import time_slice
+from gaugehouse.operators.series import with_time_slices
 
 # Weights grow by 2 ** 256 within an era: far from overflow, and so far beyond a double's 53 bits
 # that whatever lies more than a whole era back cannot change the result.
@@ -27,10 +27,9 @@ def with_decayed_mean(
     """
     era = _HALF_LIVES_PER_ERA * half_life
     weight = F.pow(2.0, micros_between(floor_to(time, era), time) / micros(half_life))
-    terms = rows.withColumns(
+    terms = with_time_slices(rows, keys, time).withColumns(
         {
             "_era": period_number(time, era),
-            "_slice": time_slice(rows, time),
             "_weighted": weight * F.col(value),
             "_weight": weight,
             "_least": F.col(value),

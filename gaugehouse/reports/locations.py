@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.instants import MINUTE, micros, micros_between, utc_day
 from gaugehouse.layers.enrichment import with_band_side
-from gaugehouse.operators.graphs import ancestors
 from gaugehouse.operators.quantiles import exact_quantiles
 from gaugehouse.operators.series import find_runs
+from gaugehouse.operators.trees import Forest, loops
 from gaugehouse.sources import snapshot
+from gaugehouse.sources.scratch import materialize
 
 # Air temperatures outside this range, in degrees Celsius, are taken to be sensor errors.
 CLIMATE_RANGE = (-60.0, 80.0)
@@ -66,30 +67,31 @@ def excursions(readings: DataFrame, locations: DataFrame, at_least: timedelta =
 def tree_totals(locations: DataFrame, gold: DataFrame) -> DataFrame:
     """Each listed location with the totals of itself and everything inside it, at any depth.
 
-    The hierarchy is kept by hand, so parents may be unlisted, which ends a chain, or form loops.
+    The hierarchy is kept by hand, so parents may be unlisted, which ends a chain, or form loops. The
+    locations of a loop all contain each other, so they are totalled as one.
     """
-    listed = locations.select("location")
-    parents = locations.selectExpr("location AS node", "parent_location AS parent")
-    above = ancestors(parents.join(listed.toDF("parent"), "parent", "left_semi"))
-    covers = (
-        above.selectExpr("ancestor AS location", "node", "ancestor = node AS in_loop")
-        .union(listed.selectExpr("location", "location", "false"))
-        .groupBy("location", "node")
-        .agg(F.bool_or("in_loop").alias("in_loop"))
+    named = locations.selectExpr("location AS node", "parent_location AS parent")
+    parents = named.join(locations.selectExpr("location AS parent"), "parent", "left_semi")
+    places = materialize(
+        named.join(loops(parents), "node", "left").selectExpr(
+            "node AS location", "ifnull(loop, node) AS node", "loop IS NOT NULL AS in_loop"
+        )
     )
+    outside_loops = parents.join(places.where("NOT in_loop"), "node", "left_semi").select("node", "parent")
+    links = outside_loops.toDF("node", "location").join(places.withColumnRenamed("node", "parent"), "location")
+    forest = Forest(places.where("location = node"), links)
+
     counts = ["event_count", "active_count"]
-    present = gold.groupBy(F.col("location").alias("node"), "sensor_id").agg(
-        *(F.sum(name).alias(name) for name in counts)
-    )
-    totals = (
-        present.join(covers, "node")
-        .groupBy("location")
-        .agg(F.count_distinct("sensor_id").alias("sensors"), *(F.sum(n).alias(n) for n in counts))
-    )
-    extent = covers.groupBy("location").agg(
-        F.count("*").alias("locations"), F.bool_or("in_loop").alias("in_loop")
+    per_sensor = gold.groupBy("location", "sensor_id").agg(*(F.sum(name).alias(name) for name in counts))
+    present = materialize(per_sensor.join(places, "location"))
+    marks = forest.distinct_marks(present, "sensor_id").withColumnRenamed("mark", "sensors")
+    own = (
+        places.selectExpr("node", "1 AS locations")
+        .unionByName(marks, allowMissingColumns=True)
+        .unionByName(present.select("node", *counts), allowMissingColumns=True)
     )
-    return extent.join(totals, "location", "left").fillna(0, ["sensors", *counts])
+    totals = forest.subtree_sums(materialize(own), ["locations", "sensors", *counts])
+    return places.join(totals, "node").select("location", "locations", "in_loop", "sensors", *counts)
 
 
 def daily_climate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,10 @@ from gaugehouse.functions.instants import MINUTE
 from gaugehouse.operators.asof import FEW_CHANGES, with_neighbours, with_values_in_force
 from gaugehouse.operators.bloom import BloomFilter
 from gaugehouse.operators.clustering import fit_clusters
-from gaugehouse.operators.dedup import thin_copies
-from gaugehouse.operators.graphs import ancestors, connected_components
+from gaugehouse.operators.graphs import connected_components
 from gaugehouse.operators.linear import fit_lines
 from gaugehouse.operators.quantiles import exact_quantiles
-from gaugehouse.operators.series import after, before, find_runs, so_far, with_preceding, with_running
+from gaugehouse.operators.series import after, before, find_runs, so_far, with_preceding, with_running, with_time_slices
 from gaugehouse.operators.smoothing import with_decayed_mean
 from gaugehouse.session import HOT_GROUP_ROWS, scoped_settings
 from gaugehouse.sources.files import Folder
@@ -141,12 +140,14 @@ def test_no_task_gets_much_of_a_key_that_holds_all_rows(spark):
     assert max(task["rows"] for task in tasks) < 25_000
 
 
-def test_thinning_leaves_a_few_copies_of_a_flood_and_every_other_key(spark):
-    flood = spark.range(60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
-    thinned = thin_copies(flood, ["key"])
-    copies, others = thinned.selectExpr("count_if(key IS NULL)", "count_if(key = id)").first()
-    assert 1 <= copies <= 6
-    assert others == 40_000
+def test_a_flood_within_one_hour_is_cut_into_small_slices_that_give_the_same_result(spark):
+    flood = spark.range(30_000).selectExpr("IF(id % 3 = 0, 'calm', NULL) AS key", "timestamp_millis(id) AS time", "id")
+    flood = flood.where("key IS NULL OR id < 300")
+    with scoped_settings(spark, {HOT_GROUP_ROWS.key: 1000}):
+        sizes = values(with_time_slices(flood, ["key"], "time").groupBy("key", "_slice").count(), "key", "count")
+        numbered = with_running(flood, ["key"], ["time"], number=so_far(F.sum, F.lit(1)))
+    assert max(size for _, size in sizes) <= 1000 and ("calm", 100) in sizes
+    assert numbered.where("key IS NULL AND number = id - id DIV 3").count() == 20_000
 
 
 def test_quantiles_of_hot_groups_are_exact(spark):
@@ -165,17 +166,6 @@ def test_quantiles_of_hot_groups_are_exact(spark):
     assert_same_rows(found, expected)
 
 
-def test_ancestors_follow_long_chains_and_go_once_around_loops(spark):
-    parents = {node: node + 1 for node in range(10)} | {20: 21, 21: 22, 22: 20, 23: 20, 30: 30}
-    expected = set()
-    for node, ancestor in parents.items():
-        while ancestor is not None and (node, ancestor) not in expected:
-            expected.add((node, ancestor))
-            ancestor = parents.get(ancestor)
-    links = frame(spark, "node long, parent long", ({"node": n, "parent": p} for n, p in parents.items()))
-    assert values(ancestors(links), "node", "ancestor") == sorted(expected)
-
-
 def test_components_of_a_shuffled_chain_a_star_and_a_lone_loop(spark):
     chain = random.Random(4).sample(range(40), 40)
     edges = [*zip(chain, chain[1:], strict=False), *((99, leaf) for leaf in range(50, 60)), (70, 70)]
