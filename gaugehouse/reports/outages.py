@@ -55,7 +55,7 @@ def shared_silences(
     # An outage involves those silent at its start, and those who join it for their first time.
     starts = silent.selectExpr("location", "silent_from AS at", "sensor_id", "previously_back_at")
     started_at = F.col("started_at")
-    joins = (F.col("at") > started_at) & (F.ifnull("previously_back_at", started_at) <= started_at)
+    joins = is_on & (F.col("at") > started_at) & (F.ifnull("previously_back_at", started_at) <= started_at)
     from_the_start = F.max(F.when(F.col("at") == started_at, F.col("level")))
     return (
         during.join(starts, ["location", "at"], "left")

@@ -37,22 +37,16 @@ def hourly_activity_sketches(bronze: DataFrame) -> DataFrame:
 
 def activity_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct sensors and readings per hour, per day and overall, from hourly sketches alone."""
-    grain = F.when(F.isnotnull("hour_start"), "hour").when(F.isnotnull("day"), "day").otherwise("all")
-    figures = ["sensors", "readings"]
-    return (
-        sketches.withColumn("day", floor_to("hour_start", DAY))
-        .rollup("day", "hour_start")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in figures),
-        )
-        .select(
-            grain.alias("grain"),
-            F.coalesce("hour_start", "day").alias("period_start"),
-            "row_count",
-            *figures,
-        )
+    figures = [
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("sensors", "readings")),
+    ]
+    periods = {"hour": F.col("hour_start"), "day": floor_to("hour_start", DAY)}
+    hours, days = (
+        sketches.groupBy(F.lit(grain).alias("grain"), start.alias("period_start")).agg(*figures)
+        for grain, start in periods.items()
     )
+    return hours.union(days).union(sketches.agg(F.lit("all"), F.lit(None), *figures))
 
 
 def quantiles_by_location(readings: DataFrame) -> DataFrame:
