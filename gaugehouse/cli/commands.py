@@ -15,7 +15,7 @@ from gaugehouse.functions.rules import InRange, RuleSet
 from gaugehouse.layers.bronze import start_ingestion
 from gaugehouse.layers.calibration import calibrate
 from gaugehouse.layers.dead_letters import open_letters
-from gaugehouse.layers.gold import Bookmark, rebuild, rebuild_since, refresh
+from gaugehouse.layers.gold import Bookmark, add_metrics, rebuild, rebuild_since, refresh
 from gaugehouse.layers.silver import Cleaning
 from gaugehouse.maintenance.compaction import compact
 from gaugehouse.maintenance.export import export_by_hour
@@ -24,57 +24,63 @@ from gaugehouse.plans import always_on
 from gaugehouse.plans.backfill import readmit
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.plans.replay import replay
-from gaugehouse.reports.dashboards import GOLD_DASHBOARDS
+from gaugehouse.reports.dashboards import DASHBOARDS
 from gaugehouse.schemas import BRONZE, CALIBRATIONS, with_measures
+from gaugehouse.session import scoped_settings
 from gaugehouse.sources.feeds import Feed
 from gaugehouse.sources.files import Folder
-from gaugehouse.sources.layouts import GOLD_LAYOUT, SILVER_LAYOUT
+from gaugehouse.sources.layouts import BRONZE_LAYOUT, GOLD_LAYOUT, SILVER_LAYOUT
 from gaugehouse.sources.scratch import save
 from gaugehouse.sources.snapshot import register_views
-from gaugehouse.sources.tables import open_table
+from gaugehouse.sources.tables import CATALOG_PREFIX, Table, open_table, widen
 from gaugehouse.sources.topics import message_stream
-from gaugehouse.streaming.live_metrics import LiveMetrics
 from gaugehouse.streaming.runner import StreamRun
 
 _ROWS_SHOWN = 50
+_DASHBOARD_NICKNAMES = {"recent": "realtime_metrics", "health": "sensor_health", "trends": "historical_trends"}
 
 
 def run_layers(
     spark: SparkSession,
     source: str,
     root: str,
+    bronze_table: str | None = None,
     silver: str | None = None,
     gold: str | None = None,
     letters: str | None = None,
     measure: Sequence[str] = (),
+    metric: Sequence[tuple[str, list[str]]] = (),
     strict: bool = False,
     limit: Sequence[InRange] = (),
     window: timedelta = MINUTE,
     batch_limit: int | None = None,
-    batch_files: int | None = None,
+    folder_minutes: int = 60,
 ) -> None:
     """Take new messages through bronze and silver to gold, once."""
-    messages, rules = message_stream(spark, source, batch_limit), chosen_rules(strict, limit)
-    lake = Lake.under(spark, root, silver, gold, letters, measure)
-    lake.run_once(messages, rules, window, batch_files)
+    lake = Lake.under(spark, root, silver, gold, letters, measure, bronze_table, folder_minutes)
+    _add_all(lake.gold, metric)
+    lake.run_once(message_stream(spark, source, batch_limit), chosen_rules(strict, limit), window)
 
 
 def run_live(
     spark: SparkSession,
     source: str,
     root: str,
-    live: str,
+    bronze_table: str | None = None,
     silver: str | None = None,
+    gold: str | None = None,
     letters: str | None = None,
     measure: Sequence[str] = (),
+    metric: Sequence[tuple[str, list[str]]] = (),
     strict: bool = False,
     limit: Sequence[InRange] = (),
     batch_limit: int | None = None,
+    folder_minutes: int = always_on.FOLDER_MINUTES,
 ) -> None:
-    """Keep ingestion, cleaning and live metrics running until one of them stops."""
-    lake = Lake.under(spark, root, silver, letters=letters, measures=measure)
-    messages, rules = message_stream(spark, source, batch_limit), chosen_rules(strict, limit)
-    with always_on.running(messages, lake, LiveMetrics(spark, live), rules):
+    """Keep ingestion, cleaning and gold running until one of them stops."""
+    lake = Lake.under(spark, root, silver, gold, letters, measure, bronze_table, folder_minutes)
+    _add_all(lake.gold, metric)
+    with always_on.running(message_stream(spark, source, batch_limit), lake, chosen_rules(strict, limit)):
         spark.streams.awaitAnyTermination()
 
 
@@ -90,7 +96,7 @@ def run_ingestion(
 ) -> None:
     """Append the message topic to the bronze feed."""
     messages = message_stream(spark, source, batch_limit)
-    feed = _bronze_feed(spark, bronze, bronze_format, measure)
+    feed = _bronze(spark, bronze, bronze_format, measure)
     start_ingestion(messages, feed, StreamRun(checkpoint, every)).awaitTermination()
 
 
@@ -105,10 +111,9 @@ def run_cleaning(
     strict: bool = False,
     limit: Sequence[InRange] = (),
     every: timedelta | None = None,
-    batch_files: int | None = None,
 ) -> None:
     """Append the new valid readings of bronze to silver, and send the invalid to dead letters."""
-    rows = _bronze_feed(spark, bronze, bronze_format, measure).stream(batch_files)
+    rows = _bronze(spark, bronze, bronze_format, measure).stream()
     cleaning = _cleaning(spark, silver, letters, chosen_rules(strict, limit))
     cleaning.start(rows, StreamRun(checkpoint, every)).awaitTermination()
 
@@ -119,9 +124,11 @@ def run_aggregation(
     gold: str,
     window: timedelta = MINUTE,
     bookmark: str | None = None,
+    metric: Sequence[tuple[str, list[str]]] = (),
 ) -> None:
     """Roll silver up into windows and upsert them into gold."""
     tables = open_table(spark, silver, SILVER_LAYOUT), open_table(spark, gold, GOLD_LAYOUT)
+    _add_all(tables[1], metric)
     if bookmark:
         refresh(*tables, Bookmark(Folder(spark, bookmark)), window=window)
     else:
@@ -140,10 +147,9 @@ def run_replay(
     measure: Sequence[str] = (),
     strict: bool = False,
     limit: Sequence[InRange] = (),
-    batch_files: int | None = None,
 ) -> None:
     """Delete silver from a point in time on and clean all of bronze again; then redo gold, if given."""
-    rows = _bronze_feed(spark, bronze, bronze_format, measure).stream(batch_files)
+    rows = _bronze(spark, bronze, bronze_format, measure).stream()
     cleaning = _cleaning(spark, silver, letters, chosen_rules(strict, limit))
     replay(rows, cleaning, since)
     if gold:
@@ -177,7 +183,7 @@ def run_compaction(
     ingested_since: datetime | None = None,
 ) -> None:
     """Compact the bronze feed into a table partitioned by day."""
-    compact(_bronze_feed(spark, bronze, bronze_format, measure), out, ingested_since)
+    compact(_bronze(spark, bronze, bronze_format, measure), out, ingested_since)
 
 
 def run_export(
@@ -188,7 +194,7 @@ def run_export(
     measure: Sequence[str] = (),
 ) -> None:
     """Export the bronze feed into year, month, day and hour folders."""
-    export_by_hour(_bronze_feed(spark, bronze, bronze_format, measure).read(), out)
+    export_by_hour(_bronze(spark, bronze, bronze_format, measure).read(), out)
 
 
 def run_retention(spark: SparkSession, silver: str, archive: str, before: datetime) -> None:
@@ -209,47 +215,75 @@ def run_watcher(
     every: timedelta | None = None,
     batch_limit: int | None = None,
     batch_files: int | None = None,
+    folder_minutes: int = 60,
 ) -> None:
     """Follow a deployment with one of the streaming metrics or alerts."""
+    watcher = _named(WATCHERS, name)
+    if (batch_limit or batch_files) and not watcher.takes_capped_batches:
+        raise SystemExit(f"{name} takes no batch cap, which would make it drop readings as late")
     lake, run = Lake.under(spark, root, silver, letters=letters), StreamRun(checkpoint, every)
-    watch = Watch(spark, root, lake, source, out, run, batch_limit, batch_files)
-    _named(WATCHERS, name).start(watch).awaitTermination()
+    watch = Watch(spark, root, lake, source, out, run, batch_limit, batch_files, folder_minutes)
+    watcher.start(watch).awaitTermination()
 
 
-def show_watched(spark: SparkSession, name: str, watched: str, out: str | None = None) -> None:
+def show_watched(
+    spark: SparkSession, name: str, watched: str, out: str | None = None, rows: int = _ROWS_SHOWN
+) -> None:
     """Show the metrics or alerts that a watch job has found so far."""
-    _deliver(_named(WATCHERS, name).read(spark, watched), out)
+    _deliver(_named(WATCHERS, name).read(spark, watched), out, rows)
 
 
 def show_dashboard(
     spark: SparkSession,
     name: str,
+    root: str | None = None,
+    silver: str | None = None,
     gold: str | None = None,
-    live: str | None = None,
+    window: timedelta = MINUTE,
     as_of: datetime | None = None,
     out: str | None = None,
+    rows: int = _ROWS_SHOWN,
 ) -> None:
-    """Show a dashboard over the gold table or over the live metrics."""
-    if (gold is None) == (live is None):
-        raise SystemExit("give either --gold or --live")
-    metrics = open_table(spark, gold, GOLD_LAYOUT) if gold else LiveMetrics(spark, live)
-    dashboard, lookback = _named(GOLD_DASHBOARDS, name)
-    as_of = as_of or datetime.now(UTC)
-    _deliver(dashboard(metrics.read(since=as_of - lookback), as_of), out)
+    """Show a dashboard over its layer as stored, or with a root over every reading that silver has by now."""
+    dashboard = _named(DASHBOARDS, _DASHBOARD_NICKNAMES.get(name, name))
+    address, layout = (gold, GOLD_LAYOUT) if dashboard.layer == "gold" else (silver, SILVER_LAYOUT)
+    if root:
+        lake = Lake.under(spark, root, silver, gold)
+        read_since = partial(lake.live_metrics, window=window) if dashboard.layer == "gold" else lake.silver.read
+    elif address:
+        read_since = open_table(spark, address, layout).read
+    else:
+        raise SystemExit(f"give --root or --{dashboard.layer}")
+    _deliver(dashboard.show(read_since, as_of or datetime.now(UTC)), out, rows)
 
 
 def run_report(
-    spark: SparkSession, name: str, data_dir: str, argument: Sequence[str] = (), out: str | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    argument: Sequence[str] = (),
+    table: Sequence[tuple[str, str]] = (),
+    out: str | None = None,
+    rows: int = _ROWS_SHOWN,
 ) -> None:
     """Run a report or model on a snapshot, or rehearse a job on a copy of it."""
     report = _named(entry_points(), name)
-    _deliver(report(spark, data_dir, **chosen_arguments(report, argument)), out)
+    with scoped_settings(spark, dict(table)):
+        _deliver(report(spark, data_dir, **chosen_arguments(report, argument)), out, rows)
 
 
-def run_statement(spark: SparkSession, data_dir: str, statement: str, out: str | None = None) -> None:
+def run_statement(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str,
+    table: Sequence[tuple[str, str]] = (),
+    out: str | None = None,
+    rows: int = _ROWS_SHOWN,
+) -> None:
     """Run a SQL statement, with the tables of a snapshot or deployment as views."""
-    register_views(spark, data_dir)
-    _deliver(spark.sql(statement), out)
+    with scoped_settings(spark, dict(table)):
+        register_views(spark, data_dir)
+    _deliver(spark.sql(statement), out, rows)
 
 
 def list_reports() -> None:
@@ -278,8 +312,12 @@ COMMANDS: dict[str, Callable[..., None]] = {
 }
 
 
-def _bronze_feed(spark: SparkSession, path: str, file_format: str, added: Sequence[str]) -> Feed:
-    return Feed(spark, path, with_measures(BRONZE, added), file_format)
+def _bronze(spark: SparkSession, address: str, file_format: str, added: Sequence[str]) -> Feed | Table:
+    schema = with_measures(BRONZE, added)
+    if not address.startswith(CATALOG_PREFIX):
+        return Feed(spark, address, schema, file_format)
+    widen(table := open_table(spark, address, BRONZE_LAYOUT), schema)
+    return table
 
 
 def _cleaning(spark: SparkSession, silver: str, letters: str, rules: RuleSet) -> Cleaning:
@@ -292,8 +330,13 @@ def _named(choices: Mapping, name: str):
     return choices[name]
 
 
-def _deliver(result: DataFrame, out: str | None) -> None:
+def _add_all(gold: Table, metrics: Sequence[tuple[str, list[str]]]) -> None:
+    for measure, statistics in metrics:
+        add_metrics(gold, measure, statistics)
+
+
+def _deliver(result: DataFrame, out: str | None, rows: int) -> None:
     if out:
         save(result, out)
     else:
-        result.show(_ROWS_SHOWN, truncate=40)
+        result.show(rows, truncate=False)

@@ -7,7 +7,10 @@ from datetime import datetime, timedelta
 from gaugehouse.entry_points import EntryPoint
 from gaugehouse.functions.instants import as_utc
 from gaugehouse.functions.rules import BASIC_RULES, STRICT_RULES, InRange, RuleSet
+from gaugehouse.layers.metrics import STATISTICS
+from gaugehouse.schemas import MEASURES
 from gaugehouse.sources.feeds import FORMATS
+from gaugehouse.sources.snapshot import TABLES
 
 
 def seconds(text: str) -> timedelta:
@@ -21,10 +24,28 @@ def moment(text: str) -> datetime:
 
 
 def value_range(text: str) -> InRange:
-    """A rule given as ``measure=low:high``."""
+    """A rule given as ``measure=low:high``. A measure beyond the usual four may also be absent."""
     column, _, limits = text.partition("=")
     low, high = map(float, limits.split(":"))
-    return InRange(column, low, high)
+    return InRange(column, low, high, optional=column not in MEASURES)
+
+
+def metric_choice(text: str) -> tuple[str, list[str]]:
+    """A measure and its statistics, given as ``measure=avg,max`` or, for all of them, as ``measure``."""
+    measure, _, listed = text.partition("=")
+    statistics = listed.split(",") if listed else list(STATISTICS)
+    if not set(statistics) <= set(STATISTICS):
+        raise ValueError(text)
+    return measure, statistics
+
+
+def table_address(text: str) -> tuple[str, str]:
+    """The session setting, and its value, that ``table=address`` stands for."""
+    name, _, address = text.partition("=")
+    settings = {table.name: table.address_setting for table in TABLES}
+    if name not in settings or not address:
+        raise ValueError(text)
+    return settings[name], address
 
 
 def chosen_rules(strict: bool, limits: Sequence[InRange]) -> RuleSet:
@@ -40,7 +61,7 @@ def tunable(report: EntryPoint) -> dict[str, inspect.Parameter]:
 def chosen_arguments(report: EntryPoint, assignments: Sequence[str]) -> dict[str, object]:
     """Texts of the form ``name=value`` as keyword arguments, each in the type of its parameter."""
     parameters, arguments = tunable(report), {}
-    readers = {datetime: moment, timedelta: seconds, int: int, float: float}
+    readers = {datetime: moment, datetime | None: moment, timedelta: seconds, int: int, float: float}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in parameters:
@@ -52,7 +73,7 @@ def chosen_arguments(report: EntryPoint, assignments: Sequence[str]) -> dict[str
     return arguments
 
 
-_TABLE = "a folder, or table:catalog.namespace.name"
+_TABLE = "a folder, or table:[catalog.]namespace.name"
 _TOPIC = "a folder, or kafka://host:port/topic"
 _DURATION = {"type": seconds, "metavar": "SECONDS"}
 _MOMENT = {"type": moment, "metavar": "ISO_TIME"}
@@ -60,10 +81,10 @@ _MOMENT = {"type": moment, "metavar": "ISO_TIME"}
 OPTIONS = {
     "source": {"help": f"the message topic: {_TOPIC}"},
     "letters": {"help": f"the dead letters: {_TOPIC}"},
-    "bronze": {"help": "the folder of the bronze feed"},
+    "bronze": {"help": "the folder of the bronze feed, or table:[catalog.]namespace.name"},
+    "bronze_table": {"help": f"a table to keep bronze in, instead of a feed in the root: {_TABLE}"},
     "silver": {"help": f"the silver table: {_TABLE}"},
     "gold": {"help": f"the gold table: {_TABLE}"},
-    "live": {"help": "the folder of the live metrics"},
     "archive": {"help": f"the table of hourly summaries: {_TABLE}"},
     "root": {"help": "the folder for progress, and for each layer without an address of its own"},
     "checkpoint": {"help": "the folder in which the stream keeps its progress"},
@@ -82,6 +103,20 @@ OPTIONS = {
     },
     "bronze_format": {"choices": FORMATS, "help": "the file format of the bronze feed"},
     "measure": {"action": "append", "help": "a measure beyond the usual four; may be repeated"},
+    "metric": {
+        "type": metric_choice,
+        "action": "append",
+        "metavar": "MEASURE[=STATISTIC,...]",
+        "help": f"columns for gold to have from now on, out of {', '.join(STATISTICS)}; may be repeated",
+    },
+    "table": {
+        "type": table_address,
+        "action": "append",
+        "metavar": "TABLE=ADDRESS",
+        "help": "read this table from a catalog, a topic or another folder; may be repeated",
+    },
+    "rows": {"type": int, "help": "how many rows to print; --out takes all"},
+    "folder_minutes": {"type": int, "help": "how much of a day one folder holds, if the table is new"},
     "strict": {"action": "store_true", "help": "also check temperature, location and status"},
     "limit": {
         "type": value_range,

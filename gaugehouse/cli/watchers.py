@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,8 +13,9 @@ from gaugehouse.plans.medallion import Lake
 from gaugehouse.schemas import GOLD
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
+from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.topics import message_stream
-from gaugehouse.streaming.clean_stream import DELIVERED_READING, start_clean_stream
+from gaugehouse.streaming.clean_stream import clean_readings, start_clean_stream
 from gaugehouse.streaming.downtime import DowntimeAlerts
 from gaugehouse.streaming.gold_stream import start_final_metrics
 from gaugehouse.streaming.heavy_senders import senders_table, start_heavy_senders
@@ -40,6 +42,7 @@ class Watch:
     run: StreamRun
     batch_limit: int | None = None
     batch_files: int | None = None
+    folder_minutes: int = 60
 
     def messages(self) -> DataFrame:
         """The message topic as a stream."""
@@ -55,6 +58,13 @@ class Watch:
         """Silver as a stream."""
         return self.lake.silver.stream(self.batch_files)
 
+    def sensor_states(self) -> ParquetTable:
+        """The table of latest states. A new one is sized for the sensors that silver has readings of."""
+        if (table := state_table(self.spark, self.out)).exists():
+            return table
+        (fleet_size,) = self.lake.silver.read().agg(F.approx_count_distinct("sensor_id")).first()
+        return state_table(self.spark, self.out, fleet_size)
+
     def locations(self) -> DataFrame:
         """The deployment's table of locations."""
         return snapshot.LOCATIONS.read(self.spark, self.root)
@@ -62,10 +72,14 @@ class Watch:
 
 @dataclass(frozen=True)
 class Watcher:
-    """How to start a job, and how to read its results so far from the folder it writes."""
+    """How to start a job, and how to read its results so far from the folder it writes.
+
+    A job with a watermark must get a backlog in one batch, or it would drop much of it as late.
+    """
 
     start: Callable[[Watch], StreamingQuery]
     read: Reader
+    takes_capped_batches: bool = True
 
 
 def _feed_of(schema: StructType) -> Reader:
@@ -82,8 +96,8 @@ WATCHERS = {
         _feed_of(QUARANTINE),
     ),
     "clean-readings": Watcher(
-        lambda w: start_clean_stream(w.messages(), w.out, w.run),
-        _feed_of(DELIVERED_READING),
+        lambda w: start_clean_stream(w.messages(), clean_readings(w.spark, w.out, w.folder_minutes), w.run),
+        _opened_with(clean_readings),
     ),
     "heavy-senders": Watcher(
         lambda w: start_heavy_senders(w.messages(), senders_table(w.spark, w.out), w.run),
@@ -92,9 +106,10 @@ WATCHERS = {
     "final-metrics": Watcher(
         lambda w: start_final_metrics(w.readings(), Feed(w.spark, w.out, GOLD), w.run),
         _feed_of(GOLD),
+        takes_capped_batches=False,
     ),
     "latest-state": Watcher(
-        lambda w: start_latest_state(w.readings(), state_table(w.spark, w.out), w.run),
+        lambda w: start_latest_state(w.readings(), w.sensor_states(), w.run),
         _opened_with(state_table),
     ),
     "sliding-metrics": Watcher(

@@ -34,15 +34,16 @@ class Required:
 
 @dataclass(frozen=True)
 class InRange:
-    """The column must be a real number from ``low`` to ``high``."""
+    """The column must be a real number from ``low`` to ``high``, or null if it is ``optional``."""
 
     column: str
     low: float = -math.inf
     high: float = math.inf
+    optional: bool = False
 
     def passes(self) -> Column:
         within = is_finite(self.column) & F.col(self.column).between(self.low, self.high)
-        return F.coalesce(within, F.lit(False))
+        return F.coalesce(within, F.lit(self.optional))
 
 
 @dataclass(frozen=True)

@@ -3,34 +3,59 @@
 Nothing is dropped or deduplicated here, so that later layers can always be rebuilt.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gaugehouse.functions.instants import instant
 from gaugehouse.operators.parsing import parse_payloads
 from gaugehouse.schemas import BRONZE, EVENT, EVENT_COLUMNS, MESSAGE_KEY, PROVENANCE, event_part
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
+from gaugehouse.sources.files import Folder
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.streaming.runner import StreamRun
+from gaugehouse.sources.tables import Table
+from gaugehouse.streaming.runner import Batch, StreamRun
+
+_ATTEMPT_FILE = "last_attempt"
 
 
-def to_bronze(messages: DataFrame, event: StructType = EVENT) -> DataFrame:
+def to_bronze(messages: DataFrame, event: StructType = EVENT, ingested_at: datetime | None = None) -> DataFrame:
     """One bronze row per message. A corrupt payload gives null event columns."""
     return parse_payloads(messages, event).select(
         *event.fieldNames(),
-        F.current_timestamp().alias("_ingested_at"),
+        instant(ingested_at).alias("_ingested_at"),
         *(F.col(source).alias(name) for source, name in zip(MESSAGE_KEY, PROVENANCE, strict=True)),
     )
 
 
-def start_ingestion(messages: DataFrame, bronze: Feed, run: StreamRun) -> StreamingQuery:
-    """Append the message stream to the bronze feed; a restart reads only new messages.
+def start_ingestion(messages: DataFrame, bronze: Feed | Table, run: StreamRun) -> StreamingQuery:
+    """Append the message stream to bronze; a restart reads only new messages.
 
-    A feed with a wider schema ingests its additional event fields too.
+    A bronze with a wider schema ingests its additional event fields too. A run that stops by itself
+    stamps all its batches alike, so which copy of a reading is the first does not depend on their size.
     """
-    return run.to_feed(to_bronze(messages, event_part(bronze.schema)), bronze)
+    stamp = None if run.every else datetime.now(UTC)
+    if isinstance(bronze, Feed):
+        return run.to_feed(to_bronze(messages, event_part(bronze.schema), stamp), bronze)
+    event, attempts = event_part(bronze.prepare().schema), Folder(messages.sparkSession, run.checkpoint)
+
+    def append(arrived: DataFrame, batch: Batch) -> None:
+        label, _, first_stamp = (attempts.read_text(_ATTEMPT_FILE) or "").partition(" ")
+        if label != batch.label:
+            moment = stamp or datetime.now(UTC)
+            attempts.write_text(_ATTEMPT_FILE, f"{batch.label} {moment.isoformat()}")
+            bronze.append(to_bronze(arrived, event, moment))
+            return
+        # A retry adds what the first try did not get to, under the same stamp.
+        moment = datetime.fromisoformat(first_stamp)
+        stored = bronze.read().where(F.col("_ingested_at") == instant(moment))
+        bronze.append(to_bronze(arrived, event, moment).select(stored.columns).exceptAll(stored))
+
+    return run.to_handler(messages, append)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:

@@ -1,5 +1,6 @@
 """Dead letters: rejected bronze rows as JSON messages, for others to inspect or repair."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,17 @@ from gaugehouse.session import PARQUET_SETTINGS, scoped_settings
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.sources.topics import KAFKA_SCHEME, KafkaTopic
+from gaugehouse.sources.topics import KAFKA_SCHEME, KafkaTopic, as_letters
 from gaugehouse.streaming.runner import Batch, StreamRun
 
 LETTER_BODY = schema_of(BRONZE, reasons=ArrayType(TEXT))
 LETTER_ORDER = ["msg_time", "msg_partition", "msg_offset"]
+_LAST_BATCHES_FILE = "_last_batches.json"
 
 
 @dataclass(frozen=True)
 class LetterFolder:
-    """Dead letters in a folder, with the columns of a topic; ``msg_partition`` is the batch number.
+    """Dead letters in a folder, with the columns of a topic; ``msg_partition`` numbers the batches.
 
     Each micro-batch has a subfolder that its retry overwrites, so no letter is stored twice.
     """
@@ -45,7 +47,7 @@ class LetterFolder:
         # Numbered after the shuffle, letters keep distinct offsets even if tasks are run again.
         messages = letters.select("value").hint("rebalance").select(
             F.monotonically_increasing_id().alias("msg_offset"),
-            F.lit(batch.number).cast("int").alias("msg_partition"),
+            F.lit(self._partition_of(batch)).cast("int").alias("msg_partition"),
             F.current_timestamp().alias("msg_time"),
             F.col("value").alias("msg_value"),
             F.lit(batch.label).alias("batch"),
@@ -62,6 +64,18 @@ class LetterFolder:
         """The stored and all later letters."""
         return self._load(self.spark.readStream)
 
+    def _partition_of(self, batch: Batch) -> int:
+        """The number of an earlier try of the batch, or else one that no batch of any stream has had."""
+        folder = Folder(self.spark, self.path)
+        last = json.loads(folder.read_text(_LAST_BATCHES_FILE) or "{}")
+        if last.get(batch.stream_id, {}).get("batch") != batch.number:
+            used = [entry["partition"] for entry in last.values()]
+            if not used and folder.find("[!_.]*"):
+                used = [self.read().agg(F.max("msg_partition")).first()[0] or 0]
+            last[batch.stream_id] = {"batch": batch.number, "partition": max(used, default=-1) + 1}
+            folder.write_text(_LAST_BATCHES_FILE, json.dumps(last))
+        return last[batch.stream_id]["partition"]
+
     def _load(self, reader) -> DataFrame:
         Folder(self.spark, self.path).create()
         return reader.schema(DEAD_LETTER).parquet(self.path, recursiveFileLookup=True)
@@ -71,8 +85,8 @@ class LetterFolder:
 class LetterTopic:
     """Dead letters in a Kafka topic.
 
-    Spark's Kafka sink has no transactions, so a retried batch is sent again. A letter's key is the
-    position of its source message, by which consumers recognise such copies.
+    Spark's Kafka sink has no transactions, so a retried batch is sent again. Its letters then have the
+    same key and text as before, which no other two have, and ``read`` returns each of them once.
     """
 
     spark: SparkSession
@@ -80,20 +94,17 @@ class LetterTopic:
 
     def publish(self, letters: DataFrame, batch: Batch) -> None:
         """Send the letters of a batch, at least once."""
-        self.topic.send(letters)
+        repeats = letters.groupBy("key", "value").count()
+        numbered = repeats.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+        self.topic.send(numbered.select(F.concat_ws("/", "key", F.lit(batch.label), "repeat").alias("key"), "value"))
 
     def read(self) -> DataFrame:
         """All letters that the topic still holds."""
-        return self._as_letters(self.topic.read(self.spark))
+        return as_letters(self.topic.read(self.spark))
 
     def stream(self) -> DataFrame:
         """The retained and all later letters."""
-        return self._as_letters(self.topic.stream(self.spark))
-
-    @staticmethod
-    def _as_letters(messages: DataFrame) -> DataFrame:
-        as_text = messages.withColumn("msg_value", F.col("msg_value").cast("string"))
-        return as_text.select(DEAD_LETTER.fieldNames())
+        return as_letters(self.topic.stream(self.spark))
 
 
 LetterBox = LetterFolder | LetterTopic

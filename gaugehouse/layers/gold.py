@@ -1,11 +1,13 @@
 """Gold: metrics per time window, sensor and location. Late readings always count."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugehouse.functions.instants import (
     EPOCH,
@@ -19,51 +21,69 @@ from gaugehouse.functions.instants import (
     period_number,
     period_start,
     shifted,
+    within,
 )
-from gaugehouse.functions.numbers import finite, rounded, rounded_mean, sum_where
+from gaugehouse.functions.numbers import sum_where
+from gaugehouse.layers.aged import aged_minutes, uncovered
+from gaugehouse.layers.metrics import Metrics, metric_column
 from gaugehouse.layers.silver import written_at
-from gaugehouse.operators.joins import null_safe_join
-from gaugehouse.schemas import GOLD_KEY, STATUSES
-from gaugehouse.session import cached
+from gaugehouse.operators.joins import null_safe_join, upserted
+from gaugehouse.schemas import GOLD, GOLD_KEY
+from gaugehouse.session import cached, empty_frame
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.files import Folder
-from gaugehouse.sources.layouts import GOLD_LAYOUT
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.sources.tables import Readable, Table, Unpartitioned
+from gaugehouse.sources.tables import Readable, Table
 
 _BOOKMARK_FILE = "bookmark.json"
 
+# A stamp of silver, and its number of rows.
+Position = tuple[datetime, int]
 
-def status_metrics() -> list[Column]:
-    """Aggregates: the readings in all, and those of each known status."""
-    by_status = (F.count_if(F.col("status") == name).alias(f"{name}_count") for name in STATUSES)
-    return [F.count("*").alias("event_count"), *by_status]
 
+def add_metrics(gold: Table, measure: str, statistics: Sequence[str]) -> None:
+    """Give gold columns for these statistics of a measure. Every job fills them from then on.
+
+    No file is rewritten; a stored row reads as null in them until a new reading touches it.
+    """
+    stored = gold.prepare().schema.names
+    for name, kind in (metric_column(measure, statistic) for statistic in statistics):
+        if name not in stored:
+            gold.add_column(name, kind)
 
-def window_metrics() -> list[Column]:
-    """Aggregates: the metrics of one gold row. Values that are not finite are skipped."""
-    temperature = finite("temperature")
-    return [
-        rounded_mean("temperature").alias("avg_temperature"),
-        rounded(F.min(temperature)).alias("min_temperature"),
-        rounded(F.max(temperature)).alias("max_temperature"),
-        *(rounded_mean(name).alias(f"avg_{name}") for name in ("humidity", "pressure", "ph")),
-        *status_metrics(),
-    ]
 
+def roll_up(
+    readings: DataFrame, window: timedelta = MINUTE, gold: StructType = GOLD, aged: DataFrame | None = None
+) -> DataFrame:
+    """The metrics in the schema ``gold`` per window, sensor and location; null is a location of its own.
 
-def roll_up(readings: DataFrame, window: timedelta = MINUTE) -> DataFrame:
-    """One row of metrics per window, sensor and location; null is a location of its own."""
-    metrics = readings.groupBy(*_group_of_reading(window)).agg(*window_metrics())
+    ``aged`` are the minute totals of further readings, which silver no longer has.
+    """
+    metrics, group = Metrics.between(readings.schema, gold), _group("timestamp", window)
+    if aged is None:
+        totals = readings.groupBy(*group).agg(*metrics.totals())
+    elif window % MINUTE:
+        raise ValueError(f"once readings have aged out, a window lasts whole minutes, not {window}")
+    else:
+        by_minute = readings.withColumn("window_start", floor_to("timestamp", MINUTE))
+        kept = uncovered(by_minute, aged, GOLD_KEY).groupBy(*group).agg(*metrics.totals())
+        both = kept.unionByName(aged, allowMissingColumns=True)
+        totals = both.groupBy(*_group("window_start", window)).agg(*metrics.merged())
     window_end = shifted("window_start", window).alias("window_end")
-    return metrics.select("window_start", window_end, *metrics.columns[1:])
+    return totals.select("window_start", window_end, "sensor_id", "location", *metrics.finished())
 
 
 def rebuild(
-    silver: Readable, gold: Table, window: timedelta = MINUTE, processed_at: datetime | None = None
+    silver: Readable,
+    gold: Table,
+    window: timedelta = MINUTE,
+    processed_at: datetime | None = None,
+    since: datetime | None = None,
 ) -> None:
-    """Roll all of silver up and upsert it. Gold rows whose readings have aged out stay."""
-    gold.upsert(roll_up(silver.read(), window).withColumn("_processed_at", instant(processed_at)))
+    """Roll up all of silver, or the windows from ``since`` on, and upsert that. Other gold rows stay."""
+    aged = aged_minutes(silver)
+    rows = roll_up(silver.read(since), window, gold.prepare().schema, aged and aged.read(since))
+    gold.upsert(rows.withColumn("_processed_at", instant(processed_at)))
 
 
 def rebuild_since(silver: Table, gold: Table, since: datetime, window: timedelta = MINUTE) -> None:
@@ -73,7 +93,7 @@ def rebuild_since(silver: Table, gold: Table, since: datetime, window: timedelta
     """
     start = period_start(since, window)
     gold.delete_between(start, None)
-    rebuild(Unpartitioned(silver.read(since=start)), gold, window)
+    rebuild(silver, gold, window, since=start)
 
 
 @dataclass(frozen=True)
@@ -86,7 +106,7 @@ class Bookmark:
 
     folder: Folder
 
-    def load(self) -> tuple[datetime, int] | None:
+    def load(self) -> Position | None:
         """The stamp and its number of rows; ``None`` before the first run."""
         text = self.folder.read_text(_BOOKMARK_FILE)
         if text is None:
@@ -114,32 +134,35 @@ def refresh(
     readings, old and new, so the table ends up as after ``rebuild``. The bookmark moves last: after
     a stop, the next run does the same work again.
     """
-    gold.prepare()
-    since, rows_seen = (since, 0) if since else bookmark.load() or (None, 0)
-    fresh = silver.read() if since is None else silver.read_processed_since(since)
-    stamp = F.col("_processed_at")
-    runs = fresh.groupBy(stamp).count()
-    newest, rows_at_newest, rows_at_since = runs.agg(
-        F.unix_micros(F.max(stamp)),
-        F.max_by("count", stamp),
-        sum_where("count", stamp == instant(since)),
-    ).first()
-    if newest is None:
-        return
-    newest = EPOCH + newest * MICROSECOND
-    if since is None:
+    schema, seen = gold.prepare().schema, (since, 0) if since else bookmark.load()
+    fresh, reached = _unseen(silver, seen)
+    if fresh is not None and seen is None:
         rebuild(silver, gold, window, processed_at)
-    elif rows_at_since != rows_seen:
-        _rebuild_touched(fresh, silver, gold, window, processed_at)
-    elif newest > as_utc(since):
-        _rebuild_touched(fresh.where(stamp > instant(since)), silver, gold, window, processed_at)
-    bookmark.save(newest, rows_at_newest)
+    elif fresh is not None:
+        with cached(fresh.select(*_group("timestamp", window)).distinct()) as touched:
+            rows = _roll_up_groups(touched, silver, window, schema)
+            gold.upsert(rows.withColumn("_processed_at", instant(processed_at)))
+    if reached:
+        bookmark.save(*reached)
+
+
+def up_to_date(
+    silver: Readable, gold: Table, bookmark: Bookmark, since: datetime | None = None, window: timedelta = MINUTE
+) -> DataFrame:
+    """Gold, or its windows from ``since`` on, as a refresh would leave it now. Nothing is written."""
+    fresh, _ = _unseen(silver, bookmark.load())
+    stored = gold.read(since) if gold.exists() else empty_frame(gold.spark, GOLD)
+    if fresh is None:
+        return stored
+    touched = fresh.select(*_group("timestamp", window)).where(within("window_start", since, None)).distinct()
+    rows = _roll_up_groups(touched, silver, window, stored.schema)
+    return upserted(stored, rows.withColumn("_processed_at", F.current_timestamp()), GOLD_KEY)
 
 
 def gold_aggregate_upsert(spark: SparkSession, data_dir: str, window: timedelta = MINUTE) -> DataFrame:
     """Roll all of silver up, merge it into a copy of gold and return that whole table."""
-    gold = snapshot.GOLD.copy(spark, data_dir, scratch_folder(spark, "gold") / "gold", GOLD_LAYOUT)
-    rebuild(Unpartitioned(snapshot.SILVER.read(spark, data_dir)), gold, window)
+    gold = snapshot.GOLD.copy(spark, data_dir, scratch_folder(spark, "gold") / "gold")
+    rebuild(snapshot.SILVER.open(spark, data_dir), gold, window)
     return gold.read().drop("_processed_at")
 
 
@@ -148,28 +171,49 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Refresh the gold rows that new readings touch and return them, 'updated' or 'inserted'."""
     work, now = scratch_folder(spark, "gold"), datetime.now(UTC)
-    gold = snapshot.GOLD.copy(spark, data_dir, work / "gold", GOLD_LAYOUT)
-    silver = Unpartitioned(snapshot.SILVER.read(spark, data_dir))
+    gold = snapshot.GOLD.copy(spark, data_dir, work / "gold")
+    silver = snapshot.SILVER.open(spark, data_dir)
     refresh(silver, gold, Bookmark(work), since, processed_at=now)
     before = snapshot.GOLD.read(spark, data_dir).select(*GOLD_KEY, F.lit("updated").alias("change"))
     touched = written_at(gold, now).drop("_processed_at")
     return null_safe_join(touched, before, GOLD_KEY, "left").fillna({"change": "inserted"})
 
 
-def _group_of_reading(window: timedelta) -> list[Column | str]:
-    return [floor_to("timestamp", window).alias("window_start"), "sensor_id", "location"]
+def _group(time: str, window: timedelta) -> list[Column | str]:
+    return [floor_to(time, window).alias("window_start"), "sensor_id", "location"]
 
 
-def _rebuild_touched(
-    fresh: DataFrame, silver: Readable, gold: Table, window: timedelta, processed_at: datetime | None
-) -> None:
-    """Rebuild the gold rows of the ``fresh`` readings, reading just the times their windows span."""
-    group = _group_of_reading(window)
-    with cached(fresh.select(*group).distinct()) as touched:
-        nearby = silver.read_around(_window_ends(touched, window), same=group)
-        keyed = nearby.withColumn("window_start", floor_to("timestamp", window))
-        readings = null_safe_join(keyed, touched, GOLD_KEY, "left_semi").drop("window_start")
-        rebuild(Unpartitioned(readings), gold, window, processed_at)
+def _unseen(silver: Readable, seen: Position | None) -> tuple[DataFrame | None, Position | None]:
+    """The readings after a bookmark's position, if there are any, and the position after them."""
+    since, rows_seen = seen or (None, 0)
+    fresh = silver.read() if since is None else silver.read_processed_since(since)
+    stamp = F.col("_processed_at")
+    runs = fresh.groupBy(stamp).count()
+    newest, rows_at_newest, rows_at_since = runs.agg(
+        F.unix_micros(F.max(stamp)),
+        F.max_by("count", stamp),
+        sum_where("count", stamp == instant(since)),
+    ).first()
+    if newest is None:
+        return None, None
+    newest = EPOCH + newest * MICROSECOND
+    if since is not None and rows_at_since == rows_seen:
+        fresh = fresh.where(stamp > instant(since)) if newest > as_utc(since) else None
+    return fresh, (newest, rows_at_newest)
+
+
+def _roll_up_groups(touched: DataFrame, silver: Readable, window: timedelta, gold: StructType) -> DataFrame:
+    """The gold rows of the ``touched`` groups, reading just the times that their windows span."""
+    ends = _window_ends(touched, window)
+
+    def members(table: Readable, time: str) -> DataFrame:
+        nearby = table.read_around(ends.withColumn(time, F.col("timestamp")), same=_group(time, window))
+        groups = touched.withColumnRenamed("window_start", "_window")
+        keyed = nearby.withColumn("_window", floor_to(time, window))
+        return null_safe_join(keyed, groups, groups.columns, "left_semi").drop("_window")
+
+    aged = aged_minutes(silver)
+    return roll_up(members(silver, "timestamp"), window, gold, aged and members(aged, "window_start"))
 
 
 def _window_ends(groups: DataFrame, window: timedelta) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.instants import instant
+from gaugehouse.functions.instants import EPOCH, MICROSECOND, instant
 from gaugehouse.functions.rules import clock_plausible
 from gaugehouse.operators.series import find_runs, so_far, with_running
 from gaugehouse.schemas import INSTANT, LONG, TEXT, schema_of
 from gaugehouse.sources import snapshot
-from gaugehouse.sources.layouts import ByHash, Layout
+from gaugehouse.sources.layouts import ByDay, Layout
 from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.scratch import materialize, scratch_folder
 
@@ -18,9 +18,9 @@ STAY = schema_of(sensor_id=TEXT, stay=LONG, location=TEXT, valid_from=INSTANT, v
 _STAY_KEY = ["sensor_id", "stay"]
 
 
-def history_table(spark: SparkSession, path: str, buckets: int = 8) -> ParquetTable:
-    """The table of stays at ``path``. The number of buckets is fixed once it is written."""
-    return ParquetTable(spark, path, Layout(STAY, ByHash(_STAY_KEY, buckets), _STAY_KEY))
+def history_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table of stays at ``path``, by the day they ended. Open stays have a partition of their own."""
+    return ParquetTable(spark, path, Layout(STAY, ByDay("valid_to"), _STAY_KEY))
 
 
 def build_history(readings: DataFrame, history: ParquetTable) -> None:
@@ -34,22 +34,27 @@ def update_history(fresh: DataFrame, readings: DataFrame, history: ParquetTable)
     A late reading may split a stay, and only the readings say when the sensor was back. So each
     touched sensor is redone from its earliest fresh reading on, continuing the stay stored for that
     moment. More readings never mean fewer stays, so an upsert by stay number replaces all old ones.
+    Stays that ended before the earliest fresh reading are neither read nor written.
     """
     redo = materialize(_sightings(fresh).groupBy("sensor_id").agg(F.min("timestamp").alias("since")))
+    (earliest,) = redo.agg(F.unix_micros(F.min("since"))).first()
+    if earliest is None:
+        return
+    earliest = EPOCH + earliest * MICROSECOND
+    still_open = history.read_partitions_of(redo.withColumn("valid_to", F.lit(None).cast(INSTANT)))
+    reached = history.read(since=earliest).union(still_open).join(redo, "sensor_id")
+    changing = reached.where("valid_to IS NULL OR valid_to >= since")
     ongoing = F.struct(F.col("valid_from").alias("timestamp"), "location", F.col("stay").alias("stays"))
     stored = (
-        history.prepare()
-        .read()
-        .join(redo, "sensor_id")
-        .where(F.col("valid_from") < F.col("since"))
+        changing.where(F.col("valid_from") < F.col("since"))
         .groupBy("sensor_id")
         .agg(F.max(ongoing).alias("ongoing"))
         .select("sensor_id", "ongoing.*")
     )
     # The overall bound reaches the scan, which the bound per sensor cannot.
-    recent = readings.where(F.col("timestamp") >= redo.select(F.min("since")).scalar())
+    recent = readings.where(F.col("timestamp") >= instant(earliest))
     later = _sightings(recent).join(redo, "sensor_id").where(F.col("timestamp") >= F.col("since"))
-    history.upsert(_stays(later.drop("since").unionByName(stored)))
+    history.upsert(_stays(later.drop("since").unionByName(stored)), moving=changing)
 
 
 def sensor_location_history(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.rules import BASIC_RULES, STRICT_RULES
-from gaugehouse.layers import dead_letters, gold, silver
+from gaugehouse.layers import dead_letters, gold, metrics, silver
 from gaugehouse.operators.dedup import first_per_key
 from gaugehouse.operators.joins import upserted
 from gaugehouse.operators.parsing import parse_payloads
@@ -56,7 +56,8 @@ def dedup_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_only_anti(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each valid bronze reading that silver does not have yet."""
-    return silver.new_readings(valid_rows(spark, data_dir), table_scan(spark, data_dir))
+    valid = valid_rows(spark, data_dir)
+    return silver.new_readings(valid, snapshot.SILVER.open(spark, data_dir).read_around(valid))
 
 
 def silver_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def day_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's readings in silver, in all and by status."""
-    return table_scan(spark, data_dir).groupBy("sensor_id").agg(*gold.status_metrics())
+    return table_scan(spark, data_dir).groupBy("sensor_id").agg(*metrics.status_metrics())
 
 
 def gold_1min(spark: SparkSession, data_dir: str) -> DataFrame:

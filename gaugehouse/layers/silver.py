@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.functions.instants import instant, utc_text
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
+from gaugehouse.layers.aged import aged_keys
 from gaugehouse.layers.dead_letters import LetterBox, LetterFolder, rejected, to_letters
 from gaugehouse.operators.dedup import first_per_key
 from gaugehouse.schemas import EVENT_COLUMNS, READING_KEY, event_part
 from gaugehouse.session import cached
 from gaugehouse.sources import snapshot
-from gaugehouse.sources.layouts import SILVER_LAYOUT
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.tables import Table, widen
 from gaugehouse.streaming.runner import Batch, StreamRun
@@ -60,18 +60,22 @@ def to_silver(
 def admit(
     valid: DataFrame, silver: Table, order: Sequence[str], processed_at: datetime | None = None
 ) -> None:
-    """Append the readings of ``valid`` that silver lacks. Doing it again appends nothing.
+    """Append the readings of ``valid`` that silver has never had. Doing it again appends nothing.
 
     The timestamp is part of a reading's identity, so only rows of about its time are searched.
     """
     history = silver.prepare().read_around(valid, same=READING_KEY)
     shared = [name for name in event_part(history.schema).fieldNames() if name in valid.columns]
-    silver.append(to_silver(new_readings(valid, history, order), processed_at, shared))
+    if aged := aged_keys(silver):
+        history = history.select(READING_KEY).union(aged.read_around(valid, same=READING_KEY))
+    stamp = processed_at or datetime.now(UTC)
+    new = to_silver(new_readings(valid, history, order), stamp, shared)
+    silver.append(new, among=valid.withColumn("_processed_at", instant(stamp)))
 
 
 def written_at(table: Table, processed_at: datetime) -> DataFrame:
     """The stored rows that the run with this stamp wrote."""
-    return table.read().where(F.col("_processed_at") == instant(processed_at))
+    return table.read_processed_since(processed_at).where(F.col("_processed_at") == instant(processed_at))
 
 
 @dataclass(frozen=True)
@@ -106,7 +110,7 @@ class Cleaning:
 def silver_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bronze into a copy of silver and return the readings that this appended."""
     work, now = scratch_folder(spark, "silver"), datetime.now(UTC)
-    silver = snapshot.SILVER.copy(spark, data_dir, work / "silver", SILVER_LAYOUT)
+    silver = snapshot.SILVER.copy(spark, data_dir, work / "silver")
     cleaning = Cleaning(silver, LetterFolder(spark, work / "dead_letters"), processed_at=now)
     bronze = snapshot.BRONZE.stream(spark, data_dir)
     cleaning.start(bronze, StreamRun(work / "checkpoint")).awaitTermination()

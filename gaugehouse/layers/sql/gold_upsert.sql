@@ -1,7 +1,2 @@
 WITH fresh AS {{gold_1min}}
-SELECT * FROM fresh
-UNION ALL
-SELECT stored.* EXCLUDE (_processed_at)
-FROM sensor_metrics_1min AS stored
-ANTI JOIN fresh ON stored.window_start = fresh.window_start AND stored.sensor_id = fresh.sensor_id
-               AND stored.location IS NOT DISTINCT FROM fresh.location
+SELECT * FROM {{gold_with_fresh_rows}}

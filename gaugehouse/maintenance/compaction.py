@@ -8,22 +8,19 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.instants import utc_day, within
 from gaugehouse.sources.feeds import Feed
 from gaugehouse.sources.layouts import BRONZE_LAYOUT
-from gaugehouse.sources.parquet_table import MAX_ROWS_PER_FILE, ParquetTable
-from gaugehouse.sources.tables import widen
+from gaugehouse.sources.tables import Table, open_table, widen
 
 
-def compact(
-    feed: Feed, path: str, since: datetime | None = None, max_rows_per_file: int = MAX_ROWS_PER_FILE
-) -> ParquetTable:
-    """Store the rows of a bronze feed, unchanged, in few large files per day at ``path``.
+def compact(feed: Feed, address: str, since: datetime | None = None) -> Table:
+    """Store the rows of a bronze feed, unchanged, in few large files per day of the table at ``address``.
 
     The rows of an ingestion run replace whatever the table had of that run. So compacting twice
     doubles nothing, and runs that have left the feed stay in the table. With ``since``, only the
-    runs from then on are read, and only the days of their readings are written.
+    runs from then on are taken, and only the days of their readings are written.
     """
-    table = ParquetTable(feed.spark, path, BRONZE_LAYOUT, max_rows_per_file)
+    table = open_table(feed.spark, address, BRONZE_LAYOUT)
     widen(table, feed.schema)
-    table.upsert(feed.read(since).where(within("_ingested_at", since, None)).select(feed.schema.names))
+    table.upsert(feed.read().where(within("_ingested_at", since, None)).select(feed.schema.names))
     return table
 
 

@@ -7,7 +7,6 @@ from gaugehouse.functions.numbers import finite
 from gaugehouse.layers.bronze import to_bronze
 from gaugehouse.schemas import EVENT, with_measures
 from gaugehouse.sources import snapshot
-from gaugehouse.sources.layouts import BRONZE_LAYOUT
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.tables import widen
 
@@ -24,7 +23,7 @@ def measure_coverage(rows: DataFrame, name: str) -> DataFrame:
 def schema_add_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ``co2_ppm`` to a copy of bronze, ingest the topic with it and show who measures it."""
     path = scratch_folder(spark, "bronze") / "bronze"
-    bronze = snapshot.BRONZE.copy(spark, data_dir, path, BRONZE_LAYOUT)
+    bronze = snapshot.BRONZE.copy(spark, data_dir, path)
     event = with_measures(EVENT, ["co2_ppm"])
     widen(bronze, event)
     bronze.append(to_bronze(snapshot.MESSAGES.read(spark, data_dir), event))

@@ -2,14 +2,16 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.instants import HOUR, as_utc, hour_start, period_start
 from gaugehouse.functions.numbers import finite
+from gaugehouse.layers.aged import fold_in, remember
+from gaugehouse.operators.series import Mergeable
 from gaugehouse.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from gaugehouse.sources import snapshot
-from gaugehouse.sources.layouts import SILVER_LAYOUT, ByDay, Layout
+from gaugehouse.sources.layouts import ByDay, Layout
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.tables import Table, open_table
 
@@ -34,27 +36,22 @@ ARCHIVE_LAYOUT = Layout(
 def age_out(silver: Table, archive: Table, cutoff: datetime) -> None:
     """Add the readings before ``cutoff`` to the hourly archive, then delete them from silver.
 
-    An archive row records the latest ``_processed_at`` it covers. So after a stop between the two
-    steps no reading is counted again, while one that comes late for an archived hour is added.
+    An archive row records the latest ``_processed_at`` it covers. So after a stop between the steps no
+    reading is counted again, while one that comes late for an archived hour is added. Silver remembers
+    enough of the deleted readings that they are not admitted again and still count in gold.
     """
     if period_start(cutoff, HOUR) != as_utc(cutoff):
         raise ValueError(f"the cutoff must be the start of an hour, not {cutoff}")
-    expired = _as_summaries(silver.prepare().read(until=cutoff))
-    archived = archive.prepare().read_around(expired)
-    covered = archived.select(*_KEY, F.col("processed_through").alias("covered"))
-    unarchived = (
-        _combine(expired, F.col("processed_through").alias("run"))
-        .join(covered, _KEY, "left")
-        .where(F.isnull("covered") | (F.col("run") > F.col("covered")))
-        .drop("run", "covered")
-    )
-    archive.upsert(_combine(unarchived.unionByName(archived)))
+    expired = silver.prepare().read(until=cutoff)
+    remember(expired, silver)
+    merge = [combine(name).alias(name) for name, (combine, _) in _figures().items()]
+    fold_in(expired.withColumn("hour_start", hour_start()), archive, _summary(), merge)
     silver.delete_between(None, cutoff)
 
 
 def hourly_history(silver: DataFrame, archive: DataFrame) -> DataFrame:
     """Hourly figures per sensor over both tiers: 'archive' and, for readings still kept, 'live'."""
-    live = _combine(_as_summaries(silver)).withColumn("tier", F.lit("live"))
+    live = silver.groupBy("sensor_id", hour_start()).agg(*_summary()).withColumn("tier", F.lit("live"))
     return live.unionByName(archive.withColumn("tier", F.lit("archive"))).select(
         *_KEY,
         "tier",
@@ -70,32 +67,23 @@ def silver_retention(
 ) -> DataFrame:
     """Age old readings out of a copy of silver, and return the hourly figures of both tiers."""
     work = scratch_folder(spark, "retention")
-    silver = snapshot.SILVER.copy(spark, data_dir, work / "silver", SILVER_LAYOUT)
+    silver = snapshot.SILVER.copy(spark, data_dir, work / "silver")
     archive = open_table(spark, work / "archive", ARCHIVE_LAYOUT)
     age_out(silver, archive, cutoff)
     return hourly_history(silver.read(), archive.read())
 
 
-def _as_summaries(readings: DataFrame) -> DataFrame:
-    """Each reading as a summary of itself."""
+def _figures() -> dict[str, tuple[Mergeable, Column]]:
     temperature = finite("temperature")
-    return readings.select(
-        "sensor_id",
-        hour_start(),
-        F.lit(1).alias("event_count"),
-        temperature.isNotNull().cast("int").alias("temperature_count"),
-        temperature.alias("temperature_sum"),
-        temperature.alias("min_temperature"),
-        temperature.alias("max_temperature"),
-        F.col("_processed_at").alias("processed_through"),
-    )
+    return {
+        "event_count": (F.sum, F.lit(1)),
+        "temperature_count": (F.sum, temperature.isNotNull().cast("int")),
+        "temperature_sum": (F.sum, temperature),
+        "min_temperature": (F.min, temperature),
+        "max_temperature": (F.max, temperature),
+        "processed_through": (F.max, F.col("_processed_at")),
+    }
 
 
-def _combine(summaries: DataFrame, *also_by) -> DataFrame:
-    sums = ("event_count", "temperature_count", "temperature_sum")
-    return summaries.groupBy(*_KEY, *also_by).agg(
-        *(F.sum(name).alias(name) for name in sums),
-        F.min("min_temperature").alias("min_temperature"),
-        F.max("max_temperature").alias("max_temperature"),
-        F.max("processed_through").alias("processed_through"),
-    )
+def _summary() -> list[Column]:
+    return [combine(value).alias(name) for name, (combine, value) in _figures().items()]

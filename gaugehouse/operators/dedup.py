@@ -1,15 +1,11 @@
-"""Removing copies, from a table and from a stream."""
+"""Removing the copies of a row."""
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.columns import nulls_last
-from gaugehouse.functions.instants import interval_text
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,25 +17,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     remaining = [name for name in rows.columns if name not in (*keys, *order)]
     firsts = rows.groupBy(*keys).agg(F.min(nulls_last(*order, *remaining)).alias("_first"))
     return firsts.select(*keys, "_first.*").select(rows.columns)
-
-
-def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the copies of a key that lie close together in one task, with no shuffle and no state."""
-    keys = list(keys)
-
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys).append_column("_row", np.arange(len(batch))))
-            found = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(found["_row_min"].to_numpy())
-
-    return rows.mapInArrow(firsts, rows.schema)
-
-
-def once_per_key(stream: DataFrame, keys: Sequence[str], clock: str, memory: timedelta) -> DataFrame:
-    """One row of each key of a stream. Keys are remembered for ``memory`` on the ``clock`` column.
-
-    Spark would send a whole flood of copies to the task that owns the key, so they are thinned first.
-    """
-    timed = thin_copies(stream, keys).withWatermark(clock, interval_text(memory))
-    return timed.dropDuplicatesWithinWatermark(list(keys))

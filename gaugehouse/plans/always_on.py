@@ -1,26 +1,29 @@
-"""The always-on mode: ingestion, cleaning and dashboard metrics side by side, without pause."""
+"""The always-on mode: ingestion, cleaning and gold side by side, without pause."""
 
 import logging
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.instants import DAY, SECOND
+from gaugehouse.functions.instants import SECOND
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.bronze import start_ingestion
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.lease import exclusive
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.streaming.live_metrics import LiveMetrics
-from gaugehouse.streaming.runner import StreamRun
+from gaugehouse.streaming.runner import Batch, StreamRun
 
 log = logging.getLogger(__name__)
 
+# Each batch adds a file to its folder of silver and lists that folder, so the folders must be short.
+FOLDER_MINUTES = 2
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,35 +45,50 @@ class Pace:
 def running(
     messages: DataFrame,
     lake: Lake,
-    live: LiveMetrics,
     rules: RuleSet = BASIC_RULES,
     every: timedelta = SECOND / 2,
+    refresh_every: timedelta = 30 * SECOND,
 ) -> Iterator[dict[str, StreamingQuery]]:
-    """Keep the three stages on for the block, and yield their queries by name.
+    """Keep all stages on for the block, and yield the queries of ingestion and cleaning by name.
 
-    The metrics read the topic themselves instead of waiting for bronze and silver, so a reading is
-    on the dashboard after at most two batches of one query. Ingestion and cleaning share their
-    checkpoints and lease with the scheduled run, so a deployment can switch between the two modes.
+    Stored gold is refreshed at each ``refresh_every`` and after the block. Dashboards need not wait for
+    that: ``Lake.live_metrics`` has a reading as soon as silver has it. Progress and lease are those of
+    the scheduled run, so a deployment can switch between the two modes.
     """
+    refreshing, stopping = Lock(), Event()
+
+    def refresh(_: DataFrame, __: Batch) -> None:
+        with refreshing:
+            if not stopping.is_set():
+                lake.aggregate()
+
+    def stop_refreshing(query: StreamingQuery) -> None:
+        with refreshing:
+            stopping.set()
+        query.stop()
+
+    ticks = messages.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
     stages = {
         "bronze": lambda run: start_ingestion(messages, lake.bronze, run),
-        "live": lambda run: live.start(messages, run, rules),
         "silver": lambda run: lake.cleaning(rules).start(lake.bronze.stream(), run),
     }
-    with exclusive(lake.progress), ExitStack() as started:
-        queries = {}
-        for name, start in stages.items():
-            queries[name] = start(StreamRun(lake.progress / name, every))
-            started.callback(queries[name].stop)
-        yield queries
+    with exclusive(lake.progress):
+        with ExitStack() as started:
+            queries = {}
+            for name, start in stages.items():
+                queries[name] = start(StreamRun(lake.progress / name, every))
+                started.callback(queries[name].stop)
+            timer = StreamRun(lake.progress / "refreshes", refresh_every)
+            started.callback(stop_refreshing, timer.to_handler(ticks, refresh))
+            yield queries
+        lake.aggregate()
 
 
 def always_on_low_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the always-on mode until it has caught up with the topic; return the live metrics."""
-    work = scratch_folder(spark, "always-on")
-    lake, live = Lake.under(spark, work.path), LiveMetrics(spark, work / "live", period=DAY)
-    with running(snapshot.MESSAGES.stream(spark, data_dir), lake, live) as queries:
+    lake = Lake.under(spark, scratch_folder(spark, "always-on").path)
+    with running(snapshot.MESSAGES.stream(spark, data_dir), lake) as queries:
         for name, query in queries.items():
             query.processAllAvailable()
             log.info("%s: %s", name, Pace.of(query))
-    return live.read().drop("_processed_at")
+    return lake.live_metrics().drop("_processed_at")

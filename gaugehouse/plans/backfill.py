@@ -13,7 +13,7 @@ from gaugehouse.operators.parsing import parse_payloads
 from gaugehouse.schemas import DEAD_LETTER, EVENT_COLUMNS, event_part
 from gaugehouse.session import cached
 from gaugehouse.sources import snapshot
-from gaugehouse.sources.layouts import SILVER_LAYOUT, ByDay
+from gaugehouse.sources.layouts import ByDay
 from gaugehouse.sources.parquet_table import publish
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.tables import Table
@@ -57,7 +57,7 @@ def _backfill_copy(
     spark: SparkSession, data_dir: str, rules: RuleSet, repair: Repair | None = None
 ) -> DataFrame:
     work, now = scratch_folder(spark, "backfill"), datetime.now(UTC)
-    silver = snapshot.SILVER.copy(spark, data_dir, work / "silver", SILVER_LAYOUT)
+    silver = snapshot.SILVER.copy(spark, data_dir, work / "silver")
     letters = snapshot.DEAD_LETTERS.read(spark, data_dir)
     readmit(letters, silver, work / "still_failing", rules, repair, now)
     return written_at(silver, now).select(EVENT_COLUMNS)

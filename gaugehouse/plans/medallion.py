@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +10,16 @@ from gaugehouse.functions.instants import MINUTE
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.bronze import start_ingestion
 from gaugehouse.layers.dead_letters import LetterBox, open_letters
-from gaugehouse.layers.gold import Bookmark, refresh
+from gaugehouse.layers.gold import Bookmark, refresh, up_to_date
 from gaugehouse.layers.silver import Cleaning
 from gaugehouse.schemas import BRONZE, with_measures
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
 from gaugehouse.sources.files import Folder
-from gaugehouse.sources.layouts import GOLD_LAYOUT, SILVER_LAYOUT
+from gaugehouse.sources.layouts import BRONZE_LAYOUT, GOLD_LAYOUT, SILVER_LAYOUT
 from gaugehouse.sources.lease import exclusive
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.sources.tables import Table, open_table
+from gaugehouse.sources.tables import Table, open_table, widen
 from gaugehouse.streaming.runner import StreamRun
 
 
@@ -27,7 +27,7 @@ from gaugehouse.streaming.runner import StreamRun
 class Lake:
     """The layers of one deployment, and the folder in which its jobs keep their progress."""
 
-    bronze: Feed
+    bronze: Feed | Table
     silver: Table
     gold: Table
     letters: LetterBox
@@ -42,19 +42,32 @@ class Lake:
         gold: str | None = None,
         letters: str | None = None,
         measures: Sequence[str] = (),
+        bronze_table: str | None = None,
+        folder_minutes: int = 60,
     ) -> "Lake":
         """The layers in ``root``, laid out as a snapshot, unless they have their own address.
 
-        ``measures`` names those that are read and stored beyond the usual four.
+        ``measures`` names those that are read and stored beyond the usual four. A silver table that
+        does not exist yet gets a folder for each ``folder_minutes`` of the day.
         """
+        schema = with_measures(BRONZE, measures)
+        bronze = Feed(spark, snapshot.BRONZE.path(root), schema)
+        if bronze_table:
+            widen(bronze := open_table(spark, bronze_table, BRONZE_LAYOUT), schema)
+        silver_layout = SILVER_LAYOUT.with_grain(minutes=folder_minutes)
         return cls(
-            bronze=Feed(spark, snapshot.BRONZE.path(root), with_measures(BRONZE, measures)),
-            silver=open_table(spark, silver or snapshot.SILVER.path(root), SILVER_LAYOUT),
+            bronze=bronze,
+            silver=open_table(spark, silver or snapshot.SILVER.path(root), silver_layout),
             gold=open_table(spark, gold or snapshot.GOLD.path(root), GOLD_LAYOUT),
             letters=open_letters(spark, letters or snapshot.DEAD_LETTERS.path(root)),
             progress=Folder(spark, f"{root}/progress"),
         )
 
+    @property
+    def bookmark(self) -> Bookmark:
+        """How far silver has been rolled up into gold."""
+        return Bookmark(Folder(self.progress.spark, self.progress / "gold"))
+
     def cleaning(self, rules: RuleSet = BASIC_RULES) -> Cleaning:
         """The job between bronze and silver."""
         return Cleaning(self.silver, self.letters, rules)
@@ -64,23 +77,22 @@ class Lake:
         run = StreamRun(self.progress / "bronze")
         start_ingestion(messages, self.bronze, run).awaitTermination()
 
-    def clean(self, rules: RuleSet = BASIC_RULES, max_files_per_batch: int | None = None) -> None:
-        """Route the bronze rows that have come since the last run to silver or dead letters."""
-        bronze, run = self.bronze.stream(max_files_per_batch), StreamRun(self.progress / "silver")
-        self.cleaning(rules).start(bronze, run).awaitTermination()
+    def clean(self, rules: RuleSet = BASIC_RULES) -> None:
+        """Route the bronze rows that have come since the last run to silver or dead letters.
+
+        They are one batch. Cutting it by files would let a later copy of a reading in before the first.
+        """
+        self.cleaning(rules).start(self.bronze.stream(), StreamRun(self.progress / "silver")).awaitTermination()
 
     def aggregate(self, window: timedelta = MINUTE) -> None:
         """Refresh the gold rows that readings stored since the last run touch."""
-        bookmark = Bookmark(Folder(self.progress.spark, self.progress / "gold"))
-        refresh(self.silver, self.gold, bookmark, window=window)
-
-    def run_once(
-        self,
-        messages: DataFrame,
-        rules: RuleSet = BASIC_RULES,
-        window: timedelta = MINUTE,
-        max_files_per_batch: int | None = None,
-    ) -> None:
+        refresh(self.silver, self.gold, self.bookmark, window=window)
+
+    def live_metrics(self, since: datetime | None = None, window: timedelta = MINUTE) -> DataFrame:
+        """Gold with every reading that silver has now, including those since the last refresh."""
+        return up_to_date(self.silver, self.gold, self.bookmark, since, window)
+
+    def run_once(self, messages: DataFrame, rules: RuleSet = BASIC_RULES, window: timedelta = MINUTE) -> None:
         """Run the three stages in order, or raise ``AlreadyRunning`` if another run is at it.
 
         A failing stage stops the later ones. Each stage keeps its own progress, so the next run
@@ -88,7 +100,7 @@ class Lake:
         """
         with exclusive(self.progress):
             self.ingest(messages)
-            self.clean(rules, max_files_per_batch)
+            self.clean(rules)
             self.aggregate(window)
 
 

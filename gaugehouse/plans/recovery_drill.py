@@ -22,8 +22,8 @@ class PlannedStop(RuntimeError):
     """The failure that the drill provokes."""
 
 
-def clean_and_stop(lake: Lake) -> None:
-    """Clean one batch, but stop after its writes and before its progress is recorded."""
+def clean_and_stop(lake: Lake) -> bool:
+    """Clean one batch, but stop after its writes and before its progress is recorded; say if it did."""
 
     def write_then_stop(rows: DataFrame, batch: Batch) -> None:
         lake.cleaning().process(rows, batch)
@@ -35,6 +35,8 @@ def clean_and_stop(lake: Lake) -> None:
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):
             raise
+        return True
+    return False
 
 
 def layer_counts(lake: Lake) -> DataFrame:
@@ -68,7 +70,8 @@ def run_drill(messages: DataFrame, root: str) -> DataFrame:
 
     topic.append(later)
     lake.ingest(topic.stream())
-    clean_and_stop(lake)
+    if not clean_and_stop(lake) and not later.isEmpty():
+        raise RuntimeError("cleaning was not stopped, so the drill proves nothing")
     lake.clean()
     return layer_counts(lake)
 

@@ -4,13 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugehouse.functions.instants import as_utc
 from gaugehouse.functions.rules import BASIC_RULES, STRICT_RULES, RuleSet
+from gaugehouse.layers.aged import aged_until
 from gaugehouse.layers.dead_letters import LetterFolder
 from gaugehouse.layers.gold import rebuild_since
 from gaugehouse.layers.silver import Cleaning
 from gaugehouse.schemas import EVENT_COLUMNS
 from gaugehouse.sources import snapshot
-from gaugehouse.sources.layouts import GOLD_LAYOUT, SILVER_LAYOUT
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.tables import Table
 from gaugehouse.streaming.runner import StreamRun
@@ -19,15 +20,17 @@ from gaugehouse.streaming.runner import StreamRun
 _SNAPSHOT_SINCE = datetime(2025, 11, 1, 18, tzinfo=UTC)
 
 
-def replay(bronze: DataFrame, cleaning: Cleaning, since: datetime) -> None:
-    """Delete silver from ``since`` on, then clean the whole ``bronze`` stream again.
+def replay(bronze: DataFrame, cleaning: Cleaning, since: datetime | None) -> None:
+    """Delete silver from ``since`` on, or all of it, then clean the whole ``bronze`` stream again.
 
     Earlier rows stay as they are, and deleted rows that bronze no longer has stay gone. The replay
     has a fresh checkpoint of its own, so the scheduled job is not disturbed and an interrupted
     replay is simply started again. The next gold refresh picks up the rows it appended, but only
-    ``rebuild_since`` also drops those that it removed.
+    ``rebuild_since`` also drops those that it removed. Times that retention has reached only gain
+    readings: what it has deleted counts on, and is not stored again.
     """
-    cleaning.silver.delete_between(since, None)
+    starts = [as_utc(moment) for moment in (since, aged_until(cleaning.silver)) if moment]
+    cleaning.silver.delete_between(max(starts, default=None), None)
     run = StreamRun(scratch_folder(bronze.sparkSession, "replay") / "checkpoint")
     cleaning.start(bronze, run).awaitTermination()
 
@@ -42,14 +45,14 @@ def silver_reprocess(
 
 def gold_reprocess(spark: SparkSession, data_dir: str, since: datetime = _SNAPSHOT_SINCE) -> DataFrame:
     """Replay a copy of silver under the strict rules, redo a copy of gold from then on and return it."""
-    gold = snapshot.GOLD.copy(spark, data_dir, scratch_folder(spark, "gold") / "gold", GOLD_LAYOUT)
+    gold = snapshot.GOLD.copy(spark, data_dir, scratch_folder(spark, "gold") / "gold")
     rebuild_since(_replay_copy(spark, data_dir, STRICT_RULES, since), gold, since)
     return gold.read().drop("_processed_at")
 
 
 def _replay_copy(spark: SparkSession, data_dir: str, rules: RuleSet, since: datetime) -> Table:
     work = scratch_folder(spark, "silver")
-    silver = snapshot.SILVER.copy(spark, data_dir, work / "silver", SILVER_LAYOUT)
+    silver = snapshot.SILVER.copy(spark, data_dir, work / "silver")
     cleaning = Cleaning(silver, LetterFolder(spark, work / "dead_letters"), rules)
     replay(snapshot.BRONZE.stream(spark, data_dir), cleaning, since)
     return silver

@@ -4,14 +4,15 @@ Each looks back from ``as_of``, which defaults to the present. There is no upper
 whose clock runs ahead shows up rather than hides.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.instants import DAY, HOUR, MINUTE, ceil_to, floor_to, instant, shifted
+from gaugehouse.functions.instants import DAY, EPOCH, HOUR, MICROSECOND, MINUTE, ceil_to, floor_to, instant, shifted
 from gaugehouse.functions.numbers import rounded_mean, rounded_percentage
-from gaugehouse.operators.scalars import instant_of
 from gaugehouse.schemas import STATUSES
 from gaugehouse.sources import snapshot
 
@@ -53,14 +54,6 @@ def minute_trends(gold: DataFrame, as_of: Moment = None) -> DataFrame:
     )
 
 
-# The dashboards over gold, each with how much of the table it needs.
-GOLD_DASHBOARDS = {
-    "recent": (recent_minutes, RECENT_LOOKBACK),
-    "health": (health_by_sensor, HEALTH_LOOKBACK),
-    "trends": (minute_trends, TREND_LOOKBACK),
-}
-
-
 def weighted_trends(readings: DataFrame, as_of: Moment = None, window: timedelta = 5 * MINUTE) -> DataFrame:
     """Per location and whole window of the last day, means in which every reading weighs the same.
 
@@ -79,33 +72,53 @@ def weighted_trends(readings: DataFrame, as_of: Moment = None, window: timedelta
     )
 
 
-def last_run(layer: DataFrame) -> Column:
-    """When the layer was last written, which stands for the present in a snapshot."""
-    return instant_of(layer, F.max("_processed_at"))
+@dataclass(frozen=True)
+class Dashboard:
+    """What a dashboard computes, from which layer, and how far it looks back."""
+
+    compute: Callable[[DataFrame, Moment], DataFrame]
+    layer: str
+    lookback: timedelta
+
+    def show(self, read_since: Callable[[datetime], DataFrame], as_of: datetime) -> DataFrame:
+        """The dashboard at ``as_of``, reading no more of its layer than it needs."""
+        return self.compute(read_since(as_of - self.lookback), as_of)
+
+    def of_snapshot(self, spark: SparkSession, data_dir: str, as_of: datetime | None) -> DataFrame:
+        """Without ``as_of``, the layer is searched for when it was last written, to stand for the present."""
+        table = (snapshot.GOLD if self.layer == "gold" else snapshot.SILVER).open(spark, data_dir)
+        if as_of is None:
+            (last_run,) = table.read().agg(F.unix_micros(F.max("_processed_at"))).first()
+            as_of = EPOCH + (last_run or 0) * MICROSECOND
+        return self.show(table.read, as_of)
+
+
+DASHBOARDS = {
+    "realtime_metrics": Dashboard(recent_minutes, "gold", RECENT_LOOKBACK),
+    "sensor_health": Dashboard(health_by_sensor, "gold", HEALTH_LOOKBACK),
+    "historical_trends": Dashboard(minute_trends, "gold", TREND_LOOKBACK),
+    "trend_5min": Dashboard(weighted_trends, "silver", TREND_LOOKBACK),
+}
 
 
-def realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_metrics(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The live panel: what each sensor measured in the most recent minutes, latest on top."""
-    gold = snapshot.GOLD.read(spark, data_dir)
-    return recent_minutes(gold, last_run(gold))
+    return DASHBOARDS["realtime_metrics"].of_snapshot(spark, data_dir, as_of)
 
 
-def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_health(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The health panel: sensors ranked by their share of active readings in the past hour."""
-    gold = snapshot.GOLD.read(spark, data_dir)
-    return health_by_sensor(gold, last_run(gold))
+    return DASHBOARDS["sensor_health"].of_snapshot(spark, data_dir, as_of)
 
 
-def historical_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_trends(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The trend chart: a day of minute means of temperature and humidity, one line per location."""
-    gold = snapshot.GOLD.read(spark, data_dir)
-    return minute_trends(gold, last_run(gold))
+    return DASHBOARDS["historical_trends"].of_snapshot(spark, data_dir, as_of)
 
 
-def trend_5min(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_5min(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """A smoother trend chart of the past day, averaged over the readings instead of over gold's means."""
-    readings = snapshot.SILVER.read(spark, data_dir)
-    return weighted_trends(readings, last_run(readings))
+    return DASHBOARDS["trend_5min"].of_snapshot(spark, data_dir, as_of)
 
 
 def _looking_back(gold: DataFrame, as_of: Moment, lookback: timedelta) -> DataFrame:

@@ -162,7 +162,7 @@ def reconcile(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 def ingest_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, run by run, why fewer rows reach silver than were ingested."""
-    return run_ledger(snapshot.BRONZE.read(spark, data_dir), snapshot.SILVER.read(spark, data_dir))
+    return run_ledger(*_bronze_and_silver_around_it(spark, data_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +172,8 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the message behind each stored reading, so that a doubtful value can be looked up."""
-    silver = snapshot.SILVER.read(spark, data_dir)
-    return trace_to_source(silver, snapshot.BRONZE.read(spark, data_dir))
+    bronze, silver = _bronze_and_silver_around_it(spark, data_dir)
+    return trace_to_source(silver, bronze)
 
 
 def bronze_as_of(
@@ -186,3 +186,9 @@ def bronze_as_of(
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell day by day how far gold has fallen out of step with the readings in silver."""
     return reconcile(snapshot.SILVER.read(spark, data_dir), snapshot.GOLD.read(spark, data_dir))
+
+
+def _bronze_and_silver_around_it(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The time is part of a reading's key, so no other part of silver can match a valid bronze row."""
+    bronze, silver = snapshot.BRONZE.read(spark, data_dir), snapshot.SILVER.open(spark, data_dir)
+    return bronze, silver.read_around(bronze.where(BASIC_RULES.passes()), same=READING_KEY)

@@ -15,11 +15,12 @@ _TRANSFORMS = {ByDay: "days", ByHour: "hours"}
 
 
 class CatalogTable:
-    """A time-partitioned table with a unique key, addressed as ``catalog.namespace.name``."""
+    """A time-partitioned table, addressed as ``catalog.namespace.name``."""
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout, provider: str = "iceberg") -> None:
         self.spark = spark
-        self.name = ".".join(_quoted(part) for part in name.split("."))
+        self._plain_name = name
+        self.name = ".".join(quoted(part) for part in name.split("."))
         self.layout = layout
         self.provider = provider
         self._time = layout.partitions.time
@@ -40,7 +41,15 @@ class CatalogTable:
 
     def add_column(self, name: str, kind: DataType) -> None:
         """Add a nullable column. No data file changes; older rows read as null."""
-        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {_quoted(name)} {kind.simpleString()}")
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {quoted(name)} {kind.simpleString()}")
+
+    def companion(self, name: str, layout: Layout) -> "CatalogTable":
+        """A table that belongs to this one, and that every job which has this one can therefore find."""
+        return CatalogTable(self.spark, f"{self._plain_name}_{name}", layout, self.provider)
+
+    def is_unwritten(self) -> bool:
+        """Whether the table holds no row."""
+        return self.read().isEmpty()
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The current rows, or those from ``since`` to before ``until``."""
@@ -62,14 +71,18 @@ class CatalogTable:
         """The stored rows in the ``Footprint`` of ``rows``, and perhaps a few more."""
         return Footprint(rows, self._time).narrow(self.read(), same)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. The table format lays out their files."""
+    def append(self, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Add ``rows``. The table format lays out their files and needs no hint of what they are ``among``."""
         self.layout.conform(rows, self.prepare().schema).write.insertInto(self.name)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the rows with the same key; all others stay."""
         changes = self.layout.conform(rows, self.prepare().schema)
-        changes.sparkSession.sql(self.merge_statement(), changes=changes)
+        if self.layout.key_repeats:
+            changes.sparkSession.sql(self.merge_statement(), changes=changes.select(*self.layout.key).distinct())
+            self.append(changes)
+        else:
+            changes.sparkSession.sql(self.merge_statement(), changes=changes)
 
     def delete_between(self, since: datetime | None, until: datetime | None) -> None:
         """Delete the rows from ``since`` to before ``until``; an open end is ``None``."""
@@ -78,7 +91,7 @@ class CatalogTable:
     def create_statement(self) -> str:
         """The statement that creates the table from its layout."""
         columns = ", ".join(
-            f"{_quoted(field.name)} {field.dataType.simpleString()}"
+            f"{quoted(field.name)} {field.dataType.simpleString()}"
             + (" NOT NULL" if field.name in self.layout.required else "")
             for field in self.layout.schema
         )
@@ -86,27 +99,25 @@ class CatalogTable:
         properties = ", ".join(f"'{key}' = '{value}'" for key, value in _PROPERTIES.items())
         return (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.provider} "
-            f"PARTITIONED BY ({transform}({_quoted(self._time)})) TBLPROPERTIES ({properties})"
+            f"PARTITIONED BY ({transform}({quoted(self._time)})) TBLPROPERTIES ({properties})"
         )
 
     def merge_statement(self) -> str:
-        """The upsert, with ``{changes}`` standing for the incoming rows."""
-        keys = map(_quoted, self.layout.key)
+        """The upsert, with ``{changes}`` standing for the incoming rows. Keys that repeat are only deleted."""
+        keys = map(quoted, self.layout.key)
         match = " AND ".join(f"stored.{key} IS NOT DISTINCT FROM fresh.{key}" for key in keys)
-        return (
-            f"MERGE INTO {self.name} AS stored USING {{changes}} AS fresh ON {match} "
-            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
-        )
+        action = "DELETE" if self.layout.key_repeats else "UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+        return f"MERGE INTO {self.name} AS stored USING {{changes}} AS fresh ON {match} WHEN MATCHED THEN {action}"
 
     def delete_statement(self, since: datetime | None, until: datetime | None) -> str:
         """The statement behind ``delete_between``."""
         bounds = [
-            f"{_quoted(self._time)} {comparison} TIMESTAMP '{as_utc(moment).isoformat()}'"
+            f"{quoted(self._time)} {comparison} TIMESTAMP '{as_utc(moment).isoformat()}'"
             for comparison, moment in ((">=", since), ("<", until))
             if moment is not None
         ]
         return f"DELETE FROM {self.name} WHERE {' AND '.join(bounds) or 'TRUE'}"
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -1,7 +1,6 @@
 """Feeds: append-only folders that one job writes and another follows as a stream."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +9,6 @@ from pyspark.sql.types import StructType
 from gaugehouse.functions import json_text
 from gaugehouse.session import PARQUET_SETTINGS, scoped_settings
 from gaugehouse.sources.files import Folder
-from gaugehouse.sources.pruning import files_since
 
 _READ_OPTIONS = {"parquet": {}, "json": json_text.READ_OPTIONS}
 _WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": json_text.WRITE_OPTIONS}
@@ -34,10 +32,9 @@ class Feed:
         if self.format not in FORMATS:
             raise ValueError(f"format must be one of {FORMATS}, not {self.format!r}")
 
-    def read(self, written_since: datetime | None = None) -> DataFrame:
-        """Everything the feed holds now, or at least what was written from a moment on."""
-        options = _READ_OPTIONS[self.format] | files_since(written_since)
-        return self.spark.read.load(self.path, self.format, self.schema, **options)
+    def read(self) -> DataFrame:
+        """Everything the feed holds now."""
+        return self.spark.read.load(self.path, self.format, self.schema, **_READ_OPTIONS[self.format])
 
     def stream(self, max_files_per_batch: int | None = None, **options: str) -> DataFrame:
         """The feed as a stream, oldest files first. It may start before the first writer."""

@@ -35,6 +35,9 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._child(name))
 
+    def has_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._child(name))
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1

@@ -5,7 +5,7 @@ the rows that one task should write together. Those by time also name the ``fold
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from datetime import datetime, timedelta
 from typing import ClassVar
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
 from gaugehouse.functions.instants import (
+    DAY,
     HOUR,
     MINUTE,
     as_utc,
@@ -25,22 +26,38 @@ from gaugehouse.functions.instants import (
 )
 from gaugehouse.schemas import BRONZE, GOLD, GOLD_KEY, LONG, READING_KEY, SILVER, TEXT
 
+_WHOLE_DAY = DAY // MINUTE
+
 
 @dataclass(frozen=True)
 class ByDay:
-    """One folder per UTC day of a time column."""
+    """One folder per UTC day of a time column, with a subfolder for each so many ``minutes`` if fewer.
+
+    The innermost folder is the unit that a change rewrites and a lookup lists.
+    """
 
     time: str
-    types: ClassVar[dict[str, DataType]] = {"event_day": DateType()}
+    minutes: int = _WHOLE_DAY
+
+    def __post_init__(self) -> None:
+        if self.minutes < 1 or _WHOLE_DAY % self.minutes:
+            raise ValueError(f"a day cannot be cut into folders of {self.minutes} minutes")
+
+    @property
+    def types(self) -> dict[str, DataType]:
+        return {"event_day": DateType()} | ({"time_of_day": TEXT} if self.minutes < _WHOLE_DAY else {})
 
     def values(self) -> dict[str, Column]:
-        return {"event_day": utc_day(self.time)}
+        minute = F.pmod(period_number(self.time, self.minutes * MINUTE) * self.minutes, F.lit(_WHOLE_DAY))
+        clock = F.lpad((F.floor(minute / 60) * 100 + minute % 60).cast("string"), 4, "0")
+        return dict(zip(self.types, (utc_day(self.time), clock), strict=False))
 
     def cluster(self) -> Column:
         return floor_to(self.time, HOUR)
 
     def folder_at(self, moment: datetime) -> str:
-        return f"event_day={as_utc(moment).date().isoformat()}"
+        start = period_start(moment, self.minutes * MINUTE)
+        return "/".join(map("=".join, zip(self.types, (start.date().isoformat(), f"{start:%H%M}"), strict=False)))
 
 
 @dataclass(frozen=True)
@@ -118,7 +135,8 @@ class Layout:
     ``key`` identifies the row that an upsert replaces, or with ``key_repeats`` a group of rows; null
     matches only null. Writes fail on a null in a ``required`` column. With ``per_batch`` each
     partition has one subfolder per micro-batch, so that a retried batch overwrites its own rows
-    instead of doubling them.
+    instead of doubling them. With ``notes_stamps`` the table notes the latest ``_processed_at`` that it
+    has put into each folder, so that new rows are found without listing the others.
     """
 
     schema: StructType
@@ -127,6 +145,17 @@ class Layout:
     required: Sequence[str] = ()
     key_repeats: bool = False
     per_batch: bool = False
+    notes_stamps: bool = False
+
+    @property
+    def grain(self) -> dict[str, int]:
+        """The numbers that say how fine the folders are. A table keeps those it was created with."""
+        return {f.name: getattr(self.partitions, f.name) for f in fields(self.partitions) if f.type is int}
+
+    def with_grain(self, **grain: int) -> "Layout":
+        """This layout with these numbers, and the default for any that is not given."""
+        defaults = {name: getattr(type(self.partitions), name) for name in self.grain}
+        return replace(self, partitions=replace(self.partitions, **defaults | grain))
 
     @property
     def sort_columns(self) -> Sequence[str]:
@@ -162,13 +191,14 @@ BRONZE_LAYOUT = Layout(
 )
 SILVER_LAYOUT = Layout(
     SILVER,
-    ByDay("timestamp"),
+    ByDay("timestamp", minutes=60),
     key=READING_KEY,
     required=[*READING_KEY, "_processed_at", "_dedup_key"],
+    notes_stamps=True,
 )
 GOLD_LAYOUT = Layout(
     GOLD,
-    ByDay("window_start"),
+    ByDay("window_start", minutes=60),
     key=GOLD_KEY,
     required=["window_start", "window_end", "sensor_id", "_processed_at"],
 )

@@ -2,7 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
 from datetime import datetime
 
@@ -10,19 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from gaugehouse.functions.instants import MICROSECOND, within
+from gaugehouse.functions.instants import EPOCH, MICROSECOND, as_utc, micros, within
 from gaugehouse.operators.joins import null_safe_join
 from gaugehouse.schemas import TEXT, schema_of
 from gaugehouse.session import PARQUET_SETTINGS, cached, empty_frame, scoped_settings
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import ByHash, ByTime, Layout
-from gaugehouse.sources.pruning import Footprint, Same, files_since
+from gaugehouse.sources.pruning import Footprint, Same
 
 MAX_ROWS_PER_FILE = 5_000_000
 
 _SCHEMA_FILE = "_schema.json"
+_GRAIN_FILE = "_grain.json"
+_STAMPS_FILE = "_stamps.json"
+_COMPANIONS = "_companions"
 _STAGING = "_staging"
 _PENDING_FILE = "pending.json"
+_EVERY_FOLDER = ""
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_SETTINGS = PARQUET_SETTINGS | {
     # Stateful streams switch adaptive execution off, but sizing the output files relies on it.
@@ -30,6 +34,8 @@ _WRITE_SETTINGS = PARQUET_SETTINGS | {
     # With a few files open at once, rows need no sorting by folder on top of that by time.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
+# On a local disk, listing folders takes less time than starting a job that lists them.
+_LOCAL_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 class ParquetTable:
@@ -37,7 +43,7 @@ class ParquetTable:
 
     A change reads and rewrites only the partitions it touches. Overwriting several partitions is
     not atomic, so their new content is staged first; after a stop, the next writer publishes the
-    staged rows again before it does anything else.
+    staged rows again before it does anything else. Until then readers take them from the stage.
     """
 
     def __init__(
@@ -48,8 +54,8 @@ class ParquetTable:
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
     ) -> None:
         self.spark = spark
-        self.layout = layout
         self.folder = Folder(spark, path)
+        self.layout = self._as_created(layout) if self.exists() else layout
         self.max_rows_per_file = max_rows_per_file
 
     def exists(self) -> bool:
@@ -58,11 +64,13 @@ class ParquetTable:
     def prepare(self) -> "ParquetTable":
         """Create the table if it is missing, and complete a change that a stop interrupted."""
         if self.exists():
-            for marker in self.folder.find(f"{_STAGING}-*/{_PENDING_FILE}"):
-                self._publish(Folder(self.spark, self.folder / marker.partition("/")[0]))
-        elif self.folder.find("[!.]*"):
+            self.layout = self._as_created(self.layout)
+            if staging := self._unpublished():
+                self._publish(staging)
+        elif set(self.folder.find("[!.]*")) - {_GRAIN_FILE}:
             raise FileExistsError(f"{self.folder.path} holds files but is not a table")
         else:
+            self.folder.write_text(_GRAIN_FILE, json.dumps(self.layout.grain))
             self.folder.write_text(_SCHEMA_FILE, self.layout.schema.json())
         return self
 
@@ -78,6 +86,10 @@ class ParquetTable:
         """Add a nullable column. No data file changes; older rows read as null."""
         self.folder.write_text(_SCHEMA_FILE, schema_of(self.schema, **{name: kind}).json())
 
+    def companion(self, name: str, layout: Layout) -> "ParquetTable":
+        """A table that belongs to this one, and that every job which has this one can therefore find."""
+        return ParquetTable(self.spark, self.folder / f"{_COMPANIONS}/{name}", layout)
+
     def partitions(self) -> list[str]:
         """The stored partition folders, relative to the table."""
         return self.folder.find("/".join(f"{name}=*" for name in self.layout.partitions.types))
@@ -85,9 +97,9 @@ class ParquetTable:
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """All rows, or those from ``since`` to before ``until``, opening only their folders."""
         if since is None and until is None:
-            return self._read([""])
+            return self._read_whole(lambda: [_EVERY_FOLDER])
         in_range = within(self.layout.partitions.time, since, until)
-        return self._read(self._partitions_between(since, until)).where(in_range)
+        return self._read_whole(lambda: self._folders_between(since, until)).where(in_range)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The stored and all later appended rows. Those of a rewritten partition come again."""
@@ -97,24 +109,37 @@ class ParquetTable:
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def read_processed_since(self, moment: datetime) -> DataFrame:
-        """The rows with a ``_processed_at`` from ``moment`` on. Older files are not even opened."""
-        return self._read([""], **files_since(moment)).where(within("_processed_at", moment, None))
+        """The rows with a ``_processed_at`` from ``moment`` on, from just the folders noted to have any."""
+        stamps = self._stamps()
+        if not stamps:
+            return self.read().where(within("_processed_at", moment, None))
+        recent = {folder for folder, stamp in stamps.items() if stamp >= micros(as_utc(moment) - EPOCH)}
+        rows = self._read_whole(lambda: [_EVERY_FOLDER] if _EVERY_FOLDER in recent else self._stored(recent))
+        # Later rows were noted too late for this choice of folders, so only a part of them would show.
+        return rows.where(within("_processed_at", moment, EPOCH + (max(stamps.values()) + 1) * MICROSECOND))
 
     def read_around(self, rows: DataFrame, same: Same = ()) -> DataFrame:
         """The stored rows in the ``Footprint`` of ``rows``, and perhaps a few more."""
-        stored = set(self.partitions())
-        if not stored:
+        if self.is_unwritten():
             return self._read([])
         footprint = Footprint(rows, self.layout.partitions.time, self._folder_name().alias("folder"))
-        return footprint.narrow(self._read(stored & {span.folder for span in footprint.spans}), same)
+        nearby = self._read_whole(lambda: self._stored({span.folder for span in footprint.spans}))
+        return footprint.narrow(nearby, same)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the partitions that ``rows`` fall into."""
-        return self._read(self._stored_partitions_of(rows))
+        """All stored rows of the partitions that ``rows`` fall into. Meant for the table's writer."""
+        return self.prepare()._read(self._stored_partitions_of(rows))
+
+    def is_unwritten(self) -> bool:
+        """Whether no row has ever been stored."""
+        return not (self._outer_folders() or self._unpublished())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` in as few files as their number allows."""
-        self.prepare()._write(rows, "append")
+    def append(self, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Add ``rows`` in as few files as their number allows.
+
+        ``among`` may be cheaper rows that include them, to note the stamps from.
+        """
+        self.prepare()._write(rows, "append", among=among)
 
     def load(self, rows: DataFrame) -> None:
         """Add ``rows`` without a shuffle. Meant for files that each hold only a few partitions."""
@@ -138,23 +163,33 @@ class ParquetTable:
             self._write(rows, "overwrite")
             self._empty(stored - self._partitions_of(rows))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the rows with the same key; all others stay."""
-        if not self.prepare().partitions():
+    def upsert(self, rows: DataFrame, moving: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of the rows with the same key; all others stay.
+
+        If the key does not decide the partition, ``moving`` are the stored rows that may be replaced.
+        """
+        if self.prepare().is_unwritten():
             self._write(rows, "append")
             return
         with self._staging() as staging:
             self._stage(rows, staging)
             changes = self._staged(staging)
-            if touched := self._stored_partitions_of(changes):
+            gaining = self._stored_partitions_of(changes)
+            losing = set() if moving is None else self._stored_partitions_of(moving)
+            if touched := gaining | losing:
                 keys = changes.select(*self.layout.key)
                 keys = keys.distinct() if self.layout.key_repeats else keys
                 self._stage(null_safe_join(self._read(touched), keys, keys.columns, "left_anti"), staging)
-            self._commit(staging)
+            self._commit(staging, may_empty=losing - gaining)
+
+    def revise_partitions(self, of: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the content of the partitions that the rows ``of`` fall into by ``revise`` of it."""
+        stored = self.prepare()._stored_partitions_of(of)
+        self._rewrite(revise(self._read(stored)), may_empty=stored)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Store ``rows`` in place of the stored rows that meet the condition."""
-        if not self.prepare().partitions():
+        if self.prepare().is_unwritten():
             self._write(rows, "append")
             return
         with cached(rows):
@@ -177,58 +212,98 @@ class ParquetTable:
     def _folder_types(self) -> dict[str, DataType]:
         return self.layout.partitions.types | ({"batch": TEXT} if self.layout.per_batch else {})
 
-    def _partitions_between(self, since: datetime | None, until: datetime | None) -> list[str]:
-        folder_at = self.layout.partitions.folder_at
-        return [
-            partition
-            for partition in self.partitions()
-            if _NULL_FOLDER not in partition
-            and (since is None or partition >= folder_at(since))
-            and (until is None or partition <= folder_at(until - MICROSECOND))
-        ]
+    def _as_created(self, layout: Layout) -> Layout:
+        return layout.with_grain(**json.loads(self.folder.read_text(_GRAIN_FILE) or "{}"))
+
+    def _outer_folders(self) -> list[str]:
+        return self.folder.find(f"{next(iter(self.layout.partitions.types))}=*")
+
+    def _folders_between(self, since: datetime | None, until: datetime | None, inside: str = "") -> list[str]:
+        """Folders that cover the range. Only those that hold one of its ends are looked into."""
+        folder_at, found = self.layout.partitions.folder_at, []
+        first, last = since and folder_at(since), until and folder_at(until - MICROSECOND)
+        for folder in self.folder.find(f"{inside}[!_.]*=*"):
+            if any(end and end.startswith(f"{folder}/") for end in (first, last)):
+                found += self._folders_between(since, until, f"{folder}/")
+            elif _NULL_FOLDER not in folder and (first or folder) <= folder <= (last or folder):
+                found.append(folder)
+        return found
 
     def _folder_name(self) -> Column:
-        levels = (
-            F.concat(F.lit(f"{name}="), F.ifnull(value.cast("string"), F.lit(_NULL_FOLDER)))
-            for name, value in self.layout.partitions.values().items()
-        )
-        return F.concat_ws("/", *levels)
+        return F.concat_ws("/", *(folder_level(*level) for level in self.layout.partitions.values().items()))
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """The folders that ``rows`` belong in: at most one name per day, hour or bucket."""
         return {folder for (folder,) in rows.select(self._folder_name()).distinct().collect()}
 
-    def _stored_partitions_of(self, rows: DataFrame) -> set[str]:
-        stored = set(self.partitions())
-        return stored & self._partitions_of(rows) if stored else stored
+    def _stored(self, partitions: Collection[str]) -> set[str]:
+        return set(filter(self.folder.has_folder, partitions))
 
-    def _read(self, partitions: Collection[str], **options: str) -> DataFrame:
+    def _stored_partitions_of(self, rows: DataFrame) -> set[str]:
+        return set() if self.is_unwritten() else self._stored(self._partitions_of(rows))
+
+    def _stamps(self) -> dict[str, int]:
+        return json.loads(self.folder.read_text(_STAMPS_FILE) or "{}")
+
+    def _note_stamps(self, rows: DataFrame) -> None:
+        """Note where ``rows`` will go before they do, so that a stop leaves none of them unnoted."""
+        stamps, latest = self._stamps(), F.unix_micros(F.max("_processed_at"))
+        noted = rows.groupBy(self._folder_name()).agg(latest)
+        if not stamps and not self.is_unwritten():
+            noted = noted.union(self.read().agg(F.lit(_EVERY_FOLDER), latest))
+        for folder, stamp in noted.collect():
+            if stamp is not None:
+                stamps[folder] = max(stamp, stamps.get(folder, stamp))
+        self.folder.write_text(_STAMPS_FILE, json.dumps(stamps))
+
+    def _read_whole(self, folders: Callable[[], Collection[str]]) -> DataFrame:
+        """At least the rows of ``folders``, even while a change to some of them is half published."""
+        if not self._unpublished():
+            rows = self._read(folders())
+            if not self._unpublished():
+                return rows
+        if (staging := self._unpublished()) is None:
+            return self._read_whole(folders)
+        staged = self._staged(staging)
+        replaced = self._partitions_of(staged) | self._may_empty(staging)
+        return self._read(set(self.partitions()) - replaced).union(staged)
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
         schema = self.schema
-        if not partitions:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema_of(schema, **self._folder_types()))
-        paths = [self.folder / partition for partition in sorted(partitions)]
-        return reader.options(basePath=self.folder.path, **options).parquet(*paths).select(schema.names)
+        return self._scan(sorted(folders), schema).select(schema.names) if folders else empty_frame(self.spark, schema)
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema_of(schema, **self._folder_types())).option("basePath", self.folder.path)
+        with scoped_settings(self.spark, _LOCAL_READ_SETTINGS if self.folder.is_local else {}):
+            return reader.parquet(*(self.folder / folder for folder in folders))
 
-    def _write(self, rows: DataFrame, mode: str, batch: str | None = None, regroup: bool = True) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, batch: str | None = None, regroup: bool = True, among: DataFrame | None = None
+    ) -> None:
         if self.layout.per_batch != (batch is not None):
             raise ValueError("write_batch is the way to write a per_batch table, and no other")
         folders = self.layout.partitions.values() | ({"batch": F.lit(batch)} if batch else {})
-        options = {
-            "compression": "snappy",
-            "partitionOverwriteMode": "dynamic",
-            "maxRecordsPerFile": self.max_rows_per_file,
+        settings = _WRITE_SETTINGS | {
+            "spark.sql.files.maxRecordsPerFile": self.max_rows_per_file,
             # Under the default attempt number, a job would also commit the tasks of a killed one.
             "mapreduce.job.application.attempt.id": secrets.randbits(30),
         }
+        if len(self.layout.partitions.types) > 1:
+            # Short folders are small files anyway, so several tasks may as well write them.
+            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
+        if self.layout.notes_stamps:
+            self._note_stamps(rows if among is None else among)
         rows = self._conform(rows)
         if regroup:
             # Rebalancing gathers small partitions into one task and splits large ones over many.
             clustered = rows.withColumn("_cluster", self.layout.partitions.cluster())
             rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
-        placed = rows.sortWithinPartitions(*self.layout.sort_columns).withColumns(folders)
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            placed.write.save(self.folder.path, "parquet", mode, list(folders), **options)
+        with scoped_settings(rows.sparkSession, settings):
+            self._save(rows.sortWithinPartitions(*self.layout.sort_columns).withColumns(folders), mode)
+
+    def _save(self, placed: DataFrame, mode: str) -> None:
+        options = {"compression": "snappy", "partitionOverwriteMode": "dynamic"}
+        placed.write.save(self.folder.path, "parquet", mode, list(self._folder_types()), **options)
 
     def _rewrite(self, rows: DataFrame, may_empty: Collection[str]) -> None:
         """Make ``rows``, which may come from this table, the whole content of their partitions."""
@@ -250,13 +325,19 @@ class ParquetTable:
         staging.write_text(_PENDING_FILE, json.dumps({"may_empty": sorted(may_empty)}))
         self._publish(staging)
 
+    def _unpublished(self) -> Folder | None:
+        """The stage of a change that is committed but not yet wholly published."""
+        markers = self.folder.find(f"{_STAGING}-*/{_PENDING_FILE}")
+        stages = (Folder(self.spark, self.folder / marker.partition("/")[0]) for marker in markers)
+        return next((staging for staging in stages if staging.read_text(_PENDING_FILE)), None)
+
+    def _may_empty(self, staging: Folder) -> set[str]:
+        return set(json.loads(staging.read_text(_PENDING_FILE) or "{}").get("may_empty", ()))
+
     def _publish(self, staging: Folder) -> None:
-        pending = staging.read_text(_PENDING_FILE)
-        if not pending:
-            return
         rows = self._staged(staging)
         self._write(rows, "overwrite")
-        if may_empty := set(json.loads(pending)["may_empty"]):
+        if may_empty := self._may_empty(staging):
             self._empty(may_empty - self._partitions_of(rows))
         staging.write_text(_PENDING_FILE, "")
 
@@ -268,6 +349,11 @@ class ParquetTable:
                 nothing.write.parquet(self.folder / partition, "overwrite", compression="snappy")
 
 
+def folder_level(name: str, value: Column) -> Column:
+    """The name that Spark gives the folder for one value of a partition column."""
+    return F.concat(F.lit(f"{name}="), F.ifnull(value.cast("string"), F.lit(_NULL_FOLDER)))
+
+
 def publish(rows: DataFrame, path: str, partitions: ByTime | ByHash) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and read them from there."""
     table = ParquetTable(rows.sparkSession, path, Layout(rows.schema, partitions))

@@ -3,6 +3,9 @@
 The root folder of a deployment has this form too. Every job and report has an entry point of
 ``(spark, data_dir)`` that runs it on a snapshot. Those never write to it: a job that changes a
 table works on a copy in scratch space, which makes it a rehearsal of the real thing.
+
+A table that lies elsewhere, in a catalog or a Kafka topic, is read from the address in the session
+setting ``spark.gaugehouse.address.<table>``.
 """
 
 from dataclasses import dataclass
@@ -12,44 +15,79 @@ from pyspark.sql.types import StructType
 
 from gaugehouse import schemas
 from gaugehouse.sources.files import Folder
-from gaugehouse.sources.layouts import Layout
+from gaugehouse.sources.layouts import BRONZE_LAYOUT, GOLD_LAYOUT, SILVER_LAYOUT, Layout
 from gaugehouse.sources.parquet_table import ParquetTable
+from gaugehouse.sources.tables import CATALOG_PREFIX, Readable, Table, Unpartitioned, open_table
+from gaugehouse.sources.topics import KAFKA_SCHEME, KafkaTopic, as_letters
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """One table of a snapshot."""
+    """One table of a snapshot. The three layers have a ``layout``."""
 
     name: str
     schema: StructType
+    layout: Layout | None = None
+
+    @property
+    def address_setting(self) -> str:
+        return f"spark.gaugehouse.address.{self.name}"
 
     def path(self, data_dir: str) -> str:
         """Where the snapshot in ``data_dir`` keeps this table."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        return bool(spark.conf.get(self.address_setting, None)) or Folder(spark, self.path(data_dir)).exists()
+
+    def open(self, spark: SparkSession, data_dir: str) -> Readable:
+        """A layer, for reading a part of it. Of a partitioned one, only the folders needed are listed."""
+        return self._table(spark, data_dir) or Unpartitioned(self.read(spark, data_dir), self.layout.partitions.time)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows, under its declared schema."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir), recursiveFileLookup=True)
+        address = self._address(spark, data_dir)
+        if address.startswith(KAFKA_SCHEME):
+            return self._from_topic(KafkaTopic.at(address).read(spark))
+        if table := self._table(spark, data_dir):
+            return table.read().select(self.schema.names)
+        return spark.read.schema(self.schema).parquet(address, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows as a stream, from the first on."""
-        path = self.path(data_dir)
-        if Folder(spark, data_dir).has_file(f"{self.name}.parquet"):
+        address = self._address(spark, data_dir)
+        if address.startswith(KAFKA_SCHEME):
+            return self._from_topic(KafkaTopic.at(address).stream(spark))
+        if table := self._table(spark, data_dir):
+            return table.stream().select(self.schema.names)
+        parent, _, name = address.rpartition("/")
+        if Folder(spark, parent or ".").has_file(name):
             # A file stream refuses the path of a single file, but takes a pattern that matches one.
-            path = f"{data_dir}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.schema).parquet(path, recursiveFileLookup=True)
+            address = f"{address.removesuffix(name)}{{{name}}}"
+        return spark.readStream.schema(self.schema).parquet(address, recursiveFileLookup=True)
 
-    def copy(self, spark: SparkSession, data_dir: str, path: str, layout: Layout) -> ParquetTable:
-        """A new table at ``path`` that holds the snapshot's rows."""
-        table = ParquetTable(spark, path, layout)
+    def copy(self, spark: SparkSession, data_dir: str, path: str) -> ParquetTable:
+        """A new table at ``path`` that holds the rows of one of the snapshot's layers."""
+        table = ParquetTable(spark, path, self.layout)
         table.load(self.read(spark, data_dir))
         return table
 
+    def _address(self, spark: SparkSession, data_dir: str) -> str:
+        return spark.conf.get(self.address_setting, None) or self.path(data_dir)
+
+    def _table(self, spark: SparkSession, data_dir: str) -> Table | None:
+        address = self._address(spark, data_dir)
+        table = self.layout and open_table(spark, address, self.layout)
+        return table if table and (address.startswith(CATALOG_PREFIX) or table.exists()) else None
+
+    def _from_topic(self, messages: DataFrame) -> DataFrame:
+        return as_letters(messages) if self.schema == schemas.DEAD_LETTER else messages
+
 
 MESSAGES = SnapshotTable("sensor_messages", schemas.MESSAGE)
-BRONZE = SnapshotTable("sensor_raw", schemas.BRONZE)
-SILVER = SnapshotTable("sensor_clean", schemas.SILVER)
-GOLD = SnapshotTable("sensor_metrics_1min", schemas.GOLD)
+BRONZE = SnapshotTable("sensor_raw", schemas.BRONZE, BRONZE_LAYOUT)
+SILVER = SnapshotTable("sensor_clean", schemas.SILVER, SILVER_LAYOUT)
+GOLD = SnapshotTable("sensor_metrics_1min", schemas.GOLD, GOLD_LAYOUT)
 DEAD_LETTERS = SnapshotTable("dead_letters", schemas.DEAD_LETTER)
 REGISTRY = SnapshotTable("sensor_registry", schemas.REGISTRY)
 LOCATIONS = SnapshotTable("sensor_locations", schemas.LOCATIONS)
@@ -60,7 +98,7 @@ TABLES = (MESSAGES, BRONZE, SILVER, GOLD, DEAD_LETTERS, REGISTRY, LOCATIONS, CAL
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Make each table that the snapshot has a temporary view of its name, for use from SQL."""
-    present = [table for table in TABLES if Folder(spark, table.path(data_dir)).exists()]
+    present = [table for table in TABLES if table.exists(spark, data_dir)]
     for table in present:
         table.read(spark, data_dir).createOrReplaceTempView(table.name)
     return [table.name for table in present]

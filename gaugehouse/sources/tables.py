@@ -10,26 +10,28 @@ from gaugehouse.functions.instants import within
 from gaugehouse.schemas import event_part
 from gaugehouse.sources.catalog_table import CatalogTable
 from gaugehouse.sources.layouts import Layout
+from gaugehouse.sources.metastore_table import MetastoreTable
 from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.pruning import Footprint, Same
 
-_CATALOG_PREFIX = "table:"
+CATALOG_PREFIX = "table:"
 
 
 @dataclass(frozen=True)
 class Unpartitioned:
-    """Any DataFrame of readings, standing in for a table that a job only reads."""
+    """Any DataFrame with a ``time`` column, standing in for a table that a job only reads."""
 
     rows: DataFrame
+    time: str = "timestamp"
 
-    def read(self) -> DataFrame:
-        return self.rows
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        return self.rows.where(within(self.time, since, until)) if since or until else self.rows
 
     def read_processed_since(self, moment: datetime) -> DataFrame:
         return self.rows.where(within("_processed_at", moment, None))
 
     def read_around(self, rows: DataFrame, same: Same = ()) -> DataFrame:
-        return Footprint(rows, "timestamp").narrow(self.rows, same)
+        return Footprint(rows, self.time).narrow(self.rows, same)
 
 
 Table = ParquetTable | CatalogTable
@@ -37,10 +39,16 @@ Readable = Table | Unpartitioned
 
 
 def open_table(spark: SparkSession, address: str, layout: Layout) -> Table:
-    """A catalog table for ``table:catalog.namespace.name``, a Parquet folder for any path."""
-    if address.startswith(_CATALOG_PREFIX):
-        return CatalogTable(spark, address.removeprefix(_CATALOG_PREFIX), layout)
-    return ParquetTable(spark, address, layout)
+    """A catalog table for ``table:[catalog.]namespace.name``, a Parquet folder for any path."""
+    if not address.startswith(CATALOG_PREFIX):
+        return ParquetTable(spark, address, layout)
+    name = address.removeprefix(CATALOG_PREFIX)
+    catalog = name.partition(".")[0] if name.count(".") > 1 else spark.catalog.currentCatalog()
+    self_managing = CatalogTable(spark, name, layout)
+    if catalog != "spark_catalog" or spark.conf.get(f"spark.sql.catalog.{catalog}", "builtin") != "builtin":
+        return self_managing
+    table = MetastoreTable(spark, name, layout)
+    return self_managing if not table.exists() and self_managing.exists() else table
 
 
 def widen(table: Table, source: StructType) -> None:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.schemas import MESSAGE
+from gaugehouse.operators.dedup import first_per_key
+from gaugehouse.schemas import DEAD_LETTER, MESSAGE
 from gaugehouse.sources.feeds import Feed
 
 KAFKA_SCHEME = "kafka://"
@@ -79,6 +80,19 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
 
 
+def as_letters(messages: DataFrame) -> DataFrame:
+    """The messages of a dead-letter topic as letters.
+
+    A letter that a retry sent again has the same key. A table keeps only the first; a stream has both.
+    """
+    letters = messages.withColumn("msg_value", F.col("msg_value").cast("string"))
+    if not letters.isStreaming:
+        position = ["msg_partition", "msg_offset"]
+        keyed = letters.withColumn("_keyless", F.when(F.isnull("msg_key"), F.struct(*position)))
+        letters = first_per_key(keyed, ["msg_key", "msg_value", "_keyless"], position)
+    return letters.select(DEAD_LETTER.names)
+
+
 def message_stream(spark: SparkSession, address: str, batch_limit: int | None = None) -> DataFrame:
     """The messages at a ``kafka://`` address or in a folder, as a stream.
 

@@ -3,44 +3,61 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.instants import DAY
+from gaugehouse.functions.instants import DAY, shifted
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
-from gaugehouse.operators.dedup import first_per_key, once_per_key
+from gaugehouse.layers.silver import new_readings
+from gaugehouse.operators.dedup import first_per_key
 from gaugehouse.operators.parsing import parse_payloads
+from gaugehouse.operators.scalars import instant_of
 from gaugehouse.schemas import EVENT, EVENT_COLUMNS, INSTANT, READING_KEY, schema_of
+from gaugehouse.session import cached
 from gaugehouse.sources import snapshot
-from gaugehouse.sources.feeds import Feed
+from gaugehouse.sources.layouts import ByDay, Layout
+from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.streaming.runner import StreamRun
+from gaugehouse.streaming.runner import Batch, StreamRun
 
 TOPIC_RETENTION = 7 * DAY
 DELIVERED_READING = schema_of(EVENT, msg_time=INSTANT)
+_ARRIVAL_ORDER = ["msg_time", "msg_partition", "msg_offset"]
+
+
+def clean_readings(spark: SparkSession, path: str, folder_minutes: int = 60) -> ParquetTable:
+    """The table at ``path`` that the clean stream only ever appends to, so that consumers can follow it."""
+    return ParquetTable(spark, path, Layout(DELIVERED_READING, ByDay("timestamp", folder_minutes)))
 
 
 def start_clean_stream(
     messages: DataFrame,
-    path: str,
+    output: ParquetTable,
     run: StreamRun,
     rules: RuleSet = BASIC_RULES,
     retention: timedelta = TOPIC_RETENTION,
 ) -> StreamingQuery:
-    """Append each valid reading of the message stream to the feed at ``path``, once.
+    """Append each valid reading of the message stream to ``output``, once.
 
-    Readings are remembered for ``retention`` of broker time, not of their own time, so a wrong
-    sensor clock neither loses a reading nor flushes the state.
+    The output is the only memory: a reading is skipped if it is there already, so no clock, however
+    wrong, can lose a first copy. What came over ``retention`` before a whole batch is not consulted.
     """
-    valid = parse_payloads(messages).where(rules.passes()).select(DELIVERED_READING.names)
-    unique = once_per_key(valid, READING_KEY, "msg_time", retention)
-    return run.to_feed(unique, Feed(messages.sparkSession, path, DELIVERED_READING))
+    output.prepare()
+
+    def append_new(rows: DataFrame, _: Batch) -> None:
+        with cached(rows):
+            horizon = shifted(instant_of(rows, F.min("msg_time")), -retention)
+            remembered = output.read_around(rows, same=READING_KEY).where(F.col("msg_time") >= horizon)
+            output.append(new_readings(rows, remembered, _ARRIVAL_ORDER).select(DELIVERED_READING.names))
+
+    valid = parse_payloads(messages).where(rules.passes())
+    return run.to_handler(valid.select(*EVENT_COLUMNS, *_ARRIVAL_ORDER), append_new)
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a feed of valid readings without duplicates, and return them."""
+    """Stream the topic into a table of valid readings without duplicates, and return them."""
     work = scratch_folder(spark, "clean-stream")
-    messages = snapshot.MESSAGES.stream(spark, data_dir)
-    start_clean_stream(messages, work / "readings", StreamRun(work / "checkpoint")).awaitTermination()
+    messages, output = snapshot.MESSAGES.stream(spark, data_dir), clean_readings(spark, work / "readings")
+    start_clean_stream(messages, output, StreamRun(work / "checkpoint")).awaitTermination()
     # A copy that comes after the retention time is written again.
-    written = Feed(spark, work / "readings", DELIVERED_READING).read()
-    return first_per_key(written, READING_KEY, ["msg_time"]).select(EVENT_COLUMNS)
+    return first_per_key(output.read(), READING_KEY, ["msg_time"]).select(EVENT_COLUMNS)

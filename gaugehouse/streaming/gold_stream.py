@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.functions.instants import MINUTE, instant, interval_text, shifted
 from gaugehouse.functions.rules import clock_not_ahead
-from gaugehouse.layers.gold import window_metrics
+from gaugehouse.layers.metrics import Metrics
 from gaugehouse.schemas import EVENT, GOLD, INSTANT, schema_of
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
@@ -35,7 +35,9 @@ def start_final_metrics(
     """Append each window of a silver stream to ``gold`` once the watermark has passed its end.
 
     Readings from the future are ignored: one wrong clock would close the windows of all sensors.
+    The stream must not cap its batches: files are not in time order, so a backlog would count as late.
     """
+    wanted = Metrics.between(readings.schema, gold.schema)
     shift = _HEAD_START // window * window
     true_bounds = {f"window_{end}": shifted(f"window.{end}", -shift) for end in ("start", "end")}
     metrics = (
@@ -43,7 +45,8 @@ def start_final_metrics(
         .withColumn("timestamp", shifted("timestamp", shift))
         .withWatermark("timestamp", interval_text(lateness))
         .groupBy(F.window("timestamp", interval_text(window)), "sensor_id", "location")
-        .agg(*window_metrics())
+        .agg(*wanted.totals())
+        .select("window", "sensor_id", "location", *wanted.finished())
         .withColumns(true_bounds | {"_processed_at": F.current_timestamp()})
     )
     return run.to_feed(metrics, gold)

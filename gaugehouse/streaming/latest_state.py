@@ -13,11 +13,15 @@ from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.streaming.runner import StreamRun
 
 SENSOR_STATE = schema_of(EVENT, last_active_at=INSTANT, readings=LONG)
+_SENSORS_PER_BUCKET = 5000
 
 
-def state_table(spark: SparkSession, path: str, buckets: int = 8) -> ParquetTable:
-    """The table of sensor states at ``path``. The number of buckets is fixed once it is written."""
-    key = ["sensor_id"]
+def state_table(spark: SparkSession, path: str, fleet_size: int = 1) -> ParquetTable:
+    """The table of sensor states at ``path``. A new one gets buckets for ``fleet_size`` sensors.
+
+    A batch rewrites only the buckets of the sensors that it changed.
+    """
+    key, buckets = ["sensor_id"], 1 + fleet_size // _SENSORS_PER_BUCKET
     return ParquetTable(spark, path, Layout(SENSOR_STATE, ByHash(key, buckets), key))
 
 
@@ -47,6 +51,7 @@ def start_latest_state(readings: DataFrame, table: ParquetTable, run: StreamRun)
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into a table of each sensor's latest reading, and return that table."""
     work = scratch_folder(spark, "latest")
-    table, readings = state_table(spark, work / "state"), snapshot.SILVER.stream(spark, data_dir)
+    (fleet_size,) = snapshot.SILVER.read(spark, data_dir).agg(F.approx_count_distinct("sensor_id")).first()
+    table, readings = state_table(spark, work / "state", fleet_size), snapshot.SILVER.stream(spark, data_dir)
     start_latest_state(readings, table, StreamRun(work / "checkpoint")).awaitTermination()
     return table.read()

@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.instants import DAY, HOUR, MINUTE, seconds_between, shifted
+from gaugehouse.functions.instants import HOUR, MINUTE, seconds_between, shifted
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
-from gaugehouse.schemas import DOUBLE, FLAG, INSTANT, READING_KEY, TEXT, schema_of
+from gaugehouse.schemas import INSTANT, READING_KEY, TEXT, event_fields, schema_of
+from gaugehouse.session import cached
 from gaugehouse.sources import snapshot
+from gaugehouse.sources.layouts import ByPeriod, Layout
+from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.streaming.ledger import LedgerView, Step
-from gaugehouse.streaming.runner import StreamRun
+from gaugehouse.streaming.runner import Batch, StreamRun
 
-_ARRIVAL = schema_of(sensor_id=TEXT, timestamp=INSTANT, arrived_at=INSTANT, in_silver=FLAG)
-LATENCY = schema_of(
-    sensor_id=TEXT,
-    timestamp=INSTANT,
-    _ingested_at=INSTANT,
-    _processed_at=INSTANT,
-    latency_seconds=DOUBLE,
-)
+_STORED = schema_of(event_fields(*READING_KEY), _processed_at=INSTANT)
+_MATCH = schema_of(event_fields(*READING_KEY), _ingested_at=INSTANT, _processed_at=INSTANT)
+_WAITING = schema_of(_MATCH, came_in=TEXT, seen_in=TEXT)
 
 
 class LayerLatency:
     """Each valid bronze row with its arrival in silver, if that came within ``patience``.
 
     A join of two streams would hold an unmatched row back until a watermark passes it. Here it
-    shows at once with a null latency, and is filled in whenever its silver row comes.
+    shows at once with a null latency, and is filled in whenever its silver row comes. Matches are
+    appended and never read again, so a batch joins only its own rows and those still waiting in its
+    ``period``s, with the silver rows of their keys.
     """
 
     def __init__(
@@ -38,45 +37,59 @@ class LayerLatency:
         patience: timedelta = 10 * MINUTE,
         period: timedelta = HOUR,
     ) -> None:
-        self._patience = patience
-        arrivals = Step(lambda rows: rows, _ARRIVAL, "arrived_at")
-        matches = Step(self._match, LATENCY, "_ingested_at")
-        self._view = LedgerView(spark, path, arrivals, matches, period, lookahead=patience)
+        self._patience, folders = patience, ByPeriod("timestamp", period)
+        self._stored = ParquetTable(spark, f"{path}/stored", Layout(_STORED, folders, per_batch=True))
+        self._matches = ParquetTable(spark, f"{path}/matches", Layout(_MATCH, folders, per_batch=True))
+        self._waiting = ParquetTable(spark, f"{path}/waiting", Layout(_WAITING, folders))
 
     def start(
         self, bronze: DataFrame, silver: DataFrame, run: StreamRun, rules: RuleSet = BASIC_RULES
     ) -> StreamingQuery:
         """Follow both streams. ``rules`` should be those that cleaning applies."""
-        ingested = bronze.where(rules.passes()).select(*READING_KEY, "_ingested_at", F.lit(False))
-        stored = silver.select(*READING_KEY, "_processed_at", F.lit(True))
-        return self._view.start(ingested.union(stored).toDF(*_ARRIVAL.fieldNames()), run)
+        self._matches.prepare()
+        self._waiting.prepare()
+        ingested = bronze.where(rules.passes()).select(*READING_KEY, "_ingested_at")
+        arrivals = ingested.unionByName(silver.select(_STORED.names), allowMissingColumns=True)
+        return run.to_handler(arrivals, self.update)
 
     def read(self) -> DataFrame:
         """Every valid bronze row so far, with its latency if it has reached silver."""
-        return self._view.read()
+        unmatched = self._waiting.read().where(F.isnull("_processed_at")).select(_MATCH.names)
+        latency = seconds_between("_ingested_at", "_processed_at")
+        return self._matches.read().union(unmatched).withColumn("latency_seconds", latency)
+
+    def update(self, arrivals: DataFrame, batch: Batch) -> None:
+        """Match one batch of rows, each with either its ``_ingested_at`` or its ``_processed_at``.
 
-    def _match(self, arrivals: DataFrame) -> DataFrame:
-        ingested = arrivals.where("NOT in_silver").withColumnRenamed("arrived_at", "_ingested_at")
-        stored = arrivals.where("in_silver").select(
-            F.col("sensor_id").alias("stored_id"),
-            F.col("timestamp").alias("stored_timestamp"),
-            F.col("arrived_at").alias("_processed_at"),
-        )
-        deadline = shifted("_ingested_at", self._patience)
+        A waiting row that finds its match stays listed until another batch comes, so that a retry
+        can start from what its first try found.
+        """
+        label, is_stored = F.lit(batch.label), F.isnotnull("_processed_at")
+        is_older = F.col("came_in") != label
+        with cached(arrivals):
+            self._stored.write_batch(arrivals.where(is_stored).select(_STORED.names), batch.label)
+            listed = self._waiting.read_partitions_of(arrivals)
+            waited = listed.where(is_older & (~is_stored | (F.col("seen_in") == label))).drop("seen_in")
+            asking = waited.unionByName(arrivals.where(~is_stored).withColumn("came_in", label))
+            with cached(self._matched(asking.drop("_processed_at"))) as answered:
+                self._matches.write_batch(answered.where(is_stored).select(_MATCH.names), batch.label)
+                still_listed = answered.where(is_older | ~is_stored).withColumn("seen_in", label)
+                self._waiting.revise_partitions(arrivals, lambda _: still_listed)
+
+    def _matched(self, ingested: DataFrame) -> DataFrame:
+        stored = self._stored.read_around(ingested, same=READING_KEY).toDF("stored_id", "stored_at", "_processed_at")
         is_match = [
             F.col("sensor_id") == F.col("stored_id"),
-            F.col("timestamp") == F.col("stored_timestamp"),
-            F.col("_processed_at").between(F.col("_ingested_at"), deadline),
+            F.col("timestamp") == F.col("stored_at"),
+            F.col("_processed_at").between(F.col("_ingested_at"), shifted("_ingested_at", self._patience)),
         ]
-        latency = seconds_between("_ingested_at", "_processed_at")
-        matched = ingested.join(stored, is_match, "left").withColumn("latency_seconds", latency)
-        return matched.select(LATENCY.fieldNames())
+        return ingested.join(stored, is_match, "left").drop("stored_id", "stored_at")
 
 
 def stream_layer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow bronze and silver as two streams, and return each valid row's time between them."""
     work = scratch_folder(spark, "latency")
-    latency = LayerLatency(spark, work / "latency", period=DAY)
+    latency = LayerLatency(spark, work / "latency")
     bronze, silver = snapshot.BRONZE.stream(spark, data_dir), snapshot.SILVER.stream(spark, data_dir)
     latency.start(bronze, silver, StreamRun(work / "checkpoint")).awaitTermination()
     return latency.read()

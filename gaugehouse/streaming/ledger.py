@@ -1,21 +1,23 @@
 """Tables derived from a stream in which no row is ever too late.
 
 Spark's stateful operators need a watermark to bound their state, and drop what arrives behind it.
-Here the state is a table instead. Each micro-batch adds its pre-aggregated entries to a ledger,
-and just the periods it touches are derived again. Both writes overwrite their own earlier tries,
-so a repeated batch counts once.
+Here the state is a table instead. Each micro-batch folds its pre-aggregated entries into a ledger,
+and just the periods it touches are derived again. So a batch reads one entry per key of its own
+periods, however many batches came before. Entries name the last batch that went into their period,
+which makes a repeated batch count once.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugehouse.functions.instants import floor_to, shifted
+from gaugehouse.schemas import TEXT, schema_of
 from gaugehouse.session import cached
 from gaugehouse.sources.layouts import ByPeriod, Layout
 from gaugehouse.sources.parquet_table import ParquetTable
@@ -34,6 +36,8 @@ class Step:
 class LedgerView:
     """A table under ``path`` that equals ``derive`` of all ``summarize``d batches so far.
 
+    ``fold`` merges entries into as few as give the same derived rows.
+
     A derived row at time t may depend on entries from t to t + ``lookahead`` and on others of its
     own ``period``. The period is the unit of rewriting: the more rows there are per hour, the
     shorter it should be. It is fixed once the view is written.
@@ -44,15 +48,16 @@ class LedgerView:
         spark: SparkSession,
         path: str,
         summarize: Step,
+        fold: Callable[[DataFrame], DataFrame],
         derive: Step,
         period: timedelta,
         lookahead: timedelta = timedelta(0),
     ) -> None:
         if lookahead > period:
             raise ValueError(f"the period must be at least {lookahead}")
-        self._summarize, self._derive = summarize, derive
+        self._summarize, self._fold, self._derive = summarize, fold, derive
         self._period, self._lookahead = period, lookahead
-        entries = Layout(summarize.schema, ByPeriod(summarize.time, period), per_batch=True)
+        entries = Layout(schema_of(summarize.schema, last_batch=TEXT), ByPeriod(summarize.time, period))
         self._ledger = ParquetTable(spark, f"{path}/ledger", entries)
         self._table = ParquetTable(
             spark, f"{path}/table", Layout(derive.schema, ByPeriod(derive.time, period))
@@ -71,7 +76,7 @@ class LedgerView:
         """Enter one batch into the ledger, and derive the periods that it touches again."""
         time = self._summarize.time
         with cached(self._summarize.apply(rows)) as entries:
-            self._ledger.write_batch(entries, batch.label)
+            self._enter(entries, F.lit(batch.label))
             touched = self._periods(entries, time, -self._lookahead)
             needed = self._periods(touched, time, self._period) if self._lookahead else touched
             derived = self._derive.apply(self._ledger.read_partitions_of(needed))
@@ -80,6 +85,13 @@ class LedgerView:
                 derived = derived.join(touched.toDF("_touched"), in_period, "left_semi")
             self._table.replace_partitions(derived)
 
+    def _enter(self, entries: DataFrame, label: Column) -> None:
+        def folded(stored: DataFrame) -> DataFrame:
+            return self._fold(stored.drop("last_batch").unionByName(entries)).withColumn("last_batch", label)
+
+        if self._ledger.read_partitions_of(entries).where(F.col("last_batch") == label).isEmpty():
+            self._ledger.revise_partitions(entries, folded)
+
     def _periods(self, rows: DataFrame, time: str, also_shifted_by: timedelta) -> DataFrame:
         moments = [F.col(time), shifted(time, also_shifted_by)]
         starts = F.array(*(floor_to(moment, self._period) for moment in moments))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.instants import DAY, HOUR, hour_start
+from gaugehouse.functions.instants import HOUR, hour_start
 from gaugehouse.layers.dead_letters import read_letters
 from gaugehouse.schemas import INSTANT, LONG, READING_KEY, TEXT, schema_of
 from gaugehouse.sources import snapshot
@@ -45,13 +45,13 @@ def malfunction_view(
         return hours.where(F.col("rejected_readings") >= min_readings)
 
     rejects = Step(_rejected_readings, _REJECTED_READING, "hour_start")
-    return LedgerView(spark, path, rejects, Step(alerts, MALFUNCTION_ALERT, "hour_start"), period)
+    return LedgerView(spark, path, rejects, _folded, Step(alerts, MALFUNCTION_ALERT, "hour_start"), period)
 
 
 def stream_malfunction_alerts(spark: SparkSession, data_dir: str, min_readings: int = 5) -> DataFrame:
     """Stream the dead letters into alerts for sensors with many rejected readings in an hour."""
     work = scratch_folder(spark, "malfunctions")
-    view = malfunction_view(spark, work / "alerts", min_readings, period=DAY)
+    view = malfunction_view(spark, work / "alerts", min_readings)
     letters = snapshot.DEAD_LETTERS.stream(spark, data_dir)
     view.start(letters, StreamRun(work / "checkpoint")).awaitTermination()
     return view.read()
@@ -59,6 +59,11 @@ def stream_malfunction_alerts(spark: SparkSession, data_dir: str, min_readings:
 
 def _rejected_readings(letters: DataFrame) -> DataFrame:
     identified = read_letters(letters, *READING_KEY).dropna(subset=READING_KEY)
-    return identified.groupBy(*READING_KEY, hour_start("msg_time")).agg(
-        F.min("msg_time").alias("first_sent"), F.max("msg_time").alias("last_sent")
+    sent = dict.fromkeys(("first_sent", "last_sent"), F.col("msg_time"))
+    return _folded(identified.withColumns(sent | {"hour_start": hour_start("msg_time")}))
+
+
+def _folded(rejects: DataFrame) -> DataFrame:
+    return rejects.groupBy(*READING_KEY, "hour_start").agg(
+        F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent")
     )

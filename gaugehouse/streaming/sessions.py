@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.instants import DAY, HOUR, MINUTE, floor_to
+from gaugehouse.functions.instants import HOUR, MINUTE, floor_to
 from gaugehouse.functions.numbers import finite
 from gaugehouse.operators.series import merge_spans
 from gaugehouse.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
@@ -38,7 +38,7 @@ class ReportingSessions:
     ) -> None:
         self._gap, self._period = gap, period
         pieces = Step(self._join_within_periods, _PIECE, "first_at")
-        self._view = LedgerView(spark, path, pieces, pieces, period)
+        self._view = LedgerView(spark, path, pieces, pieces.apply, pieces, period)
 
     def start(self, readings: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow a silver stream."""
@@ -67,7 +67,7 @@ class ReportingSessions:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into each sensor's bursts of readings at most five minutes apart."""
     work = scratch_folder(spark, "sessions")
-    sessions = ReportingSessions(spark, work / "sessions", period=DAY)
+    sessions = ReportingSessions(spark, work / "sessions")
     readings = snapshot.SILVER.stream(spark, data_dir)
     sessions.start(readings, StreamRun(work / "checkpoint")).awaitTermination()
     return sessions.read()

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.instants import DAY, HOUR, MINUTE, floor_to, interval_text
+from gaugehouse.functions.instants import HOUR, MINUTE, floor_to, interval_text
 from gaugehouse.functions.numbers import finite
 from gaugehouse.functions.rules import is_unhealthy
 from gaugehouse.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
@@ -43,13 +43,13 @@ def sliding_metrics_view(
     """
     minutes = Step(_minute_totals, _MINUTE_TOTALS, "minute")
     windows = Step(lambda totals: _windows(totals, length), SLIDING_METRICS, "window_start")
-    return LedgerView(spark, path, minutes, windows, period, lookahead=length - MINUTE)
+    return LedgerView(spark, path, minutes, _folded, windows, period, lookahead=length - MINUTE)
 
 
 def stream_sliding_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into five-minute metrics per location that start at every minute."""
     work = scratch_folder(spark, "sliding")
-    view = sliding_metrics_view(spark, work / "metrics", period=DAY)
+    view = sliding_metrics_view(spark, work / "metrics")
     readings = snapshot.SILVER.stream(spark, data_dir)
     view.start(readings, StreamRun(work / "checkpoint")).awaitTermination()
     return view.read()
@@ -66,6 +66,12 @@ def _minute_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def _folded(minutes: DataFrame) -> DataFrame:
+    sums = ("event_count", "unhealthy_count", "temperature_count", "temperature_sum")
+    hottest = F.max("max_temperature").alias("max_temperature")
+    return minutes.groupBy("minute", "location").agg(*(F.sum(name).alias(name) for name in sums), hottest)
+
+
 def _windows(minutes: DataFrame, length: timedelta) -> DataFrame:
     window = F.window("minute", interval_text(length), interval_text(MINUTE))
     metrics = minutes.groupBy(window, "location").agg(

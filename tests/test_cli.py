@@ -113,6 +113,34 @@ def test_a_watcher_takes_a_backlog_in_bounded_batches(deployed):
     assert len(column(deployed / "stepwise", "side")) == WATCHED_ROWS["limits"]
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "watch --name final-metrics --root {work}/lake --out {work}/capped --checkpoint {work}/capped",
+        "run --source {work}/topic --root {work}/capped",
+        f"clean {LAYERS} --checkpoint {{work}}/capped",
+        f"replay {LAYERS} --since 2025-10-30",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_cap_that_would_change_the_result_is_refused(deployed, line):
+    with pytest.raises(SystemExit):
+        call(deployed, f"{line} --batch-files 1")
+    assert not (deployed / "capped").exists()
+
+
+def test_layers_in_catalog_tables_take_a_new_measure_and_serve_reports(tmp_path):
+    work, layers = prepare(tmp_path), "--bronze-table table:cli_raw --silver table:cli_clean --gold table:cli_gold"
+    added = "--measure co2_ppm --limit co2_ppm=0:1200 --metric co2_ppm=count,avg"
+    call(work, f"run --source {{work}}/topic --root {{work}}/lake {layers} {added}")
+    statement = "--statement 'SELECT co2_ppm_count AS n FROM sensor_metrics_1min' --out {work}/counted"
+    call(work, f"sql --data-dir {{work}}/lake --table sensor_metrics_1min=table:cli_gold {statement}")
+    assert column(work / "counted", "n") == [0, 0, 1]
+    report = "report --name trend_5min --data-dir {work}/lake --table sensor_clean=table:cli_clean"
+    call(work, f"{report} --argument as_of=2025-10-30T23:00 --out {{work}}/trend")
+    assert column(work / "trend", "window_start") == [at(minutes=-30), at()]
+
+
 def test_a_report_takes_its_own_arguments_and_no_others(deployed):
     report = "report --name bronze_as_of --data-dir {work}/lake --argument"
     call(deployed, f"{report} moment=2999-01-01 --out {{work}}/as_of")

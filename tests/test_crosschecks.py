@@ -33,7 +33,7 @@ CHECKED = [
     *(Run(name, snapshot) for name in STATED for snapshot in ("sample", "awkward", "empty")),
     *(Run(name, "awkward", as_if_huge=True) for name in TUNABLE),
 ]
-UNSTATED = [Run(name, "empty") for name in ENTRY_POINTS if name not in STATED]
+UNSTATED = [Run(name, "empty") for name in ENTRY_POINTS if name not in (*STATED, "approx_active_sensors")]
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """The jobs between the layers survive stops, retries and late readings."""
 
 import json
+import math
 from datetime import timedelta
 
 import pytest
@@ -9,18 +10,22 @@ from pyspark.errors import StreamingQueryException
 from gaugehouse.functions.instants import DAY, MINUTE
 from gaugehouse.functions.rules import BASIC_RULES, STRICT_RULES
 from gaugehouse.layers.bronze import start_ingestion
-from gaugehouse.layers.gold import Bookmark, rebuild_since, refresh, roll_up
+from gaugehouse.layers.gold import Bookmark, add_metrics, rebuild, rebuild_since, refresh, roll_up
 from gaugehouse.layers.silver import Cleaning
-from gaugehouse.maintenance.compaction import compact
+from gaugehouse.maintenance.compaction import compact, day_totals
 from gaugehouse.maintenance.export import export_by_hour
 from gaugehouse.maintenance.retention import ARCHIVE_LAYOUT, age_out, hourly_history
+from gaugehouse.plans import recovery_drill
 from gaugehouse.plans.backfill import readmit
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.plans.replay import replay
+from gaugehouse.plans.takeover import catalog_takeover_run
+from gaugehouse.reports.dashboards import DASHBOARDS
 from gaugehouse.schemas import BRONZE, DEAD_LETTER, DOUBLE, MESSAGE, SILVER
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import FORMATS, Feed
 from gaugehouse.sources.lease import AlreadyRunning, exclusive
+from gaugehouse.sources.metastore_table import create_namespace
 from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.streaming.runner import Batch, StreamRun
 from tests.support import (
@@ -35,6 +40,7 @@ from tests.support import (
     message,
     silver_row,
     values,
+    write_snapshot,
 )
 
 WIDER_RULES = BASIC_RULES.with_limits("pressure", low=700.0)
@@ -229,3 +235,90 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     export_by_hour(frame(spark, BRONZE, [bronze_row(0), bronze_row(1, "a", None)]), str(tmp_path))
     newer = [bronze_row(2), bronze_row(2), bronze_row(3, "a", at(hours=1))]
     assert_same_rows(export_by_hour(frame(spark, BRONZE, newer), str(tmp_path)).read(), newer)
+
+
+def test_day_totals_show_repeats_nan_and_microseconds(spark):
+    exact = bronze_row(1, "a", at(microseconds=1), temperature=math.nan)
+    rows = [bronze_row(0), bronze_row(0), exact, bronze_row(2, "a", None)]
+    totals = day_totals(frame(spark, BRONZE, rows))
+    assert values(totals, *totals.columns) == [(None, 1, 1, 0, None), (at().date(), 3, 2, 1, at(microseconds=1))]
+
+
+def test_the_size_of_ingestion_batches_does_not_decide_which_copy_stays(lake, topic):
+    deliver(topic, message(7, event(temperature=30.0)))
+    deliver(topic, message(3, event(temperature=10.0)))
+    lake.run_once(topic.stream(max_files_per_batch=1))
+    assert values(lake.gold.read(), "avg_temperature") == [10.0]
+
+
+def test_a_late_reading_rewrites_only_its_own_hour_of_gold(lake, tmp_path):
+    day = tmp_path / "sensor_metrics_1min.parquet/event_day=2025-10-30"
+    store(lake.silver, *(silver_row("a", at(hours=hour)) for hour in range(3)))
+    lake.aggregate()
+    before = data_files(day)
+    store(lake.silver, silver_row("a", at(hours=1, seconds=1), _processed_at=at(days=1)))
+    lake.aggregate()
+    assert {file.parent.name for file in before ^ data_files(day)} == {"time_of_day=0100"}
+    assert values(lake.gold.read(), "event_count") == [1, 1, 2]
+
+
+def test_live_metrics_have_what_gold_still_lacks_and_count_any_redelivery_once(spark, lake):
+    def clean(number: int, *rows: dict) -> None:
+        job = Cleaning(lake.silver, lake.letters, processed_at=at(days=number))
+        job.process(frame(spark, BRONZE, rows), Batch("stream", number))
+
+    clean(0, bronze_row(0, "a"), bronze_row(1, "b"))
+    lake.aggregate()
+    clean(1, bronze_row(2, "a", temperature=99.0), bronze_row(3, "a", at(seconds=1), temperature=20.25))
+    assert values(lake.live_metrics(), "event_count", "avg_temperature") == [(1, 20.0), (2, 20.13)]
+    assert values(lake.gold.read(), "event_count") == [1, 1]
+
+
+def test_retention_a_late_reading_and_a_replay_count_each_reading_once(spark, tmp_path):
+    lake = Lake.under(spark, str(tmp_path), measures=["co2_ppm"])
+    archive, cutoff = ParquetTable(spark, str(tmp_path / "archive"), ARCHIVE_LAYOUT), at(hours=1)
+    add_metrics(lake.gold, "co2_ppm", ["count", "max"])
+    five = [bronze_row(n, "a", at(seconds=n), location=None, temperature=10.0, co2_ppm=400.0) for n in range(5)]
+    deliver(lake.bronze, *five, bronze_row(5, ph=15.0))
+    lake.clean()
+    lake.aggregate()
+    age_out(lake.silver, archive, cutoff)
+    deliver(lake.bronze, five[0], bronze_row(6, "a", at(seconds=6), location=None, temperature=40.0))
+    lake.clean()
+    lake.aggregate()
+    figures = ["event_count", "avg_temperature", "co2_ppm_count", "max_co2_ppm"]
+    assert values(lake.gold.read(), *figures) == [(6, 15.0, 5, 400.0)]
+
+    replay(lake.bronze.stream(), lake.cleaning(), at())
+    rebuild_since(lake.silver, lake.gold, at())
+    age_out(lake.silver, archive, cutoff)
+    assert values(lake.gold.read(), *figures) == [(6, 15.0, 5, 400.0)]
+    assert values(hourly_history(lake.silver.read(), archive.read()), "tier", "event_count") == [("archive", 6)]
+    assert len(set(values(lake.letters.read(), "msg_partition", "msg_offset"))) == 2
+
+
+def test_gold_counts_once_while_retention_has_archived_but_not_deleted(spark, lake, tmp_path, monkeypatch):
+    store(lake.silver, silver_row("a"), silver_row("a", at(minutes=1)))
+    monkeypatch.setattr(ParquetTable, "delete_between", lambda *_: None)
+    age_out(lake.silver, ParquetTable(spark, str(tmp_path / "archive"), ARCHIVE_LAYOUT), at(hours=1))
+    rebuild(lake.silver, lake.gold, window=5 * MINUTE)
+    assert values(lake.gold.read(), "event_count") == [2]
+
+
+def test_the_recovery_drill_fails_if_it_stopped_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Lake, "ingest", lambda *_: None)
+    with pytest.raises(RuntimeError, match="proves nothing"):
+        recovery_drill.run_drill(frame(spark, MESSAGE, [message(0, event()), message(9, event())]), str(tmp_path))
+
+
+def test_a_takeover_fills_catalog_tables_once_even_if_its_ingestion_is_repeated(spark, tmp_path):
+    tables = {"sensor_raw": [bronze_row(0, "a")], "sensor_clean": [silver_row("b")]}
+    data_dir = write_snapshot(tmp_path, **tables, sensor_messages=[message(1, event("c")), message(2, None)])
+    create_namespace(spark, "moved", str(tmp_path / "warehouse"))
+    names = {layer: f"moved.{layer}" for layer in ("bronze", "silver", "gold")}
+    for _ in range(2):
+        counts = catalog_takeover_run(spark, data_dir, **names, root=str(tmp_path / "root"), as_of=at())
+        assert values(counts, "layer", "row_count") == [("bronze", 1), ("bronze", 2), ("gold", 3), ("silver", 3)]
+        forget_last_commit(tmp_path / "root/progress/bronze")
+    assert values(spark.sql("FROM moved.gold SELECT * WHERE event_day = '2025-10-30'"), "sensor_id") == ["a", "b", "c"]
+    assert all(data_files(tmp_path / "root/dashboards" / name) for name in DASHBOARDS)

@@ -1,5 +1,6 @@
 """What a comparison with SQL leaves open: order, error bounds, sampling and the shape of plans."""
 
+import random
 import re
 from collections import Counter
 
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from gaugehouse import crosscheck
 from gaugehouse.layers.previews import dead_letter_json
 from gaugehouse.reports import dashboards, rejects
+from gaugehouse.reports.locations import tree_totals
+from gaugehouse.reports.outages import shared_silences
 from gaugehouse.reports.spellings import misspelt_names
-from gaugehouse.schemas import DEAD_LETTER, LOCATIONS, MEASURES, REGISTRY, SILVER
+from gaugehouse.schemas import DEAD_LETTER, GOLD, LOCATIONS, MEASURES, REGISTRY, SILVER
 from gaugehouse.sources import snapshot
+from gaugehouse.sources.parquet_table import ParquetTable
 from tests.support import (
     ENTRY_POINTS,
     assert_same_rows,
@@ -150,3 +154,47 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, snapsho
     assert operators["Exchange"] == shuffles
     assert not [name for name in operators if re.search("Python|Pandas|Cartesian|NestedLoop", name)]
     assert plan.count("from_json(StructField") <= 1
+
+
+def test_a_sensor_that_falls_silent_just_as_an_outage_ends_is_not_part_of_it(spark):
+    hours = {"a": [0, 3], "b": [0, 3], "c": [3, 6]}
+    readings = frame(spark, SILVER, (silver_row(name, at(hours=hour)) for name, own in hours.items() for hour in own))
+    registry = frame(spark, REGISTRY, ({"sensor_id": name, "home_location": "hall"} for name in hours))
+    assert values(shared_silences(readings, registry), "ended_at", "sensors") == [(at(hours=3), 2)]
+
+
+def test_the_overall_estimate_of_an_empty_table_is_zero(spark, snapshots):
+    estimates = ENTRY_POINTS["approx_active_sensors"](spark, snapshots["empty"])
+    assert values(estimates, *estimates.columns) == [("all", None, 0, 0, 0)]
+
+
+def test_totals_over_deep_trees_and_loops_equal_following_every_chain(spark):
+    rng = random.Random(1)
+    parents = {f"p{n}": f"p{n - rng.randint(1, 12)}" for n in range(120)}
+    parents |= {f"r{n}": f"r{(n + 1) % 3}" for n in range(3)} | {"p0": "r1", "p1": "r2", "alone": None, "own": "own"}
+    stays = [(rng.choice([*parents, "unlisted"]), f"s{rng.randrange(25)}") for _ in range(150)]
+    inside = {name: set() for name in parents}
+    for name, above in parents.items():
+        while above in parents and name not in inside[above]:
+            inside[above].add(name)
+            above = parents[above]
+    expected = []
+    for name, below in sorted(inside.items()):
+        sensors = [sensor for place, sensor in stays if place in below | {name}]
+        expected.append((name, len(below | {name}), name in below, len(set(sensors)), 2 * len(sensors), len(sensors)))
+    locations = frame(spark, LOCATIONS, ({"location": name, "parent_location": up} for name, up in parents.items()))
+    gold = ({"location": place, "sensor_id": sensor, "event_count": 2, "active_count": 1} for place, sensor in stays)
+    totals = tree_totals(locations, frame(spark, GOLD, gold))
+    assert values(totals, *totals.columns) == expected
+
+
+def test_a_dashboard_lists_only_the_folders_that_it_looks_back_to(spark, tmp_path):
+    silver = ParquetTable(spark, snapshot.SILVER.path(str(tmp_path)), snapshot.SILVER.layout)
+    silver.append(frame(spark, SILVER, (silver_row("a", at(days=day)) for day in range(5))))
+    trend = dashboards.trend_5min(spark, str(tmp_path), as_of=at(days=4))
+    assert (values(trend, "window_start"), len(trend.inputFiles())) == ([at(days=3), at(days=4)], 2)
+
+
+@pytest.mark.parametrize("name", ["new_only_anti", "silver_projection", "ingest_run_ledger", "reading_provenance"])
+def test_a_join_with_silver_pushes_a_time_range_to_the_scan(spark, snapshots, name):
+    assert "LessThanOrEqual(timestamp," in physical_plan(ENTRY_POINTS[name](spark, snapshots["awkward"]))

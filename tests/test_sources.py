@@ -11,9 +11,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.instants import DAY, HOUR, SECOND
+from gaugehouse.layers.dead_letters import open_letters
 from gaugehouse.schemas import DOUBLE, INSTANT, LONG, MESSAGE, TEXT, schema_of
 from gaugehouse.session import BROADCAST_KEYS, scoped_settings
 from gaugehouse.sources import scratch
@@ -24,8 +26,9 @@ from gaugehouse.sources.lease import AlreadyRunning, exclusive
 from gaugehouse.sources.parquet_table import ParquetTable
 from gaugehouse.sources.pruning import fewer_ranges
 from gaugehouse.sources.tables import open_table
-from gaugehouse.sources.topics import KafkaTopic, from_kafka_records
-from tests.support import at, data_files, frame, physical_plan, silver_row, values
+from gaugehouse.sources.topics import KafkaTopic, as_letters, from_kafka_records
+from gaugehouse.streaming.runner import Batch
+from tests.support import at, data_files, frame, message, physical_plan, records, silver_row, values
 
 ROW = schema_of(time=INSTANT, name=TEXT, value=LONG)
 BY_DAY = Layout(ROW, ByDay("time"), key=["time", "name"], required=["time"])
@@ -58,7 +61,7 @@ def test_an_upsert_tells_null_from_empty_and_leaves_other_days_unwritten(spark,
     assert not list(tmp_path.glob("_staging*"))
 
 
-def test_the_next_writer_completes_an_upsert_that_stopped_halfway(spark, table, tmp_path, monkeypatch):
+def test_an_upsert_that_stopped_halfway_is_whole_to_readers_and_the_next_writer(spark, table, tmp_path, monkeypatch):
     def lose_the_day(*_):
         for file in data_files(tmp_path / "event_day=2025-10-30"):
             file.unlink()
@@ -67,6 +70,8 @@ def test_the_next_writer_completes_an_upsert_that_stopped_halfway(spark, table,
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(ParquetTable, "_write", lose_the_day)
         table.upsert(rows(spark, (0, None, 10)))
+    assert values(table.read(), "value") == [2, 3, 4, 10]
+    assert values(table.read(until=at(hours=1)), "value") == [2, 10]
     table.append(rows(spark, (1, "later", 20)))
     assert values(table.prepare().read(), "value") == [2, 3, 4, 10, 20]
 
@@ -157,14 +162,61 @@ def test_fewer_ranges_cover_everything_and_are_exact_when_they_can_be(points, at
     assert covered >= points if len(points) > at_most else covered == points
 
 
-def test_reading_recent_rows_does_not_open_old_files(spark, tmp_path):
+def test_recent_rows_are_found_without_older_folders_whatever_the_storage_clock_says(spark, tmp_path):
     silver, now = ParquetTable(spark, str(tmp_path), SILVER_LAYOUT), datetime.now(UTC)
-    silver.append(frame(spark, SILVER_LAYOUT.schema, [silver_row("old", _processed_at=now - DAY)]))
+    for name, hour, stamp in [("old", 0, now - DAY), ("new", 1, now)]:
+        silver.append(frame(spark, SILVER_LAYOUT.schema, [silver_row(name, at(hours=hour), _processed_at=stamp)]))
     for file in data_files(tmp_path):
-        file.write_bytes(b"unreadable on purpose")
         os.utime(file, (0, (now - DAY).timestamp()))
-    silver.append(frame(spark, SILVER_LAYOUT.schema, [silver_row("new", _processed_at=now)]))
-    assert values(silver.read_processed_since(now), "sensor_id") == ["new"]
+    recent = silver.read_processed_since(now)
+    assert (values(recent, "sensor_id"), len(recent.inputFiles())) == (["new"], 1)
+
+
+def test_a_table_keeps_its_short_folders_and_a_lookup_lists_only_its_own(spark, tmp_path):
+    ParquetTable(spark, str(tmp_path), BY_DAY.with_grain(minutes=2)).prepare()
+    table = ParquetTable(spark, str(tmp_path), BY_DAY)
+    table.append(rows(spark, *((minute / 60, "a", minute) for minute in range(-5, 70))))
+    assert len(table.read_around(rows(spark, (1, "a", 0))).inputFiles()) == 1
+    stretch = table.read(at(minutes=-1), at(minutes=3))
+    assert (values(stretch, "value"), len(stretch.inputFiles())) == ([-1, 0, 1, 2], 3)
+
+
+def test_a_table_of_the_built_in_catalog_is_changed_by_name_and_outlives_the_catalog(spark):
+    table = open_table(spark, "table:default.changing", BY_DAY)
+    table.append(rows(spark, (0, None, 1), (0, "a", 2), (24, "a", 3), (48, "a", 4)))
+    table.add_column("co2_ppm", DOUBLE)
+    table.upsert(rows(spark, (0, None, 10)).withColumn("co2_ppm", F.lit(400.0)))
+    table.delete_between(at(hours=48), None)
+    assert values(spark.table("changing"), "value", "co2_ppm") == [(2, None), (3, None), (10, 400.0)]
+    spark.sql("DROP TABLE changing")
+    second_day = open_table(spark, "table:changing", BY_DAY).read(since=at(hours=24))
+    assert values(second_day, "value") == [3]
+    assert "PartitionFilters" in physical_plan(second_day)
+
+
+def test_a_catalog_upsert_sends_its_rows_with_the_merge_statement(spark, monkeypatch):
+    table, calls = CatalogTable(spark, "lake.readings", BY_DAY), []
+    monkeypatch.setattr(CatalogTable, "exists", lambda _: True)
+    monkeypatch.setattr(CatalogTable, "schema", ROW)
+    monkeypatch.setattr(spark, "sql", lambda text, changes: calls.append((text, values(changes, "value"))))
+    table.upsert(rows(spark, (0, "a", 1)))
+    assert calls == [(table.merge_statement(), [1])]
+
+
+def test_letters_sent_to_kafka_again_are_read_once_but_true_repeats_stay(spark, monkeypatch):
+    sent = []
+
+    def record(writer, **options):
+        assert options == {"format": "kafka", "mode": "append", "kafka.bootstrap.servers": "one:9092", "topic": "dead"}
+        sent.extend(records(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    letters = frame(spark, "key string, value string", [{"key": "", "value": text} for text in "aab"])
+    for _ in range(2):
+        open_letters(spark, "kafka://one:9092/dead").publish(letters, Batch("stream", 0))
+    topic = [message(offset, row["value"], msg_key=row["key"].encode()) for offset, row in enumerate(sent)]
+    keyless = [message(offset, "c") for offset in (8, 9)]
+    assert values(as_letters(frame(spark, MESSAGE, topic + keyless)), "msg_value") == list("aabcc")
 
 
 def test_catalog_statements_are_valid_spark_sql(spark):

@@ -1,6 +1,7 @@
 """Streaming results do not depend on arrival order, batch boundaries, restarts or retries."""
 
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -9,33 +10,33 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse import crosscheck
-from gaugehouse.functions.instants import HOUR
+from gaugehouse.functions.instants import HOUR, SECOND
 from gaugehouse.layers.gold import roll_up
 from gaugehouse.layers.quarantine import QUARANTINE, start_quarantine
 from gaugehouse.plans import always_on
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.schemas import GOLD, MESSAGE, SILVER
-from gaugehouse.session import scoped_settings
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import Feed
-from gaugehouse.streaming.clean_stream import DELIVERED_READING, start_clean_stream, stream_dedup_readings
+from gaugehouse.streaming.clean_stream import clean_readings, start_clean_stream, stream_dedup_readings
 from gaugehouse.streaming.downtime import DowntimeAlerts
 from gaugehouse.streaming.gold_stream import start_final_metrics
 from gaugehouse.streaming.heavy_senders import senders_table, start_heavy_senders
 from gaugehouse.streaming.latest_state import start_latest_state, state_table
 from gaugehouse.streaming.layer_latency import LayerLatency
 from gaugehouse.streaming.limit_alerts import LIMIT_ALERT, start_limit_alerts
-from gaugehouse.streaming.live_metrics import LiveMetrics
 from gaugehouse.streaming.malfunctions import malfunction_view
-from gaugehouse.streaming.runner import StreamRun
+from gaugehouse.streaming.runner import Batch, StreamRun
 from gaugehouse.streaming.sessions import ReportingSessions
 from gaugehouse.streaming.sliding_metrics import sliding_metrics_view
 from tests.support import (
     arrow_table,
     assert_same_rows,
     at,
+    data_files,
     event,
     forget_last_commit,
+    frame,
     message,
     query,
     records,
@@ -174,17 +175,33 @@ def test_the_clean_stream_has_one_valid_copy_of_every_reading(spark, snapshots,
 
 
 def test_the_clean_stream_remembers_across_a_restart_and_forgets_after_retention(spark, tmp_path, topic, run):
-    def take(*messages: dict) -> int:
+    output = clean_readings(spark, str(tmp_path / "out"))
+
+    def take(*messages: dict) -> list:
         deliver(topic, *messages)
-        job = start_clean_stream(topic.stream(), str(tmp_path / "out"), run, retention=HOUR)
-        job.awaitTermination()
-        return sum(state.numRowsTotal for state in job.lastProgress.stateOperators)
+        start_clean_stream(topic.stream(), output, run, retention=HOUR).awaitTermination()
+        return values(output.read(), "sensor_id", "ph")
+
+    assert take(message(0, event("a", ph=15.0)), message(1, event("a"))) == [("a", 7.0)]
+    forget_last_commit(tmp_path / "checkpoint")
+    assert take(message(2, event("a")), message(3, event("b", at(days=-900)))) == [("a", 7.0), ("b", 7.0)]
+    assert take(message(4, event("a", ph=8.0), msg_time=at(hours=5))) == [("a", 7.0), ("a", 8.0), ("b", 7.0)]
+
 
-    held_for_one = take(message(0, event("a", ph=15.0)), message(1, event("a")))
-    held_later = take(message(2, event("a")), message(3, event("b", at(days=-900)), msg_time=at(hours=5)))
-    written = Feed(spark, str(tmp_path / "out"), DELIVERED_READING).read()
-    assert values(written, "sensor_id", "ph") == [("a", 7.0), ("b", 7.0)]
-    assert held_later == held_for_one
+def test_a_message_from_the_future_makes_the_clean_stream_lose_nothing(spark, tmp_path, topic, run):
+    output = clean_readings(spark, str(tmp_path / "out"))
+    for offset, sent in enumerate([at(days=8), at(), at(minutes=1)]):
+        deliver(topic, message(offset, event(f"s{offset}"), msg_time=sent))
+        start_clean_stream(topic.stream(), output, run).awaitTermination()
+    assert values(output.read(), "sensor_id") == ["s0", "s1", "s2"]
+
+
+def test_a_ledger_does_not_grow_with_the_batches_of_a_period(spark, tmp_path):
+    view = sliding_metrics_view(spark, str(tmp_path))
+    for number in range(4):
+        view.update(frame(spark, SILVER, [silver_row("a", at(minutes=10, seconds=number))]), Batch("stream", number))
+    assert [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "ledger")] == [1]
+    assert values(view.read(), "event_count") == [4] * 5
 
 
 def test_open_minutes_survive_a_restart_and_closed_ones_hold_no_state(spark, tmp_path, run):
@@ -212,27 +229,20 @@ def test_heavy_senders_are_found_among_far_more_keys_than_counters(spark, tmp_pa
     assert job.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_live_metrics_count_a_repeated_batch_once(spark, tmp_path, topic, run):
-    live = LiveMetrics(spark, str(tmp_path / "live"))
-    deliver(topic, message(0, event("a")))
-    # Without the empty batch that advances the watermark, the last batch is the one with the data.
-    with scoped_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        live.start(topic.stream(), run).awaitTermination()
-        forget_last_commit(tmp_path / "checkpoint")
-        live.start(topic.stream(), run).awaitTermination()
-    assert values(live.read(), "event_count") == [1]
-
-
 def test_the_always_on_mode_updates_every_layer_while_it_runs(spark, tmp_path, topic):
-    lake, live = Lake.under(spark, str(tmp_path / "lake")), LiveMetrics(spark, str(tmp_path / "live"))
+    lake = Lake.under(spark, str(tmp_path / "lake"), folder_minutes=always_on.FOLDER_MINUTES)
     first = [event("a"), event("a", ph=15.0), event("future", at(days=4000))]
     second = [event("a"), event("a", at(seconds=1), temperature=20.25), event("late", at(days=-9))]
-    with always_on.running(topic.stream(), lake, live) as stages:
+    with always_on.running(topic.stream(), lake, refresh_every=2 * SECOND) as stages:
         for events in (first, second):
+            before, deadline = lake.bookmark.load(), time.monotonic() + 120
             deliver(topic, *(message(offset, body) for offset, body in enumerate(events)))
             for stage in stages.values():
                 stage.processAllAvailable()
-            assert_same_rows(live.read().drop("_processed_at"), roll_up(lake.silver.read()))
+            while (now := lake.bookmark.load()) == before or now[1] < 2:
+                assert time.monotonic() < deadline
+                time.sleep(0.2)
+            assert_same_rows(lake.gold.read().drop("_processed_at"), roll_up(lake.silver.read()))
     assert [layer.read().count() for layer in (lake.bronze, lake.silver, lake.letters)] == [6, 4, 1]
-    assert values(live.read(since=at()), "sensor_id", "avg_temperature") == [("a", 20.13), ("future", 20.0)]
+    assert values(lake.live_metrics(since=at()), "sensor_id", "avg_temperature") == [("a", 20.13), ("future", 20.0)]
     assert not spark.streams.active
