@@ -41,7 +41,7 @@ class SnapshotTable:
         return bool(spark.conf.get(self.address_setting, None)) or Folder(spark, self.path(data_dir)).exists()
 
     def open(self, spark: SparkSession, data_dir: str) -> Readable:
-        """A layer, for reading a part of it. Of a partitioned one, only the folders needed are listed."""
+        """A layer with any columns that it has gained. A read of a time range lists only the folders needed."""
         return self._table(spark, data_dir) or Unpartitioned(self.read(spark, data_dir), self.layout.partitions.time)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +100,6 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Make each table that the snapshot has a temporary view of its name, for use from SQL."""
     present = [table for table in TABLES if table.exists(spark, data_dir)]
     for table in present:
-        table.read(spark, data_dir).createOrReplaceTempView(table.name)
+        rows = table.open(spark, data_dir).read() if table.layout else table.read(spark, data_dir)
+        rows.createOrReplaceTempView(table.name)
     return [table.name for table in present]
