@@ -32,9 +32,9 @@ THRESHOLD = 0.3
 _CUE_LENGTHS = range(4, 10)
 # Turns the bytes of ASCII punctuation and control characters into spaces.
 _WITHOUT_PUNCTUATION = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
-# The log-odds of a sentence without cues, at the start of training and at its end. The last is low
-# enough for 100,000 harmless sentences to stay under the threshold.
-_FIRST_BIAS, _BIAS = -5.0, -13.0
+# The log-odds of a text without cues, at the start of training and from its middle on.
+_FIRST_BIAS, _BIAS = -2.0, -4.0
+_MOST_DILUTION = 256
 # In training, the chance of a toxic label that no sentence accounts for.
 _LEAK = 0.005
 _RESULT = "score double, predicted int, offending array<struct<start: long, sentence: string, score: double>>"
@@ -106,11 +106,23 @@ def _cues_in(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries[found.is_valid().to_numpy(zero_copy_only=False)], found.drop_null().to_numpy()
 
 
+def _hazards(bias: float, n_sentences: np.ndarray, evidence: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """``-log(1 - p)`` of sentences that are each one of ``n_sentences``, and its slope in their evidence.
+
+    A text's sentences share its prior odds, so length alone adds nothing. Evidence is diluted likewise,
+    but only up to a point, or a long enough text could hide anything.
+    """
+    shared, least = (bias - np.log(np.clip(n_sentences, 1, most)) for most in (None, _MOST_DILUTION))
+    raised = np.logaddexp(0, least + evidence)
+    return np.logaddexp(0, shared) + (raised - np.logaddexp(0, least)), -np.expm1(-raised)
+
+
 def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
     sentences, owners, words = _sentences(texts)
     entries, cues = _cues_in(words, model.cues)
-    log_odds = _BIAS + words.totals(sums(entries, model.weights[cues], len(words.vocabulary)))
-    hazards = np.logaddexp(0, log_odds) * (words.counts() > 0)
+    evidence = words.totals(sums(entries, model.weights[cues], len(words.vocabulary)))
+    worded = words.counts() > 0
+    hazards = _hazards(_BIAS, np.bincount(owners[worded], minlength=len(texts))[owners], evidence)[0] * worded
     sentence_scores, scores = -np.expm1(-hazards), -np.expm1(-sums(owners, hazards, len(texts)))
 
     worst = np.zeros(len(texts))
@@ -172,7 +184,7 @@ def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int, steps: int = 300, penalty: float = 0.5) -> np.ndarray:
+def _fit_noisy_or(bags: pa.Table, n_cues: int, steps: int = 300, penalty: float = 0.25) -> np.ndarray:
     """The cue weights that make the labels likeliest, under an L1 ``penalty`` and never negative.
 
     The bias sinks during the first half of the steps. While it is high every sentence shares in the
@@ -183,15 +195,16 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int, steps: int = 300, penalty: float
     sentences = pc.list_parent_indices(nested.flatten()).to_numpy()
     cues = nested.flatten().flatten().to_numpy().astype(np.intp)
     toxic = bags["label"].to_numpy() == 1
-    uncued = bags["n_sentences"].to_numpy() - pc.list_value_length(nested).to_numpy()
+    n_sentences = bags["n_sentences"].to_numpy()
+    uncued = n_sentences - pc.list_value_length(nested).to_numpy()
 
     weights, momentum, scale = np.zeros((3, n_cues))
     for step in range(1, steps + 1):
         bias = np.interp(step, [1, steps / 2], [_FIRST_BIAS, _BIAS])
-        hazards = np.logaddexp(0, bias + sums(sentences, weights[cues], len(documents)))
-        totals = sums(documents, hazards, len(toxic)) + uncued * np.logaddexp(0, bias) + _LEAK
+        hazards, rises = _hazards(bias, n_sentences[documents], sums(sentences, weights[cues], len(documents)))
+        totals = sums(documents, hazards, len(toxic)) + uncued * _hazards(bias, n_sentences, 0)[0] + _LEAK
         slopes = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        gradient = sums(cues, (slopes[documents] * -np.expm1(-hazards))[sentences], n_cues) + penalty
+        gradient = sums(cues, (slopes[documents] * rises)[sentences], n_cues) + penalty
         momentum += 0.2 * (gradient - momentum)
         scale += max(0.05, 1 / step) * (gradient**2 - scale)
         weights = np.maximum(0, weights - 0.3 * (1 - step / steps) * momentum / (np.sqrt(scale) + penalty))

@@ -42,8 +42,9 @@ def test_unseen_documents_are_told_apart_and_their_offending_sentences_located(s
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     parts = ["Ba zork de.", "Quax fi!", "Go hu orka"]
-    *scores, whole = (row["score"] for row in by_id(score_toxicity(corpus(spark, [*parts, "\n".join(parts)]), model)))
-    assert whole == pytest.approx(1 - math.prod(1 - score for score in scores))
+    (row,) = by_id(score_toxicity(corpus(spark, ["\n".join(parts)]), model, threshold=0))
+    assert [found["sentence"] for found in row["offending"]] == parts
+    assert row["score"] == pytest.approx(1 - math.prod(1 - found["score"] for found in row["offending"]))
 
 
 def test_length_alone_is_not_toxic_but_the_end_of_a_long_text_counts(spark, model):
@@ -63,7 +64,7 @@ def test_odd_texts_are_harmless(spark, model):
 def test_any_labels_give_scores_between_0_and_1(spark, labels):
     docs = corpus(spark, ODD_TEXTS)
     scores = [row["score"] for row in by_id(score_toxicity(docs, train_toxicity(docs, label_frame(spark, labels))))]
-    assert all(0 <= score <= (1 if 1 in labels else 0.001) for score in scores)
+    assert all(0 <= score <= (1 if 1 in labels else math.exp(-4)) for score in scores)
 
 
 def test_held_out_documents_of_the_sample_are_classified_well(spark, sample):
