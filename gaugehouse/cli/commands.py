@@ -76,11 +76,13 @@ def run_live(
     limit: Sequence[InRange] = (),
     batch_limit: int | None = None,
     folder_minutes: int = always_on.FOLDER_MINUTES,
+    merge_after: timedelta | None = None,
 ) -> None:
     """Keep ingestion, cleaning and gold running until one of them stops."""
     lake = Lake.under(spark, root, silver, gold, letters, measure, bronze_table, folder_minutes)
     _add_all(lake.gold, metric)
-    with always_on.running(message_stream(spark, source, batch_limit), lake, chosen_rules(strict, limit)):
+    messages, rules = message_stream(spark, source, batch_limit), chosen_rules(strict, limit)
+    with always_on.running(messages, lake, rules, merge_after=merge_after):
         spark.streams.awaitAnyTermination()
 
 

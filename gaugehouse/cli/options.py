@@ -127,6 +127,7 @@ OPTIONS = {
     "batch_limit": {"type": int, "help": "the most Kafka messages, or topic files, in one micro-batch"},
     "batch_files": {"type": int, "help": "the most bronze or silver files in one micro-batch"},
     "every": {**_DURATION, "help": "stay on and start a batch at this interval"},
+    "merge_after": {**_DURATION, "help": "merge silver's small files once they are so old; not beside a watch job"},
     "window": {**_DURATION, "help": "the length of a gold window"},
     "since": {**_MOMENT, "help": "the first reading time to replay"},
     "ingested_since": {**_MOMENT, "help": "leave out the ingestion runs before this moment"},

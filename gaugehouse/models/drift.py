@@ -122,9 +122,9 @@ def _alternate_in_place(cells: DataFrame, passes: int) -> DataFrame:
 
 
 def _alternate_with_joins(cells: DataFrame, passes: int) -> DataFrame:
-    biased = cells.withColumn("bias", F.lit(0.0))
+    biased, biases = cells.withColumn("bias", F.lit(0.0)), None
     for _ in range(passes):
         levels = biased.groupBy(_LEVEL_KEY).agg(_mean_without("bias").alias("level"))
-        biases = materialize(_biases(cells.join(levels, _LEVEL_KEY)))
+        biases = materialize(_biases(cells.join(levels, _LEVEL_KEY)), superseding=biases)
         biased = cells.join(biases, _BIAS_KEY)
     return biases

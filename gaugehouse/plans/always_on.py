@@ -4,19 +4,20 @@ import logging
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.instants import SECOND
+from gaugehouse.functions.instants import SECOND, period_start
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.bronze import start_ingestion
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.lease import exclusive
 from gaugehouse.sources.scratch import scratch_folder
+from gaugehouse.sources.tables import widen
 from gaugehouse.streaming.runner import Batch, StreamRun
 
 log = logging.getLogger(__name__)
@@ -48,14 +49,25 @@ def running(
     rules: RuleSet = BASIC_RULES,
     every: timedelta = SECOND / 2,
     refresh_every: timedelta = 30 * SECOND,
+    merge_after: timedelta | None = None,
 ) -> Iterator[dict[str, StreamingQuery]]:
     """Keep all stages on for the block, and yield the queries of ingestion and cleaning by name.
 
     Stored gold is refreshed at each ``refresh_every`` and after the block. Dashboards need not wait for
     that: ``Lake.live_metrics`` has a reading as soon as silver has it. Progress and lease are those of
     the scheduled run, so a deployment can switch between the two modes.
+
+    With ``merge_after``, cleaning pauses once in that time to merge the files of silver's folders that
+    are so old. A stream that follows silver would see their rows again, so this is off by default.
     """
-    refreshing, stopping = Lock(), Event()
+    refreshing, stopping, merged_until = Lock(), Event(), None
+
+    def clean(rows: DataFrame, batch: Batch) -> None:
+        nonlocal merged_until
+        lake.cleaning(rules).process(rows, batch)
+        if merge_after and (until := period_start(datetime.now(UTC) - merge_after, merge_after)) != merged_until:
+            lake.silver.merge_small_files(merged_until, until)
+            merged_until = until
 
     def refresh(_: DataFrame, __: Batch) -> None:
         with refreshing:
@@ -70,9 +82,10 @@ def running(
     ticks = messages.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
     stages = {
         "bronze": lambda run: start_ingestion(messages, lake.bronze, run),
-        "silver": lambda run: lake.cleaning(rules).start(lake.bronze.stream(), run),
+        "silver": lambda run: run.to_handler(lake.bronze.stream(), clean),
     }
     with exclusive(lake.progress):
+        widen(lake.silver, lake.bronze.schema)
         with ExitStack() as started:
             queries = {}
             for name, start in stages.items():

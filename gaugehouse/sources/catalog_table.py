@@ -88,6 +88,9 @@ class CatalogTable:
         """Delete the rows from ``since`` to before ``until``; an open end is ``None``."""
         self.spark.sql(self.prepare().delete_statement(since, until))
 
+    def merge_small_files(self, since: datetime | None, until: datetime) -> None:
+        raise NotImplementedError(f"{self.name} is compacted by its own table format")
+
     def create_statement(self) -> str:
         """The statement that creates the table from its layout."""
         columns = ", ".join(

@@ -38,11 +38,11 @@ class Folder:
     def has_folder(self, name: str) -> bool:
         return self._fs.isDirectory(self._child(name))
 
-    def find(self, pattern: str) -> list[str]:
-        """The relative paths that match a glob pattern, sorted."""
+    def find(self, pattern: str, max_bytes: int | None = None) -> list[str]:
+        """The relative paths that match a glob pattern and are no larger than ``max_bytes``, sorted."""
         depth = pattern.count("/") + 1
         matches = self._fs.globStatus(self._child(pattern)) or []
-        paths = (match.getPath().toString() for match in matches)
+        paths = (match.getPath().toString() for match in matches if max_bytes is None or match.getLen() <= max_bytes)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_text(self, name: str) -> str | None:
@@ -60,11 +60,9 @@ class Folder:
         if self.has_file(name) or not self._fs.rename(draft, self._child(name)):
             self._rename_over(draft, self._child(name))
 
-    def session_folder(self, prefix: str) -> "Folder":
+    def session_folder(self, prefix: str) -> "SessionFolder":
         """A new subfolder that is removed when the Spark application ends."""
-        folder = self._new_subfolder(prefix)
-        self._fs.deleteOnExit(folder._root)
-        return folder
+        return SessionFolder(self, prefix)
 
     @contextmanager
     def working_folder(self, prefix: str, keep_with: str | None = None) -> Iterator["Folder"]:
@@ -94,3 +92,14 @@ class Folder:
 
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self / name)
+
+
+class SessionFolder(Folder):
+    """A folder that this application has made for itself, and so may remove."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, parent / f"{prefix}-{uuid4().hex}")
+        self.create()._fs.deleteOnExit(self._root)
+
+    def remove_early(self) -> None:
+        self._fs.delete(self._root, True)

@@ -2,6 +2,7 @@
 
 import json
 import secrets
+from collections import Counter
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
 from datetime import datetime
@@ -20,6 +21,7 @@ from gaugehouse.sources.pruning import Footprint, Same
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+_SMALL_FILE_BYTES = 8 << 20
 _SCHEMA_FILE = "_schema.json"
 _GRAIN_FILE = "_grain.json"
 _STAMPS_FILE = "_stamps.json"
@@ -206,6 +208,17 @@ class ParquetTable:
         if touched:
             self._rewrite(self._read(touched).where(~doomed), may_empty=touched)
 
+    def merge_small_files(self, since: datetime | None, until: datetime, most_files: int = 8) -> None:
+        """Rewrite the partitions that end by ``until`` and have over ``most_files`` small files."""
+        depth, still_open = len(self.layout.partitions.types), self.layout.partitions.folder_at(until)
+        files = Counter(
+            file.rpartition("/")[0]
+            for folder in self.prepare()._folders_between(since, until)
+            for file in self.folder.find(folder + "/*" * (depth - folder.count("/")), max_bytes=_SMALL_FILE_BYTES)
+        )
+        if crowded := [folder for folder, count in files.items() if count > most_files and folder != still_open]:
+            self._rewrite(self._read(crowded), may_empty=())
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return self.layout.conform(rows, self.schema)
 

@@ -1,14 +1,21 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.session import PARQUET_SETTINGS, runs_locally, scoped_settings
-from gaugehouse.sources.files import Folder
+from gaugehouse.sources.files import Folder, SessionFolder
 
+log = logging.getLogger(__name__)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+_FOLDERS: WeakKeyDictionary[DataFrame, SessionFolder] = WeakKeyDictionary()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> SessionFolder:
     """A new folder that every executor can reach. It lasts as long as the application."""
     return Folder(spark, _shared_root(spark)).session_folder(f"gaugehouse-{purpose}")
 
@@ -18,13 +25,19 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
     return Folder(spark, path) if path else scratch_folder(spark, purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the real
-    size, so the result is broadcast in a join exactly when it is small enough.
+    size, so the result is broadcast in a join exactly when it is small enough. A loop passes its
+    previous step as ``superseding``: if this function made that table, it is removed afterwards.
     """
-    return save(rows, scratch_folder(rows.sparkSession, "step") / "rows")
+    folder = scratch_folder(rows.sparkSession, "step")
+    stored = save(rows, folder / "rows")
+    _FOLDERS[stored] = folder
+    if superseding is not None and superseding in _FOLDERS:
+        _FOLDERS.pop(superseding).remove_early()
+    return stored
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -38,8 +51,15 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
+        if not runs_locally(spark) and Folder(spark, root).is_local:
+            _warn_of_local_root(root)
         return root
     if not runs_locally(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugehouse-"))
     return context.getCheckpointDir()
+
+
+@cache
+def _warn_of_local_root(root: str) -> None:
+    log.warning("spark.checkpoint.dir is the local path %s; every executor must have it mounted", root)

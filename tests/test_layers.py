@@ -134,7 +134,7 @@ def test_a_refresh_catches_the_rest_of_an_append_it_saw_in_part(lake, tmp_path):
 
 
 def test_a_failed_stage_stops_the_run_and_the_next_run_carries_on(lake, topic, monkeypatch):
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("the disk is full")
 
     deliver(topic, message(0, event("a")), message(1, event("a", ph=99.0)))

@@ -153,7 +153,8 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, snapsho
     operators = Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
     assert operators["Exchange"] == shuffles
     assert not [name for name in operators if re.search("Python|Pandas|Cartesian|NestedLoop", name)]
-    assert plan.count("from_json(StructField") <= 1
+    # Every payload is parsed once, and only a doubtful one once more in its tagged form.
+    assert plan.count("from_json(StructField") - ("THEN from_json(StructField(|" in plan) <= 1
 
 
 def test_a_sensor_that_falls_silent_just_as_an_outage_ends_is_not_part_of_it(spark):

@@ -279,3 +279,21 @@ def test_the_lease_of_a_killed_run_expires(spark, tmp_path, left: timedelta, is_
 def test_scratch_tables_lie_in_the_shared_folder_of_the_session(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_superseded_step_is_removed_but_no_other_table_is(spark, table, tmp_path):
+    given, files = table.read(), data_files(tmp_path)
+    first = scratch.materialize(given, superseding=given)
+    second = scratch.materialize(first, superseding=first)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in first.inputFiles())
+    assert (data_files(tmp_path), second.count()) == (files, 4)
+
+
+def test_merging_small_files_leaves_the_rows_and_the_other_folders_alone(spark, table, tmp_path):
+    for value in (5, 6):
+        table.append(rows(spark, (value, "b", value), (24 + value, "b", 0)))
+    second_day = data_files(tmp_path / "event_day=2025-10-31")
+    table.merge_small_files(None, at(hours=36), most_files=2)
+    assert len(data_files(tmp_path / "event_day=2025-10-30")) == 1
+    assert data_files(tmp_path / "event_day=2025-10-31") == second_day
+    assert values(table.read(), "value") == [0, 0, 1, 2, 3, 4, 5, 6]

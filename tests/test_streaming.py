@@ -233,7 +233,7 @@ def test_the_always_on_mode_updates_every_layer_while_it_runs(spark, tmp_path, t
     lake = Lake.under(spark, str(tmp_path / "lake"), folder_minutes=always_on.FOLDER_MINUTES)
     first = [event("a"), event("a", ph=15.0), event("future", at(days=4000))]
     second = [event("a"), event("a", at(seconds=1), temperature=20.25), event("late", at(days=-9))]
-    with always_on.running(topic.stream(), lake, refresh_every=2 * SECOND) as stages:
+    with always_on.running(topic.stream(), lake, refresh_every=2 * SECOND, merge_after=HOUR) as stages:
         for events in (first, second):
             before, deadline = lake.bookmark.load(), time.monotonic() + 120
             deliver(topic, *(message(offset, body) for offset, body in enumerate(events)))
