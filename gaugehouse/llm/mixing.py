@@ -125,8 +125,10 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> Da
     newton = tilt - F.try_divide(excess, F.col("curvature"))
     step = F.when(~unsettled, tilt).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
 
+    measured = None
     for _ in range(_MAX_STEPS):
-        measured = materialize(histogram.join(state, "group").groupBy(state.columns).agg(gradient, curvature))
+        per_source = histogram.join(state, "group").groupBy(state.columns)
+        measured = materialize(per_source.agg(gradient, curvature), superseding=measured)
         if measured.where(unsettled).isEmpty():
             return measured
         state = measured.withColumns(narrowed).withColumn("tilt", step).select(state.columns)
