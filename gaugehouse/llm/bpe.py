@@ -154,7 +154,8 @@ def decoded_text(token_ids: Column | str, tokenizer: ByteBpe) -> Column:
 
 def _leaves(trees: DataFrame, depth: int) -> DataFrame:
     text = whole_text("row.text")
-    part = F.format_string("(?s).{1,%d}", F.ceil(F.char_length(text) / 2**depth))
+    # A possessive repeat is a loop, while a greedy one recurses wherever characters differ in width.
+    part = F.format_string("(?s).{1,%d}+", F.ceil(F.char_length(text) / 2**depth))
     return trees.select("tree", F.posexplode(F.regexp_extract_all(text, part, 0)).alias("node", "text"))
 
 

@@ -42,6 +42,7 @@ def test_trees_of_any_depth_give_the_ids_of_the_whole_text_and_decode_to_it(spar
     rng = random.Random(1)
     fragile = ["".join(rng.choices(FRAGILE, k=size)) for size in (5, 300, 700, 5000)]
     texts = [*ODD_TEXTS, *fragile, prose(rng, 900), "b" + "a" * 9001, "7" * 5003, "漢字🙂" * 999, " " * 3001 + "x"]
+    texts.append("a🙂" * 32_000)
     encoded = encode_texts(corpus(spark, texts), ours, leaf_chars)
     rows = by_id(encoded.withColumn("decoded", decoded_text("token_ids", ours)))
     assert [row["token_ids"] for row in rows] == [ids_of(library, text) for text in texts]
