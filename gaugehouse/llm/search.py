@@ -6,7 +6,7 @@ caps their scores: ``q.x = (|q|^2 + |x|^2 - |q - x|^2) / 2``. A query starts at
 and expands from there, skipping every annulus and pivot whose cap is under its k-th best score so far.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import isqrt
@@ -17,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.batches import lists_of, struct_of
+from gaugehouse.llm.batches import lists_of, slices, struct_of
 from gaugehouse.llm.corpus import bounded_sample, with_fields
 from gaugehouse.sources.scratch import materialize
 
 _LONG = np.iinfo(np.int64)
 _ANNULUS = 512
-_QUERIES_AT_ONCE = 1024
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -115,26 +115,31 @@ def _each_of(parts: np.ndarray) -> Column:
     return F.explode(F.sequence(F.lit(0), _of_pivot(parts) - 1))
 
 
+def _in_steps(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """``compute`` on a few rows at a time, since it builds a matrix of rows by pivots."""
+    parts = slices(np.zeros(len(columns[0]), int), _ROWS_AT_ONCE)
+    return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+
+
 def _keyed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    @F.arrow_udf("pivot int, radius double, square double")
-    def key(column: pa.Array) -> pa.Array:
+    def keys(column: pa.Array) -> pa.Array:
         points = _matrix(column).astype(float)
         distances = _distances(points, pivots)
         nearest = distances.argmin(axis=1).astype(np.int32)
         return struct_of(pivot=nearest, radius=distances.min(axis=1), square=_squares(points))
 
+    key = F.arrow_udf(lambda column: _in_steps(keys, column), "pivot int, radius double, square double")
     return with_fields(vectors.select("vec_id", "vector"), key("vector"))
 
 
 def _pivots_in_reach(pivots: np.ndarray, extents: np.ndarray) -> Column:
-    @F.arrow_udf("array<int>")
     def in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
         points = _matrix(vectors).astype(float)
         caps = _score_caps(points, _distances(points, pivots), extents)
         owners, reached = np.nonzero(caps >= floors.to_numpy()[:, None])
         return lists_of(reached.astype(np.int32), owners, len(points))
 
-    return in_reach("vector", "floor")
+    return F.arrow_udf(lambda *columns: _in_steps(in_reach, *columns), "array<int>")("vector", "floor")
 
 
 def _visit(index: PivotIndex, visits: DataFrame, k: int, block_size: int) -> DataFrame:
@@ -145,7 +150,8 @@ def _visit(index: PivotIndex, visits: DataFrame, k: int, block_size: int) -> Dat
     blocks, pivots = _parts(visitors / index.lanes, block_size), index.pivots
     tile = ["pivot", "lane", "block"]
     asking = visits.withColumn("block", _share("query_id", blocks)).select(*tile, "query_id", "vector", "floor")
-    stored = index.entries.withColumn("lane", _share("vec_id", index.lanes)).withColumn("block", _each_of(blocks))
+    visited = index.entries.where(_of_pivot(visitors > 0))
+    stored = visited.withColumn("lane", _share("vec_id", index.lanes)).withColumn("block", _each_of(blocks))
 
     def search(queries: pa.Table, entries: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]
@@ -165,7 +171,7 @@ def _search_lane(queries: pa.Table, entries: pa.Table, pivot: np.ndarray, k: int
     annuli = [slice(start, start + _ANNULUS) for start in range(0, len(ids), _ANNULUS)]
     extents = np.array([(radii[ring][0], radii[ring][-1], squares[ring].max()) for ring in annuli])
 
-    for batch in queries.to_batches(_QUERIES_AT_ONCE):
+    for batch in queries.to_batches(_ROWS_AT_ONCE):
         asking, points = batch["query_id"].to_numpy(), _matrix(batch["vector"])
         floors, best = batch["floor"].to_numpy().copy(), np.zeros((3, 0), np.int64)
         distances = _distances(points.astype(float), pivot)
