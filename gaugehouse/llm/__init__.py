@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models: filters, deduplication, mixing and encoding.
 
-The operators take a DataFrame with a ``doc_id`` and a ``text``. They share these conventions:
+The operators take a DataFrame with an integer ``doc_id`` and a ``text``. They share these conventions:
 
 - A word is a run of characters other than ASCII white space. A null text counts as an empty one.
 - Every text is processed whole, however long it is.

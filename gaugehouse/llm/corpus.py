@@ -90,7 +90,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     rows = texts.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text().alias("text"), "label")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = materialize(rows.where(F.octet_length("text") <= max_bytes).distinct().repartition(tasks))
-    sizes = sorted(sample.select("draw", F.octet_length("text")).collect())
-    running = accumulate(size for _, size in sizes[:max_documents])
+    sizes = sample.select("draw", F.octet_length("text")).orderBy("draw").limit(max_documents).collect()
+    running = accumulate(size for _, size in sizes)
     fitting = sum(total <= max_bytes for total in running)
     return sample.where(F.col("draw") <= sizes[fitting - 1][0]) if fitting else sample

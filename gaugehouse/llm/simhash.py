@@ -61,7 +61,7 @@ def near_duplicate_groups(
     """
     prints = materialize(docs.select(*identity(), fingerprint("text", shingle_words).alias("fingerprint")))
     named = prints.where(F.col("doc_id").isNotNull())
-    firsts = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    firsts = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")))
     roots = connected_components(materialize(spanning_links(firsts, max_distance)))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node")).alias("component_id")
     return prints.join(firsts.join(roots, "node", "left"), "fingerprint", "left").select(*prints.columns, component)

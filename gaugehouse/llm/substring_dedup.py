@@ -63,7 +63,7 @@ def find_repeats(
     """
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must be positive and at most min_words")
-    named = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    named = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     texts = named.select(*identity(), whole_text().alias("text"))
     anchors = materialize(texts.mapInArrow(partial(_winnow, min_words, anchor_words), _ANCHOR))
 

@@ -54,7 +54,7 @@ STEPS = OPERATORS | dict(corpus_pipeline.STAGES)
 def results(side_by_side, sample):
     def run(session, case):
         docs = frame(session, DOCUMENTS, AWKWARD)
-        cluttered = docs.withColumns({name: F.lit("mine") for name in CLASHING})
+        cluttered = docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")) | {"doc_id": F.col("doc_id").cast("int")})
         return [STEPS[case](session, table, sample).toArrow() for table in (docs, cluttered, docs.limit(0))]
 
     return side_by_side(run)
