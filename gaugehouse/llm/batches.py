@@ -34,15 +34,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES)
         yield from (batch[part] for part in slices(pc.binary_length(batch["text"]).to_numpy(), budget))
 
 
-def over_texts(
-    compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, budget: int = SLICE_BYTES
-) -> Column:
+def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
     """The column that ``compute`` gives for the texts. No other column leaves the JVM."""
 
     @F.arrow_udf(returns)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (compute(texts[part]) for part in slices(pc.binary_length(texts).to_numpy(), budget))
+            yield from (compute(texts[part]) for part in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES))
 
     # The mark keeps the optimizer from computing the result again for each use of it.
     return in_slices.asNondeterministic()(whole_text(text))

@@ -6,26 +6,25 @@ a window that grows until it agrees with both sides. The ids are exactly those o
 """
 
 import json
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from gaugehouse.llm.batches import offsets_of, over_texts, slices, text_bytes, texts_between, whole_text
+from gaugehouse.llm.batches import SLICE_BYTES, offsets_of, over_texts, slices, text_bytes, texts_between, whole_text
 from gaugehouse.session import over_all_tasks
 from gaugehouse.sources.scratch import materialize
 
-# Larger slices repeat more words, and a repeated word is encoded once.
-_SLICE_BYTES = 2 << 20
+# How byte-level tokenizers split a text before merging. White space is taken in strides of 256, which
+# changes no match but keeps a run of millions from exhausting the regex engine's stack.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
 # The tokens on each side of a join in the first window. Half of them span at least 32 characters,
 # which is further than the splitting pattern or a special token reaches.
 _FIRST_WINDOW = 256
@@ -34,16 +33,15 @@ _LONGEST_SPECIAL_TOKEN = 16
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A tokenizer file's ``definition``, and the bytes that each id stands for."""
+    """The bytes that each id stands for, in the order of merging, and the ids of the special tokens."""
 
-    definition: str
     spellings: pa.Array
+    specials: dict[str, int]
 
     @classmethod
     def load(cls, path: str | Path) -> "ByteBpe":
         """Read a file of the tokenizers library. Executors get its content, so they need no copy."""
-        definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(definition)
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_lossless_byte_bpe(settings):
             raise ValueError(f"{path} is not a byte-level BPE tokenizer that keeps its input as it is")
         # The file writes printable bytes as themselves, and the others as the characters from 256 on.
@@ -51,34 +49,21 @@ class ByteBpe:
         as_byte = dict(enumerate(hidden, 256))
         spelt = {id_: token.translate(as_byte).encode("latin-1") for token, id_ in settings["model"]["vocab"].items()}
         spelt |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-        return cls(definition, pa.array([spelt.get(id_, b"") for id_ in range(max(spelt) + 1)]))
+        spellings = pa.array([spelt.get(id_, b"") for id_ in range(max(spelt) + 1)])
+        return cls(spellings, {token["content"]: token["id"] for token in settings["added_tokens"]})
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No token spans a visible character and the space after it, so the
-        texts are cut there and each distinct piece is encoded once."""
-        data, offsets = text_bytes(texts)
-        gaps = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-        cuts = np.sort(np.concatenate([np.flatnonzero(gaps) + 1, offsets]), kind="stable")
-        pieces = texts_between(data, cuts).dictionary_encode()
-        encoded = self._encode_each(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)
-
-    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        listed = pieces.to_numpy(zero_copy_only=False).tolist()
-        runs = [listed[start : start + 128] for start in range(0, len(listed), 128)]
-        encoded = self._tokenizer.encode_batch_fast(runs, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int32)
-        token_starts = text_bytes(self.spellings.take(ids))[1]
-        return pa.ListArray.from_arrays(np.searchsorted(token_starts, text_bytes(pieces)[1]), ids)
+    def _merger(self) -> tiktoken.Encoding:
+        spelt = enumerate(self.spellings.to_numpy(zero_copy_only=False))
+        ranks = {spelling: id_ for id_, spelling in spelt if spelling and id_ not in self.specials.values()}
+        return tiktoken.Encoding("leaves", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.specials)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a leaf or of a window, in one piece."""
+        return self._merger.encode_to_numpy(text, allowed_special="all").view(np.int32)
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self.encode, texts.to_pylist()), pa.list_(pa.int32()))
 
     def concatenate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids of two texts written together, from the ids of each.
@@ -90,7 +75,7 @@ class ByteBpe:
         while True:
             start, end = self._character_edge(left, len(left) - width, -1), self._character_edge(right, width, 1)
             window = self.spellings.take(np.concatenate([left[start:], right[:end]]))
-            redone = self.encode(pa.array([text_bytes(window)[0].tobytes().decode()])).values.to_numpy()
+            redone = self.encode(text_bytes(window)[0].tobytes().decode())
             half = width // 2
             left_agrees = start == 0 or np.array_equal(redone[:half], left[start : start + half])
             right_agrees = end == len(right) or np.array_equal(redone[-half:], right[end - half : end])
@@ -112,7 +97,7 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBpe, leaf_chars: int = 32_768)
     characters are single leaves and are not shuffled. Ids are not needed, so rows may repeat or lack them.
     """
     length = F.char_length(whole_text())
-    leaf_ids = over_texts(tokenizer.encode, "text", "array<int>", _SLICE_BYTES)
+    leaf_ids = over_texts(tokenizer.encode_all, "text", "array<int>")
     short = docs.where(length <= leaf_chars).withColumn("token_ids", leaf_ids)
 
     # Storing the long texts fixes the number that holds each one's leaves together.
@@ -144,7 +129,7 @@ def decoded_text(token_ids: Column | str, tokenizer: ByteBpe) -> Column:
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for part in slices(lengths, _SLICE_BYTES // 4):
+            for part in slices(lengths, SLICE_BYTES // 4):
                 ids = batch[part].flatten().fill_null(unknown).to_numpy()
                 data, offsets = text_bytes(spellings.take(np.where(ids < 0, unknown, np.minimum(ids, unknown))))
                 yield texts_between(data, offsets[offsets_of(lengths[part])]).view(pa.binary())
@@ -183,4 +168,7 @@ def _is_lossless_byte_bpe(settings: dict) -> bool:
     )
     altered = settings["normalizer"] or splitter.get("add_prefix_space") or not splitter.get("use_regex", True)
     varied = any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
-    return (model["type"], splitter.get("type")) == ("BPE", "ByteLevel") and plain_specials and not (altered or varied)
+    if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or altered or varied:
+        return False
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return plain_specials and merged_ids == sorted(set(merged_ids)) and len(model["vocab"]) - len(merged_ids) >= 256

@@ -61,6 +61,12 @@ def test_a_text_cut_anywhere_is_joined_exactly(ours, library, runs, share):
     assert ours.concatenate(left, right).tolist() == ids_of(library, text)
 
 
+def test_every_character_and_a_vast_run_of_white_space_are_split_as_in_the_library(ours, library):
+    characters = "".join(f"{chr(code)}'s " for code in range(0x20000) if not 0xD800 <= code < 0xE000)
+    for text in (characters, "\n" * 1_100_001 + "x", *("\n" * count + "x" for count in range(255, 260))):
+        assert ours.encode(text).tolist() == ids_of(library, text)
+
+
 def test_any_ids_decode_as_in_the_library(spark, ours, library):
     rng = random.Random(2)
     lists = [[], [50256, 60000], *(rng.choices(range(rng.choice([256, 50257])), k=30) for _ in range(300))]
