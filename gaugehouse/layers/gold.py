@@ -187,7 +187,12 @@ def _unseen(silver: Readable, seen: Position | None) -> tuple[DataFrame | None,
     """The readings after a bookmark's position, if there are any, and the position after them."""
     since, rows_seen = seen or (None, 0)
     fresh = silver.read() if since is None else silver.read_processed_since(since)
-    stamp = F.col("_processed_at")
+    stamp, place = F.col("_processed_at"), ["sensor_id", "location"]
+    if aged := aged_minutes(silver):
+        # Retention may have taken a late reading before any refresh saw it.
+        minutes = aged.read().where(within("processed_through", since, None))
+        fresh = fresh.select("timestamp", *place, stamp)
+        fresh = fresh.union(minutes.select("window_start", *place, "processed_through"))
     runs = fresh.groupBy(stamp).count()
     newest, rows_at_newest, rows_at_since = runs.agg(
         F.unix_micros(F.max(stamp)),

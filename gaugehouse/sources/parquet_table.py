@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
 from datetime import datetime
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from gaugehouse.sources.pruning import Footprint, Same
 MAX_ROWS_PER_FILE = 5_000_000
 
 _SMALL_FILE_BYTES = 8 << 20
+_MOST_NOTED = 1000
 _SCHEMA_FILE = "_schema.json"
 _GRAIN_FILE = "_grain.json"
 _STAMPS_FILE = "_stamps.json"
@@ -267,7 +269,10 @@ class ParquetTable:
         for folder, stamp in noted.collect():
             if stamp is not None:
                 stamps[folder] = max(stamp, stamps.get(folder, stamp))
-        self.folder.write_text(_STAMPS_FILE, json.dumps(stamps))
+        newest = sorted(stamps.items(), key=itemgetter(1), reverse=True)
+        # Older folders share one entry, so the note stays small however long the table lives.
+        rest = [(_EVERY_FOLDER, stamp) for _, stamp in newest[_MOST_NOTED : _MOST_NOTED + 1]]
+        self.folder.write_text(_STAMPS_FILE, json.dumps(dict(rest + newest[:_MOST_NOTED])))
 
     def _read_whole(self, folders: Callable[[], Collection[str]]) -> DataFrame:
         """At least the rows of ``folders``, even while a change to some of them is half published."""

@@ -305,6 +305,15 @@ def test_gold_counts_once_while_retention_has_archived_but_not_deleted(spark, la
     assert values(lake.gold.read(), "event_count") == [2]
 
 
+def test_a_late_reading_that_ages_out_before_any_refresh_still_reaches_gold(spark, lake, tmp_path):
+    store(lake.silver, silver_row("a"))
+    lake.aggregate()
+    store(lake.silver, silver_row("a", at(seconds=1)))
+    age_out(lake.silver, ParquetTable(spark, str(tmp_path / "archive"), ARCHIVE_LAYOUT), at(hours=1))
+    lake.aggregate()
+    assert values(lake.gold.read(), "event_count") == [2]
+
+
 def test_the_recovery_drill_fails_if_it_stopped_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Lake, "ingest", lambda *_: None)
     with pytest.raises(RuntimeError, match="proves nothing"):

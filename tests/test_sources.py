@@ -18,7 +18,7 @@ from gaugehouse.functions.instants import DAY, HOUR, SECOND
 from gaugehouse.layers.dead_letters import open_letters
 from gaugehouse.schemas import DOUBLE, INSTANT, LONG, MESSAGE, TEXT, schema_of
 from gaugehouse.session import BROADCAST_KEYS, scoped_settings
-from gaugehouse.sources import scratch
+from gaugehouse.sources import parquet_table, scratch
 from gaugehouse.sources.catalog_table import CatalogTable
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import GOLD_LAYOUT, SILVER_LAYOUT, ByDay, ByHour, Layout
@@ -172,6 +172,15 @@ def test_recent_rows_are_found_without_older_folders_whatever_the_storage_clock_
     assert (values(recent, "sensor_id"), len(recent.inputFiles())) == (["new"], 1)
 
 
+def test_rows_of_folders_that_are_no_longer_noted_are_still_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_table, "_MOST_NOTED", 1)
+    silver = ParquetTable(spark, str(tmp_path), SILVER_LAYOUT)
+    for hour in range(3):
+        silver.append(frame(spark, SILVER_LAYOUT.schema, [silver_row(f"s{hour}", at(hours=hour))]))
+    assert values(silver.read_processed_since(at(hours=1)), "sensor_id") == ["s1", "s2"]
+    assert len(silver.read_processed_since(at(hours=2)).inputFiles()) == 1
+
+
 def test_a_table_keeps_its_short_folders_and_a_lookup_lists_only_its_own(spark, tmp_path):
     ParquetTable(spark, str(tmp_path), BY_DAY.with_grain(minutes=2)).prepare()
     table = ParquetTable(spark, str(tmp_path), BY_DAY)
