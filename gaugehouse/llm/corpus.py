@@ -48,7 +48,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def identity(content: Sequence[str] = ("text",)) -> list[Column]:
     """``doc_id`` and ``version``, which tells apart the rows that share an id but not their content."""
-    return [F.col("doc_id"), F.xxhash64(*content).alias("version")]
+    return [F.col("doc_id").cast("long"), F.xxhash64(*content).alias("version")]
 
 
 def with_notes(
@@ -84,9 +84,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     two labels for one id the greater counts. ``draw`` orders the rows at random, alike in every run.
     """
     usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    usable = usable.withColumn("doc_id", F.col("doc_id").cast("long"))
     drawn = bounded_sample(usable, "doc_id", max_documents, usable.count())
     chosen = drawn.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = F.broadcast(chosen).join(docs.select("doc_id", "text"), "doc_id")
     rows = texts.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text().alias("text"), "label")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = materialize(rows.where(F.octet_length("text") <= max_bytes).distinct().repartition(tasks))
