@@ -19,6 +19,8 @@ _CONTENT = ("text", "source")
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
 _LOT_SIZE = 256
+# The share of its words that a lot may miss before a document is moved beyond its rounded rate.
+_SLACK = 0.001
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -55,7 +57,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copie
     sources = _with_targets(_source_totals(histogram).join(weighed, "group", "left"), budget, max_copies)
     rated = entries.join(_solve_dual(histogram, sources, max_copies), "group").withColumn("rate", _rate(max_copies))
     return (
-        _rounded(rated)
+        _rounded(rated, max_copies)
         .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
         .select("doc_id", "version", "group.source", "size", "source_size", "target", "rate", "copies")
     )
@@ -135,42 +137,71 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> Da
     raise ArithmeticError(f"the multipliers have not settled in {_MAX_STEPS} steps")
 
 
-def _rounded(rated: DataFrame) -> DataFrame:
-    """Round every rate up or down into ``copies``, in lots of a bounded size that each keep their words."""
-    fraction, words = F.col("rate") % 1, (F.col("size") * F.col("rows")).cast("double")
+def _rounded(rated: DataFrame, max_copies: int) -> DataFrame:
+    """Round every rate into ``copies``, in lots of a bounded size that each keep their words.
+
+    A lot with a very long document may be unable to. So a trial shows what each source would still be
+    owed, and the lots that came closest take that on.
+    """
     entry = F.struct(
-        F.when(fraction > 0, words).otherwise(0.0).alias("at_stake"),
+        (F.col("size") * F.col("rows")).cast("double").alias("words"),
         (F.pmod(F.xxhash64("version", "doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("draw"),
-        fraction.alias("fraction"),
         *("doc_id", "version", "size", "rows", "rate"),
     )
     lot = F.pmod(F.xxhash64("doc_id", "version"), F.col("lots")).alias("lot")
     source = ["group", "source_size", "target"]
     lots = rated.groupBy(*source, lot).agg(F.sort_array(F.collect_list(entry), asc=False).alias("entry"))
-    decided = lots.select(*source, F.inline(F.arrays_zip("entry", _round_ups(F.col("entry")).alias("up"))))
-    return decided.select(*source, "entry.*", (F.floor("entry.rate").cast("int") + F.col("up")).alias("copies"))
+
+    tried = materialize(lots.withColumn("missed", _round_lot(F.col("entry"), F.lit(0.0), max_copies)["owed"]))
+    closeness = 1 / (1 + F.abs("missed"))
+    owed = F.zeroifnull(F.try_divide(_exact_sum(F.col("missed")), _exact_sum(closeness))).alias("owed")
+    shared = tried.join(materialize(tried.groupBy("group").agg(owed)), "group")
+    copies = _round_lot(F.col("entry"), F.col("owed") * closeness, max_copies)["copies"].alias("copies")
+    return shared.select(*source, F.inline(F.arrays_zip("entry", copies))).select(*source, "entry.*", "copies")
 
 
-def _round_ups(entries: Column) -> Column:
-    """1 for each entry that is rounded up, else 0.
+def _round_lot(entries: Column, extra: Column, max_copies: int) -> Column:
+    """The ``copies`` of each entry, and the words still ``owed``, if the lot is to give ``extra`` more.
 
-    From the longest down, each is rounded at random by its fraction plus the error made so far, unless
-    only the other choice leaves the shorter ones able to make up what is ``owed``.
+    From the longest down, each rate is rounded at random after adding the error made so far. Another
+    number of copies is taken only if it leaves the shorter ones better able to make up the rest.
     """
 
-    def state(owed: Column, expected: Column, room: Column, ups: Column) -> Column:
-        return F.struct(owed.alias("owed"), expected.alias("expected"), room.alias("room"), ups.alias("ups"))
+    def spans(entry: Column) -> Column:
+        """An entry's words at its rate, at that rounded down and up, and at the most copies."""
+        rate = entry["rate"]
+        return F.array(*(entry["words"] * copies for copies in (rate, F.floor(rate), F.ceil(rate), max_copies)))
+
+    def state(owed: Column, rest: Column, slack: Column, copies: Column) -> Column:
+        return F.struct(owed.alias("owed"), rest.alias("rest"), slack.alias("slack"), copies.alias("copies"))
+
+    def choice(entry: Column, owed: Column, rest: Column, slack: Column) -> Column:
+        words, rate = entry["words"], entry["rate"]
+        drawn = F.floor(F.try_divide(owed - rest[0], words) + entry["draw"])
+        wanted = F.least(F.greatest(drawn, F.floor(rate)), F.ceil(rate))
+
+        def cost(copies: Column) -> Column:
+            left = owed - copies * words
+            beyond_reach = F.greatest(-left, left - rest[3], slack)
+            beyond_rounding = F.greatest(rest[1] - left, left - rest[2], slack)
+            return F.struct(beyond_reach, beyond_rounding, F.abs(copies - wanted), copies.alias("copies"))
+
+        return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(max_copies)), cost))["copies"]
 
     def decide(before: Column, entry: Column) -> Column:
-        words, owed = entry["at_stake"], before["owed"]
-        expected, room = before["expected"] - words * entry["fraction"], before["room"] - words
-        over, under = F.greatest(words - owed, F.lit(0.0)), F.greatest(owed - room, F.lit(0.0))
-        choice = F.when(over == under, owed - expected > words * entry["draw"]).otherwise(over < under)
+        owed, slack, made = before["owed"], before["slack"], before["copies"]
         return let(
-            ((words > 0) & choice).cast("int"),
-            lambda up: state(owed - up * words, expected, room, F.concat(before["ups"], F.array(up))),
+            F.zip_with(before["rest"], spans(entry), lambda total, own: total - own),
+            lambda rest: let(
+                choice(entry, owed, rest, slack),
+                lambda copies: state(owed - copies * entry["words"], rest, slack, F.concat(made, F.array(copies))),
+            ),
         )
 
-    due = F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["at_stake"] * entry["fraction"])
-    room = F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["at_stake"])
-    return F.aggregate(entries, state(due, due, room, F.array().cast("array<int>")), decide)["ups"]
+    def added(totals: Column, entry: Column) -> Column:
+        return F.zip_with(totals, spans(entry), lambda total, own: total + own)
+
+    def start(totals: Column) -> Column:
+        return state(totals[0] + extra, totals, _SLACK * totals[0], F.array().cast("array<int>"))
+
+    return F.aggregate(entries, F.aggregate(entries, F.array_repeat(F.lit(0.0), 4), added, start), decide)
