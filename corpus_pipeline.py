@@ -8,6 +8,7 @@ empty table gives an empty one, and null ids, texts and sources pass as each sta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.batches import prefer_small_batches
 from gaugehouse.llm.line_dedup import remove_repeated_chunks
 from gaugehouse.llm.mixing import apply_mix
 from gaugehouse.llm.queries import toxicity_model, usual_mix, with_token_digests
@@ -34,6 +35,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The least id of each group of near duplicates, and rows without an id. Wordless texts are one group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with token ids in place of its text, and digests of the ids and of their decoding."""
+    prefer_small_batches(spark)
     return with_token_digests(docs).drop("text")
 
 

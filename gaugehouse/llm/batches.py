@@ -10,10 +10,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few slices at a time, unless it has a size of its own.
+
+    Several copies of a batch lie outside the JVM's heap for each running task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -32,6 +42,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES)
     """The same rows, in batches of about ``budget`` bytes of their column ``text``."""
     for batch in batches:
         yield from (batch[part] for part in slices(pc.binary_length(batch["text"]).to_numpy(), budget))
+    _release_memory()
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
@@ -41,6 +52,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, retu
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (compute(texts[part]) for part in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES))
+        _release_memory()
 
     # The mark keeps the optimizer from computing the result again for each use of it.
     return in_slices.asNondeterministic()(whole_text(text))
@@ -78,3 +90,9 @@ def texts_between(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of ``text_bytes``. Other offsets cut the same bytes elsewhere, without a copy."""
     cuts = pa.py_buffer(offsets.astype(np.int32))
     return pa.StringArray.from_buffers(len(offsets) - 1, cuts, pa.py_buffer(data))
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise each keep the most that they ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

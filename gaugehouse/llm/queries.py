@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.batches import prefer_small_batches
 from gaugehouse.llm.bpe import ByteBpe, decoded_text, encode_texts
 from gaugehouse.llm.language_model import score_likelihood, train_language_model
 from gaugehouse.llm.licenses import scan_licenses
@@ -121,4 +122,5 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return _table(spark, data_dir, "documents").select("doc_id", "text")

@@ -65,7 +65,7 @@ def train_toxicity(
     cues = _likely_cues(sample, max_cues)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0))
-    schema = "draw long, label int, n_sentences long, sentences array<array<int>>"
+    schema = "draw long, label int, n_sentences long, sentences array<array<long>>"
     bags = sample.mapInArrow(partial(_bags, cues), schema).toArrow().sort_by("draw")
     weights = _fit_noisy_or(bags, len(cues))
     return ToxicityModel(cues[weights > 0], weights[weights > 0])
@@ -94,16 +94,18 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, Words]:
     return texts_between(data, cuts), owners, Words.of(texts_between(_WITHOUT_PUNCTUATION.take(data), cuts))
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    entries, hashes = zip(*spelling_features(pc.utf8_lower(words.vocabulary), _CUE_LENGTHS), strict=True)
-    return np.concatenate(entries), np.concatenate(hashes).view(np.int64)
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    features = spelling_features(pc.utf8_lower(words.vocabulary), _CUE_LENGTHS)
+    return ((entries, hashes.view(np.int64)) for entries, hashes in features)
 
 
-def _cues_in(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a vocabulary entry and the index of a cue that it has."""
-    entries, features = _features(words)
-    found = pc.index_in(features, pa.array(cues))
-    return entries[found.is_valid().to_numpy(zero_copy_only=False)], found.drop_null().to_numpy()
+def _cues_in(words: Words, cues: np.ndarray) -> np.ndarray:
+    """Two rows that pair a vocabulary entry with the index of each cue that it has."""
+    pairs = []
+    for entries, features in _features(words):
+        found = pc.index_in(features, pa.array(cues))
+        pairs.append([entries[found.is_valid().to_numpy(zero_copy_only=False)], found.drop_null().to_numpy()])
+    return np.hstack(pairs)
 
 
 def _hazards(bias: float, n_sentences: np.ndarray, evidence: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
@@ -162,10 +164,10 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         size = len(words.vocabulary)
         texts, used = np.divmod(pc.unique(owners[words.owners] * size + words.codes).to_numpy(), max(size, 1))
         toxic, seen = sums(used, batch["label"].to_numpy()[texts], size), sums(used, None, size)
-        entries, features = _features(words)
-        table = pa.table({"feature": features, "toxic": toxic[entries], "seen": seen[entries]})
-        totals = table.group_by("feature", use_threads=False).aggregate([("toxic", "sum"), ("seen", "sum")])
-        yield from totals.rename_columns(table.column_names).to_batches()
+        for entries, features in _features(words):
+            table = pa.table({"feature": features, "toxic": toxic[entries], "seen": seen[entries]})
+            totals = table.group_by("feature", use_threads=False).aggregate([("toxic", "sum"), ("seen", "sum")])
+            yield from totals.rename_columns(table.column_names).to_batches()
 
 
 def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +195,7 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int, steps: int = 300, penalty: float
     nested = bags["sentences"].combine_chunks()
     documents = pc.list_parent_indices(nested).to_numpy()
     sentences = pc.list_parent_indices(nested.flatten()).to_numpy()
-    cues = nested.flatten().flatten().to_numpy().astype(np.intp)
+    cues = nested.flatten().flatten().to_numpy()
     toxic = bags["label"].to_numpy() == 1
     n_sentences = bags["n_sentences"].to_numpy()
     uncued = n_sentences - pc.list_value_length(nested).to_numpy()
