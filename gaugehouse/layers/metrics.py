@@ -6,7 +6,7 @@ only then finished into rounded figures. Values that are not finite are skipped.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,33 +46,35 @@ class Metrics:
 
     def totals(self) -> list[Column]:
         """Aggregates over readings."""
-        return [*(combine(value).alias(name) for name, (combine, value) in self._parts.items()), *status_metrics()]
+        return [*(combine(value).alias(name) for name, (combine, value) in self._parts().items()), *status_metrics()]
 
     def merged(self) -> list[Column]:
         """Aggregates over rows of totals, giving totals again."""
-        ways = {name: combine for name, (combine, _) in self._parts.items()} | dict.fromkeys(GOLD_COUNTS, F.sum)
+        ways = {name: combine for name, (combine, _) in self._parts().items()} | dict.fromkeys(GOLD_COUNTS, F.sum)
         return [combine(name).alias(name) for name, combine in ways.items()]
 
     def finished(self) -> list[Column | str]:
         """Gold's columns, from a row of totals."""
-        columns = []
-        for measure, statistics in self.statistics.items():
-            for statistic in statistics:
-                name, _ = metric_column(measure, statistic)
-                if statistic == "avg":
-                    value = mean_of({part: F.col(f"{measure}_{part}") for part in MEAN_PARTS})
-                else:
-                    value = F.zeroifnull(name) if statistic == "count" else rounded(F.col(name))
-                columns.append(value.alias(name))
-        return [*columns, *GOLD_COUNTS]
-
-    @cached_property
+        return [*(_figure(*metric) for metric in self._each()), *GOLD_COUNTS]
+
+    def _each(self) -> list[tuple[str, str]]:
+        return [(measure, statistic) for measure, statistics in self.statistics.items() for statistic in statistics]
+
     def _parts(self) -> dict[str, tuple[Mergeable, Column]]:
-        parts = {}
-        for measure, statistics in self.statistics.items():
-            if {"avg", "count"} & set(statistics):
-                parts |= {f"{measure}_{name}": (F.sum, part) for name, part in mean_parts(measure).items()}
-            for statistic, combine in (("min", F.min), ("max", F.max)):
-                if statistic in statistics:
-                    parts[f"{statistic}_{measure}"] = (combine, finite(measure))
-        return parts
+        return {name: part for metric in self._each() for name, part in _parts_of(*metric).items()}
+
+
+# These expressions take hundreds of calls into the JVM to build, and every refresh needs the same ones.
+@cache
+def _parts_of(measure: str, statistic: str) -> dict[str, tuple[Mergeable, Column]]:
+    if statistic in ("min", "max"):
+        return {f"{statistic}_{measure}": (F.min if statistic == "min" else F.max, finite(measure))}
+    return {f"{measure}_{name}": (F.sum, part) for name, part in mean_parts(measure).items()}
+
+
+@cache
+def _figure(measure: str, statistic: str) -> Column:
+    name, _ = metric_column(measure, statistic)
+    if statistic == "avg":
+        return mean_of({part: F.col(f"{measure}_{part}") for part in MEAN_PARTS}).alias(name)
+    return (F.zeroifnull(name) if statistic == "count" else rounded(F.col(name))).alias(name)

@@ -146,8 +146,12 @@ class ParquetTable:
         self.prepare()._write(rows, "append", among=among)
 
     def load(self, rows: DataFrame) -> None:
-        """Add ``rows`` without a shuffle. Meant for files that each hold only a few partitions."""
-        self.prepare()._write(rows, "append", regroup=False)
+        """Add ``rows`` from files that each hold only a few partitions, and so need no shuffle.
+
+        They get one all the same if the files are too few to keep the cluster busy.
+        """
+        few_files = len(rows.inputFiles()) < self.spark.sparkContext.defaultParallelism
+        self.prepare()._write(rows, "append", regroup=few_files)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Add a micro-batch to a ``per_batch`` table, in place of an earlier try of that batch."""
@@ -264,7 +268,8 @@ class ParquetTable:
         """Note where ``rows`` will go before they do, so that a stop leaves none of them unnoted."""
         stamps, latest = self._stamps(), F.unix_micros(F.max("_processed_at"))
         noted = rows.groupBy(self._folder_name()).agg(latest)
-        if not stamps and not self.is_unwritten():
+        if not stamps:
+            # What the first write brought may lie anywhere.
             noted = noted.union(self.read().agg(F.lit(_EVERY_FOLDER), latest))
         for folder, stamp in noted.collect():
             if stamp is not None:
@@ -309,7 +314,7 @@ class ParquetTable:
         if len(self.layout.partitions.types) > 1:
             # Short folders are small files anyway, so several tasks may as well write them.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
-        if self.layout.notes_stamps:
+        if self.layout.notes_stamps and not self.is_unwritten():
             self._note_stamps(rows if among is None else among)
         rows = self._conform(rows)
         if regroup:
