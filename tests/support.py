@@ -114,8 +114,8 @@ def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL on DuckDB with the tables of a snapshot as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
