@@ -4,8 +4,6 @@ import random
 import re
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,10 +61,3 @@ def by_id(rows: DataFrame) -> list[dict]:
 
 def stored(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").sort_by("doc_id").to_pylist()
-
-
-def corpus_query(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.sql(sql).to_arrow_table()

@@ -7,8 +7,7 @@ from gaugehouse import crosscheck
 from gaugehouse.llm import search
 from gaugehouse.llm.queries import nearest_embeddings
 from gaugehouse.llm.search import build_index, quantized, top_k
-from tests.llm.support import corpus_query
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, query, values
 
 
 def vectors_of(spark, rows):
@@ -86,6 +85,6 @@ def test_the_bounds_rule_out_most_pivots_of_clustered_vectors(spark):
 
 
 def test_the_sample_matches_its_sql(spark, sample):
-    expected = corpus_query(sample, crosscheck.statement("nearest_embeddings"))
+    expected = query(sample, crosscheck.statement("nearest_embeddings"))
     assert_same_rows(nearest_embeddings(spark, sample), expected)
     assert expected.num_rows > 0

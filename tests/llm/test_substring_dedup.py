@@ -5,8 +5,8 @@ import pytest
 from gaugehouse import crosscheck
 from gaugehouse.llm.queries import repeated_passages
 from gaugehouse.llm.substring_dedup import find_repeats, remove_repeats
-from tests.llm.support import ODD_TEXTS, by_id, corpus, corpus_query, made_up_words, words
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, by_id, corpus, made_up_words, words
+from tests.support import assert_same_rows, query
 
 
 def brute_force(texts, size):
@@ -65,6 +65,6 @@ def test_a_passage_goes_from_fifty_words_on_and_is_reported_as_one_span(spark):
 
 
 def test_the_sample_matches_its_sql(spark, sample):
-    expected = corpus_query(sample, crosscheck.statement("repeated_passages"))
+    expected = query(sample, crosscheck.statement("repeated_passages"))
     assert_same_rows(repeated_passages(spark, sample), expected)
     assert any(expected["n_removed"].to_pylist())
