@@ -51,7 +51,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copie
     group = F.struct("source").alias("group")
     sized = docs.select(*identity(_CONTENT), group, F.size(words_of()).cast("long").alias("size"))
     entries = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("rows")))
-    histogram = materialize(entries.groupBy("group", "size").agg(F.sum("rows").alias("rows")))
+    histogram = _store_small(entries.groupBy("group", "size").agg(F.sum("rows").alias("rows")))
 
     weighed = weights.groupBy(group).agg(F.max(F.nanvl("weight", F.lit(0.0))).alias("weight"))
     sources = _with_targets(_source_totals(histogram).join(weighed, "group", "left"), budget, max_copies)
@@ -71,6 +71,11 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return noted.withColumn(name, F.explode(name)).drop(name)
 
 
+def _store_small(rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
+    """Store a summary per source or size, which needs no more tasks and files than there are cores."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), superseding)
+
+
 def _exact_sum(values: Column) -> Column:
     """A sum that, unlike one of doubles, is the same in any order."""
     return F.sum(values.cast("decimal(38, 10)")).cast("double")
@@ -89,7 +94,7 @@ def _source_totals(histogram: DataFrame) -> DataFrame:
 
 def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take up the rest."""
-    sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
+    sources = _store_small(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
     weight, most, level = F.col("weight"), F.col("source_size") * max_copies, 0.0
     while True:
         full = weight * level >= most
@@ -130,7 +135,7 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> Da
     measured = None
     for _ in range(_MAX_STEPS):
         per_source = histogram.join(state, "group").groupBy(state.columns)
-        measured = materialize(per_source.agg(gradient, curvature), superseding=measured)
+        measured = _store_small(per_source.agg(gradient, curvature), superseding=measured)
         if measured.where(unsettled).isEmpty():
             return measured
         state = measured.withColumns(narrowed).withColumn("tilt", step).select(state.columns)
@@ -155,7 +160,7 @@ def _rounded(rated: DataFrame, max_copies: int) -> DataFrame:
     tried = materialize(lots.withColumn("missed", _round_lot(F.col("entry"), F.lit(0.0), max_copies)["owed"]))
     closeness = 1 / (1 + F.abs("missed"))
     owed = F.zeroifnull(F.try_divide(_exact_sum(F.col("missed")), _exact_sum(closeness))).alias("owed")
-    shared = tried.join(materialize(tried.groupBy("group").agg(owed)), "group")
+    shared = tried.join(_store_small(tried.groupBy("group").agg(owed)), "group")
     copies = _round_lot(F.col("entry"), F.col("owed") * closeness, max_copies)["copies"].alias("copies")
     return shared.select(*source, F.inline(F.arrays_zip("entry", copies))).select(*source, "entry.*", "copies")
 
