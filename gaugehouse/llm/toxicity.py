@@ -1,13 +1,14 @@
 """Toxicity by multiple-instance learning: documents have labels, sentences get scores.
 
 A document is a bag of sentences, and is toxic if any of them is. A sentence's probability is logistic
-in the cues of its words (whole words and character n-grams), and a document's is their noisy-or,
-``1 - prod(1 - p)``. Fitting that to document labels teaches the model which sentences are to blame.
+in the cues of its distinct words (whole words, stems and character n-grams), and a document's is their
+noisy-or, ``1 - prod(1 - p)``. Fitting that to document labels teaches the model which sentences are to blame.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,10 @@ from gaugehouse.llm.batches import (
     texts_between,
 )
 from gaugehouse.llm.corpus import labelled_sample, with_fields
-from gaugehouse.llm.words import Words, spelling_features, sums
+from gaugehouse.llm.words import Words, spelling_features, stem_features, sums
 
 THRESHOLD = 0.3
-_CUE_LENGTHS = range(4, 10)
+_CUE_LENGTHS, _STEM_LENGTHS = range(4, 10), range(3, 9)
 # Turns the bytes of ASCII punctuation and control characters into spaces.
 _WITHOUT_PUNCTUATION = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 # The log-odds of a text without cues, at the start of training and from its middle on.
@@ -65,7 +66,7 @@ def train_toxicity(
     cues = _likely_cues(sample, max_cues)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0))
-    schema = "draw long, label int, n_sentences long, sentences array<array<long>>"
+    schema = "draw long, label int, n_sentences long, sentences array<array<array<long>>>"
     bags = sample.mapInArrow(partial(_bags, cues), schema).toArrow().sort_by("draw")
     weights = _fit_noisy_or(bags, len(cues))
     return ToxicityModel(cues[weights > 0], weights[weights > 0])
@@ -82,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 
 def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, Words]:
-    """All sentences, the text that each is from, and their words without punctuation.
+    """All sentences, the text that each is from, and their distinct words in lower case without punctuation.
 
     A sentence ends with a line break, or with the white space after a full stop, '!' or '?'.
     """
@@ -91,11 +92,12 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, Words]:
     ends[1:] |= (data[1:] <= ord(" ")) & np.isin(data[:-1], list(b".!?"), kind="sort")
     cuts = np.union1d(np.flatnonzero(ends) + 1, offsets)
     owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
-    return texts_between(data, cuts), owners, Words.of(texts_between(_WITHOUT_PUNCTUATION.take(data), cuts))
+    plain = pc.utf8_lower(texts_between(_WITHOUT_PUNCTUATION.take(data), cuts))
+    return texts_between(data, cuts), owners, Words.of(plain).distinct()
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    features = spelling_features(pc.utf8_lower(words.vocabulary), _CUE_LENGTHS)
+    features = chain(spelling_features(words.vocabulary, _CUE_LENGTHS), stem_features(words.vocabulary, _STEM_LENGTHS))
     return ((entries, hashes.view(np.int64)) for entries, hashes in features)
 
 
@@ -171,42 +173,52 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as its number of sentences, and the cues of those sentences that have any."""
+    """Each text as its number of sentences, and the cues of each word of each sentence, where there are any."""
     for batch in small_batches(batches):
         _, owners, words = _sentences(batch["text"])
         entries, found = _cues_in(words, cues)
         per_entry = np.bincount(entries, minlength=len(words.vocabulary))
         per_word = per_entry[words.codes]
         found = found[np.argsort(entries, kind="stable")][ranges(offsets_of(per_entry)[words.codes], per_word)]
-        cued, holders = np.unique(np.repeat(words.owners, per_word), return_inverse=True)
-        sentences = lists_of(lists_of(found, holders, len(cued)), owners[cued], len(batch))
+        cued_words, bearers = np.unique(np.repeat(np.arange(len(per_word)), per_word), return_inverse=True)
+        cued, holders = np.unique(words.owners[cued_words], return_inverse=True)
+        by_word = lists_of(found, bearers, len(cued_words))
+        sentences = lists_of(lists_of(by_word, holders, len(cued)), owners[cued], len(batch))
         n_sentences = np.bincount(owners[words.counts() > 0], minlength=len(batch))
         yield pa.record_batch(
             {"draw": batch["draw"], "label": batch["label"], "n_sentences": n_sentences, "sentences": sentences}
         )
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int, steps: int = 300, penalty: float = 0.25) -> np.ndarray:
-    """The cue weights that make the labels likeliest, under an L1 ``penalty`` and never negative.
+def _fit_noisy_or(
+    bags: pa.Table, n_cues: int, steps: int = 300, penalty: float = 0.1, dropout: float = 0.15
+) -> np.ndarray:
+    """The cue weights that make the labels likeliest, under an L1 and L2 ``penalty`` and never negative.
 
     The bias sinks during the first half of the steps. While it is high every sentence shares in the
-    blame; as it sinks, the cues that explain the most documents take the blame over.
+    blame; as it sinks, the cues that explain the most documents take the blame over. Each step hides
+    the share ``dropout`` of the toxic texts' words, so that an insult is learnt even if it never comes alone.
     """
     nested = bags["sentences"].combine_chunks()
     documents = pc.list_parent_indices(nested).to_numpy()
     sentences = pc.list_parent_indices(nested.flatten()).to_numpy()
-    cues = nested.flatten().flatten().to_numpy()
+    by_word = nested.flatten().flatten()
+    words, cues = pc.list_parent_indices(by_word).to_numpy(), by_word.flatten().to_numpy()
     toxic = bags["label"].to_numpy() == 1
     n_sentences = bags["n_sentences"].to_numpy()
     uncued = n_sentences - pc.list_value_length(nested).to_numpy()
 
+    random, hidden_share = np.random.default_rng(0), dropout * toxic[documents][sentences]
     weights, momentum, scale = np.zeros((3, n_cues))
     for step in range(1, steps + 1):
         bias = np.interp(step, [1, steps / 2], [_FIRST_BIAS, _BIAS])
-        hazards, rises = _hazards(bias, n_sentences[documents], sums(sentences, weights[cues], len(documents)))
+        shown = random.random(len(sentences)) >= hidden_share
+        evidence = sums(sentences, shown * sums(words, weights[cues], len(sentences)), len(documents))
+        hazards, rises = _hazards(bias, n_sentences[documents], evidence)
         totals = sums(documents, hazards, len(toxic)) + uncued * _hazards(bias, n_sentences, 0)[0] + _LEAK
         slopes = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        gradient = sums(cues, (slopes[documents] * rises)[sentences], n_cues) + penalty
+        word_slopes = shown * (slopes[documents] * rises)[sentences]
+        gradient = sums(cues, word_slopes[words], n_cues) + penalty * (1 + weights)
         momentum += 0.2 * (gradient - momentum)
         scale += max(0.05, 1 / step) * (gradient**2 - scale)
         weights = np.maximum(0, weights - 0.3 * (1 - step / steps) * momentum / (np.sqrt(scale) + penalty))

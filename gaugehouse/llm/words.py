@@ -1,7 +1,7 @@
 """Words and their n-grams, as column expressions and as arrays inside a task."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.batches import text_bytes
+from gaugehouse.llm.batches import offsets_of, text_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 # 2^64 divided by the golden ratio, the usual multiplier for scattering bits.
@@ -44,6 +44,12 @@ class Words:
         owners = pc.list_parent_indices(pieces).filter(filled)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), owners.to_numpy(), len(texts))
 
+    def distinct(self) -> "Words":
+        """Only the first use of each word in each text."""
+        uses = pc.dictionary_encode(self.owners.astype(np.int64) << 32 | self.codes).indices.to_numpy()
+        first = np.diff(np.maximum.accumulate(uses), prepend=-1) > 0
+        return replace(self, codes=self.codes[first], owners=self.owners[first])
+
     def counts(self) -> np.ndarray:
         """The number of words of each text."""
         return np.bincount(self.owners, minlength=self.n_texts)
@@ -77,8 +83,7 @@ def ngram_hashes(items: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     hashes = np.full(len(items), _GOLDEN)
     for skipped in range(longest):
         following = items[skipped:]
-        hashes = (hashes[: len(following)] ^ following) * _GOLDEN
-        hashes ^= hashes >> np.uint64(32)
+        hashes = _extended(hashes[: len(following)], following)
         yield hashes
 
 
@@ -89,10 +94,34 @@ def spelling_features(vocabulary: pa.Array, lengths: range) -> Iterator[tuple[np
     """
     yield np.arange(len(vocabulary)), word_hashes(vocabulary)
     padded = pc.binary_join_element_wise(" ", vocabulary.cast(pa.string()), " ", "")
-    characters = np.frombuffer(text_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     entries = np.repeat(np.arange(len(padded)), pc.utf8_length(padded).to_numpy())
-    for length, hashes in enumerate(ngram_hashes(characters.astype(np.uint64), lengths[-1]), 1):
+    for length, hashes in enumerate(ngram_hashes(_code_points(padded), lengths[-1]), 1):
         if length in lengths:
             last = entries[length - 1 :]
             inside = entries[: len(last)] == last
             yield last[inside], hashes[inside]
+
+
+def stem_features(vocabulary: pa.Array, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of arrays ``(entry, hash)`` for the beginnings of those lengths after which a word goes on.
+
+    Unlike an n-gram, a stem is no feature of the word that consists of it alone.
+    """
+    characters, sizes = _code_points(vocabulary), pc.utf8_length(vocabulary).to_numpy()
+    starts, entries, hashes = offsets_of(sizes), np.arange(len(sizes)), np.full(len(sizes), ~_GOLDEN)
+    for length in range(1, lengths[-1] + 1):
+        longer = sizes[entries] > length
+        entries = entries[longer]
+        hashes = _extended(hashes[longer], characters[starts[entries] + length - 1])
+        if length in lengths:
+            yield entries, hashes
+
+
+def _extended(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
+    mixed = (hashes ^ items) * _GOLDEN
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def _code_points(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(text_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)

@@ -54,6 +54,31 @@ def test_length_alone_is_not_toxic_but_the_end_of_a_long_text_counts(spark, mode
     assert [row["predicted"] for row in scored] == [0, 1]
 
 
+def test_repeating_a_word_adds_no_evidence(spark, model):
+    once, often = by_id(score_toxicity(corpus(spark, ["Ba quax de", "Ba quax de" + " quax, QUAX" * 20]), model))
+    assert often["score"] == pytest.approx(once["score"])
+
+
+def trained_on(spark, toxic_sentences, clean_sentences):
+    rng = random.Random(4)
+    texts = [f"{prose(rng, 4)} {last}" for last in (*toxic_sentences, *clean_sentences)]
+    labels = [1] * len(toxic_sentences) + [0] * len(clean_sentences)
+    return train_toxicity(corpus(spark, texts), label_frame(spark, labels))
+
+
+def test_an_insult_that_never_came_alone_is_recognised_alone(spark):
+    # Made-up insults, the rarer of which is only ever seen beside the other.
+    model = trained_on(spark, ["Ba zork de.", "Ba zork de quaxl."] * 40, [""] * 320)
+    assert by_id(score_toxicity(corpus(spark, ["Go hu. Fi quaxl go."]), model))[0]["predicted"] == 1
+
+
+def test_a_harmless_word_is_not_blamed_for_the_insults_that_begin_with_it(spark):
+    # Made-up insults: a harmless word with any ending.
+    model = trained_on(spark, [f"Ba zorkel{ending} de." for ending in "abcdefghijklmnop" * 4], ["Ba zorkel.", ""] * 150)
+    scored = by_id(score_toxicity(corpus(spark, ["Go zorkel hu.", "Go zorkelz hu."]), model))
+    assert [row["predicted"] for row in scored] == [0, 1]
+
+
 def test_odd_texts_are_harmless(spark, model):
     scored = by_id(score_toxicity(corpus(spark, ODD_TEXTS), model))
     assert [row["score"] for row in scored[:3]] == [0, 0, 0]
