@@ -1,4 +1,4 @@
-"""The built-in licence templates, by SPDX identifier: short statements, standard notices and full texts."""
+"""The built-in licence templates, by SPDX identifier: tags, short statements, standard notices and full texts."""
 
 # How a one-line statement begins.
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
@@ -94,6 +94,7 @@ was not distributed with this file, You can obtain one at https://mozilla.org/MP
 
 TEMPLATES = (
     *((spdx, f"{opening} {name}") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     ("AGPL-3.0", _GNU_NOTICE.format(name="Affero General Public", version=3)),
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", _APACHE_GRANT + _APACHE_DISCLAIMER),

@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.corpus import let, with_fields
+from gaugehouse.llm.corpus import between, let, with_fields
 from gaugehouse.llm.license_texts import TEMPLATES
 
 # What lies between paragraphs, between lines, and between sentences, which may be wrapped.
@@ -27,8 +27,10 @@ def scan_licenses(
 
     ``templates`` are pairs of a name and a text. The whole text, and each distinct paragraph, line and
     sentence of it, is a passage that matches its closest template if their Dice coefficient reaches
-    ``threshold``. Matches are listed best first, ties by name. A text without any, such as a null or
-    empty one, has an empty list and nulls. Only ``text`` is read, and nothing is shuffled.
+    ``threshold``. So is each run of lines that are worded like the templates, which finds a licence of
+    several paragraphs inside a longer text. Matches are listed best first, ties by name. A text without
+    any, such as a null or empty one, has an empty list and nulls. Only ``text`` is read, and nothing is
+    shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -40,6 +42,7 @@ def scan_licenses(
     known = [row.asDict() for row in prepared.collect() if row.bigrams]
     catalogue = _literal(known, "license: string, bigrams: array<string>")
     telltales = sorted({bigram for row in known for bigram in _telltales(row["bigrams"], least_share)})
+    wording = sorted({bigram for row in known for bigram in row["bigrams"]})
 
     def may_match(text: Column) -> Column:
         return F.exists(_bigrams(text), lambda bigram: bigram.isin(telltales))
@@ -58,7 +61,8 @@ def scan_licenses(
         return let(_bigram_set(passage), compare)
 
     text = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, gap) for gap in _SEPARATORS)))
+    runs = let(F.split(text, "\n"), lambda lines: _familiar_runs(lines, wording))
+    passages = F.array_distinct(F.concat(F.array(text), runs, *(F.split(text, gap) for gap in _SEPARATORS)))
     # Coefficients are negated while they are ordered, so that the best comes first and ties go by name.
     ranked = F.sort_array(F.transform(passages, closest).cast(_MATCHES))
     reached = F.filter(ranked, lambda match: -match["dice"] >= threshold)
@@ -84,6 +88,31 @@ def _bigram_set(text: Column) -> Column:
     return F.array_distinct(_bigrams(text))
 
 
+def _familiar_runs(lines: Column, wording: list[str]) -> Column:
+    """The longest runs of lines that each have at least half of their bigrams in ``wording``.
+
+    A line without a bigram, such as a blank one, neither starts a run nor breaks it.
+    """
+
+    def is_familiar(bigrams: Column) -> Column:
+        shared = F.filter(bigrams, lambda bigram: bigram.isin(wording))
+        return F.when(F.size(bigrams) > 0, 2 * F.size(shared) >= F.size(bigrams))
+
+    def judge(line: Column, index: Column) -> Column:
+        return F.struct(index.alias("index"), let(_bigrams(line), is_familiar).alias("familiar"))
+
+    def runs(judged: Column) -> Column:
+        def edges(step: int) -> Column:
+            def is_edge(line: Column, i: Column) -> Column:
+                return line["familiar"] & ~F.get(judged, i + step)["familiar"].eqNullSafe(True)
+
+            return F.filter(judged, is_edge)["index"]
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: F.array_join(between(lines, first, last + 1), "\n"))
+
+    return let(F.filter(F.transform(lines, judge), lambda line: line["familiar"].isNotNull()), runs)
+
+
 def _dice(left: Column, right: Column) -> Column:
     return 2 * F.size(F.array_intersect(left, right)) / (F.size(left) + F.size(right))
 

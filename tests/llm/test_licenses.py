@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -11,18 +11,32 @@ from tests.llm.support import ODD_TEXTS, by_id, corpus, made_up_words, prose, st
 from tests.support import physical_plan
 
 
+def word_pairs(text):
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(word_pairs(text))
 
 
 KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
+WORDING = set().union(*(known for _, known in KNOWN))
+
+
+def familiar_runs(text):
+    lines = text.split("\n")
+    judged = [(i, [pair in WORDING for pair in word_pairs(line)]) for i, line in enumerate(lines) if word_pairs(line)]
+    for familiar, run in groupby(judged, key=lambda line: 2 * sum(line[1]) >= len(line[1])):
+        if familiar:
+            numbers = [i for i, _ in run]
+            yield "\n".join(lines[numbers[0] : numbers[-1] + 1])
 
 
 def brute_force(text, threshold=0.8):
     """Every passage against every template."""
     parts = [re.split(gap, text or "", flags=re.ASCII) for gap in (r"\n\s*\n", r"\n", r"(?<=[.!?])\s+")]
     best = []
-    for passage in {text or ""}.union(*parts):
+    for passage in {text or ""}.union(*parts, familiar_runs(text or "")):
         own = bigrams(passage)
         best.append(min((-2 * len(own & other) / (len(own) + len(other)), name, passage) for name, other in KNOWN))
     return [{"dice": -d, "license": name, "passage": passage} for d, name, passage in sorted(best) if -d >= threshold]
@@ -57,6 +71,16 @@ def test_layout_case_and_spelling_do_not_matter_but_the_variant_does(spark):
     assert [row["license"] for row in by_id(scan_licenses(corpus(spark, expected)))] == list(expected.values())
 
 
+def test_a_licence_of_several_paragraphs_and_a_tag_are_found_inside_longer_texts(spark):
+    rng, names = random.Random(3), ["BSD-2-Clause", "BSD-3-Clause", "MIT", "Apache-2.0"]
+    full = [max((text for name, text in TEMPLATES if name == wanted), key=len).strip() for wanted in names]
+    stated = [*(re.sub(r"([.:])\n", r"\1\n\n", text) for text in full), "// SPDX-License-Identifier: MPL-2.0"]
+    rows = by_id(scan_licenses(corpus(spark, [f"{prose(rng, 40)}\n{text}\n{prose(rng, 40)}" for text in stated])))
+    assert [row["matches"][0] for row in rows] == [
+        {"dice": 1, "license": name, "passage": text} for name, text in zip([*names, "MPL-2.0"], stated, strict=True)
+    ]
+
+
 @pytest.mark.parametrize(("templates", "found"), [([("own", "Use it freely"), ("blank", "")], "own"), ([], None)])
 def test_templates_can_be_given(spark, templates, found):
     assert by_id(scan_licenses(corpus(spark, ["Use it, freely!"]), templates))[0]["license"] == found
