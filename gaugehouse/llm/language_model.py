@@ -2,7 +2,8 @@
 
 Each word in turn is hidden and predicted from the words on both sides, and the log-probabilities are
 summed (Salazar et al., 2020). Frequent words are classes of their own for the network. Rarer ones share
-a class, whose probability they split by their counts, so every word of the corpus has one.
+a class, whose probability they split by their exact counts. Tasks hold those of a bounded list of words,
+and the counts of all others stay in a table that Spark joins.
 """
 
 from collections.abc import Iterator
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.batches import over_texts, small_batches, struct_of, whole_text
-from gaugehouse.llm.corpus import with_fields
+from gaugehouse.llm.batches import lists_of, over_texts, small_batches, struct_of, whole_text
+from gaugehouse.llm.corpus import unused_name
 from gaugehouse.llm.window_network import REACH, WindowNetwork
 from gaugehouse.llm.words import Words, sums, word_hashes
 from gaugehouse.sources.scratch import materialize
@@ -24,13 +25,14 @@ _OWN_CLASSES, _SHARED_CLASSES = 2048, 16
 _TRAINING_BATCH, _SCORING_BATCH = 512, 2048
 _LEARNING_RATE = 0.2
 _SIDES = np.array([step for step in range(-REACH, REACH + 1) if step])
+_PARTIAL_SCORE = "n_tokens long, total double, unlisted array<long>"
 
 
 @dataclass(frozen=True)
-class MaskedLanguageModel:
+class Predictor:
     """The sorted ``hashes`` of the listed words, with each one's class and the log of its share in it.
 
-    ``classes`` and ``log_shares`` have one entry more, for any word that is not listed.
+    ``classes`` and ``log_shares`` have one entry more, for a word that is not listed and occurs once.
     """
 
     hashes: np.ndarray
@@ -39,10 +41,10 @@ class MaskedLanguageModel:
     network: WindowNetwork
     weights: np.ndarray
 
-    def entries(self, words: Words) -> np.ndarray:
-        hashes = word_hashes(words.vocabulary).view(np.int64)
+    def entries(self, hashes: np.ndarray) -> np.ndarray:
+        """Where ``classes`` and ``log_shares`` have the words with these hashes."""
         places = np.searchsorted(self.hashes, hashes)
-        return np.where(np.append(self.hashes, 0)[places] == hashes, places, len(self.hashes))[words.codes]
+        return np.where(np.append(self.hashes, 0)[places] == hashes, places, len(self.hashes))
 
     def windows(self, words: Words, entries: np.ndarray, masked: np.ndarray, size: int) -> Iterator[tuple]:
         """The neighbours and the class of the ``masked`` words, ``size`` at a time."""
@@ -54,43 +56,63 @@ class MaskedLanguageModel:
             yield padded[centres[:, None] + _SIDES], padded[centres]
 
 
+@dataclass(frozen=True)
+class MaskedLanguageModel:
+    """The ``predictor`` that tasks hold, and the ``hash`` and ``count`` of each repeated ``unlisted`` word."""
+
+    predictor: Predictor
+    unlisted: DataFrame
+
+
 def train_language_model(
     docs: DataFrame, listed_words: int = 200_000, mask_rate: float = 0.15, epochs: int = 1, merges: int = 4
 ) -> MaskedLanguageModel:
     """Count the words of all texts, and train the network on all texts.
 
-    The ``listed_words`` most frequent keep their counts; the others share theirs evenly. In each epoch a
+    Every word keeps its count; only the ``listed_words`` most frequent are gathered. In each epoch a
     random ``mask_rate`` of every text's words is predicted. Tasks train copies of the network on their
     own texts, and Spark averages the copies ``merges`` times an epoch (McDonald et al., 2010), so the
     weights repeat exactly only for the same partitioning.
     """
     texts = docs.select(whole_text().alias("text"))
-    model = _untrained_model(texts, listed_words)
+    counted = texts.mapInArrow(_count_words, "hash long, count long").groupBy("hash")
+    vocabulary = materialize(counted.agg(F.sum("count").alias("count")))
+    model = _untrained_model(vocabulary, listed_words)
+    predictor = model.predictor
     for step in range(epochs * merges):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == step % merges)
-        copies = share.mapInArrow(partial(_train_copy, model, mask_rate, step), "index int, weight float, seen long")
+        train = partial(_train_copy, predictor, mask_rate, step)
+        copies = share.mapInArrow(train, "index int, weight float, seen long")
         # Sums of decimals are the same in any order.
         total = F.sum((F.col("weight") * F.col("seen")).cast("decimal(28, 6)")).cast("double")
         mean = copies.groupBy("index").agg((total / F.sum("seen")).cast("float").alias("weight")).toArrow()
         if len(mean):
-            model = replace(model, weights=mean.sort_by("index")["weight"].to_numpy())
-    return model
+            predictor = replace(predictor, weights=mean.sort_by("index")["weight"].to_numpy())
+    return replace(model, predictor=predictor)
 
 
-def score_likelihood(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
+def score_likelihood(docs: DataFrame, model: MaskedLanguageModel, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_tokens``, their ``log_pseudo_likelihood`` and the ``pseudo_perplexity`` per token.
 
-    Tokens are words, and every one is scored. A null or empty text has no tokens, a sum of 0 and a
-    null perplexity. Only ``text`` is read, and nothing is shuffled.
+    Tokens are words, and every one is scored; one that training never saw counts as seen once. A null
+    or empty text has no tokens, a sum of 0 and a null perplexity. Ids are not needed, so rows may repeat
+    or lack them. Without ``keep_text`` the result lacks ``text``, which is then not stored or shuffled.
     """
-    scores = over_texts(partial(_score, model), "text", "n_tokens long, log_pseudo_likelihood double")
-    perplexity = F.exp(-F.try_divide("log_pseudo_likelihood", "n_tokens"))
-    return with_fields(docs, scores).withColumn("pseudo_perplexity", perplexity)
+    score, number, gain = (unused_name(docs, name) for name in ("score", "number", "gain"))
+    in_task = over_texts(partial(_score, model.predictor), "text", _PARTIAL_SCORE)
+    scored = docs.withColumns({score: in_task, number: F.monotonically_increasing_id()})
+    # Storing the rows fixes the number by which each gets the counts of its unlisted words back.
+    stored = materialize(scored if keep_text else scored.drop("text"))
+    uses = stored.select(number, F.explode(f"{score}.unlisted").alias("hash")).join(model.unlisted, "hash")
+    gains = uses.groupBy(number).agg(F.sum(F.log("count").cast("decimal(8, 6)")).cast("double").alias(gain))
 
+    n_tokens, total = F.col(f"{score}.n_tokens"), F.col(f"{score}.total") + F.zeroifnull(gain)
+    perplexity = F.exp(-F.try_divide(total, n_tokens))
+    results = {"n_tokens": n_tokens, "log_pseudo_likelihood": total, "pseudo_perplexity": perplexity}
+    return stored.join(gains, number, "left").withColumns(results).drop(score, number, gain)
 
-def _untrained_model(texts: DataFrame, listed_words: int) -> MaskedLanguageModel:
-    counted = texts.mapInArrow(_count_words, "hash long, count long").groupBy("hash")
-    vocabulary = materialize(counted.agg(F.sum("count").alias("count")))
+
+def _untrained_model(vocabulary: DataFrame, listed_words: int) -> MaskedLanguageModel:
     by_count = ("count", "descending")
     # Counts that differ add up fast, so a corpus of n words has under sqrt(2n) of them.
     spectrum = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([by_count])
@@ -108,22 +130,27 @@ def _untrained_model(texts: DataFrame, listed_words: int) -> MaskedLanguageModel
     counts = np.append(counts, levels @ sizes - counts.sum() + 1)
     class_counts = np.bincount(classes, counts)
     log_shares = np.log(counts / class_counts[classes])
-    log_shares[-1] -= np.log(sizes.sum() - len(listed) + 1)
+    log_shares[-1] -= np.log(counts[-1])
 
     hashes = listed["hash"].to_numpy()
     order = np.append(np.argsort(hashes), len(hashes))
     network = WindowNetwork.for_counts(class_counts)
-    return MaskedLanguageModel(np.sort(hashes), classes[order], log_shares[order], network, network.initial_weights())
+    predictor = Predictor(np.sort(hashes), classes[order], log_shares[order], network, network.initial_weights())
+    return MaskedLanguageModel(predictor, vocabulary.where(F.col("count").between(2, int(too_rare))))
+
+
+def _hashes(words: Words) -> np.ndarray:
+    return word_hashes(words.vocabulary).view(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 4 << 20):
         words = Words.of(batch["text"])
-        yield pa.record_batch({"hash": word_hashes(words.vocabulary).view(np.int64), "count": np.bincount(words.codes)})
+        yield pa.record_batch({"hash": _hashes(words), "count": np.bincount(words.codes)})
 
 
 def _train_copy(
-    model: MaskedLanguageModel, mask_rate: float, seed: int, batches: Iterator[pa.RecordBatch]
+    model: Predictor, mask_rate: float, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's AdaGrad pass: its weights, with the number of words that they have ``seen``."""
     weights, squares, seen = model.weights.copy(), np.ones_like(model.weights), 0
@@ -132,7 +159,7 @@ def _train_copy(
         words = Words.of(batch["text"])
         masked = random.permutation(np.flatnonzero(random.random(len(words.codes)) < mask_rate))
         seen += len(masked)
-        for window in model.windows(words, model.entries(words), masked, _TRAINING_BATCH):
+        for window in model.windows(words, model.entries(_hashes(words))[words.codes], masked, _TRAINING_BATCH):
             gradient = model.network.gradient(weights, *window)
             squares += gradient**2
             weights += _LEARNING_RATE * gradient / np.sqrt(squares)
@@ -141,10 +168,13 @@ def _train_copy(
         yield pa.record_batch({"index": index, "weight": weights, "seen": np.full(len(weights), seen)})
 
 
-def _score(model: MaskedLanguageModel, texts: pa.Array) -> pa.Array:
+def _score(model: Predictor, texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
-    entries = model.entries(words)
+    hashes = _hashes(words)
+    entries = model.entries(hashes)[words.codes]
     windows = model.windows(words, entries, np.arange(len(entries)), _SCORING_BATCH)
     of_classes = np.concatenate([[], *(model.network.log_probabilities(model.weights, *window) for window in windows)])
     totals = sums(words.owners, of_classes + model.log_shares[entries], len(texts))
-    return struct_of(n_tokens=words.counts(), log_pseudo_likelihood=totals)
+    rare = entries == len(model.hashes)
+    unlisted = lists_of(hashes[words.codes[rare]], words.owners[rare], len(texts))
+    return struct_of(n_tokens=words.counts(), total=totals, unlisted=unlisted)

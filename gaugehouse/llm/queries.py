@@ -89,7 +89,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document is to a masked language model of all documents."""
     texts = _texts(spark, data_dir)
-    return score_likelihood(texts, train_language_model(texts)).drop("text")
+    return score_likelihood(texts, train_language_model(texts), keep_text=False)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

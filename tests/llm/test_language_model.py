@@ -70,10 +70,21 @@ def test_listed_and_unlisted_words_share_all_the_probability(spark):
     known = [f"w{i}" for i in range(3000)]
     docs = corpus(spark, [" ".join(known[:size]) for size in (3000, 2500, 2200, 10)])
     small = train_language_model(docs, listed_words=2600, merges=1)
-    assert len(small.hashes) == 2500
+    assert len(small.predictor.hashes) == 2500
     assert np.exp(scores(spark, small, [*known, "unheard"])).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_unlisted_words_are_as_likely_as_their_counts_say(spark):
+    counts = {f"w{i}": 1 + i % 9 for i in range(40)}
+    docs = corpus(spark, [f"{word} " * count for word, count in counts.items()])
+    untrained = train_language_model(docs, listed_words=10, epochs=0)
+    texts = [*counts, "w3 w3 w8 unheard w0 w5", "w3 w3 w8 unheard w0 w5"]
+    size = sum(counts.values()) + 1
+    expected = [sum(math.log(counts.get(word, 1) / size) for word in text.split()) for text in texts]
+    assert len(untrained.predictor.hashes) == 8
+    assert scores(spark, untrained, texts) == pytest.approx(expected, rel=1e-5)
+
+
 def test_good_documents_of_the_sample_are_more_predictable_than_those_strewn_with_symbols(spark, sample):
     perplexity = {row["doc_id"]: row["pseudo_perplexity"] for row in by_id(pseudo_likelihoods(spark, sample))}
     good = [perplexity[row["doc_id"]] for row in stored(sample, "labels") if row["quality"]]

@@ -21,7 +21,7 @@ from tests.support import frame, records, values
 
 CLASHING = """score predicted result row rows note noted_note noted_doc_id version key start end fingerprint node
     root component_id size weight group copy copies rate target token_ids tree depth ids n_words kept license
-    n_tokens n_removed_lines anchors""".split()
+    n_tokens n_removed_lines anchors number gain hash count""".split()
 LINES = "\n".join(sentence(random.Random(seed)) for seed in range(12))
 AWKWARD = [
     *(document(i, text, [None, "", "web"][i % 3]) for i, text in enumerate(ODD_TEXTS)),
