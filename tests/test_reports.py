@@ -189,6 +189,19 @@ def test_totals_over_deep_trees_and_loops_equal_following_every_chain(spark):
     assert values(totals, *totals.columns) == expected
 
 
+def test_a_chain_and_a_loop_of_twenty_thousand_locations_are_totalled(spark):
+    size = 20_000
+    parents = {f"chain{n}": f"chain{n + 1}" for n in range(size)}
+    parents |= {f"loop{n}": f"loop{(n + 1) % size}" for n in range(size)}
+    stays = [(f"{kind}{n}", f"s{n % 100}") for kind in ("chain", "loop") for n in range(size)]
+    expected = [(f"chain{n - 1}", n, False, min(n, 100), 2 * n, n) for n in range(1, size + 1)]
+    expected += [(f"loop{n}", size, True, 100, 2 * size, size) for n in range(size)]
+    locations = frame(spark, LOCATIONS, ({"location": name, "parent_location": up} for name, up in parents.items()))
+    gold = ({"location": place, "sensor_id": sensor, "event_count": 2, "active_count": 1} for place, sensor in stays)
+    totals = tree_totals(locations, frame(spark, GOLD, gold))
+    assert values(totals, *totals.columns) == sorted(expected)
+
+
 def test_a_dashboard_lists_only_the_folders_that_it_looks_back_to(spark, tmp_path):
     silver = ParquetTable(spark, snapshot.SILVER.path(str(tmp_path)), snapshot.SILVER.layout)
     silver.append(frame(spark, SILVER, (silver_row("a", at(days=day)) for day in range(5))))
