@@ -2,12 +2,13 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk starts wherever it is lower than at
 the lines nearby. Only the surrounding lines decide that, so a shared block is cut at the same places
-whatever precedes it. Chunks are matched by hash across the corpus, and a later one is removed once its
-bytes have been compared with those of the first.
+whatever precedes it. In a run of equal lines no hash is lowest, so a run is cut at its ends and at even
+steps. Chunks are matched by hash across the corpus, and a later one is removed once its bytes have been
+compared with those of the first.
 """
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,13 +75,34 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 def _chunks(lines: Column, window: int, radius: int) -> Column:
     """The ``start``, ``end`` and ``key`` of each chunk with several lines that have words."""
     count = F.size(lines)
+    steps = [step for step in range(-radius, radius + 1) if step]
 
-    def cuts(rolling: Column) -> Column:
-        def is_cut(i: Column) -> Column:
-            lowest = [rolling[i] < rolling[i + step] for step in range(-radius, radius + 1) if step]
-            return F.when((i > radius) & (i < count - radius), reduce(and_, lowest)).otherwise(i % count == 0)
+    def cuts(hashes: Column) -> Column:
+        def in_run(i: Column) -> Column:
+            return reduce(or_, [hashes[i].eqNullSafe(F.get(hashes, i + step)) for step in steps])
 
-        return F.filter(F.sequence(F.lit(0), count), is_cut)
+        def by_content(rolling: Column) -> Column:
+            def is_cut(i: Column) -> Column:
+                lowest = reduce(and_, [rolling[i] < rolling[i + step] for step in steps])
+                inner = F.when((i > radius) & (i < count - radius), lowest).otherwise(False)
+                return F.when(i % count == 0, True).otherwise(inner | (in_run(i) != in_run(i - 1)))
+
+            return F.filter(F.sequence(F.lit(0), count), is_cut)
+
+        def with_runs_divided(found: Column) -> Column:
+            def divided(cut: Column, i: Column) -> Column:
+                evenly = F.sequence(cut, found[i + 1] - 1, F.lit(2 * radius + 1))
+                return F.when((cut < count) & in_run(cut), evenly).otherwise(F.array(cut))
+
+            return F.flatten(F.transform(found, divided))
+
+        def spaced(found: Column) -> Column:
+            def leaves_room(cut: Column, i: Column) -> Column:
+                return (cut % count == 0) | ((cut > radius) & (F.get(found, i + 1) - cut > radius))
+
+            return F.filter(found, leaves_room)
+
+        return let(let(let(_rolling_hashes(hashes, window), by_content), with_runs_divided), spaced)
 
     def spans(cuts: Column) -> Column:
         ends = F.sequence(F.lit(1), F.size(cuts) - 1)
@@ -92,8 +114,8 @@ def _chunks(lines: Column, window: int, radius: int) -> Column:
     def keyed(span: Column) -> Column:
         return span.withField("key", let(_chunk_text(lines, span), _chunk_key))
 
-    rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling_hashes(hashes, window))
-    return F.transform(F.filter(let(let(rolling, cuts), spans), has_several_lines), keyed)
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    return F.transform(F.filter(let(let(hashes, cuts), spans), has_several_lines), keyed)
 
 
 def _with_bytes(firsts: Column) -> Column:

@@ -26,7 +26,13 @@ def chunks_of(text, window, radius):
         for index in range(radius + 1, len(lines) - radius)
         if all(rolling[index] < rolling[index + step] for step in range(-radius, radius + 1) if step)
     ]
-    return [lines[start:end] for start, end in pairwise([0, *inner, len(lines)])]
+    in_run = [lines[max(0, i - radius) : i + radius + 1].count(line) > 1 for i, line in enumerate(lines)]
+    cuts = [0]
+    for i in range(1, len(lines)):
+        if i in inner or in_run[i] != in_run[i - 1] or (in_run[i] and i - cuts[-1] == 2 * radius + 1):
+            cuts.append(i)
+    spaced = [cut for cut, following in pairwise([*cuts, len(lines)]) if min(cut, following - cut) > radius]
+    return [lines[start:end] for start, end in pairwise([0, *spaced, len(lines)])]
 
 
 def brute_force(texts, window=2, radius=1):
@@ -70,6 +76,13 @@ def test_a_shared_block_goes_wherever_it_starts_and_nothing_else_does(spark):
         assert not set(block[8:-8]) & set(text.split("\n"))
 
 
+def test_a_long_run_of_equal_lines_shrinks_within_a_text_and_goes_from_later_ones(spark):
+    texts = ["a\nb\n" + "same\n" * 180 + "c\nd", "e\nf\ng\n" + "same\n" * 60 + "h\ni"]
+    rows = by_id(remove_repeated_chunks(corpus(spark, [*texts, texts[0]])))
+    assert [row["text"] for row in rows] == ["a\nb\nsame\nsame\nsame\nc\nd", "e\nf\ng\nh\ni", ""]
+    assert [row["n_removed_lines"] for row in rows] == [177, 60, 184]
+
+
 def test_chunks_that_only_share_their_hash_stay(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_chunk_key", lambda text: F.lit(0))
     rows = by_id(remove_repeated_chunks(corpus(spark, ["a\nb", "a\nc", "a\nb"])))
