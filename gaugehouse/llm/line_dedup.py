@@ -5,6 +5,9 @@ the lines nearby. Only the surrounding lines decide that, so a shared block is c
 whatever precedes it. In a run of equal lines no hash is lowest, so a run is cut at its ends and at even
 steps. Chunks are matched by hash across the corpus, and a later one is removed once its bytes have been
 compared with those of the first.
+
+A shared block seldom starts and ends at a cut. So what no repeated chunk covers is cut again, into every
+two lines in a row, and matched in the same way. That finds short blocks and the ends of long ones.
 """
 
 from functools import reduce
@@ -13,7 +16,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.corpus import between, identity, let, total_length, with_notes, without_spans
+from gaugehouse.llm.corpus import between, identity, let, total_length, with_fields, with_notes, without_spans
 from gaugehouse.llm.words import WORD
 from gaugehouse.sources.scratch import materialize
 
@@ -22,30 +25,34 @@ _LINE_BREAK = rf"\n(?=[\x20\x09\x0B-\x0D]*+{WORD})"
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and ``n_removed_chunks`` and ``n_removed_lines``.
+    """``docs`` with repeated blocks cut from ``text``, and ``n_removed_chunks`` and ``n_removed_lines``.
+
+    Every block of two or more lines that also starts at an earlier place goes, so a run of three or more
+    equal lines shrinks to one. Blank lines do not count and go with the line above them, or at the start
+    with the one below. A single line is never removed on its own. Removed chunks that touch count as one.
 
     The rolling hash covers ``window`` lines and is compared over ``radius`` lines to each side, which
-    gives chunks of over ``radius`` lines and ``2 * radius + 1`` on average. Blank lines do not count,
-    and a single line is never removed on its own.
+    gives chunks of over ``radius`` lines and ``2 * radius + 1`` on average. That decides how much is
+    matched in whole chunks and how much in pairs of lines, but not what goes.
 
-    The first of equal chunks stays: the one with the least ``doc_id`` (null last), then the earliest in
+    The first of equal blocks stays: the one with the least ``doc_id`` (null last), then the earliest in
     its text. Rows with the same id and text are one document. A null text stays null, and a later copy
     of a whole text of several lines becomes empty.
     """
     if min(window, radius) < 1:
         raise ValueError("window and radius must be positive")
     texts = docs.select("doc_id", "text")
-    chunks = let(_lines(), lambda lines: _chunks(lines, window, radius))
-    chunked = materialize(texts.select(*identity(), chunks.alias("chunks")))
-    places = chunked.select("doc_id", "version", F.inline("chunks"))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "start", "end")
-    counted = places.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    cut = let(_lines(), lambda lines: F.struct(_chunks(lines, window, radius).alias("chunks"), _pairs(lines)))
+    chunked = materialize(with_fields(texts, cut).select(*identity(), "chunks", "pairs"))
+    chunks = chunked.select("doc_id", "version", F.inline("chunks"))
+    covered = chunks.join(_first_copies(chunks), "key").where(_place() != F.col("first"))
+    places = chunks.union(_pairs_outside(chunked, covered))
 
     # The bytes of each repeated chunk are fetched once, and travel to the documents that may repeat it.
     wanted = F.collect_list(F.struct("key", "first")).alias("note")
-    firsts = counted.where("copies > 1").groupBy("first.doc_id", "first.version").agg(wanted)
+    firsts = _first_copies(places).groupBy("first.doc_id", "first.version").agg(wanted)
     originals = with_notes(texts, firsts, _with_bytes).select(F.inline("originals"))
-    suspects = places.join(originals, "key").where(place != F.col("first"))
+    suspects = places.join(originals, "key").where(_place() != F.col("first"))
     listed = F.array_sort(F.collect_set(F.struct("start", "end", "original"))).alias("note")
     return with_notes(docs, suspects.groupBy("doc_id", "version").agg(listed), _without_confirmed)
 
@@ -54,14 +61,47 @@ def _lines() -> Column:
     return F.split("text", _LINE_BREAK)
 
 
+def _place() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "start", "end")
+
+
+def _first_copies(places: DataFrame) -> DataFrame:
+    """The ``first`` place of each ``key`` that has several."""
+    counted = places.groupBy("key").agg(F.min(_place()).alias("first"), F.count("*").alias("copies"))
+    return counted.where("copies > 1").drop("copies")
+
+
+def _pairs_outside(chunked: DataFrame, covered: DataFrame) -> DataFrame:
+    """The places of the pairs of lines that lie within none of the ``covered`` chunks."""
+    document = F.struct("doc_id", "version").alias("document")
+    inner = F.array_sort(F.collect_set(F.struct("start", (F.col("end") - 1).alias("end")))).alias("inner")
+    skipped = materialize(covered.groupBy(document).agg(inner))
+    joined = chunked.select(document, "pairs").join(skipped, "document", "left")
+    pairs = F.when(F.col("inner").isNull(), F.col("pairs")).otherwise(without_spans(F.col("pairs"), F.col("inner")))
+    return joined.select("document.*", F.inline(pairs)).where(F.col("key").isNotNull())
+
+
 def _chunk_text(lines: Column, span: Column) -> Column:
-    return F.array_join(between(lines, span["start"], span["end"]), "\n")
+    """The lines of ``span``, without the blank ones that follow its last."""
+    last = F.substring_index(lines[span["end"] - 1], "\n", 1)
+    return F.concat_ws("\n", between(lines, span["start"], span["end"] - 1), last)
 
 
 def _chunk_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("bytes"))
 
 
+def _pairs(lines: Column) -> Column:
+    """At each line, the chunk of it and the next. Its ``key`` is null unless both are there and have words."""
+
+    def pair(line: Column, i: Column) -> Column:
+        span = F.struct(i.alias("start"), (i + 2).alias("end"))
+        is_pair = (i + 1 < F.size(lines)) & ((i > 0) | line.rlike(WORD))
+        return span.withField("key", F.when(is_pair, let(_chunk_text(lines, span), _chunk_key)))
+
+    return F.transform(lines, pair).alias("pairs")
+
+
 def _rolling_hashes(hashes: Column, window: int) -> Column:
     """At each line, the cyclic polynomial hash of the line hashes in the window that ends there."""
 
@@ -73,7 +113,7 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 
 
 def _chunks(lines: Column, window: int, radius: int) -> Column:
-    """The ``start``, ``end`` and ``key`` of each chunk with several lines that have words."""
+    """The ``start``, ``end`` and ``key`` of each chunk that is longer than a pair of lines."""
     count = F.size(lines)
     steps = [step for step in range(-radius, radius + 1) if step]
 
@@ -108,14 +148,14 @@ def _chunks(lines: Column, window: int, radius: int) -> Column:
         ends = F.sequence(F.lit(1), F.size(cuts) - 1)
         return F.transform(ends, lambda i: F.struct(cuts[i - 1].alias("start"), cuts[i].alias("end")))
 
-    def has_several_lines(span: Column) -> Column:
-        return span["end"] - span["start"] - F.when(lines[span["start"]].rlike(WORD), 0).otherwise(1) > 1
+    def is_long(span: Column) -> Column:
+        return span["end"] - span["start"] > 2
 
     def keyed(span: Column) -> Column:
         return span.withField("key", let(_chunk_text(lines, span), _chunk_key))
 
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return F.transform(F.filter(let(let(hashes, cuts), spans), has_several_lines), keyed)
+    return F.transform(F.filter(let(let(hashes, cuts), spans), is_long), keyed)
 
 
 def _with_bytes(firsts: Column) -> Column:
@@ -125,14 +165,26 @@ def _with_bytes(firsts: Column) -> Column:
     return F.struct(F.when(firsts.isNotNull(), let(_lines(), read)).alias("originals"))
 
 
+def _merged(spans: Column) -> Column:
+    """``spans``, which are sorted by both ``start`` and ``end``, with those that touch or overlap made one."""
+    starts = F.filter(spans, lambda span, i: (i == 0) | (span["start"] > F.get(spans, i - 1)["end"]))
+    ends = F.filter(spans, lambda span, i: (i == F.size(spans) - 1) | (span["end"] < F.get(spans, i + 1)["start"]))
+    return F.zip_with(starts, ends, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+
+
 def _without_confirmed(suspects: Column) -> Column:
     def result(text: Column, n_chunks: Column, n_lines: Column) -> Column:
         counts = n_chunks.cast("long").alias("n_removed_chunks"), n_lines.cast("long").alias("n_removed_lines")
         return F.struct(text.alias("text"), *counts)
 
     def edit(lines: Column) -> Column:
+        def widened(chunk: Column) -> Column:
+            start = F.when((chunk["start"] == 1) & ~lines[0].rlike(WORD), 0).otherwise(chunk["start"])
+            return F.struct(start.alias("start"), chunk["end"].alias("end"))
+
+        confirmed = F.filter(suspects, lambda chunk: _chunk_text(lines, chunk) == chunk["original"])
         return let(
-            F.filter(suspects, lambda chunk: _chunk_text(lines, chunk) == chunk["original"]),
+            let(F.transform(confirmed, widened), _merged),
             lambda same: result(F.array_join(without_spans(lines, same), "\n"), F.size(same), total_length(same)),
         )
 

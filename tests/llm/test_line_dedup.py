@@ -6,15 +6,21 @@ import xxhash
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import line_dedup
+from gaugehouse.llm.corpus import let
 from gaugehouse.llm.line_dedup import remove_repeated_chunks
 from gaugehouse.llm.queries import texts_without_repeated_chunks
 from tests.llm.support import ODD_TEXTS, by_id, corpus, sentence, stored, words
 
 
-def chunks_of(text, window, radius):
+def lines_of(text):
     lines = []
     for line in text.split("\n"):
         lines.append(line if words(line) or not lines else f"{lines.pop()}\n{line}")
+    return lines
+
+
+def chunks_of(text, window, radius):
+    lines = lines_of(text)
     hashes, rolling = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines], []
     for index in range(len(lines)):
         bits = 0
@@ -32,17 +38,20 @@ def chunks_of(text, window, radius):
         if i in inner or in_run[i] != in_run[i - 1] or (in_run[i] and i - cuts[-1] == 2 * radius + 1):
             cuts.append(i)
     spaced = [cut for cut, following in pairwise([*cuts, len(lines)]) if min(cut, following - cut) > radius]
-    return [lines[start:end] for start, end in pairwise([0, *spaced, len(lines)])]
+    return [(start, end) for start, end in pairwise([0, *spaced, len(lines)]) if end - start > 2]
 
 
-def brute_force(texts, window=2, radius=1):
+def brute_force(texts):
+    """A line lies in a repeated block exactly if it and a neighbour have stood together before."""
     seen, cleaned = set(), []
     for text in texts:
-        kept = []
-        for chunk in map(tuple, chunks_of(text or "", window, radius)):
-            if chunk not in seen or sum(bool(words(line)) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
+        lines, gone = lines_of(text or ""), set()
+        for index, (line, following) in enumerate(pairwise(lines)):
+            pair = line, following.partition("\n")[0]
+            if pair in seen and words(line):
+                gone |= {index, index + 1}
+            seen.add(pair)
+        kept = [line for index, line in enumerate(lines) if (index if words(line) else 1) not in gone]
         cleaned.append(None if text is None else "\n".join(kept))
     return cleaned
 
@@ -58,10 +67,13 @@ def test_the_result_equals_brute_force(spark, window, radius):
     mixed = [[line for _ in range(5) for line in rng.choice([*blocks, lines(rng, 3)])] for _ in range(80)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *map("\n".join, mixed), "same\n" * 50, "\n".join(lines(rng, 2000) * 2)]
     rows = by_id(remove_repeated_chunks(corpus(spark, texts), window, radius))
-    assert [row["text"] for row in rows] == brute_force(texts, window, radius)
+    assert [row["text"] for row in rows] == brute_force(texts)
     for row, text in zip(rows, texts, strict=True):
         assert (row["text"] != text) == (row["n_removed_chunks"] > 0)
         assert row["n_removed_lines"] >= 2 * row["n_removed_chunks"]
+    chunks = let(line_dedup._lines(), lambda split: line_dedup._chunks(split, window, radius))
+    for row in by_id(corpus(spark, texts).withColumn("chunks", chunks).where("text IS NOT NULL")):
+        assert [(chunk["start"], chunk["end"]) for chunk in row["chunks"]] == chunks_of(row["text"], window, radius)
 
 
 def test_a_shared_block_goes_wherever_it_starts_and_nothing_else_does(spark):
@@ -73,14 +85,27 @@ def test_a_shared_block_goes_wherever_it_starts_and_nothing_else_does(spark):
     assert first == texts[0]
     for text, (before, after) in zip(later, own[1:], strict=True):
         assert [line for line in text.split("\n") if line not in block] == before + after
-        assert not set(block[8:-8]) & set(text.split("\n"))
+        assert not set(block) & set(text.split("\n"))
 
 
 def test_a_long_run_of_equal_lines_shrinks_within_a_text_and_goes_from_later_ones(spark):
     texts = ["a\nb\n" + "same\n" * 180 + "c\nd", "e\nf\ng\n" + "same\n" * 60 + "h\ni"]
     rows = by_id(remove_repeated_chunks(corpus(spark, [*texts, texts[0]])))
-    assert [row["text"] for row in rows] == ["a\nb\nsame\nsame\nsame\nc\nd", "e\nf\ng\nh\ni", ""]
-    assert [row["n_removed_lines"] for row in rows] == [177, 60, 184]
+    assert [row["text"] for row in rows] == ["a\nb\nsame\nc\nd", "e\nf\ng\nh\ni", ""]
+    assert [row["n_removed_lines"] for row in rows] == [179, 60, 184]
+
+
+def test_short_blocks_go_whole_and_single_lines_stay(spark):
+    expected = {
+        "a\nb\nc": "a\nb\nc",
+        "d\na\nb": "d",
+        "e\nb\nc\n\nf": "e\nf",
+        "\n\na\nb\nc\ng\nd\na\nh": "g\nh",
+        "i\nb\nj": "i\nb\nj",
+    }
+    rows = by_id(remove_repeated_chunks(corpus(spark, expected)))
+    assert [row["text"] for row in rows] == list(expected.values())
+    assert [row["n_removed_chunks"] for row in rows] == [0, 1, 1, 2, 0]
 
 
 def test_chunks_that_only_share_their_hash_stay(spark, monkeypatch):
