@@ -7,6 +7,7 @@ fitting size, and only if it has one of the bigrams that no match can do without
 
 import json
 from collections.abc import Sequence
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from gaugehouse.llm.license_texts import TEMPLATES
 
 # What lies between paragraphs, between lines, and between sentences, which may be wrapped.
 _SEPARATORS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s+")
+_WORD, _GAP = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]*"
 _MATCHES = "array<struct<dice: double, license: string, passage: string>>"
 
 
@@ -28,9 +30,12 @@ def scan_licenses(
     ``templates`` are pairs of a name and a text. The whole text, and each distinct paragraph, line and
     sentence of it, is a passage that matches its closest template if their Dice coefficient reaches
     ``threshold``. So is each run of lines that are worded like the templates, which finds a licence of
-    several paragraphs inside a longer text. Matches are listed best first, ties by name. A text without
-    any, such as a null or empty one, has an empty list and nulls. Only ``text`` is read, and nothing is
-    shuffled.
+    several paragraphs inside a longer text. Within running prose, each template is compared with every
+    window of as many words as it has. Of overlapping windows the best counts, then the longest, unless it
+    lies in a passage that matches as well.
+
+    Matches are listed best first, ties by name. A text without any, such as a null or empty one, has an
+    empty list and nulls. Only ``text`` is read, and nothing is shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -38,9 +43,10 @@ def scan_licenses(
     least_share = threshold / (2 - threshold) - 1e-9
     given = _literal([{"license": name, "text": text} for name, text in templates], "license: string, text: string")
     listed = docs.sparkSession.range(1, numPartitions=1).select(F.inline(given))
-    prepared = listed.select("license", _bigram_set(F.col("text")).alias("bigrams"))
+    length = F.size(_bigrams(F.col("text"))).alias("length")
+    prepared = listed.select("license", length, _bigram_set(F.col("text")).alias("bigrams"))
     known = [row.asDict() for row in prepared.collect() if row.bigrams]
-    catalogue = _literal(known, "license: string, bigrams: array<string>")
+    catalogue = _literal(known, "license: string, length: int, bigrams: array<string>")
     telltales = sorted({bigram for row in known for bigram in _telltales(row["bigrams"], least_share)})
     wording = sorted({bigram for row in known for bigram in row["bigrams"]})
 
@@ -60,13 +66,24 @@ def scan_licenses(
 
         return let(_bigram_set(passage), compare)
 
+    def with_windows(found: Column) -> Column:
+        def is_new(window: Column) -> Column:
+            def covers(match: Column) -> Column:
+                return (match["dice"] <= window["dice"]) & match["passage"].contains(window["passage"])
+
+            return ~F.exists(found, covers)
+
+        close = let(_bigrams(text), lambda bigrams: _close_windows(bigrams, catalogue, wording, threshold, least_share))
+        quoted = let(let(close, _best_apart), lambda windows: _quoted(text, windows))
+        return F.concat(found, F.filter(F.array_distinct(quoted), is_new))
+
     text = F.col("text")
     runs = let(F.split(text, "\n"), lambda lines: _familiar_runs(lines, wording))
     passages = F.array_distinct(F.concat(F.array(text), runs, *(F.split(text, gap) for gap in _SEPARATORS)))
     # Coefficients are negated while they are ordered, so that the best comes first and ties go by name.
-    ranked = F.sort_array(F.transform(passages, closest).cast(_MATCHES))
-    reached = F.filter(ranked, lambda match: -match["dice"] >= threshold)
-    matches = F.transform(reached, lambda match: match.withField("dice", -match["dice"]))
+    reached = F.filter(F.transform(passages, closest).cast(_MATCHES), lambda match: -match["dice"] >= threshold)
+    ranked = F.sort_array(let(reached, with_windows))
+    matches = F.transform(ranked, lambda match: match.withField("dice", -match["dice"]))
     return with_fields(docs, let(F.when(may_match(text), matches).otherwise(F.array()), _summary))
 
 
@@ -76,12 +93,13 @@ def _literal(rows: list[dict], fields: str) -> Column:
 
 def _bigrams(text: Column) -> Column:
     """Every two words in a row, ignoring case, punctuation, layout and the British 'licence'."""
-    plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    # In lower case 'İ' would gain a combining dot, which would split its word in two.
+    plain = F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))), F.lit("licenc"), F.lit("licens"))
 
     def pairs(words: Column) -> Column:
         return F.array_compact(F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1))))
 
-    return let(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+    return let(F.regexp_extract_all(plain, F.lit(_WORD), 0), pairs)
 
 
 def _bigram_set(text: Column) -> Column:
@@ -113,6 +131,69 @@ def _familiar_runs(lines: Column, wording: list[str]) -> Column:
     return let(F.filter(F.transform(lines, judge), lambda line: line["familiar"].isNotNull()), runs)
 
 
+def _close_windows(
+    bigrams: Column, catalogue: Column, wording: list[str], threshold: float, least_share: float
+) -> Column:
+    """Every window of ``bigrams`` that is as long as a template and matches it, with its negated ``dice``."""
+
+    def of_template(familiar: Column, template: Column) -> Column:
+        length, needed = template["length"], F.ceil(least_share * F.size(template["bigrams"])).cast("int")
+
+        def starts(hits: Column) -> Column:
+            def before(hit: Column, i: Column) -> Column:
+                """The starts of the windows in which ``hit`` is the first of enough shared bigrams."""
+                enough, last = F.get(hits, i + needed - 1), F.least(hit, F.size(bigrams) - length)
+                first = F.greatest(F.get(hits, i - 1) + 1, enough - length + 1, F.lit(0))
+                return F.when(enough.isNotNull() & (first <= last), F.sequence(first, last)).otherwise(F.array())
+
+            return F.flatten(F.transform(hits, before))
+
+        def scored(start: Column) -> Column:
+            dice = let(F.array_distinct(between(bigrams, start, start + length)), partial(_dice, template["bigrams"]))
+            rank = (-dice).alias("dice"), (-length).alias("shortness"), template["license"].alias("license")
+            return F.struct(*rank, start.alias("start"), (start + length).alias("end"))
+
+        hits = F.filter(familiar, lambda i: F.array_contains(template["bigrams"], bigrams[i]))
+        return F.filter(F.transform(let(hits, starts), scored), lambda window: -window["dice"] >= threshold)
+
+    def around(familiar: Column) -> Column:
+        def possible(present: Column) -> Column:
+            def has_enough(template: Column) -> Column:
+                shared = F.array_intersect(template["bigrams"], present)
+                return F.size(shared) >= least_share * F.size(template["bigrams"])
+
+            return F.filter(catalogue, has_enough)
+
+        candidates = let(F.array_distinct(F.transform(familiar, lambda i: bigrams[i])), possible)
+        return F.flatten(F.transform(candidates, lambda template: of_template(familiar, template)))
+
+    return let(F.array_compact(F.transform(bigrams, lambda bigram, i: F.when(bigram.isin(wording), i))), around)
+
+
+def _best_apart(windows: Column) -> Column:
+    """From the best of ``windows`` down, each that overlaps none taken before it."""
+
+    def take(taken: Column, window: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other["start"] < window["end"]) & (window["start"] < other["end"]))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, window))
+
+    return F.aggregate(F.sort_array(windows), F.slice(windows, 1, 0), take)
+
+
+def _quoted(text: Column, windows: Column) -> Column:
+    """``windows`` as matches, whose passages run from their first to their last word as ``text`` has them."""
+
+    def read(pieces: Column) -> Column:
+        def match(window: Column) -> Column:
+            last = F.regexp_extract(pieces[window["end"]], _WORD, 0)
+            passage = F.concat_ws("", between(pieces, window["start"], window["end"]), last)
+            return F.struct(window["dice"], window["license"], passage)
+
+        return F.transform(windows, match)
+
+    return let(F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0), read).cast(_MATCHES)
+
+
 def _dice(left: Column, right: Column) -> Column:
     return 2 * F.size(F.array_intersect(left, right)) / (F.size(left) + F.size(right))
 

@@ -12,7 +12,7 @@ from tests.support import physical_plan
 
 
 def word_pairs(text):
-    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return list(pairwise(re.findall(r"[^\W_]+", text.replace("İ", "i").lower().replace("licenc", "licens"))))
 
 
 def bigrams(text):
@@ -20,6 +20,7 @@ def bigrams(text):
 
 
 KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
+LENGTHS = [len(word_pairs(text)) for _, text in TEMPLATES]
 WORDING = set().union(*(known for _, known in KNOWN))
 
 
@@ -32,13 +33,30 @@ def familiar_runs(text):
             yield "\n".join(lines[numbers[0] : numbers[-1] + 1])
 
 
+def best_windows(text, threshold):
+    pairs, spans, close = word_pairs(text), [word.span() for word in re.finditer(r"[^\W_]+", text)], []
+    present = set(pairs)
+    for (name, other), length in zip(KNOWN, LENGTHS, strict=True):
+        for start in range(len(pairs) - length + 1 if present & other else 0):
+            own = set(pairs[start : start + length])
+            if (dice := 2 * len(own & other) / (len(own) + len(other))) >= threshold:
+                close.append((-dice, -length, name, start, start + length))
+    taken = set()
+    for d, _, name, start, end in sorted(close):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            yield d, name, text[spans[start][0] : spans[end][1]]
+
+
 def brute_force(text, threshold=0.8):
-    """Every passage against every template."""
+    """Every passage and every window against every template."""
     parts = [re.split(gap, text or "", flags=re.ASCII) for gap in (r"\n\s*\n", r"\n", r"(?<=[.!?])\s+")]
     best = []
     for passage in {text or ""}.union(*parts, familiar_runs(text or "")):
         own = bigrams(passage)
         best.append(min((-2 * len(own & other) / (len(own) + len(other)), name, passage) for name, other in KNOWN))
+    windows = set(best_windows(text or "", threshold))
+    best += [found for found in windows if not any(d <= found[0] and found[2] in passage for d, _, passage in best)]
     return [{"dice": -d, "license": name, "passage": passage} for d, name, passage in sorted(best) if -d >= threshold]
 
 
@@ -81,6 +99,16 @@ def test_a_licence_of_several_paragraphs_and_a_tag_are_found_inside_longer_texts
     ]
 
 
+def test_licences_are_found_within_running_prose(spark):
+    bsd = " ".join(max((text for name, text in TEMPLATES if name == "BSD-3-Clause"), key=len).split())
+    around = " ".join(made_up_words(random.Random(4), 400))
+    texts = ["This project is licensed under the MIT License.", f"İba {around} {bsd} {around}"]
+    assert [row["matches"] for row in by_id(scan_licenses(corpus(spark, texts)))] == [
+        [{"dice": 1, "license": "MIT", "passage": "licensed under the MIT License"}],
+        [{"dice": 1, "license": "BSD-3-Clause", "passage": bsd.rstrip(".")}],
+    ]
+
+
 @pytest.mark.parametrize(("templates", "found"), [([("own", "Use it freely"), ("blank", "")], "own"), ([], None)])
 def test_templates_can_be_given(spark, templates, found):
     assert by_id(scan_licenses(corpus(spark, ["Use it, freely!"]), templates))[0]["license"] == found
