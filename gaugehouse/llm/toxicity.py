@@ -35,7 +35,7 @@ _CUE_LENGTHS, _STEM_LENGTHS = range(4, 10), range(3, 9)
 _WITHOUT_PUNCTUATION = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 # The log-odds of a text without cues, at the start of training and from its middle on.
 _FIRST_BIAS, _BIAS = -2.0, -4.0
-_MOST_DILUTION = 256
+_USUAL_SENTENCES, _MOST_DILUTION = 16, 256
 # In training, the chance of a toxic label that no sentence accounts for.
 _LEAK = 0.005
 _RESULT = "score double, predicted int, offending array<struct<start: long, sentence: string, score: double>>"
@@ -110,13 +110,25 @@ def _cues_in(words: Words, cues: np.ndarray) -> np.ndarray:
     return np.hstack(pairs)
 
 
-def _hazards(bias: float, n_sentences: np.ndarray, evidence: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+def _ranks(owners: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Each sentence's place by evidence within its text, from 1. Sentences without any get 1 too."""
+    cued = np.flatnonzero(evidence)
+    order, ranks = cued[np.lexsort((-evidence[cued], owners[cued]))], np.ones(len(owners))
+    ranks[order] += np.arange(len(order)) - offsets_of(np.bincount(owners[order]))[owners[order]]
+    return ranks
+
+
+def _hazards(
+    bias: float, n_sentences: np.ndarray, evidence: np.ndarray | float, ranks: np.ndarray | float = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """``-log(1 - p)`` of sentences that are each one of ``n_sentences``, and its slope in their evidence.
 
-    A text's sentences share its prior odds, so length alone adds nothing. Evidence is diluted likewise,
-    but only up to a point, or a long enough text could hide anything.
+    A text's sentences share its prior odds, so length alone adds nothing. Evidence counts as in a text of
+    usual length, so clean text can hide nothing. Further down the ``ranks`` it counts less, or the faint
+    cues of a long text would pile up.
     """
-    shared, least = (bias - np.log(np.clip(n_sentences, 1, most)) for most in (None, _MOST_DILUTION))
+    shared = bias - np.log(np.maximum(n_sentences, 1))
+    least = bias - np.log(np.clip(ranks, _USUAL_SENTENCES, _MOST_DILUTION))
     raised = np.logaddexp(0, least + evidence)
     return np.logaddexp(0, shared) + (raised - np.logaddexp(0, least)), -np.expm1(-raised)
 
@@ -126,7 +138,8 @@ def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
     entries, cues = _cues_in(words, model.cues)
     evidence = words.totals(sums(entries, model.weights[cues], len(words.vocabulary)))
     worded = words.counts() > 0
-    hazards = _hazards(_BIAS, np.bincount(owners[worded], minlength=len(texts))[owners], evidence)[0] * worded
+    n_sentences = np.bincount(owners[worded], minlength=len(texts))[owners]
+    hazards = _hazards(_BIAS, n_sentences, evidence, _ranks(owners, evidence))[0] * worded
     sentence_scores, scores = -np.expm1(-hazards), -np.expm1(-sums(owners, hazards, len(texts)))
 
     worst = np.zeros(len(texts))
@@ -214,7 +227,7 @@ def _fit_noisy_or(
         bias = np.interp(step, [1, steps / 2], [_FIRST_BIAS, _BIAS])
         shown = random.random(len(sentences)) >= hidden_share
         evidence = sums(sentences, shown * sums(words, weights[cues], len(sentences)), len(documents))
-        hazards, rises = _hazards(bias, n_sentences[documents], evidence)
+        hazards, rises = _hazards(bias, n_sentences[documents], evidence, _ranks(documents, evidence))
         totals = sums(documents, hazards, len(toxic)) + uncued * _hazards(bias, n_sentences, 0)[0] + _LEAK
         slopes = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         word_slopes = shown * (slopes[documents] * rises)[sentences]

@@ -72,6 +72,15 @@ def test_an_insult_that_never_came_alone_is_recognised_alone(spark):
     assert by_id(score_toxicity(corpus(spark, ["Go hu. Fi quaxl go."]), model))[0]["predicted"] == 1
 
 
+def test_clean_sentences_do_not_clear_a_toxic_text(spark):
+    # A made-up insult.
+    model = trained_on(spark, ["Ba zork de."] * 8, [""] * 40)
+    texts = ["Fi zork go." + " Go hu." * count for count in (0, 15, 255, 5000)]
+    scored = by_id(score_toxicity(corpus(spark, texts), model))
+    assert [row["predicted"] for row in scored] == [1] * 4
+    assert [row["score"] for row in scored] == pytest.approx([scored[0]["score"]] * 4, abs=1e-3)
+
+
 def test_a_harmless_word_is_not_blamed_for_the_insults_that_begin_with_it(spark):
     # Made-up insults: a harmless word with any ending.
     model = trained_on(spark, [f"Ba zorkel{ending} de." for ending in "abcdefghijklmnop" * 4], ["Ba zorkel.", ""] * 150)
