@@ -1,14 +1,14 @@
 """Scoring documents by masked pseudo-likelihood under a model trained on the whole corpus.
 
 Each word in turn is hidden and predicted from the words on both sides, and the log-probabilities are
-summed (Salazar et al., 2020). Frequent words are classes of their own for the network. Rarer ones share
-a class, whose probability they split by their exact counts. Tasks hold those of a bounded list of words,
-and the counts of all others stay in a table that Spark joins.
+summed (Salazar et al., 2020). Tasks hold a bounded list of words, each a class of its own for the network.
+All others have hashed embeddings as neighbours. As targets they share a class, whose probability they
+split by their exact counts, which stay in a table that Spark joins.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,43 +17,50 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.batches import lists_of, over_texts, small_batches, struct_of, whole_text
 from gaugehouse.llm.corpus import unused_name
-from gaugehouse.llm.window_network import REACH, WindowNetwork
+from gaugehouse.llm.window_network import REACH, WIDTH, WindowNetwork
 from gaugehouse.llm.words import Words, sums, word_hashes
 from gaugehouse.sources.scratch import materialize
 
-_OWN_CLASSES, _SHARED_CLASSES = 2048, 16
+_HASHED_INPUTS = 1 << 16
 _TRAINING_BATCH, _SCORING_BATCH = 512, 2048
 _LEARNING_RATE = 0.2
 _SIDES = np.array([step for step in range(-REACH, REACH + 1) if step])
+_WEIGHTS_PER_BLOCK = 1 << 14
 _PARTIAL_SCORE = "n_tokens long, total double, unlisted array<long>"
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """The sorted ``hashes`` of the listed words, with each one's class and the log of its share in it.
+    """The sorted ``hashes`` of the listed words, whose places are their classes. One more class has all others.
 
-    ``classes`` and ``log_shares`` have one entry more, for a word that is not listed and occurs once.
+    ``log_share`` is the log of the share in that class of a word that occurs once. The ``weights`` travel
+    to the tasks in half precision.
     """
 
     hashes: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
+    log_share: float
     network: WindowNetwork
     weights: np.ndarray
 
-    def entries(self, hashes: np.ndarray) -> np.ndarray:
-        """Where ``classes`` and ``log_shares`` have the words with these hashes."""
+    @cached_property
+    def working_weights(self) -> np.ndarray:
+        return self.weights.astype(np.float32)
+
+    def classes(self, hashes: np.ndarray) -> np.ndarray:
+        """The classes of the words with these hashes."""
         places = np.searchsorted(self.hashes, hashes)
         return np.where(np.append(self.hashes, 0)[places] == hashes, places, len(self.hashes))
 
-    def windows(self, words: Words, entries: np.ndarray, masked: np.ndarray, size: int) -> Iterator[tuple]:
-        """The neighbours and the class of the ``masked`` words, ``size`` at a time."""
-        places = np.arange(len(entries)) + REACH * (words.owners + 1)
-        padded = np.full(len(entries) + REACH * (words.n_texts + 1), self.network.edge)
-        padded[places] = self.classes[entries]
+    def windows(self, words: Words, hashes: np.ndarray, masked: np.ndarray, size: int) -> Iterator[tuple]:
+        """The neighbours and the class of the ``masked`` words, ``size`` at a time, by their vocabulary's hashes."""
+        classes, edge, spare = self.classes(hashes), self.network.edge, self.network.spare
+        inputs = np.where(classes < len(self.hashes), classes, edge + 1 + hashes % spare) if spare else classes
+        places = np.arange(len(words.codes)) + REACH * (words.owners + 1)
+        padded = np.full(len(places) + REACH * (words.n_texts + 1), edge)
+        padded[places] = inputs[words.codes]
         for start in range(0, len(masked), size):
-            centres = places[masked[start : start + size]]
-            yield padded[centres[:, None] + _SIDES], padded[centres]
+            centres = masked[start : start + size]
+            yield padded[places[centres, None] + _SIDES], classes[words.codes[centres]]
 
 
 @dataclass(frozen=True)
@@ -79,15 +86,12 @@ def train_language_model(
     vocabulary = materialize(counted.agg(F.sum("count").alias("count")))
     model = _untrained_model(vocabulary, listed_words)
     predictor = model.predictor
+    # Each copy sends a change for every weight, so there is only one per core.
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
     for step in range(epochs * merges):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == step % merges)
-        train = partial(_train_copy, predictor, mask_rate, step)
-        copies = share.mapInArrow(train, "index int, weight float, seen long")
-        # Sums of decimals are the same in any order.
-        total = F.sum((F.col("weight") * F.col("seen")).cast("decimal(28, 6)")).cast("double")
-        mean = copies.groupBy("index").agg((total / F.sum("seen")).cast("float").alias("weight")).toArrow()
-        if len(mean):
-            predictor = replace(predictor, weights=mean.sort_by("index")["weight"].to_numpy())
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == step % merges).coalesce(tasks)
+        copies = share.mapInArrow(partial(_train_copy, predictor, mask_rate, step), "block long, seen long, changes binary")
+        predictor = replace(predictor, weights=_averaged(predictor.weights, copies))
     return replace(model, predictor=predictor)
 
 
@@ -112,6 +116,21 @@ def score_likelihood(docs: DataFrame, model: MaskedLanguageModel, keep_text: boo
     return stored.join(gains, number, "left").withColumns(results).drop(score, number, gain)
 
 
+def _averaged(weights: np.ndarray, copies: DataFrame) -> np.ndarray:
+    """``weights`` plus the mean of the copies' changes, weighted by the words that each has seen."""
+    means = copies.groupBy("block").applyInArrow(_mean_change, "block long, mean binary").toArrow().sort_by("block")
+    change = np.frombuffer(b"".join(means["mean"].to_pylist()), np.float32)
+    return (weights + change).astype(weights.dtype) if len(change) else weights
+
+
+def _mean_change(copies: pa.Table) -> pa.Table:
+    changes = np.frombuffer(b"".join(copies["changes"].to_pylist()), np.float16).reshape(len(copies), -1)
+    seen = copies["seen"].to_numpy()
+    # Sorted terms give the same sum in whatever order the copies arrive.
+    mean = np.sort(changes * seen[:, None], axis=0).sum(axis=0) / seen.sum()
+    return pa.table({"block": copies["block"][:1], "mean": [mean.astype(np.float32).tobytes()]})
+
+
 def _untrained_model(vocabulary: DataFrame, listed_words: int) -> MaskedLanguageModel:
     by_count = ("count", "descending")
     # Counts that differ add up fast, so a corpus of n words has under sqrt(2n) of them.
@@ -119,23 +138,14 @@ def _untrained_model(vocabulary: DataFrame, listed_words: int) -> MaskedLanguage
     levels, sizes = spectrum["count"].to_numpy(), spectrum["words"].to_numpy()
     # Words with equal counts are listed together or not at all.
     too_rare = levels[np.cumsum(sizes) > listed_words].max(initial=0)
-    listed = vocabulary.where(F.col("count") > int(too_rare)).toArrow().sort_by([by_count, ("hash", "ascending")])
+    listed = vocabulary.where(F.col("count") > int(too_rare)).toArrow().sort_by("hash")
 
     counts = listed["count"].to_numpy()
-    rarer = counts[_OWN_CLASSES:]
-    shared = _OWN_CLASSES + (np.cumsum(rarer) - rarer) * _SHARED_CLASSES // max(rarer.sum(), 1)
-    numbers = np.concatenate([np.arange(len(counts) - len(rarer)), shared, [_OWN_CLASSES + _SHARED_CLASSES]])
-    classes = np.unique(numbers, return_inverse=True)[1]
     # One word more than the corpus has stands for all that it lacks.
-    counts = np.append(counts, levels @ sizes - counts.sum() + 1)
-    class_counts = np.bincount(classes, counts)
-    log_shares = np.log(counts / class_counts[classes])
-    log_shares[-1] -= np.log(counts[-1])
-
-    hashes = listed["hash"].to_numpy()
-    order = np.append(np.argsort(hashes), len(hashes))
-    network = WindowNetwork.for_counts(class_counts)
-    predictor = Predictor(np.sort(hashes), classes[order], log_shares[order], network, network.initial_weights())
+    others = levels @ sizes - counts.sum() + 1
+    network = WindowNetwork.for_counts(np.append(counts, others), _HASHED_INPUTS if too_rare else 0)
+    weights = network.initial_weights().astype(np.float16)
+    predictor = Predictor(listed["hash"].to_numpy(), -np.log(others), network, weights)
     return MaskedLanguageModel(predictor, vocabulary.where(F.col("count").between(2, int(too_rare))))
 
 
@@ -152,29 +162,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _train_copy(
     model: Predictor, mask_rate: float, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's AdaGrad pass: its weights, with the number of words that they have ``seen``."""
-    weights, squares, seen = model.weights.copy(), np.ones_like(model.weights), 0
+    """One task's AdaGrad pass: its ``changes`` to each ``block`` of weights, and the number of words ``seen``."""
+    before = model.working_weights.reshape(-1, WIDTH)
+    weights, squares, seen = before.copy(), np.ones_like(before), 0
     random = np.random.default_rng(seed)
     for batch in small_batches(batches):
         words = Words.of(batch["text"])
         masked = random.permutation(np.flatnonzero(random.random(len(words.codes)) < mask_rate))
         seen += len(masked)
-        for window in model.windows(words, model.entries(_hashes(words))[words.codes], masked, _TRAINING_BATCH):
-            gradient = model.network.gradient(weights, *window)
-            squares += gradient**2
-            weights += _LEARNING_RATE * gradient / np.sqrt(squares)
+        for window in model.windows(words, _hashes(words), masked, _TRAINING_BATCH):
+            rows, gradient = model.network.sparse_gradient(weights, *window)
+            squares[rows] = grown = squares.take(rows, axis=0) + gradient**2
+            weights[rows] = weights.take(rows, axis=0) + _LEARNING_RATE * gradient / np.sqrt(grown)
     if seen:
-        index = np.arange(len(weights), dtype=np.int32)
-        yield pa.record_batch({"index": index, "weight": weights, "seen": np.full(len(weights), seen)})
+        changes = (weights - before).astype(np.float16).ravel()
+        for block, part in enumerate(np.array_split(changes, 1 + len(changes) // _WEIGHTS_PER_BLOCK)):
+            yield pa.record_batch({"block": [block], "seen": [seen], "changes": [part.tobytes()]})
 
 
 def _score(model: Predictor, texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     hashes = _hashes(words)
-    entries = model.entries(hashes)[words.codes]
-    windows = model.windows(words, entries, np.arange(len(entries)), _SCORING_BATCH)
-    of_classes = np.concatenate([[], *(model.network.log_probabilities(model.weights, *window) for window in windows)])
-    totals = sums(words.owners, of_classes + model.log_shares[entries], len(texts))
-    rare = entries == len(model.hashes)
+    windows = model.windows(words, hashes, np.arange(len(words.codes)), _SCORING_BATCH)
+    predict = partial(model.network.log_probabilities, model.working_weights)
+    of_classes = np.concatenate([[], *(predict(*window) for window in windows)])
+    rare = (model.classes(hashes) == len(model.hashes))[words.codes]
+    totals = sums(words.owners, of_classes + rare * model.log_share, len(texts))
     unlisted = lists_of(hashes[words.codes[rare]], words.owners[rare], len(texts))
     return struct_of(n_tokens=words.counts(), total=totals, unlisted=unlisted)

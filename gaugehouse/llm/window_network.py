@@ -7,51 +7,65 @@ the turns on its path, so it is exactly normalised at a cost of about ten logist
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from gaugehouse.llm.batches import offsets_of, ranges
 
 REACH = 2
-_WIDTH = 16
+WIDTH = 16
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """The network's shape. Its weights are one flat vector, so that tasks can average them.
 
-    The path of class ``c`` is at ``offsets[c]:offsets[c + 1]`` in ``forks`` and ``turns`` (1 or -1).
+    Nodes are the classes and then the forks. Each but the root is on one of the ``sides`` of a fork ``above``.
     ``priors`` are the forks' log-odds by counts alone, which is what untrained weights predict.
+    The inputs are the classes, the ``edge``, and ``spare`` more that are never predicted.
     """
 
-    offsets: np.ndarray
-    forks: np.ndarray
-    turns: np.ndarray
+    above: np.ndarray
+    sides: np.ndarray
     priors: np.ndarray
+    spare: int
 
     @classmethod
-    def for_counts(cls, counts: np.ndarray) -> "WindowNetwork":
+    def for_counts(cls, counts: np.ndarray, spare: int = 0) -> "WindowNetwork":
         """The network for classes that occur so often, each at least once."""
-        paths, priors = [[] for _ in counts], []
-        subtrees = sorted((count, [leaf]) for leaf, count in enumerate(counts.tolist()))
-        while len(subtrees) > 1:
+        size = len(counts)
+        above, sides, priors = np.full(2 * size - 1, -1, np.int32), np.ones(2 * size - 1, np.int8), []
+        subtrees = sorted((count, leaf) for leaf, count in enumerate(counts.tolist()))
+        for fork in range(size - 1):
             (fewer, left), (more, right) = heapq.heappop(subtrees), heapq.heappop(subtrees)
-            for leaves, turn in ((left, -1), (right, 1)):
-                for leaf in leaves:
-                    paths[leaf].append((len(priors), turn))
-            priors.append(np.log(more / fewer))
-            heapq.heappush(subtrees, (fewer + more, left + right))
-        forks, turns = np.array([step for path in paths for step in path], np.intp).reshape(-1, 2).T
-        offsets = offsets_of([len(path) for path in paths])
-        return cls(offsets, forks.copy(), turns.astype(np.float32), np.array(priors, np.float32))
+            above[left], above[right], sides[left] = fork, fork, -1
+            priors.append(more / fewer)
+            heapq.heappush(subtrees, (fewer + more, size + fork))
+        return cls(above, sides, np.log(priors).astype(np.float32), spare)
+
+    @cached_property
+    def _paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The offsets, forks and turns (1 or -1) of the classes' paths. They are large, so tasks work them out."""
+        leaves = nodes = np.arange(self.edge, dtype=np.int32)
+        levels, lengths = [], np.zeros(self.edge, np.intp)
+        while len(nodes):
+            below_root = self.above[nodes] >= 0
+            levels.append((leaves[below_root], nodes[below_root]))
+            leaves, nodes = leaves[below_root], self.edge + self.above[nodes[below_root]]
+            lengths[leaves] = len(levels)
+        offsets, paths = offsets_of(lengths), np.empty(lengths.sum(), np.int32)
+        for height, (leaves, nodes) in enumerate(levels):
+            paths[offsets[leaves] + height] = nodes
+        return offsets, self.above[paths], self.sides[paths]
 
     @property
     def edge(self) -> int:
         """The input that stands for a neighbour beyond either end of the text."""
-        return len(self.offsets) - 1
+        return len(self.priors) + 1
 
     def initial_weights(self) -> np.ndarray:
-        weights = np.zeros((self.edge + 1 + 2 * REACH * _WIDTH + len(self.priors)) * _WIDTH, np.float32)
+        weights = np.zeros((self.edge + 1 + self.spare + 2 * REACH * WIDTH + len(self.priors)) * WIDTH, np.float32)
         for layer in self._layers(weights)[:2]:
             layer[:] = np.random.default_rng(len(layer)).normal(0, 0.15, layer.shape)
         return weights
@@ -63,29 +77,41 @@ class WindowNetwork:
 
     def gradient(self, weights: np.ndarray, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the sum of those log-probabilities."""
+        gradient = np.zeros_like(weights).reshape(-1, WIDTH)
+        touched, values = self.sparse_gradient(weights, neighbours, targets)
+        gradient[touched] = values
+        return gradient.ravel()
+
+    def sparse_gradient(self, weights: np.ndarray, neighbours: np.ndarray, targets: np.ndarray) -> tuple:
+        """The distinct rows of ``WIDTH`` weights that the gradient touches, and its values there."""
         embeddings, mixing, outputs = self._layers(weights)
-        inputs, hidden, rows, steps, forks, margins = self._forward(weights, neighbours, targets)
-        pulls = (self.turns[steps] * (0.5 - 0.5 * np.tanh(0.5 * margins)))[:, None]
+        inputs, hidden, rows, turns, forks, margins = self._forward(weights, neighbours, targets)
+        pulls = (turns * (0.5 - 0.5 * np.tanh(0.5 * margins)))[:, None]
         on_hidden = _row_sums(rows, pulls * outputs.take(forks, axis=0), len(targets)) * (1 - hidden**2)
-        on_embeddings = _row_sums(neighbours.ravel(), (on_hidden @ mixing.T).reshape(-1, _WIDTH), len(embeddings))
-        on_outputs = _row_sums(forks, pulls * hidden.take(rows, axis=0), len(outputs))
-        return np.concatenate([on_embeddings, inputs.T @ on_hidden, on_outputs]).ravel()
+        given, by_input = np.unique(neighbours.ravel(), return_inverse=True)
+        passed, by_fork = np.unique(forks, return_inverse=True)
+        on_embeddings = _row_sums(by_input, (on_hidden @ mixing.T).reshape(-1, WIDTH), len(given))
+        on_outputs = _row_sums(by_fork, pulls * hidden.take(rows, axis=0), len(passed))
+        touched = [given, len(embeddings) + np.arange(len(mixing)), len(embeddings) + len(mixing) + passed]
+        return np.concatenate(touched), np.concatenate([on_embeddings, inputs.T @ on_hidden, on_outputs])
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        return np.split(weights.reshape(-1, _WIDTH), [self.edge + 1, self.edge + 1 + 2 * REACH * _WIDTH])
+        n_inputs = self.edge + 1 + self.spare
+        return np.split(weights.reshape(-1, WIDTH), [n_inputs, n_inputs + 2 * REACH * WIDTH])
 
     def _forward(self, weights: np.ndarray, neighbours: np.ndarray, targets: np.ndarray) -> tuple:
         embeddings, mixing, outputs = self._layers(weights)
         inputs = embeddings.take(neighbours, axis=0).reshape(len(targets), len(mixing))
         hidden = np.tanh(inputs @ mixing)
-        lengths = self.offsets[targets + 1] - self.offsets[targets]
-        rows, steps = np.repeat(np.arange(len(targets)), lengths), ranges(self.offsets[targets], lengths)
-        forks = self.forks[steps]
+        offsets, all_forks, all_turns = self._paths
+        lengths = offsets[targets + 1] - offsets[targets]
+        rows, steps = np.repeat(np.arange(len(targets)), lengths), ranges(offsets[targets], lengths)
+        forks, turns = all_forks[steps], all_turns[steps]
         log_odds = np.einsum("ij,ij->i", hidden.take(rows, axis=0), outputs.take(forks, axis=0))
-        return inputs, hidden, rows, steps, forks, self.turns[steps] * (log_odds + self.priors[forks])
+        return inputs, hidden, rows, turns, forks, turns * (log_odds + self.priors[forks])
 
 
 def _row_sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    totals = np.zeros(count * _WIDTH, rows.dtype)
-    np.add.at(totals, (groups[:, None] * _WIDTH + np.arange(_WIDTH)).ravel(), rows.ravel())
-    return totals.reshape(count, _WIDTH)
+    totals = np.zeros(count * WIDTH, rows.dtype)
+    np.add.at(totals, (groups[:, None] * WIDTH + np.arange(WIDTH)).ravel(), rows.ravel())
+    return totals.reshape(count, WIDTH)

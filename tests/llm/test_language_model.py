@@ -85,6 +85,17 @@ def test_unlisted_words_are_as_likely_as_their_counts_say(spark):
     assert scores(spark, untrained, texts) == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("listed_words", [200_000, 2102], ids=["listed", "unlisted"])
+def test_equally_rare_words_are_told_apart(spark, listed_words):
+    # Made-up words: two rare ones that each have their own neighbour, behind 2,100 more frequent ones.
+    common = " ".join(f"w{i}" for i in range(2100))
+    docs = corpus(spark, [common] * 31 + ["up up rare1 up up", "down down rare2 down down"] * 30)
+    trained = train_language_model(docs, listed_words, mask_rate=1, merges=1)
+    texts = ["up up rare1 up up", "down down rare2 down down", "up up rare2 up up", "down down rare1 down down"]
+    found = scores(spark, trained, texts)
+    assert sum(found[:2]) > sum(found[2:]) + 0.1
+
+
 def test_good_documents_of_the_sample_are_more_predictable_than_those_strewn_with_symbols(spark, sample):
     perplexity = {row["doc_id"]: row["pseudo_perplexity"] for row in by_id(pseudo_likelihoods(spark, sample))}
     good = [perplexity[row["doc_id"]] for row in stored(sample, "labels") if row["quality"]]
