@@ -117,7 +117,7 @@ def run_cleaning(
     """Append the new valid readings of bronze to silver, and send the invalid to dead letters."""
     rows = _bronze(spark, bronze, bronze_format, measure).stream()
     cleaning = _cleaning(spark, silver, letters, chosen_rules(strict, limit))
-    cleaning.start(rows, StreamRun(checkpoint, every)).awaitTermination()
+    cleaning.follow(rows, StreamRun(checkpoint, every))
 
 
 def run_aggregation(

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -15,7 +16,7 @@ from gaugehouse.layers.aged import aged_keys
 from gaugehouse.layers.dead_letters import LetterBox, LetterFolder, rejected, to_letters
 from gaugehouse.operators.dedup import first_per_key
 from gaugehouse.schemas import EVENT_COLUMNS, READING_KEY, event_part
-from gaugehouse.session import cached
+from gaugehouse.session import SPLIT_BYTES, cached, scoped_settings, tasks_for
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.tables import Table, widen
@@ -78,6 +79,18 @@ def written_at(table: Table, processed_at: datetime) -> DataFrame:
     return table.read_processed_since(processed_at).where(F.col("_processed_at") == instant(processed_at))
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, files are read in partitions that are small enough for cleaning to cache and sort.
+
+    Decoded rows take several times the room of their files, so Spark's usual splits are too large. The
+    block must last as long as the stream: a file source consults the caller's session for every batch.
+    """
+    split = SPLIT_BYTES.get(spark)
+    # The cost of opening a file shrinks too, or many tiny files would crowd the large ones into one task.
+    settings = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": split // 32}
+    return scoped_settings(spark, settings)
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """The job that routes bronze rows to silver or to the dead letters.
@@ -95,15 +108,23 @@ class Cleaning:
         widen(self.silver, bronze.schema)
         return run.to_handler(bronze, self.process)
 
+    def follow(self, bronze: DataFrame, run: StreamRun) -> None:
+        """Start the job and wait for its end. However large a backlog is, a task gets only a small part."""
+        with small_splits(bronze.sparkSession):
+            self.start(bronze, run).awaitTermination()
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Route the bronze rows of one batch. Nothing is written for a side that gets no rows."""
-        passes = self.rules.passes()
+        spark, passes = rows.sparkSession, self.rules.passes()
         with cached(rows):
             valid, invalid = rows.agg(F.count_if(passes), F.count_if(~passes)).first()
             if invalid:
                 self.letters.publish(to_letters(rejected(rows, self.rules)), batch)
             if valid:
-                admit(rows.where(passes), self.silver, ARRIVAL_ORDER, self.processed_at)
+                # A stream keeps the number of partitions that it began with, however large a backlog is.
+                partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, valid))
+                with scoped_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+                    admit(rows.where(passes), self.silver, ARRIVAL_ORDER, self.processed_at)
         log.info("batch %d: %d valid and %d invalid rows", batch.number, valid, invalid)
 
 
@@ -113,5 +134,5 @@ def silver_process(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = snapshot.SILVER.copy(spark, data_dir, work / "silver")
     cleaning = Cleaning(silver, LetterFolder(spark, work / "dead_letters"), processed_at=now)
     bronze = snapshot.BRONZE.stream(spark, data_dir)
-    cleaning.start(bronze, StreamRun(work / "checkpoint")).awaitTermination()
+    cleaning.follow(bronze, StreamRun(work / "checkpoint"))
     return written_at(silver, now).drop("_processed_at")

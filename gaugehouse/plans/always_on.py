@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugehouse.functions.instants import SECOND, period_start
 from gaugehouse.functions.rules import BASIC_RULES, RuleSet
 from gaugehouse.layers.bronze import start_ingestion
+from gaugehouse.layers.silver import small_splits
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.lease import exclusive
@@ -86,7 +87,7 @@ def running(
     }
     with exclusive(lake.progress):
         widen(lake.silver, lake.bronze.schema)
-        with ExitStack() as started:
+        with small_splits(lake.progress.spark), ExitStack() as started:
             queries = {}
             for name, start in stages.items():
                 queries[name] = start(StreamRun(lake.progress / name, every))

@@ -82,7 +82,7 @@ class Lake:
 
         They are one batch. Cutting it by files would let a later copy of a reading in before the first.
         """
-        self.cleaning(rules).start(self.bronze.stream(), StreamRun(self.progress / "silver")).awaitTermination()
+        self.cleaning(rules).follow(self.bronze.stream(), StreamRun(self.progress / "silver"))
 
     def aggregate(self, window: timedelta = MINUTE) -> None:
         """Refresh the gold rows that readings stored since the last run touch."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions import json_text
 from gaugehouse.layers.dead_letters import LETTER_BODY
+from gaugehouse.layers.silver import small_splits
 from gaugehouse.plans.medallion import Lake
 from gaugehouse.schemas import MESSAGE, PROVENANCE, READING_KEY
 from gaugehouse.sources import snapshot
@@ -31,7 +32,8 @@ def clean_and_stop(lake: Lake) -> bool:
 
     run = StreamRun(lake.progress / "silver")
     try:
-        run.to_handler(lake.bronze.stream(), write_then_stop).awaitTermination()
+        with small_splits(lake.progress.spark):
+            run.to_handler(lake.bronze.stream(), write_then_stop).awaitTermination()
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):
             raise

@@ -32,7 +32,7 @@ def replay(bronze: DataFrame, cleaning: Cleaning, since: datetime | None) -> Non
     starts = [as_utc(moment) for moment in (since, aged_until(cleaning.silver)) if moment]
     cleaning.silver.delete_between(max(starts, default=None), None)
     run = StreamRun(scratch_folder(bronze.sparkSession, "replay") / "checkpoint")
-    cleaning.start(bronze, run).awaitTermination()
+    cleaning.follow(bronze, run)
 
 
 def silver_reprocess(

@@ -1,5 +1,6 @@
 """Spark sessions, and the session settings that tune this library."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -47,6 +48,10 @@ class Setting:
 SLICE_SECONDS = Setting("spark.gaugehouse.sliceSeconds", 3600)
 # The most rows of one group that a task holds in memory; larger groups are spread over tasks.
 HOT_GROUP_ROWS = Setting("spark.gaugehouse.hotGroupRows", 200_000)
+# About how many rows a task gets from a shuffle that is sized by counted rows.
+TASK_ROWS = Setting("spark.gaugehouse.taskRows", 250_000)
+# How much of bronze's files one cleaning task reads, and so the size of a row group in tables.
+SPLIT_BYTES = Setting("spark.gaugehouse.splitBytes", 8 << 20)
 # The most keys of a batch that are broadcast, as 8-byte hashes, to sift the stored rows around it.
 BROADCAST_KEYS = Setting("spark.gaugehouse.broadcastKeys", 500_000)
 # How many sensors of a location form one side of a correlation matrix tile.
@@ -71,6 +76,11 @@ def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks share ``rows`` rows so that each gets about ``spark.gaugehouse.taskRows`` at most."""
+    return math.ceil(rows / TASK_ROWS.get(spark))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer drops from joins and unions."""
     columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from gaugehouse.functions.instants import EPOCH, MICROSECOND, as_utc, micros, within
 from gaugehouse.operators.joins import null_safe_join
 from gaugehouse.schemas import TEXT, schema_of
-from gaugehouse.session import PARQUET_SETTINGS, cached, empty_frame, scoped_settings
+from gaugehouse.session import PARQUET_SETTINGS, SPLIT_BYTES, cached, empty_frame, scoped_settings
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import ByHash, ByTime, Layout
 from gaugehouse.sources.pruning import Footprint, Same
@@ -308,6 +308,8 @@ class ParquetTable:
         folders = self.layout.partitions.values() | ({"batch": F.lit(batch)} if batch else {})
         settings = _WRITE_SETTINGS | {
             "spark.sql.files.maxRecordsPerFile": self.max_rows_per_file,
+            # Readers can share a file only by whole row groups.
+            "parquet.block.size": SPLIT_BYTES.get(rows.sparkSession),
             # Under the default attempt number, a job would also commit the tasks of a killed one.
             "mapreduce.job.application.attempt.id": secrets.randbits(30),
         }

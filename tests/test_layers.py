@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gaugehouse.functions.instants import DAY, MINUTE
 from gaugehouse.functions.rules import BASIC_RULES, STRICT_RULES
@@ -22,11 +23,13 @@ from gaugehouse.plans.replay import replay
 from gaugehouse.plans.takeover import catalog_takeover_run
 from gaugehouse.reports.dashboards import DASHBOARDS
 from gaugehouse.schemas import BRONZE, DEAD_LETTER, DOUBLE, MESSAGE, SILVER
+from gaugehouse.session import scoped_settings
 from gaugehouse.sources import snapshot
 from gaugehouse.sources.feeds import FORMATS, Feed
 from gaugehouse.sources.lease import AlreadyRunning, exclusive
 from gaugehouse.sources.metastore_table import create_namespace
 from gaugehouse.sources.parquet_table import ParquetTable
+from gaugehouse.sources.tables import CATALOG_PREFIX
 from gaugehouse.streaming.runner import Batch, StreamRun
 from tests.support import (
     assert_same_rows,
@@ -331,3 +334,39 @@ def test_a_takeover_fills_catalog_tables_once_even_if_its_ingestion_is_repeated(
         forget_last_commit(tmp_path / "root/progress/bronze")
     assert values(spark.sql("FROM moved.gold SELECT * WHERE event_day = '2025-10-30'"), "sensor_id") == ["a", "b", "c"]
     assert all(data_files(tmp_path / "root/dashboards" / name) for name in DASHBOARDS)
+
+
+def rows_per_task(rows) -> list[int]:
+    return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_no_task_caches_or_deduplicates_much_of_a_backlog_in_one_file(spark, tmp_path, monkeypatch):
+    create_namespace(spark, "backlog", str(tmp_path / "warehouse"))
+    lake = Lake.under(spark, str(tmp_path / "root"), bronze_table=f"{CATALOG_PREFIX}backlog.bronze")
+    process, append, read, deduplicated = Cleaning.process, lake.silver.append, [], []
+
+    def note_read(job, rows, batch):
+        read.extend(rows_per_task(rows))
+        process(job, rows, batch)
+
+    def note_deduplicated(rows, among):
+        deduplicated.extend(rows_per_task(rows))
+        append(rows, among)
+
+    monkeypatch.setattr(Cleaning, "process", note_read)
+    monkeypatch.setattr(lake.silver, "append", note_deduplicated)
+    settings = {
+        "spark.gaugehouse.splitBytes": 16_384,
+        "spark.gaugehouse.taskRows": 1000,
+        "spark.sql.shuffle.partitions": 2,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    backlog = (bronze_row(number, "a", at(milliseconds=number)) for number in range(20_000))
+    usual_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with scoped_settings(spark, settings):
+        lake.bronze.append(frame(spark, BRONZE, backlog))
+        lake.clean()
+    assert len(data_files(tmp_path / "warehouse")) == 1
+    assert sum(read) == sum(deduplicated) == lake.silver.read().count() == 20_000
+    assert max(read) < 2500 and max(deduplicated) < 1500
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual_split
