@@ -17,7 +17,7 @@ from gaugehouse.functions.columns import as_column
 from gaugehouse.functions.instants import MICROSECOND, SECOND, floor_to, micros, micros_between
 from gaugehouse.operators.hot_groups import large_groups
 from gaugehouse.operators.joins import null_safe_join
-from gaugehouse.session import HOT_GROUP_ROWS, SLICE_SECONDS
+from gaugehouse.session import HOT_GROUP_ROWS, SLICE_SECONDS, tasks_for
 
 # Into how many parts a crowded slice is cut at a time.
 _CUTS = 240
@@ -150,6 +150,9 @@ def find_runs(
     Times must be unique within a key. A run has its keys and labels, ``first_at``, ``last_at``,
     ``readings``, the ``summaries``, and ``next_run``: a struct of the following run's ``first_at``
     and labels. ``keep`` selects runs, and is applied as early as possible.
+
+    The rows are counted to choose the number of tasks. Spark would go by their shuffled bytes, but
+    sorting them takes over ten times as much memory.
     """
     summaries = {
         "first_at": (F.min, time),
@@ -158,7 +161,13 @@ def find_runs(
         **(summaries or {}),
     }
     keep = F.lit(True) if keep is None else keep
-    label = F.struct(*labels)
+    label, spark = F.struct(*labels), rows.sparkSession
+    tasks = tasks_for(spark, rows.count())
+
+    def spread(unsorted: DataFrame, part: str) -> DataFrame:
+        if tasks <= 1:
+            return unsorted
+        return unsorted.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys, part)
 
     def label_changes(window: WindowSpec) -> Column:
         return ~label.eqNullSafe(F.lag(label).over(window))
@@ -169,6 +178,7 @@ def find_runs(
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     pieces = (
         with_time_slices(rows, keys, time)
+        .transform(spread, "_slice")
         .withColumns(
             {
                 "_starts": label_changes(in_slice),
@@ -193,6 +203,7 @@ def find_runs(
     return (
         pieces.where(at_edge | keep)
         .withColumn("_scope", F.when(~at_edge, F.col("_slice")))
+        .transform(spread, "_scope")
         .withColumns(
             {
                 "_starts": (F.col("_piece") > 1) | label_changes(in_scope),

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from collections import Counter
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,7 +22,7 @@ from gaugehouse.operators.series import after, before, find_runs, so_far, with_p
 from gaugehouse.operators.smoothing import with_decayed_mean
 from gaugehouse.session import HOT_GROUP_ROWS, scoped_settings
 from gaugehouse.sources.files import Folder
-from tests.support import assert_same_rows, at, frame, records, values
+from tests.support import assert_same_rows, at, frame, physical_plan, records, values
 
 SERIES = "key string, time timestamp, label string, value double"
 
@@ -150,6 +152,19 @@ def test_a_flood_within_one_hour_is_cut_into_small_slices_that_give_the_same_res
     assert numbered.where("key IS NULL AND number = id - id DIV 3").count() == 20_000
 
 
+@pytest.mark.parametrize("count", [12_000, 48_000])
+def test_a_task_that_finds_runs_gets_no_more_rows_as_the_input_grows(spark, count):
+    columns = ["id DIV 60 AS key", "timestamp_seconds(id * 420) AS time", "id DIV 3 AS label"]
+    with scoped_settings(spark, {"spark.gaugehouse.taskRows": 1000}):
+        runs = find_runs(spark.range(count).selectExpr(*columns), ["key"], ["label"], "time")
+        found = records(runs.withColumn("task", F.spark_partition_id()))
+        widths = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", physical_plan(runs))
+    assert Counter(run["readings"] for run in found) == {3: count // 3}
+    assert 3 * max(Counter(run["task"] for run in found).values()) < 2000
+    assert len(widths) == 2
+    assert all(int(tasks) >= count // 1000 and origin == "REPARTITION_BY_NUM" for tasks, origin in widths)
+
+
 def test_quantiles_of_hot_groups_are_exact(spark):
     rng = np.random.default_rng(2)
     groups = {"spread": rng.normal(size=60_001), None: rng.integers(0, 3, 40_000) / 1, "small": [2.0, 5.0]}
